@@ -160,10 +160,11 @@ def feature_vectors(
 
 def genre_vectors(profiles: DataFrame) -> DataFrame:
     """The ``genre_vector`` of every row that has one; it depends on no other row."""
-    percentages = ", ".join(map(_feature, GENRES))
-    is_usable = f"{_IDENTIFIED} AND {_WITHIN_LIMITS} AND {all_finite([_percent(magnitude(GENRES))])}"
-    usable = _cleaned(profiles).where(is_usable)
-    return usable.selectExpr(*UNLOAD, "customer_id", f"array({percentages}) AS genre_vector")
+    minutes = f"array({', '.join(GENRES)})"
+    narrow = _cleaned(profiles).where(f"{_IDENTIFIED} AND {_WITHIN_LIMITS}").selectExpr(
+        *UNLOAD, "customer_id", f"transform({minutes}, part -> {_percent('part')}) AS genre_vector"
+    )
+    return narrow.where("forall(genre_vector, share -> abs(share) < double('Infinity'))")
 
 
 def training_vectors(profiles: DataFrame) -> DataFrame:

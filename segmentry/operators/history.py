@@ -7,7 +7,7 @@ before it, and what is gathered per customer is at most the list of segments.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from segmentry.operators.bounded import lookup
@@ -19,7 +19,9 @@ from segmentry.schema import KINDS, UNLOAD
 PAIR = [*UNLOAD, "prev_end"]
 CUSTOMER = ["country_code", "customer_id"]
 
-_MARKET_TIMELINE = Window.partitionBy("country_code").orderBy("profile_end")
+
+def _in_time(*keys: str) -> WindowSpec:
+    return Window.partitionBy("country_code", *keys).orderBy("profile_end")
 
 
 def label_files(labels: DataFrame) -> DataFrame:
@@ -128,17 +130,18 @@ def _timeline(labels: DataFrame) -> DataFrame:
     """Every label file with its position in its market, the file before it and if it is last."""
     return label_files(labels).withColumns(
         {
-            "file_no": F.row_number().over(_MARKET_TIMELINE),
-            "earlier_end": F.lag("profile_end").over(_MARKET_TIMELINE),
-            "is_latest": F.lead("profile_end").over(_MARKET_TIMELINE).isNull(),
+            "file_no": F.row_number().over(_in_time()),
+            "earlier_end": F.lag("profile_end").over(_in_time()),
+            "is_latest": F.lead("profile_end").over(_in_time()).isNull(),
         }
     )
 
 
 def size_history(labels: DataFrame) -> DataFrame:
     """Segment sizes in every file, with the change since the market's file before it."""
-    earlier_files = _MARKET_TIMELINE.rangeBetween(Window.unboundedPreceding, -1)
-    segment_timeline = _MARKET_TIMELINE.partitionBy("country_code", "kind", "segment_id")
+    by_day = Window.partitionBy("country_code").orderBy(F.unix_date("profile_end"))
+    earlier_files = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    segment_timeline = _in_time("kind", "segment_id")
     change = """CASE WHEN last_seen.profile_end = earlier_end
                      THEN n_customers - last_seen.n_customers
                      WHEN earlier_end IS NOT NULL THEN n_customers END"""

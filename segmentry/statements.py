@@ -1,8 +1,8 @@
 """The DuckDB statements that lie beside the jobs and say, independently, what they must return.
 
 A statement reads the input tables by their names. It may read the results of other statements in
-the same way, if it lists them in a ``-- uses:`` line. ``$genres``, ``$habits`` and ``$shares`` stand
-for those column lists, and ``$genre_names`` and ``$habit_names`` for the names as text.
+the same way, if it lists them in a ``-- uses:`` line. ``$genres``, ``$habits`` and ``$shares``
+stand for those columns, and ``$genre_names`` and the like for lists of their names as text.
 """
 
 import re
@@ -10,13 +10,18 @@ from functools import cache
 from pathlib import Path
 from string import Template
 
-from segmentry.schema import FEATURES, GENRES, HABITS, SHARES
+from segmentry.schema import GENRES, HABITS, PROFILE_FIELDS, SHARES
 
-_LISTS = {
-    "genres": ", ".join(f'"{name}"' for name in GENRES),
-    "habits": ", ".join(f'"{name}"' for name in HABITS),
-    "shares": ", ".join(f'"{name}"' for name in SHARES),
-    **{f"{kind}_names": str(features) for kind, features in FEATURES.items()},
+_COLUMN_LISTS = {
+    "genre": GENRES,
+    "habit": HABITS,
+    "share": SHARES,
+    "profile_field": list(PROFILE_FIELDS),
+    "profile_double": [name for name, sql_type in PROFILE_FIELDS.items() if sql_type == "double"],
+}
+_PLACEHOLDERS = {
+    **{f"{key}s": '"' + '", "'.join(columns) + '"' for key, columns in _COLUMN_LISTS.items()},
+    **{f"{key}_names": str(columns) for key, columns in _COLUMN_LISTS.items()},
 }
 
 
@@ -35,7 +40,7 @@ def load(name: str) -> str:
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        text = Template(_files()[part].read_text(encoding="utf-8")).safe_substitute(_LISTS)
+        text = Template(_files()[part].read_text(encoding="utf-8")).safe_substitute(_PLACEHOLDERS)
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
                 add(used)
