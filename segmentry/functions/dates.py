@@ -1,33 +1,30 @@
-"""Calendar rules of a refresh."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Calendar rules of a refresh, as SQL text."""
 
 MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 
-def window_begin(end: Column, years: Column) -> Column:
+def window_begin(end: str, years: str) -> str:
     """The first day of the window of ``years`` years that ends on ``end``."""
-    return F.date_add(F.add_months(end, years * -12), 1)
+    return f"date_add(add_months({end}, -12 * ({years})), 1)"
 
 
-def previous_end(end: Column, months: Column) -> Column:
+def previous_end(end: str, months: str) -> str:
     """The last day of the month that lies ``months`` months before the month of ``end``."""
-    return F.last_day(F.add_months(end, -months))
+    return f"last_day(add_months({end}, -({months})))"
 
 
-def date_tag(*dates: Column | str) -> Column:
+def date_tag(*dates: str) -> str:
     """Dates as ``yyyyMMdd``, joined by underscores, as they appear in file and folder names."""
-    return F.concat_ws("_", *(F.date_format(date, "yyyyMMdd") for date in dates))
+    tags = ", ".join(f"date_format({date}, 'yyyyMMdd')" for date in dates)
+    return f"concat_ws('_', {tags})"
 
 
-def tagged_date(tag: Column) -> Column:
+def tagged_date(tag: str) -> str:
     """The date that ``yyyyMMdd`` stands for, or null if the calendar has no such day."""
-    return F.regexp_replace(tag, r"(....)(..)(..)", "$1-$2-$3").try_cast("date")
+    parts = f"substr({tag}, 1, 4), substr({tag}, 5, 2), substr({tag}, 7, 2)"
+    return f"try_cast(concat_ws('-', {parts}) AS date)"
 
 
-def utc_date(timestamp: Column | str) -> Column:
+def utc_date(timestamp: str) -> str:
     """The UTC day of a timestamp, whatever the time zone of the session."""
-    micros = F.unix_micros(timestamp)
-    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"

@@ -4,14 +4,17 @@ These helpers take and return SQL text: a profile has 90 columns, and one ``sele
 is built far faster than the same expressions made of ``Column`` objects.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-_INFINITY = "double('Infinity')"
+
+def is_finite(value: str) -> str:
+    """Whether ``value`` is neither NaN nor infinite; null for a null."""
+    return f"abs({value}) < double('Infinity')"
 
 
 def finite(value: str) -> str:
     """``value``, or null if it is NaN or infinite."""
-    return f"IF(abs({value}) < {_INFINITY}, {value}, double(NULL))"
+    return f"IF({is_finite(value)}, {value}, double(NULL))"
 
 
 def ratio(numerator: str, denominator: str) -> str:
@@ -19,14 +22,25 @@ def ratio(numerator: str, denominator: str) -> str:
     return finite(f"try_divide({numerator}, {denominator})")
 
 
-def magnitude(values: Sequence[str]) -> str:
-    """The sum of absolute values: null, NaN or infinite as soon as one value is."""
-    if len(values) == 1:
-        return f"abs({values[0]})"
-    middle = len(values) // 2
-    return f"({magnitude(values[:middle])} + {magnitude(values[middle:])})"
+def all_finite(values: Iterable[str]) -> str:
+    """True if no value is null, NaN or infinite; never null itself.
+
+    Any such value spoils the sum, so a single comparison tests them all.
+    """
+    total = " + ".join(f"abs({value})" for value in values)
+    return f"coalesce({is_finite(total)}, false)"
+
+
+def array_of(values: Iterable[str]) -> str:
+    """The values as one array."""
+    return f"array({', '.join(values)})"
+
+
+def array_sum(values: str) -> str:
+    """The sum of an array of doubles; null if it holds a null."""
+    return f"aggregate({values}, 0D, (total, addend) -> total + addend)"
 
 
-def all_finite(values: Sequence[str]) -> str:
-    """True if no value is null, NaN or infinite; never null itself."""
-    return f"coalesce({magnitude(values)} < {_INFINITY}, false)"
+def distance_between(left: str, right: str) -> str:
+    """The Euclidean distance of two arrays. It is interpreted, so keep it to small tables."""
+    return f"sqrt({array_sum(f'zip_with({left}, {right}, (x, y) -> (x - y) * (x - y))')})"

@@ -1,5 +1,7 @@
 """Splitting text into words and into one-column CSV records."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,11 @@ def unquote(field: Column) -> Column:
 def joined_key(*columns: Column | str) -> Column:
     """Several non-null key columns as one string, such as ``XA/2024-03-31``."""
     return F.concat_ws("/", *columns)
+
+
+def key_parts(key: str, fields: Mapping[str, str]) -> dict[str, Column]:
+    """The typed columns that a :func:`joined_key` was made of."""
+    return {
+        name: F.expr(f"cast(split_part({key}, '/', {place}) AS {sql_type})")
+        for place, (name, sql_type) in enumerate(fields.items(), 1)
+    }

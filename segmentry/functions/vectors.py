@@ -1,10 +1,10 @@
 """Vector arithmetic on Arrow batches.
 
-Spark has no vector distance of its own, and ``zip_with`` with ``aggregate`` is interpreted element
-by element: about twenty times slower per profile than the numpy measures below.
+Spark has no vector distance of its own. ``zip_with`` with ``aggregate`` is interpreted element by
+element, and joining rows to centres takes a shuffle to bring each row's distances together again.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 # Takes a matrix with one point per row and one centre; gives a distance per point, NaN if none.
 Metric = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# Cosines are compared to this many decimals, so that float noise cannot break a tie.
+COSINE_DECIMALS = 9
 
-def vector_of(columns: Sequence[str]) -> Column:
-    """The named columns as one array."""
-    return F.expr(f"array({', '.join(f'`{name}`' for name in columns)})")
+_PRODUCT_CELLS = 2**22
 
 
 def batch_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
-    """Decorate a function of Arrow arrays as a UDF that runs once per row.
+    """Decorate a function of Arrow arrays as a UDF that is evaluated once for every row.
 
     The functions are deterministic. Declaring otherwise only stops the optimizer from copying the
     call into every filter on its result.
@@ -49,6 +49,12 @@ def rows_by_key(keys: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
         yield key, np.flatnonzero(codes == code)
 
 
+def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """Runs of rows that keep a product with ``n_columns`` columns to a few million cells."""
+    step = max(1, _PRODUCT_CELLS // n_columns)
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1; rows of zeros stay as they are."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -92,3 +98,27 @@ def distance_matrix(points: np.ndarray, centres: np.ndarray, metric: Metric) ->
     exactly and a point on a centre is at distance exactly 0.
     """
     return np.column_stack([metric(points, centre) for centre in centres])
+
+
+def top_cosines(queries: np.ndarray, corpus: np.ndarray, k: int) -> list[np.ndarray]:
+    """Query positions, corpus positions and cosines of each unit query's ``k`` best, best first.
+
+    A product in single precision rules out all but a few rows, with a margin beyond its worst
+    rounding error. The rest are ranked in double precision, and the lower position wins a tie.
+    """
+    k = min(k, len(corpus))
+    rough_corpus = corpus.astype(np.float32)
+    margin = 4 * corpus.shape[1] * np.finfo(np.float32).eps
+    stripes = np.arange(0, len(corpus), max(1, len(corpus) // (8 * k)))
+    found = []
+    for run in row_slices(len(queries), len(corpus)):
+        rough = queries[run].astype(np.float32) @ rough_corpus.T
+        # The k-th best of the stripes' maxima is no better than the k-th best of the whole row.
+        floors = np.partition(np.maximum.reduceat(rough, stripes, axis=1), -k, axis=1)[:, [-k]]
+        rows, columns = np.divmod(np.flatnonzero(rough >= floors - margin), len(corpus))
+        survivors, slots = np.unique(columns, return_inverse=True)
+        cosines = (queries[run] @ corpus[survivors].T)[rows, slots]
+        order = np.lexsort((columns, -cosines.round(COSINE_DECIMALS), rows))
+        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        found.append((rows[kept] + run.start, columns[kept], cosines[kept]))
+    return [np.concatenate(parts) for parts in zip(*found)]

@@ -1,26 +1,35 @@
 """Size checks in front of everything that is collected or broadcast."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from segmentry.workspace import materialize
 
-MAX_ROWS = 300_000
-MAX_BYTES = 128 * 1024 * 1024
+MAX_ROWS = 100_000
+MAX_BYTES = 32 * 1024**2
+MAX_MODEL_ROWS = 2**20
+MAX_MODEL_BYTES = 512 * 1024**2
 
 
-def collect_if_small(frame: DataFrame, max_rows: int = MAX_ROWS) -> pa.Table | None:
-    """All rows of ``frame`` if they are few and light enough to hold in one place, else None."""
+def _collect_if_small(frame: DataFrame, max_rows: int, max_bytes: int) -> pa.Table | None:
     head = frame.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= MAX_BYTES else None
+    return head if head.num_rows <= max_rows and head.nbytes <= max_bytes else None
 
 
-def collect_parameters(frame: DataFrame, what: str) -> pa.Table:
-    """Collect something whose size does not depend on the audience, such as a model."""
-    table = collect_if_small(frame)
+def collect_parameters(frame: DataFrame, what: str) -> list[Row]:
+    """Collect rows whose number does not depend on the audience, such as centroids or dates."""
+    rows = frame.limit(MAX_ROWS + 1).collect()
+    if len(rows) > MAX_ROWS:
+        raise ValueError(f"too many {what}: more than {MAX_ROWS}")
+    return rows
+
+
+def collect_model(frame: DataFrame, what: str) -> pa.Table:
+    """Collect the weights of a model of fixed size, which every task is going to need."""
+    table = _collect_if_small(frame, MAX_MODEL_ROWS, MAX_MODEL_BYTES)
     if table is None:
-        raise ValueError(f"too many {what}: over {MAX_ROWS} rows or {MAX_BYTES} bytes")
+        raise ValueError(f"too many {what}: over {MAX_MODEL_ROWS} rows or {MAX_MODEL_BYTES} bytes")
     return table
 
 
@@ -28,7 +37,7 @@ def settle(frame: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
     """Compute a summary once: into memory if it proves small, else into a shared table."""
     if frame.isLocal():
         return frame
-    table = collect_if_small(frame, max_rows)
+    table = _collect_if_small(frame, max_rows, MAX_BYTES)
     if table is None:
         return materialize(frame)
     return frame.sparkSession.createDataFrame(table, frame.schema)

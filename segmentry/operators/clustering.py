@@ -1,6 +1,6 @@
 """Finding segment centres: new fits with Spark ML, and warm starts from stored centroids."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,6 +23,7 @@ TOLERANCE = 1e-6
 _DIRECT_PARTITIONS = 16
 
 Model = KMeansModel | BisectingKMeansModel
+Fit = Callable[[DataFrame], Model]
 
 
 def fit_kmeans(vectors: DataFrame, k: int) -> KMeansModel:
@@ -61,15 +62,21 @@ def train_centres(vectors: DataFrame, k: int) -> Centres:
     return Centres(np.arange(1), np.array([mean.toArray()]))
 
 
-def sweep(vectors: DataFrame, ks: Iterable[int], algorithms: Sequence[str]) -> dict[str, Model]:
-    """Fit every algorithm for every K side by side; the models are named ``<algorithm>_<k>``."""
+def plan_sweep(ks: Sequence[int], algorithms: Sequence[str]) -> dict[str, Fit]:
+    """A fit for every algorithm and every K, named ``<algorithm>_<k>``."""
     if unknown := set(algorithms) - set(ALGORITHMS):
         raise ValueError(f"unknown algorithms {sorted(unknown)}; choose from {list(ALGORITHMS)}")
+    if min(ks) < 2:
+        raise ValueError("a sweep needs at least two clusters in every run")
+    return {f"{name}_{k}": partial(ALGORITHMS[name], k=k) for name in algorithms for k in ks}
+
+
+def sweep(vectors: DataFrame, runs: Mapping[str, Fit]) -> dict[str, Model]:
+    """Carry out all fits side by side; there are no models if there are no vectors."""
     if vectors.isEmpty():
         return {}
-    ks = list(ks)
-    fits = {f"{name}_{k}": partial(ALGORITHMS[name], vectors, k) for name in algorithms for k in ks}
-    return dict(zip(fits, run_concurrently(vectors.sparkSession, fits.values())))
+    fits = [partial(fit, vectors) for fit in runs.values()]
+    return dict(zip(runs, run_concurrently(vectors.sparkSession, fits)))
 
 
 def _centre_rows(models: Mapping[str, Centres]) -> pa.Table:

@@ -1,45 +1,36 @@
 """How well centres fit their members: cost, separation, silhouette and drift.
 
-*Members* are rows of key columns that name a clustering, a ``vector``, and the ``cluster_id`` of and
-``distance`` to the nearest centre.
+*Members* are rows of key columns that name a clustering, a ``vector``, and the ``cluster_id`` of
+and ``distance`` to the nearest centre.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.numeric import array_sum, distance_between
 from segmentry.functions.text import joined_key
 from segmentry.functions.vectors import (
     as_matrix,
     batch_udf,
     distance_matrix,
-    euclidean,
     rows_by_key,
     squared_euclidean,
 )
 from segmentry.operators.bounded import collect_parameters
 from segmentry.operators.reshape import by_kind, feature_names
 from segmentry.operators.segments import total_within
-from segmentry.schema import FEATURES, UNLOAD
+from segmentry.schema import UNLOAD
 
 SEGMENTATION = [*UNLOAD, "kind"]
 
-_SEPARATION_FIELDS = pa.struct(
-    {
-        "min_centroid_dist": pa.float64(),
-        "max_centroid_dist": pa.float64(),
-        "mean_centroid_dist": pa.float64(),
-        "closest_a": pa.int64(),
-        "closest_b": pa.int64(),
-    }
-)
-
 
 def members_of(scored: DataFrame) -> DataFrame:
     """Scored profiles as members of their market's segmentations, keyed by unload and kind."""
@@ -54,18 +45,18 @@ def fit_cost(scored: DataFrame) -> DataFrame:
     return (
         by_kind(scored, UNLOAD, scores="{kind}_scores")
         .selectExpr(*SEGMENTATION, "posexplode(scores) AS (place, score)")
-        .groupBy(*SEGMENTATION, F.col("score.sid").alias("cluster_id"))
+        .groupBy(*SEGMENTATION, F.expr("score.sid AS cluster_id"))
         .agg(
             F.expr("count_if(place = 0) AS n_members"),
             F.expr("sum(IF(place = 0, score.distance * score.distance, 0)) AS wss"),
         )
-        .select(
+        .selectExpr(
             *SEGMENTATION,
             "cluster_id",
             "n_members",
-            (F.col("n_members") * 100 / total_within("n_members", "kind")).alias("percent"),
+            f"100 * n_members / {total_within('n_members', 'kind')} AS percent",
             "wss",
-            total_within("wss", "kind").alias("total_wss"),
+            f"{total_within('wss', 'kind')} AS total_wss",
         )
     )
 
@@ -73,12 +64,17 @@ def fit_cost(scored: DataFrame) -> DataFrame:
 def describe_centres(centres: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_members``, ``wss`` and the ``n_training`` of its ``model`` to every centre."""
     costs = members.groupBy("model", "cluster_id").agg(
-        F.count("*").alias("n_members"), F.expr("sum(distance * distance) AS wss")
+        F.expr("count(*) AS n_members"), F.expr("sum(distance * distance) AS wss")
     )
+    return with_costs(centres, costs)
+
+
+def with_costs(centres: DataFrame, costs: DataFrame) -> DataFrame:
+    """The same from ``costs`` that are known per non-empty cluster."""
     return (
         centres.join(costs, ["model", "cluster_id"], "left")
         .fillna(0, ["n_members", "wss"])
-        .withColumn("n_training", F.sum("n_members").over(Window.partitionBy("model")))
+        .selectExpr("*", "sum(n_members) OVER (PARTITION BY model) AS n_training")
     )
 
 
@@ -88,31 +84,23 @@ def separation(centres: DataFrame, keys: Sequence[str]) -> DataFrame:
     Only a clustering's handful of centres is gathered, never its members. With a single centre the
     distances and the closest pair are null.
     """
-    fields = ", ".join(f"{field.name}: {field.type}" for field in _SEPARATION_FIELDS)
-
-    @batch_udf(f"struct<{fields.replace('int64', 'bigint')}>")
-    def summarise(clusterings: pa.Array) -> pa.Array:
-        summaries = []
-        for clustering in clusterings:
-            ids, vectors = clustering.values.flatten()
-            matrix = as_matrix(vectors)
-            first, second = np.triu_indices(len(ids), 1)
-            gaps = distance_matrix(matrix, matrix, euclidean)[first, second]
-            if len(gaps):
-                closest = (ids[side[gaps.argmin()]].as_py() for side in (first, second))
-                summaries.append((gaps.min(), gaps.max(), gaps.mean(), *closest))
-            else:
-                summaries.append(None)
-        return pa.array(summaries, _SEPARATION_FIELDS)
-
+    gap = distance_between("a.centre", "b.centre")
+    to_later_centres = f"""transform(
+        slice(centres, place + 2, size(centres)),
+        b -> struct({gap} AS gap, a.cluster_id AS id_a, b.cluster_id AS id_b))"""
     return (
         centres.groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_centroids"),
-            F.expr("sort_array(collect_list(struct(cluster_id, centre))) AS centres"),
+        .agg(F.expr("sort_array(collect_list(struct(cluster_id, centre))) AS centres"))
+        .selectExpr("*", f"flatten(transform(centres, (a, place) -> {to_later_centres})) AS pairs")
+        .selectExpr(
+            *keys,
+            "bigint(size(centres)) AS n_centroids",
+            "array_min(pairs.gap) AS min_centroid_dist",
+            "array_max(pairs.gap) AS max_centroid_dist",
+            f"try_divide({array_sum('pairs.gap')}, size(pairs)) AS mean_centroid_dist",
+            "array_min(pairs).id_a AS closest_a",
+            "array_min(pairs).id_b AS closest_b",
         )
-        .withColumn("summary", summarise("centres"))
-        .select(*keys, "n_centroids", "summary.*")
     )
 
 
@@ -129,67 +117,84 @@ def _moments(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def drift(members: DataFrame, centroids: DataFrame) -> DataFrame:
     """How far each segment's mean lies from its stored centroid, and on which feature most."""
-    by_width = "zip_with(gaps, names, (gap, feature) -> struct(-round(abs(gap), 6), feature, gap))"
+    gaps = "zip_with(mean, centre, (now, stored) -> now - stored)"
+    by_width = f"zip_with({gaps}, names, (gap, name) -> struct(-round(abs(gap), 6), name, gap))"
     return (
         _moments(members, SEGMENTATION)
         .join(centroids, ["country_code", "kind", "cluster_id"])
-        .withColumn("gaps", F.expr("zip_with(mean, centre, (now, stored) -> now - stored)"))
         .withColumn("names", feature_names("kind"))
-        .withColumn("widest", F.expr(f"array_min({by_width})"))
+        .selectExpr("*", f"array_min({by_width}) AS widest")
         .selectExpr(
             *SEGMENTATION,
             "cluster_id",
             "n_members",
-            "sqrt(aggregate(gaps, 0D, (total, gap) -> total + gap * gap)) AS drift",
-            "widest.feature AS top_feature",
+            f"{distance_between('mean', 'centre')} AS drift",
+            "widest.name AS top_feature",
             "widest.gap AS top_gap",
         )
     )
 
 
+class _Clusters(NamedTuple):
+    """The non-empty clusters of one clustering, in the order of their ids."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    scatters: np.ndarray
+    means: np.ndarray
+
+    def silhouettes(self, points: np.ndarray, cluster_ids: np.ndarray) -> np.ndarray:
+        """The silhouette of each point as a member of the cluster with the given id."""
+        to_clusters = distance_matrix(points, self.means, squared_euclidean) + self.scatters
+        is_own = cluster_ids[:, np.newaxis] == self.ids
+        n_own = self.sizes[is_own.argmax(axis=1)]
+        # The mean distance to a point's own cluster still counts the point itself, at distance 0.
+        within = to_clusters[is_own] * n_own / np.maximum(n_own - 1, 1)
+        between = np.where(is_own, np.inf, to_clusters).min(axis=1)
+        is_defined = (n_own > 1) & (within != between)
+        larger = np.maximum(within, between)
+        return np.divide(between - within, larger, out=np.zeros(len(points)), where=is_defined)
+
+
+def _collect_clusters(members: DataFrame, key: str) -> dict[str, _Clusters]:
+    clusters = defaultdict(list)
+    for row in collect_parameters(_moments(members, [key]), "clusters"):
+        scatter = sum(row.variance) * (row.n_members - 1) / row.n_members
+        clusters[row[key]].append((row.cluster_id, row.n_members, scatter, row.mean))
+    return {name: _Clusters(*map(np.array, zip(*sorted(rows)))) for name, rows in clusters.items()}
+
+
 def silhouettes(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The mean silhouette of every cluster and clustering, under squared Euclidean distance.
+    """Per non-empty cluster: ``n_members``, ``wss``, ``silhouette`` and ``overall_silhouette``.
 
-    It is exact and takes two linear passes: the mean squared distance from a point to a cluster's
-    members is its squared distance to their mean, plus their own mean squared distance to it.
-    A clustering with a single non-empty cluster has no silhouette.
+    Silhouettes use the squared Euclidean distance. They are exact and take two linear passes: the
+    mean squared distance from a point to a cluster's members is its squared distance to their mean,
+    plus their own mean squared distance to it. A single non-empty cluster has no silhouette.
     """
     members = members.withColumn("_clustering", joined_key(*keys))
-    clusters = defaultdict(list)
-    for row in collect_parameters(_moments(members, ["_clustering"]), "clusters").to_pylist():
-        size = row["n_members"]
-        scatter = sum(row["variance"]) * (size - 1) / size
-        clusters[row["_clustering"]].append((row["cluster_id"], size, scatter, row["mean"]))
-    shapes = {name: tuple(map(np.array, zip(*sorted(rows)))) for name, rows in clusters.items()}
+    clusterings = _collect_clusters(members, "_clustering")
 
     @batch_udf("double")
     def silhouette(names: pa.Array, vectors: pa.Array, cluster_ids: pa.Array) -> pa.Array:
         values = np.full(len(names), np.nan)
         for name, rows in rows_by_key(names):
-            ids, sizes, scatters, means = shapes[name]
-            if len(ids) > 1:
+            if len(clusterings[name].ids) > 1:
                 points = as_matrix(vectors.take(rows))
-                to_clusters = distance_matrix(points, means, squared_euclidean) + scatters
-                own = np.searchsorted(ids, cluster_ids.to_numpy()[rows])
-                values[rows] = _silhouette(to_clusters, own, sizes[own])
+                values[rows] = clusterings[name].silhouettes(points, cluster_ids.to_numpy()[rows])
         return pa.array(values, from_pandas=True)
 
-    clustering = Window.partitionBy(*keys)
-    overall = F.sum("total").over(clustering) / F.sum("n_members").over(clustering)
+    clustering = f"OVER (PARTITION BY {', '.join(keys)})"
     return (
         members.withColumn("value", silhouette("_clustering", "vector", "cluster_id"))
         .groupBy(*keys, "cluster_id")
-        .agg(F.count("*").alias("n_members"), F.sum("value").alias("total"))
-        .withColumns({"silhouette": F.expr("total / n_members"), "overall_silhouette": overall})
-        .drop("total")
+        .agg(
+            F.expr("count(*) AS n_members"),
+            F.expr("sum(distance * distance) AS wss"),
+            F.expr("sum(value) AS total"),
+        )
+        .selectExpr(
+            "* EXCEPT (total)",
+            "total / n_members AS silhouette",
+            f"sum(total) {clustering} / sum(n_members) {clustering} AS overall_silhouette",
+        )
     )
-
-
-def _silhouette(to_clusters: np.ndarray, own: np.ndarray, own_sizes: np.ndarray) -> np.ndarray:
-    """Silhouettes from mean distances to whole clusters, which still count the point itself."""
-    is_own = own[:, np.newaxis] == np.arange(to_clusters.shape[1])
-    within = to_clusters[is_own] * own_sizes / np.maximum(own_sizes - 1, 1)
-    between = np.where(is_own, np.inf, to_clusters).min(axis=1)
-    is_defined = (own_sizes > 1) & (within != between)
-    larger = np.maximum(within, between)
-    return np.divide(between - within, larger, out=np.zeros(len(own)), where=is_defined)

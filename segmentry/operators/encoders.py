@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.text import has_words, words
 from segmentry.functions.vectors import as_lists, batch_udf, unit_rows
-from segmentry.operators.bounded import collect_parameters
+from segmentry.operators.bounded import collect_model
 
 Encoder = Callable[[DataFrame, str], Column]
 # A loaded model: takes texts, and gives a matrix with one row for each.
@@ -34,7 +34,7 @@ def hashed_words(frame: DataFrame, text: str, dimensions: int = DIMENSIONS) -> C
     hashes = F.array_distinct(F.transform(words(text), lambda word: F.xxhash64(word)))
     bucket = F.pmod("hash", F.lit(FREQUENCY_BUCKETS)).alias("bucket")
     counts = frame.select(F.explode(hashes).alias("hash")).groupBy(bucket).count()
-    fitted = collect_parameters(counts, "hash buckets")
+    fitted = collect_model(counts, "hash buckets")
     frequencies = np.zeros(FREQUENCY_BUCKETS)
     frequencies[fitted["bucket"].to_numpy()] = fitted["count"].to_numpy()
     rarity = np.sqrt(1 + np.log((1 + frequencies.max()) / (1 + frequencies)))

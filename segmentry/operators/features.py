@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.functions.numeric import all_finite, finite, magnitude, ratio
+from segmentry.functions.numeric import all_finite, array_of, finite, is_finite, ratio
 from segmentry.operators.bounded import lookup
 from segmentry.operators.quantiles import exact_quantiles
 from segmentry.operators.reshape import melt
-from segmentry.schema import FEATURES, GENRES, PROFILE_FIELDS, SHARES, UNLOAD
+from segmentry.schema import GENRES, HABITS, PROFILE_FIELDS, SHARES, UNLOAD
 
 MAX_MINUTES_PER_DAY = 600
 MAX_TITLES_VIEWED = 1000
@@ -33,10 +33,10 @@ RESCALED = """
 # The rescaled measures that have no long tail, and so are not logged first.
 NOT_LOGGED = ["avg_awards", "avg_ratings"]
 
+_MEDIAN_RESOLUTION = 2**14
+
 _IDENTIFIED = "customer_id IS NOT NULL"
-_WITHIN_LIMITS = (
-    f"minutes_per_day < {MAX_MINUTES_PER_DAY} AND titles_viewed < {MAX_TITLES_VIEWED}"
-)
+_WITHIN_LIMITS = f"minutes_per_day < {MAX_MINUTES_PER_DAY} AND titles_viewed < {MAX_TITLES_VIEWED}"
 _IS_HIGH = " AND ".join(f"{name} >= median_{name}" for name in ACTIVITY)
 
 
@@ -44,13 +44,15 @@ def _logged(name: str) -> str:
     return name if name in NOT_LOGGED else f"ln({name} + {LOG_OFFSET}D)"
 
 
-def _percent(minutes: str) -> str:
-    return f"try_divide({minutes}, minutes_viewed) * 100D"
+def _percentages(columns: Sequence[str]) -> str:
+    """These columns in percent of the minutes viewed, with NaN for any that is unknown."""
+    percent = "coalesce(try_divide(minutes, minutes_viewed) * 100D, double('NaN'))"
+    return f"transform({array_of(columns)}, minutes -> {percent})"
 
 
 def _feature(name: str) -> str:
     if name in SHARES:
-        return _percent(name)
+        return f"percentages[{SHARES.index(name)}]"
     if name in RESCALED:
         return f"try_divide({_logged(name)} - min_{name}, max_{name} - min_{name}) * 100D"
     return name
@@ -58,34 +60,41 @@ def _feature(name: str) -> str:
 
 # A null flag or a null ``days_since_first_stream`` always comes with a null rescaled measure.
 _IS_COMPLETE = "encrypted_customer_id IS NOT NULL AND " + all_finite(
-    [*map(_feature, RESCALED), _percent(magnitude(SHARES))]
+    [*map(_feature, RESCALED), "array_min(percentages)", "array_max(percentages)"]
 )
 
 
-def _cleaned(profiles: DataFrame) -> DataFrame:
-    measures = {
-        "minutes_viewed": finite("minutes_viewed"),
-        "minutes_per_day": finite("minutes_per_day"),
-        "avg_ratings": finite("avg_ratings"),
-        "avg_awards": f"coalesce({finite('avg_awards')}, 0D)",
-        "freq_ratings": f"coalesce({finite('freq_ratings')}, 0D)",
-        "days_active_rate": ratio("distinct_streaming_days", finite("days_since_first_stream")),
-    }
-    return profiles.withColumns({name: F.expr(value) for name, value in measures.items()})
+def _cleaned(profiles: DataFrame, *further: str) -> DataFrame:
+    """The columns that are no shares, with NaN and infinity as gaps, and any ``further`` ones."""
+    return profiles.selectExpr(
+        *UNLOAD,
+        "customer_id",
+        "encrypted_customer_id",
+        "titles_viewed",
+        "distinct_streaming_days",
+        "days_since_first_stream",
+        f"{finite('minutes_viewed')} AS minutes_viewed",
+        f"{finite('minutes_per_day')} AS minutes_per_day",
+        f"{finite('avg_ratings')} AS avg_ratings",
+        f"coalesce({finite('avg_awards')}, 0D) AS avg_awards",
+        f"coalesce({finite('freq_ratings')}, 0D) AS freq_ratings",
+        f"{ratio('distinct_streaming_days', finite('days_since_first_stream'))} days_active_rate",
+        *further,
+    )
 
 
-def _with_stats(profiles: DataFrame, stats: DataFrame | None) -> DataFrame:
-    stats = scaling_stats(profiles) if stats is None else stats
+def _with_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
     derived = {
         "avg_ratings": F.expr("coalesce(avg_ratings, mean_avg_ratings)"),
         "is_high_streamer": F.expr(f"int({_IS_HIGH})"),
     }
-    return _cleaned(profiles).join(lookup(stats), UNLOAD, "left").withColumns(derived)
+    return rows.join(lookup(stats), UNLOAD, "left").withColumns(derived)
 
 
 def _activity_values(profiles: DataFrame) -> DataFrame:
-    tall = melt(profiles.where(_IDENTIFIED), UNLOAD, ACTIVITY, "metric")
-    return tall.withColumn("value", F.expr(finite("value")))
+    values = ", ".join(f"'{name}', {finite(f'double({name})')}" for name in ACTIVITY)
+    tall = f"stack({len(ACTIVITY)}, {values}) AS (metric, value)"
+    return profiles.where(_IDENTIFIED).selectExpr(*UNLOAD, tall)
 
 
 def approximate_medians(profiles: DataFrame, rank_error: float) -> DataFrame:
@@ -95,84 +104,92 @@ def approximate_medians(profiles: DataFrame, rank_error: float) -> DataFrame:
     return groups.agg(F.count("value").alias("n_values"), median.alias("median"))
 
 
+def _bound(extreme: str, name: str) -> str:
+    """The aggregate for the ``min`` or ``max`` of a rescaled measure among the high streamers."""
+    observed = f"{extreme}(IF(is_high, {_logged(name)}, NULL))"
+    if name != "avg_ratings":
+        return observed
+    # A high streamer without a rating takes the mean, which may lie beyond all the others.
+    filled = "IF(bool_or(is_high AND avg_ratings IS NULL), avg(avg_ratings), NULL)"
+    return f"array_{extreme}(array({observed}, {filled}))"
+
+
 def scaling_stats(profiles: DataFrame) -> DataFrame:
     """One row per unload: the fill value, the exact activity medians and the rescaling bounds.
 
     ``n_high`` and ``n_low`` count the flagged rows before incomplete ones are dropped.
     """
-    medians = lookup(exact_quantiles(_activity_values(profiles), [*UNLOAD, "metric"], [0.5]))
-    rows = _cleaned(profiles.where(_IDENTIFIED))
+    values = _activity_values(profiles)
+    medians = lookup(exact_quantiles(values, [*UNLOAD, "metric"], [0.5], _MEDIAN_RESOLUTION))
+    rows = _cleaned(profiles).where(_IDENTIFIED)
     for name in ACTIVITY:
         median = medians.where(f"metric = '{name}'").selectExpr(*UNLOAD, f"value AS median_{name}")
         rows = rows.join(median, UNLOAD)
-
-    def bound(extreme: str, name: str) -> str:
-        observed = f"{extreme}(IF(is_high, {_logged(name)}, NULL))"
-        if name != "avg_ratings":
-            return observed
-        # A high streamer without a rating takes the mean, which may lie beyond all the others.
-        filled = "IF(bool_or(is_high AND avg_ratings IS NULL), avg(avg_ratings), NULL)"
-        return f"array_{extreme}(array({observed}, {filled}))"
-
     statistics = [
         "count(*) AS n_rows",
         "avg(avg_ratings) AS mean_avg_ratings",
         *(f"max(median_{name}) AS median_{name}" for name in ACTIVITY),
-        *(f"{bound(end, name)} AS {end}_{name}" for name in RESCALED for end in ("min", "max")),
+        *(f"{_bound(end, name)} AS {end}_{name}" for name in RESCALED for end in ("min", "max")),
         "count_if(is_high) AS n_high",
         "count_if(NOT is_high) AS n_low",
     ]
-    flagged = rows.withColumn("is_high", F.expr(f"IF({_WITHIN_LIMITS}, {_IS_HIGH}, NULL)"))
+    flagged = rows.selectExpr("*", f"IF({_WITHIN_LIMITS}, {_IS_HIGH}, NULL) AS is_high")
     return flagged.groupBy(*UNLOAD).agg(*map(F.expr, statistics))
 
 
-def flag_streamers(profiles: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def flag_streamers(profiles: DataFrame, stats: DataFrame) -> DataFrame:
     """Identified rows within the outlier limits, with gaps filled and ``is_high_streamer`` set.
 
-    The flag is null where a missing measure leaves it undecided. ``stats`` defaults to the
-    :func:`scaling_stats` of ``profiles``, here and in the functions below.
+    ``stats`` holds the :func:`scaling_stats` of every unload, here and in the functions below. The
+    flag is null where a missing measure leaves it undecided.
     """
-    return _with_stats(profiles, stats).where(f"{_IDENTIFIED} AND {_WITHIN_LIMITS}")
+    return _with_stats(_cleaned(profiles).where(f"{_IDENTIFIED} AND {_WITHIN_LIMITS}"), stats)
 
 
-def feature_columns(profiles: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def _with_percentages(profiles: DataFrame, stats: DataFrame) -> DataFrame:
+    return _with_stats(_cleaned(profiles, f"{_percentages(SHARES)} AS percentages"), stats)
+
+
+def _complete_rows(profiles: DataFrame, stats: DataFrame) -> DataFrame:
+    is_kept = f"{_IDENTIFIED} AND {_WITHIN_LIMITS} AND {_IS_COMPLETE}"
+    return _with_percentages(profiles, stats).where(is_kept)
+
+
+def feature_columns(profiles: DataFrame, stats: DataFrame) -> DataFrame:
     """The complete rows, with shares in percent and the other measures on the 0 to 100 scale."""
     names = [*PROFILE_FIELDS, "days_active_rate", "is_high_streamer"]
-    complete = flag_streamers(profiles, stats).where(_IS_COMPLETE)
-    return complete.selectExpr(*UNLOAD, *(f"{_feature(name)} AS {name}" for name in names))
+    columns = (f"{_feature(name)} AS {name}" for name in names)
+    return _complete_rows(profiles, stats).selectExpr(*UNLOAD, *columns)
 
 
-def feature_vectors(
-    profiles: DataFrame, stats: DataFrame | None = None, carry: Sequence[str] = ()
-) -> DataFrame:
+def feature_vectors(profiles: DataFrame, stats: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The complete rows as a ``genre_vector`` and a ``habit_vector``.
 
-    ``carry`` names unscaled measures to keep beside them. That pairs each label with the very row
-    it came from, which a join on ``customer_id`` could not do for a repeated customer.
+    ``carry`` is SQL for columns to keep beside them, over the unscaled measures, the array
+    ``percentages`` of all share columns and the columns of ``stats``. That pairs each label with
+    the very row it came from, which a join on ``customer_id`` could not do for a repeated customer.
     """
-    vectors = (
-        f"array({', '.join(map(_feature, names))}) AS {kind}_vector"
-        for kind, names in FEATURES.items()
+    return _complete_rows(profiles, stats).selectExpr(
+        *UNLOAD,
+        "customer_id",
+        "is_high_streamer",
+        f"slice(percentages, {SHARES.index(GENRES[0]) + 1}, {len(GENRES)}) AS genre_vector",
+        f"{array_of(map(_feature, HABITS))} AS habit_vector",
+        *carry,
     )
-    complete = flag_streamers(profiles, stats).where(_IS_COMPLETE)
-    return complete.selectExpr(*UNLOAD, "customer_id", "is_high_streamer", *vectors, *carry)
 
 
 def genre_vectors(profiles: DataFrame) -> DataFrame:
     """The ``genre_vector`` of every row that has one; it depends on no other row."""
-    minutes = f"array({', '.join(GENRES)})"
-    narrow = _cleaned(profiles).where(f"{_IDENTIFIED} AND {_WITHIN_LIMITS}").selectExpr(
-        *UNLOAD, "customer_id", f"transform({minutes}, part -> {_percent('part')}) AS genre_vector"
+    is_whole = f"forall(genre_vector, share -> {is_finite('share')})"
+    return (
+        _cleaned(profiles, f"{_percentages(GENRES)} AS genre_vector")
+        .where(f"{_IDENTIFIED} AND {_WITHIN_LIMITS} AND minutes_viewed IS NOT NULL AND {is_whole}")
+        .selectExpr(*UNLOAD, "customer_id", "genre_vector")
     )
-    return narrow.where("forall(genre_vector, share -> abs(share) < double('Infinity'))")
-
-
-def training_vectors(profiles: DataFrame) -> DataFrame:
-    """The feature vectors that segments are trained and judged on: those of the high streamers."""
-    return feature_vectors(profiles).where("is_high_streamer = 1")
 
 
-def drop_report(profiles: DataFrame) -> DataFrame:
+def drop_report(profiles: DataFrame, stats: DataFrame) -> DataFrame:
     """Per unload, how many rows each stage drops and how many are kept."""
     stages = {
         "n_no_customer": "customer_id IS NULL",
@@ -186,9 +203,9 @@ def drop_report(profiles: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(stages.values()))
     counts = (F.expr(f"count_if(stage = {number}) AS {name}") for number, name in enumerate(stages))
     return (
-        _with_stats(profiles, None)
-        .withColumn("is_complete", F.expr(_IS_COMPLETE))
-        .withColumn("stage", F.expr(f"CASE {cases} END"))
+        _with_percentages(profiles, stats)
+        .selectExpr("*", f"{_IS_COMPLETE} AS is_complete")
+        .selectExpr(*UNLOAD, f"CASE {cases} END AS stage")
         .groupBy(*UNLOAD)
         .agg(F.count("*").alias("n_rows"), *counts)
     )
@@ -197,10 +214,10 @@ def drop_report(profiles: DataFrame) -> DataFrame:
 def shares_long(profiles: DataFrame) -> DataFrame:
     """One row per identified profile and share column, with its minutes and its fraction."""
     keep = [*UNLOAD, "customer_id"]
-    identified = _cleaned(profiles.where(_IDENTIFIED))
-    return melt(identified, [*keep, "minutes_viewed"], SHARES, "metric").selectExpr(
+    tall = melt(profiles.where(_IDENTIFIED), [*keep, "minutes_viewed"], SHARES, "metric")
+    return tall.selectExpr(
         *keep,
         "metric",
         f"{finite('value')} AS minutes",
-        f"{ratio('value', 'minutes_viewed')} AS share",
+        f"{ratio('value', finite('minutes_viewed'))} AS share",
     )

@@ -1,97 +1,81 @@
 """How labels change from one refresh to the next.
 
-A *label file* is the labels of one unload. Customers are followed through the files by grouping on
-their id rather than by joining file to file: one shuffle serves both kinds, repeated rows collapse
-before it, and what is gathered per customer is at most the list of segments.
+A *label file* is the labels of one unload, and a *pair* is the window of a file whose previous
+refresh has a file too. Customers are followed through the files by grouping on their id rather than
+by joining file to file: one shuffle serves all pairs and both kinds, repeated rows collapse before
+it, and what is gathered per customer is at most their distinct segments in each file.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators.bounded import lookup
-from segmentry.operators.markets import with_windows
+from segmentry.operators.markets import ProfileWindow, preceded, unloads_of, windows_frame
 from segmentry.operators.reshape import by_kind
 from segmentry.operators.segments import memberships, sizes, total_within
-from segmentry.schema import KINDS, UNLOAD
+from segmentry.schema import UNLOAD
 
 PAIR = [*UNLOAD, "prev_end"]
 CUSTOMER = ["country_code", "customer_id"]
 
 
-def _in_time(*keys: str) -> WindowSpec:
-    return Window.partitionBy("country_code", *keys).orderBy("profile_end")
+def _histories(labels: DataFrame, windows: Sequence[ProfileWindow], fields: str) -> DataFrame:
+    """Every customer's distinct dated labels as ``history``, once per window of their market."""
+    history = F.expr(f"collect_set(struct(profile_end AS file_end, {fields})) AS history")
+    dates = lookup(windows_frame(labels.sparkSession, windows))
+    return labels.groupBy(*CUSTOMER).agg(history).join(dates, "country_code")
 
 
-def label_files(labels: DataFrame) -> DataFrame:
-    """The market and end date of every label file."""
-    return labels.select(*UNLOAD).distinct()
+def _before_and_after(labels: DataFrame, pairs: Sequence[ProfileWindow], fields: str) -> DataFrame:
+    """Per pair and customer, their labels in either file as the arrays ``prev`` and ``curr``."""
+    return _histories(labels, pairs, fields).selectExpr(
+        *PAIR,
+        "filter(history, label -> label.file_end = prev_end) AS prev",
+        "filter(history, label -> label.file_end = profile_end) AS curr",
+    )
 
 
-def with_previous(refreshes: DataFrame, files: DataFrame) -> DataFrame:
-    """Those ``refreshes`` whose market has one of the ``files`` ending on their ``prev_end``."""
-    earlier = files.selectExpr("country_code", "profile_end AS prev_end")
-    return refreshes.join(earlier, ["country_code", "prev_end"], "left_semi").select(*PAIR)
+def _transition_counts(labels: DataFrame, pairs: Sequence[ProfileWindow]) -> DataFrame:
+    customers = _before_and_after(labels, pairs, "segment_genre_id genre, segment_habit_id habit")
+    segments = {"prev": "array_distinct(prev.{kind})", "curr": "array_distinct(curr.{kind})"}
+    return (
+        by_kind(customers, PAIR, **segments)
+        .where("size(prev) + size(curr) > 0")
+        .selectExpr(*PAIR, "kind", "curr", "explode_outer(prev) AS prev_segment_id")
+        .selectExpr(*PAIR, "kind", "prev_segment_id", "explode_outer(curr) AS curr_segment_id")
+        .groupBy(*PAIR, "kind", "prev_segment_id", "curr_segment_id")
+        .agg(F.count("*").alias("n_customers"))
+    )
 
 
-def file_pairs(labels: DataFrame, markets: DataFrame) -> DataFrame:
-    """Every label file that has a predecessor one refresh period earlier."""
-    files = label_files(labels)
-    return with_previous(with_windows(files, markets), files)
+def transitions(labels: DataFrame, pairs: Sequence[ProfileWindow]) -> DataFrame:
+    """Customers per previous and current segment, and their share of the previous segment.
 
+    A null previous segment holds those who joined, a null current segment those who churned.
+    """
+    origin = total_within("n_customers", "kind", "prev_segment_id")
+    return _transition_counts(labels, pairs).selectExpr("*", f"n_customers / {origin} AS share")
 
-def in_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+
+def in_pairs(rows: DataFrame, pairs: Sequence[ProfileWindow]) -> DataFrame:
     """Each row once for every pair that its unload belongs to, under that pair's dates.
 
     ``is_current`` tells whether the row comes from the later or the earlier unload of the pair.
     """
-    sides = lookup(pairs).selectExpr(
+    sides = lookup(windows_frame(rows.sparkSession, pairs)).selectExpr(
         *PAIR, "stack(2, profile_end, true, prev_end, false) AS (own_end, is_current)"
     )
     own = rows.withColumnRenamed("profile_end", "own_end")
     return own.join(sides, ["country_code", "own_end"]).drop("own_end")
 
 
-def _before_and_after(labels: DataFrame, pairs: DataFrame, **values: str) -> DataFrame:
-    """Per pair and customer, their distinct values as ``prev_<name>`` and ``curr_<name>``."""
-    gathered = (
-        F.expr(f"collect_set(IF({in_file}, {value}, NULL)) AS {side}_{name}")
-        for name, value in values.items()
-        for side, in_file in (("prev", "NOT is_current"), ("curr", "is_current"))
-    )
-    return in_pairs(labels, pairs).groupBy(*PAIR, "customer_id").agg(*gathered)
-
-
-def _transition_counts(labels: DataFrame, pairs: DataFrame) -> DataFrame:
-    segments = {kind: f"segment_{kind}_id" for kind in KINDS}
-    customers = _before_and_after(labels, pairs, **segments)
-    return (
-        by_kind(customers, PAIR, prev="prev_{kind}", curr="curr_{kind}")
-        .withColumn("prev_segment_id", F.explode_outer("prev"))
-        .withColumn("curr_segment_id", F.explode_outer("curr"))
-        .groupBy(*PAIR, "kind", "prev_segment_id", "curr_segment_id")
-        .agg(F.count("*").alias("n_customers"))
-    )
-
-
-def transitions(labels: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Customers per previous and current segment, and their share of the previous segment.
-
-    A null previous segment holds those who joined, a null current segment those who churned.
-    """
-    share = F.col("n_customers") / total_within("n_customers", "kind", "prev_segment_id")
-    return _transition_counts(labels, pairs).withColumn("share", share)
-
-
-def streamer_transitions(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+def streamer_transitions(labels: DataFrame, pairs: Sequence[ProfileWindow]) -> DataFrame:
     """Per previous streamer level, the fractions that are now high, low or gone; null for none."""
-    destinations = {"to_high": "curr = 1", "to_low": "curr = 0", "churned": "curr IS NULL"}
-    cells = (
-        F.expr(f"sum(IF({arrived}, 1, NULL)) / count(*) AS {name}")
-        for name, arrived in destinations.items()
-    )
-    level = F.expr("CASE prev WHEN 1 THEN 'high' WHEN 0 THEN 'low' ELSE 'joined' END AS prev_level")
+    level = "CASE prev WHEN 1 THEN 'high' WHEN 0 THEN 'low' ELSE 'joined' END AS prev_level"
     return (
         in_pairs(labels, pairs)
         .groupBy(*UNLOAD, "customer_id")
@@ -99,83 +83,79 @@ def streamer_transitions(labels: DataFrame, pairs: DataFrame) -> DataFrame:
             F.expr("max(IF(is_current, NULL, is_high_streamer)) AS prev"),
             F.expr("max(IF(is_current, is_high_streamer, NULL)) AS curr"),
         )
-        .groupBy(*UNLOAD, level)
-        .agg(F.count("*").alias("n_customers"), *cells)
+        .groupBy(*UNLOAD, F.expr(level))
+        .agg(
+            F.expr("count(*) AS n_customers"),
+            F.expr("sum(IF(curr = 1, 1, NULL)) / count(*) AS to_high"),
+            F.expr("sum(IF(curr = 0, 1, NULL)) / count(*) AS to_low"),
+            F.expr("sum(IF(curr IS NULL, 1, NULL)) / count(*) AS churned"),
+        )
     )
 
 
-def retention(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+def retention(labels: DataFrame, pairs: Sequence[ProfileWindow]) -> DataFrame:
     """Customers who stayed, moved or churned, by previous genre segment and quartile."""
-    place = "struct(segment_genre_id AS segment, genre_prototypical_quartile AS quartile)"
     return (
-        _before_and_after(labels, pairs, places=place)
+        _before_and_after(labels, pairs, "segment_genre_id, genre_prototypical_quartile")
         .selectExpr(
             *UNLOAD,
-            "curr_places.segment AS segments",
-            "inline(prev_places) AS (prev_segment_id, prev_quartile)",
+            "curr.segment_genre_id AS segments",
+            "inline(prev) AS (prev_end, prev_segment_id, prev_quartile)",
         )
-        .withColumn("stayed", F.expr("array_contains(segments, prev_segment_id)"))
+        .selectExpr("*", "array_contains(segments, prev_segment_id) AS stayed")
         .groupBy(*UNLOAD, "prev_segment_id", "prev_quartile")
         .agg(
             F.expr("count(*) AS n_customers"),
             F.expr("count_if(stayed) AS n_stayed"),
             F.expr("count_if(NOT stayed AND size(segments) > 0) AS n_moved"),
             F.expr("count_if(size(segments) = 0) AS n_churned"),
+            F.expr("count_if(stayed) / count(*) AS stay_rate"),
         )
-        .withColumn("stay_rate", F.expr("n_stayed / n_customers"))
-    )
-
-
-def _timeline(labels: DataFrame) -> DataFrame:
-    """Every label file with its position in its market, the file before it and if it is last."""
-    return label_files(labels).withColumns(
-        {
-            "file_no": F.row_number().over(_in_time()),
-            "earlier_end": F.lag("profile_end").over(_in_time()),
-            "is_latest": F.lead("profile_end").over(_in_time()).isNull(),
-        }
     )
 
 
 def size_history(labels: DataFrame) -> DataFrame:
     """Segment sizes in every file, with the change since the market's file before it."""
-    by_day = Window.partitionBy("country_code").orderBy(F.unix_date("profile_end"))
-    earlier_files = by_day.rangeBetween(Window.unboundedPreceding, -1)
-    segment_timeline = _in_time("kind", "segment_id")
-    change = """CASE WHEN last_seen.profile_end = earlier_end
-                     THEN n_customers - last_seen.n_customers
-                     WHEN earlier_end IS NOT NULL THEN n_customers END"""
+    earlier_end = """max(profile_end) OVER (
+        PARTITION BY country_code ORDER BY unix_date(profile_end)
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    last_seen = """lag(struct(profile_end, n_customers)) OVER (
+        PARTITION BY country_code, kind, segment_id ORDER BY profile_end)"""
+    change = """CASE
+        WHEN last_seen.profile_end = earlier_end THEN n_customers - last_seen.n_customers
+        WHEN earlier_end IS NOT NULL THEN n_customers END"""
     return (
         sizes(labels)
-        .withColumn("earlier_end", F.max("profile_end").over(earlier_files))
-        .withColumn("last_seen", F.lag(F.struct("profile_end", "n_customers")).over(segment_timeline))
-        .withColumn("n_change", F.expr(change))
-        .drop("last_seen")
+        .selectExpr("*", f"{earlier_end} AS earlier_end", f"{last_seen} AS last_seen")
+        .selectExpr("* EXCEPT (last_seen)", f"{change} AS n_change")
     )
 
 
 def spells(labels: DataFrame) -> DataFrame:
     """Each customer's unbroken runs of consecutive files in the same genre segment."""
-    stay = ["file_no", "profile_end", "is_latest"]
-    in_segment = Window.partitionBy(*CUSTOMER, "segment_genre_id").orderBy("file_no")
+    in_market = "OVER (PARTITION BY country_code ORDER BY profile_end)"
+    places = [f"row_number() {in_market} AS file_no", f"lead(1) {in_market} IS NULL AS is_latest"]
+    files = labels.selectExpr(*UNLOAD).distinct().selectExpr("*", *places)
+    # Within a run, the file number and the count of files in the segment rise together.
+    run = """file_no - row_number() OVER (
+        PARTITION BY country_code, customer_id, segment_genre_id ORDER BY file_no)"""
     return (
-        labels.join(lookup(_timeline(labels)), UNLOAD)
-        .groupBy(*CUSTOMER, *stay)
-        .agg(F.min("segment_genre_id").alias("segment_genre_id"))
-        # Within a run, the file number and the count of files in the segment rise together.
-        .withColumn("run", F.col("file_no") - F.row_number().over(in_segment))
+        labels.join(lookup(files), UNLOAD)
+        .groupBy(*CUSTOMER, "file_no", "profile_end", "is_latest")
+        .agg(F.expr("min(segment_genre_id) AS segment_genre_id"))
+        .selectExpr("*", f"{run} AS run")
         .groupBy(*CUSTOMER, "segment_genre_id", "run")
         .agg(
-            F.min("profile_end").alias("first_end"),
-            F.max("profile_end").alias("last_end"),
-            F.count("*").cast("int").alias("n_refreshes"),
-            F.max("is_latest").alias("is_current"),
+            F.expr("min(profile_end) AS first_end"),
+            F.expr("max(profile_end) AS last_end"),
+            F.expr("int(count(*)) AS n_refreshes"),
+            F.expr("bool_or(is_latest) AS is_current"),
         )
         .select(*CUSTOMER, "first_end", "last_end", "segment_genre_id", "n_refreshes", "is_current")
     )
 
 
-def forecast(labels: DataFrame, pairs: DataFrame, steps: int) -> DataFrame:
+def forecast(labels: DataFrame, files: Sequence[ProfileWindow], steps: int) -> DataFrame:
     """Expected segment sizes after each of ``steps`` refreshes at the observed transition rates.
 
     Nobody joins, and the null segment gathers everyone who has churned. Spark reduces the history
@@ -183,14 +163,15 @@ def forecast(labels: DataFrame, pairs: DataFrame, steps: int) -> DataFrame:
     """
     chain = ["country_code", "kind"]
     moves = (
-        _transition_counts(labels, pairs)
+        _transition_counts(labels, preceded(files, unloads_of(files)))
         .where("prev_segment_id IS NOT NULL")
         .selectExpr(*chain, "prev_segment_id AS origin", "curr_segment_id AS target", "n_customers")
     )
-    latest = lookup(_timeline(labels).where("is_latest"))
+    latest_files = {file.country_code: file for file in sorted(files)}.values()
+    latest = lookup(windows_frame(labels.sparkSession, latest_files))
     start = (
         memberships(labels.join(latest, UNLOAD, "left_semi"))
-        .groupBy(*chain, F.col("segment_id").alias("target"))
+        .groupBy(*chain, F.expr("segment_id AS target"))
         .agg(F.count_distinct("customer_id").alias("n_customers"))
     )
 
@@ -203,20 +184,24 @@ def forecast(labels: DataFrame, pairs: DataFrame, steps: int) -> DataFrame:
         columns["expected_customers"] = expected[step, position]
         return pa.table(columns)
 
-    schema = "country_code string, kind string, step int, segment_id long, expected_customers double"
-    flows = moves.unionByName(start, allowMissingColumns=True)
-    return flows.groupBy(*chain).applyInArrow(project, schema)
+    chains = moves.unionByName(start, allowMissingColumns=True).groupBy(*chain)
+    return chains.applyInArrow(
+        project,
+        "country_code string, kind string, step int, segment_id bigint, expected_customers double",
+    )
 
 
 def _project_sizes(flows: list[dict], steps: int) -> tuple[list[int | None], np.ndarray]:
     """Run a Markov chain. Flows without an origin are the starting sizes, the others moves."""
-    segments = [None, *sorted({flow[end] for flow in flows for end in ("origin", "target")} - {None})]
+    known = {flow[end] for flow in flows for end in ("origin", "target")}
+    segments = [None, *sorted(known - {None})]
     position = {segment: number for number, segment in enumerate(segments)}
     counts = np.zeros((len(segments), len(segments)))
     for flow in flows:
         counts[position[flow["origin"]], position[flow["target"]]] += flow["n_customers"]
     expected = [counts[0].copy()]
     counts[0] = 0
+    # The churned, and the members of a segment that nobody was seen to leave, stay put.
     counts += np.diag(counts.sum(axis=1) == 0)
     rates = counts / counts.sum(axis=1, keepdims=True)
     for _ in range(steps):
@@ -224,12 +209,13 @@ def _project_sizes(flows: list[dict], steps: int) -> tuple[list[int | None], np.
     return segments, np.array(expected)[1:]
 
 
-def segments_as_of(labels: DataFrame, unloads: DataFrame) -> DataFrame:
-    """For each of the ``unloads``, every customer's latest genre segment up to its end."""
-    dated = labels.withColumnRenamed("profile_end", "as_of")
-    known = dated.join(lookup(unloads), "country_code").where("as_of <= profile_end")
-    latest = F.expr("min(struct(-unix_date(as_of), segment_genre_id)).segment_genre_id")
-    return known.groupBy(*UNLOAD, "customer_id").agg(latest.alias("segment_genre_id"))
+def segments_as_of(labels: DataFrame, windows: Sequence[ProfileWindow]) -> DataFrame:
+    """For each window, every customer's latest genre segment up to its end; the lowest of a tie."""
+    known = "filter(history, label -> label.file_end <= profile_end)"
+    by_age = "label -> struct(-unix_date(label.file_end), label.segment_genre_id AS segment)"
+    latest = f"array_min(transform({known}, {by_age})).segment AS segment_genre_id"
+    customers = _histories(labels, windows, "segment_genre_id")
+    return customers.selectExpr(*UNLOAD, "customer_id", latest)
 
 
 def current_labels(labels: DataFrame) -> DataFrame:
@@ -238,14 +224,16 @@ def current_labels(labels: DataFrame) -> DataFrame:
     Ties go to the lowest segment ids, then to the high streamer. The result can be reduced again
     together with further labels.
     """
-    segments = "segment_genre_id, segment_habit_id"
-    winner = f"min(struct(-unix_date(as_of), {segments}, -is_high_streamer AS level, as_of))"
+    winner = """min(struct(
+        -unix_date(as_of), segment_genre_id, segment_habit_id, -is_high_streamer AS level, as_of))"""
     return (
         labels.groupBy(*CUSTOMER)
-        .agg(F.expr(f"{winner} AS winner"), F.min("first_seen").alias("first_seen"))
+        .agg(F.expr(f"{winner} AS winner"), F.expr("min(first_seen) AS first_seen"))
         .selectExpr(
             *CUSTOMER,
-            *("winner.as_of", "winner.segment_genre_id", "winner.segment_habit_id"),
+            "winner.as_of",
+            "winner.segment_genre_id",
+            "winner.segment_habit_id",
             "-winner.level AS is_high_streamer",
             "first_seen",
         )
@@ -254,23 +242,24 @@ def current_labels(labels: DataFrame) -> DataFrame:
 
 def standing_labels(labels: DataFrame) -> DataFrame:
     """The :func:`current_labels` of rows that are dated by their ``profile_end``."""
-    dates = dict.fromkeys(["as_of", "first_seen"], F.col("profile_end"))
-    return current_labels(labels.withColumns(dates))
+    dated = labels.selectExpr("*", "profile_end AS as_of", "profile_end AS first_seen")
+    return current_labels(dated)
 
 
 def merge_labels(standing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge two tables of :func:`standing_labels`, and say for each customer what changed."""
     label = "struct(segment_genre_id, segment_habit_id, as_of)"
-    change = """CASE WHEN old IS NULL THEN 'inserted'
-                     WHEN new IS NULL OR new.as_of < old.as_of THEN 'kept'
-                     WHEN new.segment_genre_id = old.segment_genre_id
-                      AND new.segment_habit_id = old.segment_habit_id THEN 'confirmed'
-                     ELSE 'updated' END"""
+    change = """CASE
+        WHEN old IS NULL THEN 'inserted'
+        WHEN new IS NULL OR new.as_of < old.as_of THEN 'kept'
+        WHEN new.segment_genre_id = old.segment_genre_id
+         AND new.segment_habit_id = old.segment_habit_id THEN 'confirmed'
+        ELSE 'updated' END"""
     return (
         standing.selectExpr(*CUSTOMER, f"{label} AS old")
         .join(incoming.selectExpr(*CUSTOMER, f"{label} AS new"), CUSTOMER, "full")
-        .withColumn("change", F.expr(change))
-        .withColumn("winner", F.expr("IF(change = 'kept', old, new)"))
+        .selectExpr("*", f"{change} AS change")
+        .selectExpr("*", "IF(change = 'kept', old, new) AS winner")
         .selectExpr(
             *CUSTOMER,
             "winner.*",

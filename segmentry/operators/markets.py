@@ -1,30 +1,115 @@
 """Per-market settings and the date windows that follow from them."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import re
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.dates import date_tag, previous_end, window_begin
-from segmentry.operators.bounded import lookup
+from segmentry.operators.bounded import collect_parameters
+from segmentry.schema import UNLOAD
+
+Unload = tuple[str, date]
+
+
+@dataclass(frozen=True)
+class Market:
+    """What one market's refresh runs with. A market that is not listed runs with the defaults."""
+
+    country_code: str
+    marketplace_id: int | None = None
+    monthly_refresh_rate: int = 3
+    yearly_cadence: int = 3
+    min_customers: int = 1000
+
+    def __post_init__(self):
+        if not re.fullmatch("[A-Z]{2}", self.country_code):
+            raise ValueError(f"a market is named by two capital letters, not {self.country_code!r}")
 
-# What a market runs with where it has no setting of its own.
-DEFAULTS = {"monthly_refresh_rate": 3, "yearly_cadence": 3, "min_customers": 1000}
 
+class ProfileWindow(NamedTuple):
+    """One market's refresh for one end date."""
 
-def with_settings(frame: DataFrame, markets: DataFrame) -> DataFrame:
-    """Add the ``marketplace_id`` and the settings of each row's market."""
-    return frame.join(lookup(markets), "country_code", "left").fillna(DEFAULTS)
+    country_code: str
+    profile_end: date
+    prev_end: date
+    window_tag: str
 
+    @property
+    def unload(self) -> Unload:
+        """The market and end date of this refresh."""
+        return self.country_code, self.profile_end
 
-def with_windows(frame: DataFrame, markets: DataFrame) -> DataFrame:
-    """Add the settings, the profile window and the window of the refresh before it."""
-    end, years = F.col("profile_end"), F.col("yearly_cadence")
-    begin = window_begin(end, years)
-    prev_end = previous_end(end, F.col("monthly_refresh_rate"))
-    return with_settings(frame, markets).withColumns(
-        {
-            "profile_begin": begin,
-            "prev_begin": window_begin(prev_end, years),
-            "prev_end": prev_end,
-            "window_tag": date_tag(begin, end),
-        }
+    @property
+    def previous_unload(self) -> Unload:
+        """The market and end date of the refresh that this one is compared with."""
+        return self.country_code, self.prev_end
+
+
+def read_markets(settings: DataFrame) -> list[Market]:
+    """A table of settings, with defaults for its nulls. Of a market's rows the lowest id counts."""
+    markets = {}
+    for row in sorted(collect_parameters(settings, "markets"), key=lambda row: row.marketplace_id):
+        given = {name: value for name, value in row.asDict().items() if value is not None}
+        markets.setdefault(row.country_code, Market(**given))
+    return list(markets.values())
+
+
+def setting(markets: Iterable[Market], name: str) -> str:
+    """SQL for a setting of each row's market."""
+    default = getattr(Market, name)
+    otherwise = "NULL" if default is None else f"{default:d}"
+    cases = " ".join(
+        f"WHEN '{market.country_code}' THEN {getattr(market, name):d}"
+        for market in markets
+        if getattr(market, name) != default
     )
+    value = f"CASE country_code {cases} ELSE {otherwise} END" if cases else otherwise
+    return f"cast({value} AS {'bigint' if name == 'marketplace_id' else 'int'})"
+
+
+def window_dates(markets: Sequence[Market]) -> dict[str, str]:
+    """SQL for the dates of each row's profile window and of the window before it."""
+    years = setting(markets, "yearly_cadence")
+    begin = window_begin("profile_end", years)
+    prev_end = previous_end("profile_end", setting(markets, "monthly_refresh_rate"))
+    return {
+        "profile_begin": begin,
+        "prev_begin": window_begin(prev_end, years),
+        "prev_end": prev_end,
+        "window_tag": date_tag(begin, "profile_end"),
+    }
+
+
+def with_windows(frame: DataFrame, markets: Sequence[Market]) -> DataFrame:
+    """Add the :func:`window_dates` to rows that name an unload."""
+    dates = window_dates(markets)
+    return frame.selectExpr("*", *(f"{value} AS {name}" for name, value in dates.items()))
+
+
+def windows_of(frame: DataFrame, markets: Sequence[Market]) -> list[ProfileWindow]:
+    """The windows of the unloads that ``frame`` has rows in, by market and oldest first."""
+    windows = with_windows(frame.selectExpr(*UNLOAD).distinct(), markets)
+    rows = collect_parameters(windows.selectExpr(*ProfileWindow._fields), "unloads")
+    return sorted(ProfileWindow(*row) for row in rows)
+
+
+def unloads_of(windows: Iterable[ProfileWindow]) -> set[Unload]:
+    """The markets and end dates of these windows."""
+    return {window.unload for window in windows}
+
+
+def preceded(windows: Iterable[ProfileWindow], by: Collection[Unload]) -> list[ProfileWindow]:
+    """The windows whose previous refresh is among the given unloads."""
+    return [window for window in windows if window.previous_unload in by]
+
+
+def windows_frame(spark: SparkSession, windows: Iterable[ProfileWindow]) -> DataFrame:
+    """Windows as rows of ``country_code, profile_end, prev_end``."""
+    fields = {"country_code": pa.string(), "profile_end": pa.date32(), "prev_end": pa.date32()}
+    rows = [window._asdict() for window in windows]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(fields)))

@@ -17,18 +17,10 @@ def dense_shape(frame: DataFrame, tokens: Column | str) -> dict[str, Column]:
     return {"n_rows": F.lit(n_rows).cast("bigint"), "max_len": F.lit(max_len).cast("int")}
 
 
-def word_shape(texts: DataFrame, text: str) -> dict[str, Column]:
-    """The :func:`dense_shape` of the words in a text column."""
-    return dense_shape(texts, words(text))
-
-
-def token_matrix(texts: DataFrame, key: str) -> DataFrame:
-    """The cells of a ``tokens`` column, with the rows numbered in the order of their ``key``.
-
-    ``texts`` is read twice, once to choose the ranges of the sort.
-    """
-    numbered = number_rows(texts, [key], "row_no")
-    cells = numbered.select(key, "row_no", F.posexplode("tokens").alias("col_no", "piece_id"))
+def token_matrix(texts: DataFrame, key: str, tokens: Column) -> DataFrame:
+    """The cells of each text's ``tokens``, with the rows numbered in the order of their ``key``."""
+    numbered = number_rows(texts.orderBy(key).select(key, tokens.alias("tokens")), "row_no")
+    cells = numbered.selectExpr(key, "row_no", "posexplode(tokens) AS (col_no, piece_id)")
     shape = dense_shape(numbered, "tokens")
     return cells.select(key, "col_no", "row_no", "piece_id").withColumns(shape)
 
@@ -37,7 +29,7 @@ def build_vocabulary(texts: DataFrame, text: str) -> DataFrame:
     """Every distinct word with its count and a ``word_id`` from 0, most frequent first."""
     occurrences = texts.select(F.explode(words(text)).alias("word"))
     counts = occurrences.groupBy("word").agg(F.count("*").alias("n_occurrences"))
-    return number_rows(counts, [F.desc("n_occurrences"), "word"], "word_id")
+    return number_rows(counts.orderBy(F.desc("n_occurrences"), "word"), "word_id")
 
 
 def word_cells(

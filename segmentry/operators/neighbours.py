@@ -1,41 +1,27 @@
 """Nearest neighbours by cosine.
 
 A *corpus* has a unique ``id`` and a non-zero ``vector`` of doubles. Neighbours are ordered by their
-cosine to nine decimals, then by id. No plan here produces a row per pair: a task multiplies two
-bounded blocks of vectors and gives back only the best ``k`` of each query.
-
-A corpus that proves small is broadcast. A large one is divided into the cells around k-means
-pivots. Each query first searches its own cell, which tells how far away its ``k``-th neighbour can
-be, and then only those other cells whose border is nearer than that.
+cosine to nine decimals, then by id. A side that proves small is broadcast, and the other is
+searched where it lies. If neither is small, both are divided into cells.
 """
 
-import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from segmentry.functions.vectors import as_lists, as_matrix, batch_udf, top_cosines, unit_rows
+from segmentry.operators.vector_blocks import Block, best_hits, hit_schema, keep_best
+from segmentry.operators.vector_cells import CELL_ROWS, search_by_cells
 
-from segmentry.functions.vectors import as_lists, as_matrix, batch_udf, unit_rows
-from segmentry.operators.balance import salted_join
-from segmentry.operators.bounded import collect_if_small, lookup
-from segmentry.operators.clustering import SEED
-from segmentry.operators.ranking import top_k
-from segmentry.workspace import materialize
+MAX_BROADCAST_BYTES = 32 * 1024**2
 
-DECIMALS = 9
-MAX_BROADCAST_VECTORS = 65_536
-MAX_BROADCAST_QUERIES = 4_096
-BLOCK_ROWS = 4_096
 
-_TIE_MARGIN = 2 * 10.0**-DECIMALS
-_PRODUCT_CELLS = 2**20
-_TRAINING_ROWS_PER_PIVOT = 100
-_BEST_FIRST = (f"-round(cosine, {DECIMALS})", "id")
+def _collect_if_small(vectors: DataFrame, max_bytes: int) -> pa.Table | None:
+    """The ids and vectors, if they are in memory already or prove to be light enough."""
+    weight = "coalesce(sum(8L * size(vector) + octet_length(string(id))), 0)"
+    is_small = vectors.isLocal() or vectors.selectExpr(weight).first()[0] <= max_bytes
+    return vectors.selectExpr("id", "vector").toArrow() if is_small else None
 
 
 def with_neighbours(
@@ -43,8 +29,8 @@ def with_neighbours(
     corpus: DataFrame,
     k: int,
     reach: float = 1.0,
-    max_broadcast: int = MAX_BROADCAST_VECTORS,
-    block_rows: int = BLOCK_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Add ``neighbours``: ``(id, cosine)`` of the ``k`` corpus rows nearest to each ``vector``.
 
@@ -52,18 +38,19 @@ def with_neighbours(
     result is exact. A lower one searches only the cells whose border lies within that fraction of
     the distance to the ``k``-th neighbour, and so trades recall for time.
     """
-    id_type = corpus.schema["id"].dataType.simpleString()
-    table = collect_if_small(corpus.select("id", "vector"), max_broadcast)
+    table = _collect_if_small(corpus, max_broadcast_bytes)
     if table is None:
-        return _with_neighbours_by_cells(queries, corpus, k, reach, block_rows)
-    shared = queries.sparkSession.sparkContext.broadcast(_searchable(table) if table else None)
+        return search_by_cells(queries, corpus, k, reach, cell_rows)
+    block = Block.of(table).first_copies(k) if table else None
+    shared = queries.sparkSession.sparkContext.broadcast(block and tuple(block))
+    id_type = corpus.schema["id"].dataType.simpleString()
 
     @batch_udf(f"array<struct<id: {id_type}, cosine: double>>")
     def search(vectors: pa.Array) -> pa.Array:
         if shared.value is None or vectors.null_count == len(vectors):
             return pa.nulls(len(vectors))
         ids, matrix = shared.value
-        _, columns, cosines = _best(_unit_vectors(vectors.drop_null()), matrix, k)
+        _, columns, cosines = top_cosines(unit_rows(as_matrix(vectors.drop_null())), matrix, k)
         hits = pa.StructArray.from_arrays([ids.take(columns), pa.array(cosines)], ["id", "cosine"])
         has_vector = vectors.is_valid().to_numpy(zero_copy_only=False)
         return as_lists(hits, has_vector * min(k, len(ids)), empty_as_null=True)
@@ -71,6 +58,11 @@ def with_neighbours(
     return queries.withColumn("neighbours", search("vector"))
 
 
+def _ranked(found: DataFrame, neighbours: str) -> DataFrame:
+    tall = found.selectExpr("id", f"posexplode({neighbours}) AS (place, hit)")
+    return tall.selectExpr("id", "place + 1 AS rank", "hit.id AS neighbour_id", "hit.cosine")
+
+
 def nearest_others(corpus: DataFrame, k: int, **options) -> DataFrame:
     """``id, rank, neighbour_id, cosine`` for the ``k`` nearest other rows of every corpus row."""
     found = with_neighbours(corpus, corpus, k + 1, **options)
@@ -78,190 +70,22 @@ def nearest_others(corpus: DataFrame, k: int, **options) -> DataFrame:
 
 
 def best_matches(
-    queries: DataFrame, corpus: DataFrame, k: int, max_queries: int = MAX_BROADCAST_QUERIES
+    queries: DataFrame, corpus: DataFrame, k: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """``id, rank, neighbour_id, cosine`` for the ``k`` corpus rows nearest to each query, exactly.
 
     Queries that prove few are broadcast, and the corpus is scanned once without being moved.
     """
-    table = collect_if_small(queries.select("id", "vector"), max_queries)
+    table = _collect_if_small(queries, max_broadcast_bytes)
     if not table:
-        return _ranked(with_neighbours(queries, corpus, k), "neighbours")
-    shared = queries.sparkSession.sparkContext.broadcast(_searchable(table))
+        found = with_neighbours(queries, corpus, k, max_broadcast_bytes=max_broadcast_bytes)
+        return _ranked(found, "neighbours")
+    shared = queries.sparkSession.sparkContext.broadcast(tuple(Block.of(table)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits = _hits(shared.value, _searchable(pa.Table.from_batches([batch])), k)
-            yield from hits.to_batches()
-
-    hits = corpus.select("id", "vector").mapInArrow(search, _hit_schema(queries, "id", corpus))
-    return _keep_best(hits, k).selectExpr("query AS id", "rank", "id AS neighbour_id", "cosine")
-
-
-def _ranked(found: DataFrame, neighbours: str) -> DataFrame:
-    tall = found.selectExpr("id", f"posexplode({neighbours}) AS (place, hit)")
-    return tall.selectExpr("id", "place + 1 AS rank", "hit.id AS neighbour_id", "hit.cosine")
-
-
-def _keep_best(hits: DataFrame, k: int) -> DataFrame:
-    return top_k(hits, ["query"], [F.expr(key) for key in _BEST_FIRST], k)
-
-
-def _hit_schema(queries: DataFrame, key: str, corpus: DataFrame) -> str:
-    query_type, id_type = queries.schema[key].dataType, corpus.schema["id"].dataType
-    return f"query {query_type.simpleString()}, id {id_type.simpleString()}, cosine double"
-
-
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    return unit_rows(as_matrix(vectors))
-
-
-def _searchable(table: pa.Table, key: str = "id") -> tuple[pa.Array, np.ndarray]:
-    """Keys and unit vectors in key order, so that a lower position wins a tie."""
-    table = table.sort_by(key)
-    return table[key].combine_chunks(), _unit_vectors(table["vector"].combine_chunks())
-
-
-def _best(queries: np.ndarray, corpus: np.ndarray, k: int) -> list[np.ndarray]:
-    """Query positions, corpus positions and cosines of each query's ``k`` best, in rank order."""
-    k = min(k, len(corpus))
-    step = max(1, _PRODUCT_CELLS // len(corpus))
-    found = []
-    for start in range(0, len(queries), step):
-        product = queries[start : start + step] @ corpus.T
-        kth_best = np.partition(product, -k, axis=1)[:, [-k]]
-        rows, columns = np.nonzero(product >= kth_best - _TIE_MARGIN)
-        cosines = product[rows, columns]
-        order = np.lexsort((columns, -cosines.round(DECIMALS), rows))
-        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        found.append((rows[kept] + start, columns[kept], cosines[kept]))
-    return [np.concatenate(parts) for parts in zip(*found)]
-
-
-def _hits(queries: tuple, corpus: tuple, k: int, floors: np.ndarray | None = None) -> pa.Table:
-    """The ``k`` best of each query as ``query, id, cosine``, leaving out those below its floor."""
-    (query_keys, query_matrix), (ids, matrix) = queries, corpus
-    rows, columns, cosines = _best(query_matrix, matrix, k)
-    hits = pa.table({"query": query_keys.take(rows), "id": ids.take(columns), "cosine": cosines})
-    return hits if floors is None else hits.filter(cosines >= floors[rows])
-
-
-def _fingerprint(vector: str) -> Column:
-    """128 bits that stand for a vector's value."""
-    return F.expr(f"concat(hex(xxhash64({vector})), '-', hex(xxhash64(1, {vector})))")
-
-
-def _with_neighbours_by_cells(
-    queries: DataFrame, corpus: DataFrame, k: int, reach: float, block_rows: int
-) -> DataFrame:
-    # Ties go to the lowest id, so only the first k copies of a vector can be anyone's neighbour.
-    copies = corpus.select("id", "vector", _fingerprint("vector").alias("value"))
-    candidates = materialize(top_k(copies, ["value"], ["id"], k).select("id", "vector"))
-    pivots = _train_pivots(candidates, block_rows)
-    members = materialize(candidates.withColumn("cell", _home_cell(pivots)))
-
-    # Equal queries have equal answers, so each distinct vector is searched for once.
-    queries = materialize(queries.withColumn("query", _fingerprint("vector")))
-    distinct = queries.where("vector IS NOT NULL").select("query", "vector").distinct()
-    at_home = materialize(distinct.withColumns({"cell": _home_cell(pivots), "floor": F.lit(-2.0)}))
-    near = materialize(_keep_best(_search_cells(at_home, members, k, block_rows), k))
-
-    floors = near.where(f"rank = {k:d}").selectExpr("query", f"cosine - {_TIE_MARGIN}D AS floor")
-    bounded = at_home.drop("floor").join(floors, "query", "left").fillna(-2.0, ["floor"])
-    routes = materialize(bounded.withColumn("cell", _cells_in_reach(pivots, reach)))
-    far = _search_cells(routes.withColumn("cell", F.explode("cell")), members, k, block_rows)
-
-    in_order = "sort_array(collect_list(struct(rank, struct(id, cosine) AS hit))).hit AS neighbours"
-    answers = _keep_best(near.drop("rank").union(far), k).groupBy("query").agg(F.expr(in_order))
-    return salted_join(queries, answers, ["query"], "left").drop("query")
-
-
-def _train_pivots(corpus: DataFrame, block_rows: int) -> Broadcast:
-    """Unit pivots, no more than the root of the corpus size. They decide speed, not results."""
-    n_rows = corpus.count()
-    n_pivots = max(2, min(4 * n_rows // block_rows, math.isqrt(n_rows), MAX_BROADCAST_VECTORS))
-    fraction = min(1.0, n_pivots * _TRAINING_ROWS_PER_PIVOT / n_rows)
-    features = corpus.sample(fraction, SEED).select(array_to_vector("vector").alias("features"))
-    estimator = KMeans(k=n_pivots, seed=SEED, maxIter=8, initMode="random", solver="block")
-    centres = np.array(estimator.fit(features).clusterCenters())
-    return corpus.sparkSession.sparkContext.broadcast(unit_rows(centres))
-
-
-def _in_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
-    step = max(1, _PRODUCT_CELLS // n_columns)
-    return (slice(start, start + step) for start in range(0, n_rows, step))
-
-
-def _home_cell(pivots: Broadcast) -> Column:
-    @batch_udf("bigint")
-    def nearest_pivot(vectors: pa.Array) -> pa.Array:
-        points, matrix = as_matrix(vectors), pivots.value
-        slices = _in_slices(len(points), len(matrix))
-        return pa.array(np.concatenate([(points[s] @ matrix.T).argmax(axis=1) for s in slices]))
-
-    return nearest_pivot("vector")
-
-
-def _cells_in_reach(pivots: Broadcast, reach: float) -> Column:
-    """The other cells that can hold a vector whose cosine to the query is at least its floor.
-
-    Such a vector lies beyond the plane halfway between the two pivots, and so is at least as far
-    from the query as that plane.
-    """
-
-    @batch_udf("array<bigint>")
-    def reachable(vectors: pa.Array, cells: pa.Array, floors: pa.Array) -> pa.Array:
-        points, matrix, homes = _unit_vectors(vectors), pivots.value, cells.to_numpy()
-        radii = np.where(floors.to_numpy() < -1, 4.0, reach * np.sqrt(2 - 2 * floors.to_numpy()))
-        squares = np.square(matrix).sum(axis=1)
-        found, counts = [], []
-        for rows in _in_slices(len(points), len(matrix)):
-            home = homes[rows, np.newaxis]
-            to_pivots = points[rows] @ matrix.T
-            lead = np.take_along_axis(to_pivots, home, axis=1) - to_pivots
-            apart = squares[home] + squares - 2 * matrix[homes[rows]] @ matrix.T
-            in_reach = lead <= radii[rows, np.newaxis] * np.sqrt(np.abs(apart)) + _TIE_MARGIN
-            np.put_along_axis(in_reach, home, False, axis=1)
-            found.append(np.nonzero(in_reach)[1])
-            counts.append(in_reach.sum(axis=1))
-        return as_lists(pa.array(np.concatenate(found)), np.concatenate(counts))
-
-    return reachable("vector", "cell", "floor")
-
-
-def _search_cells(visits: DataFrame, members: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Search each visiting query against the members of the cell that it visits.
-
-    A crowded cell is cut into blocks of members and a popular one into shards of visitors, so
-    every task meets a bounded number of both.
-    """
-
-    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {size:d}) AS {name}"))
-
-    blocks, shards = parts(members, block_rows, "n_blocks"), parts(visits, block_rows * 4, "n_shards")
-    grid = lookup(blocks.join(shards, "cell"))
-    visiting = visits.join(grid, "cell").selectExpr(
-        "cell",
-        "explode(sequence(0, n_blocks - 1)) AS block",
-        "pmod(xxhash64(query), n_shards) AS shard",
-        *("query", "vector", "floor"),
-    )
-    resident = members.join(grid, "cell").selectExpr(
-        "cell",
-        "pmod(xxhash64(id), n_blocks) AS block",
-        "explode(sequence(0, n_shards - 1)) AS shard",
-        *("id", "vector"),
-    )
-
-    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        if not (visitors and residents):
-            keys = {"query": visitors["query"][:0], "id": residents["id"][:0]}
-            return pa.table({**keys, "cosine": np.empty(0)})
-        visitors = visitors.sort_by("query")
-        floors = visitors["floor"].to_numpy()
-        return _hits(_searchable(visitors, "query"), _searchable(residents), k, floors)
+            part = Block.of(pa.Table.from_batches([batch])).first_copies(k)
+            yield from best_hits(Block(*shared.value), part, k).to_batches()
 
-    tile = ["cell", "block", "shard"]
-    tiles = visiting.groupBy(*tile).cogroup(resident.groupBy(*tile))
-    return tiles.applyInArrow(search, _hit_schema(visits, "query", members))
+    hits = corpus.select("id", "vector").mapInArrow(search, hit_schema(queries, "id", corpus))
+    return keep_best(hits, k).selectExpr("query AS id", "rank", "id AS neighbour_id", "cosine")

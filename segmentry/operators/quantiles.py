@@ -2,75 +2,87 @@
 
 Each pass counts the values into ordered buckets with an ordinary partial aggregate, and keeps the
 one bucket that holds the wanted rank. The first pass uses logarithmic buckets, which need no
-knowledge of the data; each later pass cuts the kept bucket into equal parts. A pass gains 14 bits
-of the answer, so two passes are usual, and the 53 bits of a double allow no more than five.
+knowledge of the data. Each later pass cuts the kept bucket into equal parts and so gains 16 bits
+of the answer: two passes are usual, and the 53 bits of a double allow no more than five.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.numeric import array_of
 from segmentry.operators.bounded import lookup, settle
 
-BUCKETS = 2**14
+PARTS = 2**16
 
 
 def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], fractions: Sequence[float], buckets: int = BUCKETS
+    values: DataFrame,
+    keys: Sequence[str],
+    fractions: Sequence[float],
+    resolution: int = 128,
+    parts: int = PARTS,
 ) -> DataFrame:
     """The value at ascending rank ``ceil(fraction * n)`` of every group, at least rank 1.
 
     ``values`` has the ``keys``, which may be null, and a finite or null ``value``; it is read once
     per pass. The result has the keys, ``fraction``, ``n_values`` and ``value``. Nulls are skipped,
     and a group of only nulls has ``n_values`` 0 and a null value.
+
+    The first pass has ``resolution`` buckets for every factor of e. More of them can save a pass,
+    but pay off only where a task meets few groups.
     """
     target = [*keys, "fraction", "n_values"]
-    brackets = settle(_pick_bucket(_coarse_histogram(values, keys, fractions, buckets), target))
-    while not (undecided := brackets.where("low < high")).isEmpty():
-        narrowed = _pick_bucket(_fine_histogram(values, undecided, keys, buckets), target)
-        brackets = settle(brackets.where("low <=> high").unionByName(narrowed))
-    return brackets.select(*target, F.col("low").alias("value"))
+    brackets = settle(_pick_bucket(_first_histogram(values, keys, fractions, resolution), target))
+    while not brackets.where("value < upper").isEmpty():
+        undecided = lookup(brackets).where("value < upper")
+        narrowed = _pick_bucket(_finer_histogram(values, undecided, keys, parts), target)
+        brackets = settle(brackets.where("value <=> upper").unionByName(narrowed))
+    return brackets
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    return values.groupBy(*keys, bucket.alias("bucket")).agg(
+def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+    return values.groupBy(*keys, F.expr(f"{bucket} AS bucket")).agg(
         F.expr("count(value) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )
 
 
-def _coarse_histogram(
-    values: DataFrame, keys: Sequence[str], fractions: Sequence[float], buckets: int
+def _first_histogram(
+    values: DataFrame, keys: Sequence[str], fractions: Sequence[float], resolution: int
 ) -> DataFrame:
     # The logarithm of a double is above -746, so the offset keeps the sign of the value.
-    bucket = F.expr(f"coalesce(floor(signum(value) * (ln(abs(value)) + 746) * {buckets}), 0)")
+    bucket = f"coalesce(floor(signum(value) * (ln(abs(value)) + 746) * {resolution:d}), 0)"
     return (
         _histogram(values, keys, bucket)
-        .withColumn("n_values", F.sum("n").over(Window.partitionBy(*keys)))
-        .withColumn("fraction", F.explode(F.lit([float(share) for share in fractions])))
-        .withColumn("rank", F.expr("greatest(ceil(fraction * n_values), 1)"))
+        .selectExpr("*", f"sum(n) OVER (PARTITION BY {', '.join(keys)}) AS n_values")
+        .selectExpr("*", f"explode({array_of(f'{share}D' for share in fractions)}) AS fraction")
+        .selectExpr("*", "greatest(ceil(fraction * n_values), 1) AS rank")
     )
 
 
-def _fine_histogram(
-    values: DataFrame, brackets: DataFrame, keys: Sequence[str], buckets: int
+def _finer_histogram(
+    values: DataFrame, brackets: DataFrame, keys: Sequence[str], parts: int
 ) -> DataFrame:
-    wanted = lookup(brackets.withColumnsRenamed({key: f"_{key}" for key in keys}))
-    inside = [*(f"`{key}` <=> `_{key}`" for key in keys), "value >= low", "value <= high"]
+    wanted = brackets.withColumnsRenamed({"value": "lower", **{key: f"_{key}" for key in keys}})
+    inside = [*(f"{key} <=> _{key}" for key in keys), "value >= lower", "value <= upper"]
     return _histogram(
         values.join(wanted, F.expr(" AND ".join(inside))),
         [*keys, "fraction", "n_values", "rank"],
-        F.expr(f"floor((value - low) / (high - low) * {buckets})"),
+        f"floor((value - lower) / (upper - lower) * {parts:d})",
     )
 
 
 def _pick_bucket(histogram: DataFrame, target: Sequence[str]) -> DataFrame:
-    """Keep the bucket that holds each rank. Its first and its last value are known already."""
-    up_to_here = Window.partitionBy(*target).orderBy("bucket")
+    """Keep the bucket that holds each rank, as the bounds ``value`` and ``upper`` of the answer.
+
+    The bounds meet if the rank is the bucket's first or last, whose values are known already.
+    """
+    up_to_here = f"sum(n) OVER (PARTITION BY {', '.join(target)} ORDER BY bucket)"
     return (
-        histogram.withColumn("rank", F.expr("rank + n") - F.sum("n").over(up_to_here))
+        histogram.selectExpr(*target, "n", "low", "high", f"rank + n - {up_to_here} AS rank")
         .where("(rank >= 1 AND rank <= n) OR n_values = 0")
         .selectExpr(
-            *target, "rank", "IF(rank = n, high, low) AS low", "IF(rank = 1, low, high) AS high"
+            *target, "rank", "IF(rank = n, high, low) AS value", "IF(rank = 1, low, high) AS upper"
         )
     )

@@ -1,20 +1,29 @@
-"""Ranking and numbering without sending a whole group or table to one task."""
+"""Ranking and numbering without sending a large group or a whole table to one task.
 
+An *order* is the text of an ``ORDER BY`` clause.
+"""
+
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.operators.bounded import collect_parameters, lookup
+from segmentry.functions.numeric import array_of
+from segmentry.operators.bounded import collect_parameters
 from segmentry.workspace import materialize
 
+ROWS_PER_SORT = 500_000
+
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
-def top_k(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
-) -> DataFrame:
+def _over(keys: Sequence[str], order: str) -> str:
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+
+
+def top_k(frame: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
     """The first ``k`` rows of every group, with their ``rank`` from 1.
 
     Each input partition is cut to its own best ``k`` rows per group before the groups are brought
@@ -22,55 +31,62 @@ def top_k(
     """
 
     def first_rows(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-        return rows.withColumn("rank", rank).where(f"rank <= {k:d}")
+        ranked = rows.selectExpr("*", f"row_number() {_over(groups, order)} AS rank")
+        return ranked.where(f"rank <= {k:d}")
 
     if k > int(frame.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        parts = frame.withColumn("_part", F.spark_partition_id())
-        frame = first_rows(parts, [*keys, "_part"]).drop("_part")
+        parts = frame.selectExpr("*", "spark_partition_id() AS _part")
+        frame = first_rows(parts, [*keys, "_part"]).drop("_part", "rank")
     return first_rows(frame, keys)
 
 
 def top_k_by_any(
-    frame: DataFrame, keys: Sequence[str], orders: Mapping[str, Column], k: int
+    frame: DataFrame,
+    keys: Sequence[str],
+    orders: Mapping[str, str],
+    k: int,
+    rows_per_sort: int = ROWS_PER_SORT,
 ) -> DataFrame:
     """Rows in the first ``k`` of their group under any order, with their exact rank under all.
 
-    ``orders`` maps the name of each rank to an ascending sort key that is unique within a group.
-    A leader under one order may be far down under another. Instead of sorting the group to find
-    out how far, every task counts its rows that come before each of the group's few leaders.
-    ``frame`` is read several times.
+    ``orders`` maps the name of each rank to an order without ties. A leader under one order may be
+    far down under another, so partitions cannot be cut short as in :func:`top_k`. Unless ``frame``
+    proves small, every group is split into parts. The group's few leaders visit each part and
+    count the rows ahead of them there. ``frame`` is read several times.
     """
-    keyed = frame.withColumns(dict(orders))
-    lists = [top_k(keyed, keys, [name], k).drop("rank") for name in orders]
-    leaders = lookup(reduce(DataFrame.unionByName, lists).distinct())
-    rivals = keyed.select(*(F.col(name).alias(f"_{name}") for name in [*keys, *orders]))
-    same_group = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    n_parts = math.ceil(frame.count() / rows_per_sort)
+    if n_parts <= 1:
+        ranks = (f"row_number() {_over(keys, order)} AS {name}" for name, order in orders.items())
+        return frame.selectExpr("*", *ranks).where(f"array_min({array_of(orders)}) <= {k:d}")
+
+    lists = (top_k(frame, keys, order, k).drop("rank") for order in orders.values())
+    leaders = reduce(DataFrame.union, lists).distinct()
+    visitors = leaders.selectExpr("*", f"explode(sequence(0, {n_parts - 1})) AS _part", "0 AS _own")
+    residents = frame.selectExpr("*", f"pmod(hash(*), {n_parts}) AS _part", "1 AS _own")
+    part = [*keys, "_part"]
+    ahead = (f"sum(_own) {_over(part, order)} AS {name}" for name, order in orders.items())
     return (
-        rivals.join(leaders, same_group)
-        .where(" OR ".join(f"_{name} <= {name}" for name in orders))
+        visitors.union(residents)
+        .selectExpr("*", *ahead)
+        .where("_own = 0")
         .groupBy(*frame.columns)
-        .agg(*(F.expr(f"int(count_if(_{name} <= {name}))").alias(name) for name in orders))
+        .agg(*(F.expr(f"int(sum({name})) AS {name}") for name in orders))
     )
 
 
-def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add the position of every row, from 0 and without gaps, under a total ``order``.
+def number_rows(ordered: DataFrame, name: str) -> DataFrame:
+    """Add the position, from 0 and without gaps, of every row of a frame that is in order.
 
-    The rows are range-sorted in parallel and stored, which fixes their partitions. Only the size
-    of each partition is then needed to turn positions within partitions into global ones.
+    The rows are stored, which fixes their partitions. Only the size of each partition is then
+    needed to turn positions within partitions into global ones.
     """
-    placed = materialize(
-        frame.orderBy(*order).withColumns(
-            {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
-        )
-    )
-    sizes = placed.groupBy("_part").agg(F.min(name).alias("first"), F.count("*").alias("n"))
-    parts = {row["_part"]: row for row in collect_parameters(sizes, "partitions").to_pylist()}
+    places = ["spark_partition_id() AS _part", f"monotonically_increasing_id() AS {name}"]
+    placed = materialize(ordered.selectExpr("*", *places))
+    sizes = placed.groupBy("_part").agg(F.min(name), F.count("*"))
+    parts = {part: (first, n) for part, first, n in collect_parameters(sizes, "partitions")}
     shifts, n_before = [], 0
     for part in range(max(parts, default=0) + 1):
-        size = parts.get(part, {"first": 0, "n": 0})
-        shifts.append(f"{n_before - size['first']}L")
-        n_before += size["n"]
-    position = F.expr(f"`{name}` + array({', '.join(shifts)})[_part]")
-    return placed.withColumn(name, position).drop("_part")
+        first, n = parts.get(part, (0, 0))
+        shifts.append(f"{n_before - first}L")
+        n_before += n
+    return placed.withColumn(name, F.expr(f"{name} + {array_of(shifts)}[_part]")).drop("_part")

@@ -1,12 +1,14 @@
 """Viewing statistics per segment, on the unscaled measures that the label rows carry."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.dates import date_tag
-from segmentry.operators.bounded import lookup
+from segmentry.functions.numeric import array_of
 from segmentry.operators.quantiles import exact_quantiles
-from segmentry.operators.reshape import by_kind, melt
+from segmentry.operators.reshape import by_kind, names_array
 from segmentry.schema import KINDS, SHARES, UNLOAD
 
 _AS_THEY_ARE = ["minutes_viewed", "titles_viewed", "days_active_rate"]
@@ -25,88 +27,105 @@ CATEGORIES = {
     "% Minutes SVOD": "minutes_svod",
     "% Minutes TVOD": "minutes_tvod",
 }
-DASHBOARD_MEASURES = list(CATEGORIES.values())
 
-_DASHBOARD_CELL = [*UNLOAD, "segment_genre_id", "category"]
 
+def _reported(measures: Iterable[str]) -> str:
+    """These measures as an array; a share column is a fraction of the minutes viewed."""
+    return array_of(
+        f"percentages[{SHARES.index(name)}] / 100D" if name in SHARES else f"double({name})"
+        for name in measures
+    )
+
+
+# What label rows must carry over from their profiles for each report.
+SUMMARY_INPUTS = [*_AS_THEY_ARE, "percentages"]
+DASHBOARD_INPUTS = [f"{_reported(CATEGORIES.values())} AS categories"]
 
-def _reported(measure: str) -> str:
-    """A share column is reported as a fraction of the minutes viewed."""
-    return f"{measure} / minutes_viewed" if measure in SHARES else f"double({measure})"
+_SEGMENT = [*UNLOAD, "segment_genre_id"]
+_CATEGORY = f"{names_array(CATEGORIES)}[slot] AS category"
 
 
 def summary_stats(labels: DataFrame) -> DataFrame:
     """The mean of every summary measure per segment, streamer level and quartile, with subtotals.
 
-    ``labels`` has both quartiles and the :data:`SUMMARY_MEASURES`. ``level`` names a row's grain,
+    ``labels`` has both quartiles and the :data:`SUMMARY_INPUTS`. ``level`` names a row's grain,
     which tells a subtotal from the group of members without a quartile. The profiles are summed
     once, at the finest grain of both kinds; only those few sums are then rolled up.
     """
-    grain = ["segment_id", "is_high_streamer", "prototypical_quartile"]
     finest = [*UNLOAD, "is_high_streamer"]
     for kind in KINDS:
         finest += [f"segment_{kind}_id", f"{kind}_prototypical_quartile"]
-    sums = ", ".join(f"sum({_reported(measure)})" for measure in SUMMARY_MEASURES)
+    addends = [*_AS_THEY_ARE, *(f"get(percentages, {slot})" for slot in range(len(SHARES)))]
+    sums = array_of(f"sum({addend})" for addend in addends)
     cells = by_kind(
-        labels.groupBy(*finest).agg(F.count("*").alias("n"), F.expr(f"array({sums}) AS sums")),
+        labels.groupBy(*finest).agg(F.expr("count(*) AS n"), F.expr(f"{sums} AS sums")),
         [*UNLOAD, "is_high_streamer", "n", "sums"],
         segment_id="segment_{kind}_id",
         prototypical_quartile="{kind}_prototypical_quartile",
-    ).selectExpr(*UNLOAD, "kind", *grain, "n", "posexplode(sums) AS (slot, total)")
+    ).selectExpr("*", "posexplode(sums) AS (slot, total)")
 
     always = [*UNLOAD, "kind", "slot"]
+    grain = ["segment_id", "is_high_streamer", "prototypical_quartile"]
     levels = [[*always, *grain[:depth]] for depth in range(len(grain) + 1)]
-    level = "array('quartile', 'streamer', 'segment', 'overall')[bit_count(grouping_id())] AS level"
+    level = "array('quartile', 'streamer', 'segment', 'overall')[bit_count(grouping_id())]"
     means = cells.groupingSets(levels, *always, *grain).agg(
-        F.expr(level), F.sum("n").alias("n_rows"), F.expr("sum(total) / sum(n) AS mean")
+        F.expr(f"{level} AS level"),
+        F.expr("sum(n) AS n_rows"),
+        F.expr(f"sum(total) / sum(n) / IF(slot < {len(_AS_THEY_ARE)}, 1, 100) AS mean"),
     )
     row = [*UNLOAD, "kind", "level", *grain, "n_rows"]
-    columns = (f"means[{slot}] AS mean_{name}" for slot, name in enumerate(SUMMARY_MEASURES))
+    columns = (f"get(means, {slot}) AS mean_{name}" for slot, name in enumerate(SUMMARY_MEASURES))
     gathered = F.expr("sort_array(collect_list(struct(slot, mean))).mean AS means")
     return means.groupBy(*row).agg(gathered).selectExpr(*row, *columns)
 
 
-def _dashboard_rows(labels: DataFrame) -> DataFrame:
-    """The nine categories of every label row: once for its segment and once for the whole."""
-    return labels.selectExpr(
-        *UNLOAD,
-        "explode(array(segment_genre_id, NULL)) AS segment_genre_id",
-        *(f"{_reported(measure)} AS `{category}`" for category, measure in CATEGORIES.items()),
+def _with_overall_rows(labels: DataFrame) -> DataFrame:
+    """Every label row once for its segment, and once for the whole unload under a null."""
+    both = "explode(array(segment_genre_id, NULL)) AS segment_genre_id"
+    return labels.selectExpr(*UNLOAD, "categories", both)
+
+
+def _per_category(rows: DataFrame, aggregate: str) -> DataFrame:
+    """Per segment and category ``slot``: ``n_values`` and the ``value`` of an SQL ``aggregate``."""
+    values = array_of(aggregate.format(f"categories[{slot}]") for slot in range(len(CATEGORIES)))
+    return (
+        rows.groupBy(*_SEGMENT)
+        .agg(F.expr("count(*) AS n_values"), F.expr(f"{values} AS figures"))
+        .selectExpr(*_SEGMENT, "n_values", "posexplode(figures) AS (slot, value)")
     )
 
 
 def dashboard_stats(labels: DataFrame, segment_names: DataFrame) -> DataFrame:
     """Mean and exact median of the nine categories per named genre segment and overall.
 
-    ``labels`` has the :data:`DASHBOARD_MEASURES` and is read several times. The overall rows have
+    ``labels`` has the :data:`DASHBOARD_INPUTS` and is read several times. The overall rows have
     a null ``segment_genre_id``. A segment with several names shows the first in code point order,
     and one without a name shows its id.
     """
-    values = melt(_dashboard_rows(labels), [*UNLOAD, "segment_genre_id"], CATEGORIES, "category")
-    means = values.groupBy(*_DASHBOARD_CELL).agg(
-        F.avg("value").alias("value"), F.lit("Mean").alias("statistic")
-    )
-    medians = exact_quantiles(values, _DASHBOARD_CELL, [0.5]).selectExpr(
-        *_DASHBOARD_CELL, "value", "'Median' AS statistic"
-    )
+    rows, cell = _with_overall_rows(labels), [*_SEGMENT, "slot"]
+    values = rows.selectExpr(*_SEGMENT, "posexplode(categories) AS (slot, value)")
+    medians = exact_quantiles(values, cell, [0.5]).selectExpr(*cell, "value", "'Median'")
+    means = _per_category(rows, "avg({})").selectExpr(*cell, "value", "'Mean' AS statistic")
     named = ["country_code", "segment_genre_id"]
-    names = segment_names.groupBy(*named).agg(F.min("segment_easy_name").alias("segment"))
-    shown = {
-        "country": F.col("country_code"),
-        "date": date_tag("profile_end"),
-        "segment": F.expr("coalesce(segment, string(segment_genre_id), 'Overall')"),
-    }
-    return means.unionByName(medians).join(lookup(names), named, "left").withColumns(shown)
+    names = segment_names.groupBy(*named).agg(F.expr("min(segment_easy_name) AS name"))
+    return (
+        means.union(medians)
+        .join(names, named, "left")
+        .selectExpr(
+            *UNLOAD,
+            "country_code AS country",
+            "statistic",
+            _CATEGORY,
+            f"{date_tag('profile_end')} AS date",
+            "value",
+            "coalesce(name, string(segment_genre_id), 'Overall') AS segment",
+            "segment_genre_id",
+        )
+    )
 
 
 def approximate_dashboard_medians(labels: DataFrame, rank_error: float) -> DataFrame:
     """The dashboard's medians in a single pass, within ``rank_error`` of the true rank."""
-    accuracy = round(1 / rank_error)
-    medians = (f"'{name}', percentile_approx(`{name}`, 0.5, {accuracy})" for name in CATEGORIES)
-    return (
-        _dashboard_rows(labels)
-        .groupBy(*UNLOAD, "segment_genre_id")
-        .agg(F.count("*").alias("n_values"), F.expr(f"map({', '.join(medians)}) AS medians"))
-        .selectExpr("*", "explode(medians) AS (category, median)")
-        .select(*_DASHBOARD_CELL, "n_values", "median")
-    )
+    median = f"percentile_approx({{}}, 0.5, {round(1 / rank_error)})"
+    medians = _per_category(_with_overall_rows(labels), median)
+    return medians.selectExpr(*_SEGMENT, _CATEGORY, "n_values", "value AS median")

@@ -1,13 +1,19 @@
 """Turning wide rows into tall ones."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.numeric import array_of
 from segmentry.schema import FEATURES, KINDS
 
 
+def names_array(names: Iterable[str]) -> str:
+    """SQL for a constant array of these names."""
+    return array_of(f"'{name}'" for name in names)
+
+
 def by_kind(frame: DataFrame, keep: Sequence[str], **columns: str) -> DataFrame:
     """One row per input row and kind, so that one scan serves both segmentations.
 
@@ -16,12 +22,12 @@ def by_kind(frame: DataFrame, keep: Sequence[str], **columns: str) -> DataFrame:
     """
     fields = ", ".join(f"'{name}', {value}" for name, value in columns.items())
     versions = (f"named_struct('kind', '{kind}', {fields.format(kind=kind)})" for kind in KINDS)
-    return frame.selectExpr(*keep, f"inline(array({', '.join(versions)}))")
+    return frame.selectExpr(*keep, f"inline({array_of(versions)})")
 
 
 def feature_names(kind: str) -> Column:
     """The names of the coordinates of a vector, for the kind in the column ``kind``."""
-    lists = (f"'{name}', split('{' '.join(features)}', ' ')" for name, features in FEATURES.items())
+    lists = (f"'{name}', {names_array(features)}" for name, features in FEATURES.items())
     return F.expr(f"map({', '.join(lists)})[{kind}]")
 
 
@@ -32,7 +38,6 @@ def melt(
 
     Exploding one array generates much less code than ``unpivot`` does for dozens of columns.
     """
-    values = ", ".join(f"double(`{column}`)" for column in columns)
-    names = ", ".join(f"'{column}'" for column in columns)
-    tall = frame.selectExpr(*keep, f"posexplode(array({values})) AS (_column, {value})")
-    return tall.selectExpr(*keep, f"array({names})[_column] AS {name}", value)
+    values = array_of(f"double(`{column}`)" for column in columns)
+    tall = frame.selectExpr(*keep, f"posexplode({values}) AS (_column, {value})")
+    return tall.selectExpr(*keep, f"{names_array(columns)}[_column] AS {name}", value)

@@ -6,15 +6,14 @@ repeated customers cannot be mixed up with each other.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from segmentry.functions.text import joined_key
 from segmentry.functions.vectors import (
     METRICS,
     Metric,
@@ -27,18 +26,18 @@ from segmentry.functions.vectors import (
     rows_by_key,
 )
 from segmentry.operators.bounded import collect_parameters
-from segmentry.operators.reshape import by_kind
+from segmentry.operators.reshape import by_kind, names_array
 from segmentry.schema import KINDS, UNLOAD
 
 SCORES_TYPE = "array<struct<sid: bigint, distance: double>>"
 
-# A link turns a distance into an affinity. It is null at distance 0.
-Link = Callable[[Column], Column]
+# A link turns the SQL of a distance into that of an affinity, which is null at distance 0.
+Link = Callable[[str], str]
 
 LINKS: dict[str, Link] = {
-    "inverse": lambda distance: F.try_divide(F.lit(1.0), distance),
-    "sqre_inverse": lambda distance: F.try_divide(F.lit(1.0), distance * distance),
-    "sqrt_inverse": lambda distance: F.try_divide(F.lit(1.0), F.sqrt(distance)),
+    "inverse": lambda distance: f"try_divide(1D, {distance})",
+    "sqre_inverse": lambda distance: f"try_divide(1D, {distance} * {distance})",
+    "sqrt_inverse": lambda distance: f"try_divide(1D, sqrt({distance}))",
 }
 
 
@@ -48,24 +47,28 @@ class Centres(NamedTuple):
     ids: np.ndarray
     matrix: np.ndarray
 
+    @classmethod
+    def from_rows(cls, rows: Sequence[Row]) -> "Centres":
+        """The centres in rows of ``cluster_id`` and ``centre``, in the order given."""
+        ids = np.array([row.cluster_id for row in rows], dtype=np.int64)
+        return cls(ids, np.array([row.centre for row in rows], dtype=np.float64))
 
-def collect_centres(centres: DataFrame, model: Column, order: Sequence[str]) -> dict[str, Centres]:
-    """Rows of ``cluster_id`` and ``centre`` by the name of their ``model``, in the given order."""
-    columns = centres.select(model.alias("model"), "centre", *{"cluster_id", *order})
-    table = collect_parameters(columns, "centroids")
-    models = defaultdict(list)
-    for row in table.sort_by([(column, "ascending") for column in ["model", *order]]).to_pylist():
-        models[row["model"]].append((row["cluster_id"], row["centre"]))
-    return {name: Centres(*map(np.array, zip(*rows))) for name, rows in models.items()}
 
+# The stored segmentations by kind, then by market.
+StoredCentres = Mapping[str, Mapping[str, Centres]]
 
-def stored_centres(centroids: DataFrame) -> dict[str, dict[str, Centres]]:
-    """Stored centroids by kind and market, in the order of their files."""
-    files = collect_centres(centroids, joined_key("kind", "country_code"), ["line_no", "cluster_id"])
+
+def stored_centres(centroids: DataFrame) -> StoredCentres:
+    """Collect ``kind, country_code, cluster_id, line_no, centre``, in the order of their files."""
+    rows = collect_parameters(centroids, "centroids")
+    files = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row.line_no, row.cluster_id)):
+        files[row.kind, row.country_code].append(row)
     models = {kind: {} for kind in KINDS}
-    for name, centres in files.items():
-        kind, market = name.split("/")
-        models[kind][market] = centres
+    for (kind, market), lines in files.items():
+        models[kind][market] = Centres.from_rows(lines)
+        if not np.isfinite(models[kind][market].matrix).all():
+            raise ValueError(f"the {kind} centroids of {market} have a missing or infinite value")
     return models
 
 
@@ -80,7 +83,7 @@ def link_named(name: str) -> Link:
     return _pick(LINKS, name, "link")
 
 
-def metrics_named(metrics: Sequence[str] | Mapping[str, Metric]) -> dict[str, Metric]:
+def metrics_named(metrics: Iterable[str] | Mapping[str, Metric]) -> dict[str, Metric]:
     """Built-in distance measures by their names, or the caller's own as they are."""
     if isinstance(metrics, Mapping):
         return dict(metrics)
@@ -136,22 +139,22 @@ def nearest_of_each(vector: Column | str, models: Mapping[str, Centres]) -> Colu
             distances[:, slot] = measured.min(axis=1)
         return _as_scores(ids, distances)
 
-    return F.map_from_arrays(F.lit(list(models)).cast("array<string>"), nearest_centres(vector))
+    names = F.expr(f"cast({names_array(models)} AS array<string>)")
+    return F.map_from_arrays(names, nearest_centres(vector))
 
 
-def score(vectors: DataFrame, centroids: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+def score(vectors: DataFrame, centres: StoredCentres, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Add ``<kind>_scores`` for each ``<kind>_vector``: the centroids of its market, ranked."""
-    models = stored_centres(centroids)
     return vectors.withColumns(
         {
-            f"{kind}_scores": ranked_centres("country_code", f"{kind}_vector", models[kind])
+            f"{kind}_scores": ranked_centres("country_code", f"{kind}_vector", centres[kind])
             for kind in kinds
         }
     )
 
 
-def _total_affinity(scores: str, link: Link) -> Column:
-    return F.aggregate(f"{scores}.distance", F.lit(0.0), lambda total, gap: total + link(gap))
+def _total_affinity(scores: str, link: Link) -> str:
+    return f"aggregate({scores}.distance, 0D, (total, gap) -> total + {link('gap')})"
 
 
 def label(scored: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -160,14 +163,13 @@ def label(scored: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     Rows of a market that lacks centroids of any of the kinds get no label and are left out.
     """
     link = LINKS["inverse"]
-    columns = {}
+    columns = []
     for kind in kinds:
-        scores = f"{kind}_scores"
-        affinity = link(F.expr(f"get({scores}, 0).distance"))
-        columns[f"segment_{kind}_id"] = F.expr(f"get({scores}, 0).sid")
-        columns[f"{kind}_probability"] = F.try_divide(affinity, _total_affinity(scores, link))
+        nearest, total = f"get({kind}_scores, 0)", _total_affinity(f"{kind}_scores", link)
+        columns.append(f"{nearest}.sid AS segment_{kind}_id")
+        columns.append(f"try_divide({link(f'{nearest}.distance')}, {total}) AS {kind}_probability")
     has_centroids = " AND ".join(f"size({kind}_scores) > 0" for kind in kinds)
-    return scored.where(has_centroids).withColumns(columns)
+    return scored.where(has_centroids).selectExpr("*", *columns)
 
 
 def probabilities(
@@ -178,10 +180,12 @@ def probabilities(
     ``links`` maps the names of the new columns to their links. A row that lies exactly on a
     centre keeps its distances, but has no probabilities.
     """
-    totals = {column: _total_affinity(scores, link) for column, link in links.items()}
-    tall = scored.withColumns(totals).select(*keep, F.inline(scores), *totals)
-    return tall.withColumns(
-        {column: F.try_divide(link(F.col("distance")), column) for column, link in links.items()}
+    totals = [f"{_total_affinity(scores, link)} AS {name}" for name, link in links.items()]
+    shares = [f"try_divide({link('distance')}, {name}) AS {name}" for name, link in links.items()]
+    return (
+        scored.selectExpr(*keep, scores, *totals)
+        .selectExpr(*keep, f"inline({scores})", *links)
+        .selectExpr(*keep, "sid", "distance", *shares)
     )
 
 
@@ -193,10 +197,9 @@ def score_rows(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def assign_by_metrics(
-    vectors: DataFrame, centroids: DataFrame, metrics: Mapping[str, Metric]
+    vectors: DataFrame, markets: Mapping[str, Centres], metrics: Mapping[str, Metric]
 ) -> DataFrame:
     """Each row's nearest genre centroid under each measure, comparing distances to 9 decimals."""
-    markets = stored_centres(centroids)["genre"]
     keep = [*UNLOAD, "customer_id"]
     nearest = [
         F.get(ranked_centres("country_code", "genre_vector", markets, rounded(metric, 9)), 0)

@@ -3,18 +3,21 @@
 The windows in this module all run over aggregates, with one row per segment or pair of segments.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.numeric import array_of
 from segmentry.operators.ranking import top_k
-from segmentry.operators.reshape import by_kind
-from segmentry.operators.scoring import nearest_of_each, stored_centres
+from segmentry.operators.reshape import by_kind, names_array
+from segmentry.operators.scoring import Centres, nearest_of_each
 from segmentry.schema import GENRES, UNLOAD
 
 
-def total_within(column: Column | str, *keys: str) -> Column:
-    """The sum of ``column`` over the rows that share the unload and the further ``keys``."""
-    return F.sum(column).over(Window.partitionBy(*UNLOAD, *keys))
+def total_within(column: str, *keys: str) -> str:
+    """SQL for the sum of ``column`` over the rows that share the unload and further ``keys``."""
+    return f"sum({column}) OVER (PARTITION BY {', '.join([*UNLOAD, *keys])})"
 
 
 def memberships(labels: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ def memberships(labels: DataFrame) -> DataFrame:
 
 def with_size_pct(counts: DataFrame) -> DataFrame:
     """Add distinct customers as a fraction of the unload's label rows, repeats included."""
-    return counts.withColumn("size_pct", F.col("n_customers") / total_within("n_rows", "kind"))
+    return counts.selectExpr("*", f"n_customers / {total_within('n_rows', 'kind')} AS size_pct")
 
 
 def sizes(labels: DataFrame) -> DataFrame:
@@ -42,50 +45,48 @@ def crosstab(labels: DataFrame) -> DataFrame:
     pairs = labels.groupBy(*UNLOAD, "segment_genre_id", "segment_habit_id").agg(
         F.count_distinct("customer_id").alias("n_customers")
     )
-    customers = F.col("n_customers")
-    in_genre = total_within(customers, "segment_genre_id")
-    in_habit = total_within(customers, "segment_habit_id")
-    return pairs.repartition(*UNLOAD).withColumns(
-        {
-            "share_of_genre": customers / in_genre,
-            "share_of_habit": customers / in_habit,
-            "lift": (customers / in_genre) / (in_habit / total_within(customers)),
-        }
+    in_genre = total_within("n_customers", "segment_genre_id")
+    in_habit = total_within("n_customers", "segment_habit_id")
+    # One shuffle by unload serves all three windows.
+    return pairs.repartition(*UNLOAD).selectExpr(
+        "*",
+        f"n_customers / {in_genre} AS share_of_genre",
+        f"n_customers / {in_habit} AS share_of_habit",
+        f"(n_customers / {in_genre}) / ({in_habit} / {total_within('n_customers')}) AS lift",
     )
 
 
 def genre_index(labels: DataFrame, k: int) -> DataFrame:
     """The ``k`` genres whose mean share in a segment most exceeds that in the whole unload."""
     segment = [*UNLOAD, "segment_genre_id"]
-    totals = ", ".join(f"'{name}', sum(genre_vector[{slot}])" for slot, name in enumerate(GENRES))
+    totals = array_of(f"sum(get(genre_vector, {slot}))" for slot in range(len(GENRES)))
     means = (
         labels.groupBy(*segment)
-        .agg(F.count("*").alias("n"), F.expr(f"map({totals}) AS totals"))
-        .selectExpr(*segment, "n", "explode(totals) AS (genre, total)")
-        .withColumns(
-            {
-                "segment_mean": F.expr("total / n"),
-                "overall_mean": total_within("total", "genre") / total_within("n", "genre"),
-            }
+        .agg(F.expr("count(*) AS n"), F.expr(f"{totals} AS totals"))
+        .selectExpr(*segment, "n", "posexplode(totals) AS (slot, total)")
+        .selectExpr(
+            *segment,
+            f"{names_array(GENRES)}[slot] AS genre",
+            "total / n AS segment_mean",
+            f"{total_within('total', 'slot')} / {total_within('n', 'slot')} AS overall_mean",
         )
         .where("segment_mean > 0 AND overall_mean > 0")
-        .withColumn("genre_index", F.expr("100 * segment_mean / overall_mean"))
+        .selectExpr("*", "100 * segment_mean / overall_mean AS genre_index")
     )
-    ranked = top_k(means, segment, [F.round("genre_index", 6).desc(), "genre"], k)
+    ranked = top_k(means, segment, "round(genre_index, 6) DESC, genre", k)
     return ranked.select(*segment, "rank", "genre", "segment_mean", "overall_mean", "genre_index")
 
 
-def match_across_markets(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
+def match_across_markets(vectors: DataFrame, markets: Mapping[str, Centres]) -> DataFrame:
     """Where the members of each genre segment would fall under every other market's centroids."""
-    nearest = nearest_of_each("genre_vector", stored_centres(centroids)["genre"])
     match = ["segment_genre_id", "other_country"]
     counts = (
-        vectors.select(*UNLOAD, nearest.alias("nearest"))
-        .withColumn("segment_genre_id", F.expr("try_element_at(nearest, country_code).sid"))
+        vectors.select(*UNLOAD, nearest_of_each("genre_vector", markets).alias("nearest"))
+        .selectExpr("*", "try_element_at(nearest, country_code).sid AS segment_genre_id")
         .selectExpr(*UNLOAD, "segment_genre_id", "explode(nearest) AS (other_country, other)")
         .where("other_country <> country_code")
-        .groupBy(*UNLOAD, *match, F.col("other.sid").alias("other_segment_id"))
+        .groupBy(*UNLOAD, *match, F.expr("other.sid AS other_segment_id"))
         .agg(F.count("*").alias("n_rows"), F.avg("other.distance").alias("mean_distance"))
     )
-    share = (F.col("n_rows") / total_within("n_rows", *match)).alias("share")
-    return counts.select(*UNLOAD, *match, "other_segment_id", "n_rows", share, "mean_distance")
+    share = f"n_rows / {total_within('n_rows', *match)} AS share"
+    return counts.selectExpr(*UNLOAD, *match, "other_segment_id", "n_rows", share, "mean_distance")

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from segmentry.functions.numeric import finite
 from segmentry.operators.balance import salted_join
 from segmentry.operators.bounded import lookup
-from segmentry.operators.history import in_pairs, label_files, with_previous
-from segmentry.operators.markets import with_settings, with_windows
+from segmentry.operators.history import in_pairs
+from segmentry.operators.markets import Market, ProfileWindow, setting
 from segmentry.operators.ranking import top_k, top_k_by_any
 from segmentry.operators.segments import total_within
 from segmentry.schema import UNLOAD
-from segmentry.workspace import materialize
 
 SECONDS_PER_HOUR = 3600
 SECONDS = finite("seconds_viewed")
@@ -26,69 +25,59 @@ SECONDS = finite("seconds_viewed")
 VIEWER = [*UNLOAD, "customer_id"]
 SEGMENT = [*UNLOAD, "segment_genre_id"]
 
+_CHART = [*SEGMENT, "content_type"]
+_TITLE = ["tconst", "title", "gti"]
 _HOURS = f"sum({SECONDS}) / {SECONDS_PER_HOUR} AS hours_viewed"
-_CUSTOMERS = "count(DISTINCT customer_id) AS customers_viewed"
 
 
 def _labelled(streams: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each viewing row once for every distinct label of its customer in the same unload."""
     identified = streams.where("customer_id IS NOT NULL")
-    return salted_join(identified, labels.select(*VIEWER, *columns).distinct(), VIEWER)
+    return salted_join(identified, labels.selectExpr(*VIEWER, *columns).distinct(), VIEWER)
 
 
-def _nulls_last(*values: str) -> str:
-    """A single ascending sort key over ``values``."""
-    parts = (f"{value} IS NULL AS no{n}, {value} AS by{n}" for n, value in enumerate(values))
-    return f"struct({', '.join(parts)})"
-
-
-def top_titles(streams: DataFrame, labels: DataFrame, markets: DataFrame, k: int) -> DataFrame:
-    """The first ``k`` titles by hours or by customers per genre segment and content type.
-
-    Only titles with more viewers than the market's ``min_customers`` are ranked.
-    """
-    chart, title = [*SEGMENT, "content_type"], ["tconst", "title", "gti"]
-    measures = ["hours_viewed", "customers_viewed"]
-    totals = (
+def popular_titles(streams: DataFrame, labels: DataFrame, markets: Sequence[Market]) -> DataFrame:
+    """Hours and viewers per genre segment and title, above the market's ``min_customers``."""
+    return (
         _labelled(streams, labels, ["segment_genre_id"])
-        .groupBy(*chart, *title)
-        .agg(F.expr(_HOURS), F.expr(_CUSTOMERS))
+        .groupBy(*_CHART, *_TITLE)
+        .agg(F.expr(_HOURS), F.expr("count(DISTINCT customer_id) AS customers_viewed"))
+        .where(f"customers_viewed > {setting(markets, 'min_customers')}")
     )
-    popular = with_settings(totals, markets).where("customers_viewed > min_customers")
+
+
+def top_titles(popular: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` stored :func:`popular_titles` by hours or by customers, per content type."""
+    ties = "tconst NULLS LAST, gti NULLS LAST, title NULLS LAST"
     orders = {
-        f"rank_by_{measure}": F.expr(_nulls_last(f"-{measure}_viewed", "tconst", "gti", "title"))
-        for measure in ("hours", "customers")
+        "rank_by_hours": f"hours_viewed DESC NULLS LAST, {ties}",
+        "rank_by_customers": f"customers_viewed DESC, {ties}",
     }
-    ranked = top_k_by_any(materialize(popular.select(*totals.columns)), chart, orders, k)
-    return ranked.select(*chart, *orders, *title, *measures)
+    ranked = top_k_by_any(popular, _CHART, orders, k)
+    return ranked.selectExpr(*_CHART, *orders, *_TITLE, "hours_viewed", "customers_viewed")
 
 
 def top_titles_by_habit(streams: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     """The first ``k`` titles by hours per habit segment and streamer level."""
     audience = ["segment_habit_id", "is_high_streamer"]
     chart = [*UNLOAD, *audience]
-    # Titles are compared last: a string aggregate needs a sort, and by then few rows are left.
-    spellings = (
+    entry = [*chart, "gti"]
+    # The greatest of some strings takes a sort, so the rows are first reduced by hashing: to one
+    # per viewer and one per spelling, and then to one per spelling alone.
+    totals = (
         _labelled(streams.where("gti IS NOT NULL"), labels, audience)
-        .groupingSets(
-            [[*chart, "gti", "customer_id"], [*chart, "gti", "title"]],
-            *chart,
-            "gti",
-            "customer_id",
-            "title",
-        )
+        .groupingSets([[*entry, "customer_id"], [*entry, "title"]], *entry, "customer_id", "title")
         .agg(F.expr(f"sum({SECONDS}) AS seconds"))
-        .groupBy(*chart, "gti", "title")
+        .groupBy(*entry, "title")
         .agg(
             F.expr("sum(IF(customer_id IS NULL, seconds, NULL)) AS seconds_viewed"),
-            F.count("customer_id").alias("n"),
+            F.expr("count(customer_id) AS n"),
         )
+        .groupBy(*entry)
+        .agg(F.expr("max(title) AS title"), F.expr(_HOURS), F.expr("sum(n) AS customers_viewed"))
     )
-    totals = spellings.groupBy(*chart, "gti").agg(
-        F.max("title").alias("title"), F.expr(_HOURS), F.sum("n").alias("customers_viewed")
-    )
-    ranked = top_k(totals, chart, [F.desc_nulls_last("hours_viewed"), "gti"], k)
-    return ranked.select(*chart, "rank", "gti", "title", "hours_viewed", "customers_viewed")
+    ranked = top_k(totals, chart, "hours_viewed DESC NULLS LAST, gti", k)
+    return ranked.selectExpr(*chart, "rank", "gti", "title", "hours_viewed", "customers_viewed")
 
 
 def _members(labels: DataFrame) -> DataFrame:
@@ -96,19 +85,22 @@ def _members(labels: DataFrame) -> DataFrame:
 
     Counting only marked rows gives distinct customers across segments without a second pass.
     """
+    own_rows = f"OVER (PARTITION BY {', '.join(VIEWER)})"
     return (
-        labels.groupBy(*VIEWER)
-        .agg(
-            F.expr("sort_array(collect_set(segment_genre_id)) AS segments"),
-            F.expr("max(is_high_streamer) = 1 AS is_high"),
+        labels.dropna(subset=VIEWER)
+        .groupBy(*VIEWER, "segment_genre_id")
+        .agg(F.expr("max(is_high_streamer) AS level"))
+        .selectExpr(
+            *VIEWER,
+            "segment_genre_id",
+            f"max(level) {own_rows} = 1 AS is_high",
+            f"min(segment_genre_id) {own_rows} = segment_genre_id AS is_first",
         )
-        .selectExpr(*VIEWER, "is_high", "posexplode(segments) AS (slot, segment_genre_id)")
-        .selectExpr(*VIEWER, "is_high", "segment_genre_id", "slot = 0 AS is_first")
     )
 
 
 def _viewers_by_segment(streams: DataFrame, members: DataFrame) -> DataFrame:
-    watched = streams.select(*VIEWER, "gti").dropna()
+    watched = streams.selectExpr(*VIEWER, "gti").where("gti IS NOT NULL AND customer_id IS NOT NULL")
     return (
         salted_join(watched, members, VIEWER)
         .distinct()
@@ -122,25 +114,25 @@ def _viewers_by_segment(streams: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def distinctive_titles(
-    streams: DataFrame, labels: DataFrame, markets: DataFrame, k: int
+    streams: DataFrame, labels: DataFrame, markets: Sequence[Market], k: int
 ) -> DataFrame:
     """The ``k`` titles whose reach in a genre segment most exceeds their reach in the market."""
     members = _members(labels)
     audiences = (
         members.groupBy(*SEGMENT)
-        .agg(F.expr("count(*) AS in_segment"), F.expr("count_if(is_first) AS in_market"))
-        .withColumn("in_market", total_within("in_market"))
+        .agg(F.expr("count(*) AS in_segment"), F.expr("count_if(is_first) AS n_first"))
+        .selectExpr(*SEGMENT, "in_segment", f"{total_within('n_first')} AS in_market")
     )
-    viewers = _viewers_by_segment(streams, members)
     lifts = (
-        viewers.withColumn("all_viewers", total_within("n_first", "gti"))
-        .join(lookup(with_settings(audiences, markets)), SEGMENT)
-        .where("n_viewers > min_customers")
-        .withColumn("reach", F.expr("n_viewers / in_segment"))
-        .withColumn("lift", F.expr("reach / (all_viewers / in_market)"))
+        _viewers_by_segment(streams, members)
+        .selectExpr("*", f"{total_within('n_first', 'gti')} AS all_viewers")
+        .where(f"n_viewers > {setting(markets, 'min_customers')}")
+        .join(lookup(audiences), SEGMENT)
+        .selectExpr("*", "n_viewers / in_segment AS reach")
+        .selectExpr("*", "reach / (all_viewers / in_market) AS lift")
     )
-    ranked = top_k(lifts, SEGMENT, [F.round("lift", 6).desc(), F.desc("n_viewers"), "gti"], k)
-    return ranked.select(*SEGMENT, "rank", "gti", "n_viewers", "reach", "lift")
+    ranked = top_k(lifts, SEGMENT, "round(lift, 6) DESC, n_viewers DESC, gti", k)
+    return ranked.selectExpr(*SEGMENT, "rank", "gti", "n_viewers", "reach", "lift")
 
 
 def audience_mix(streams: DataFrame, labels: DataFrame) -> DataFrame:
@@ -158,13 +150,13 @@ def audience_mix(streams: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def rising_titles(streams: DataFrame, labels: DataFrame, markets: DataFrame, k: int) -> DataFrame:
+def rising_titles(
+    streams: DataFrame, labels: DataFrame, pairs: Sequence[ProfileWindow], k: int
+) -> DataFrame:
     """The ``k`` titles that gained most hours among the members that a segment had last time."""
-    unloads = streams.select(*UNLOAD).distinct()
-    pairs = with_previous(with_windows(unloads, markets), unloads.intersect(label_files(labels)))
     then = ["country_code", "prev_end", "customer_id"]
     earlier = labels.withColumnRenamed("profile_end", "prev_end").select(*then, "segment_genre_id")
-    watched = in_pairs(streams.dropna(subset=["gti", "customer_id"]), pairs)
+    watched = in_pairs(streams.where("gti IS NOT NULL AND customer_id IS NOT NULL"), pairs)
     gains = (
         salted_join(watched, earlier.distinct(), then)
         .groupBy(*SEGMENT, "gti")
@@ -174,7 +166,7 @@ def rising_titles(streams: DataFrame, labels: DataFrame, markets: DataFrame, k:
         )
         .where("curr > prev")
     )
-    return top_k(gains, SEGMENT, [F.expr("prev - curr"), "gti"], k).selectExpr(
+    return top_k(gains, SEGMENT, "curr - prev DESC, gti", k).selectExpr(
         *SEGMENT,
         "rank",
         "gti",
@@ -186,11 +178,11 @@ def rising_titles(streams: DataFrame, labels: DataFrame, markets: DataFrame, k:
 
 def concept_reach(similar_titles: DataFrame, streams: DataFrame, labels: DataFrame) -> DataFrame:
     """How much of each genre segment watched any of the titles listed for a ``concept_id``."""
-    members = labels.select(*VIEWER, "segment_genre_id").distinct()
+    members = labels.selectExpr(*VIEWER, "segment_genre_id").distinct()
     audiences = members.groupBy(*SEGMENT).agg(F.count("*").alias("n_customers"))
     return (
         streams.join(lookup(similar_titles.select("concept_id", "gti")), "gti")
-        .select("concept_id", *VIEWER)
+        .selectExpr("concept_id", *VIEWER)
         .distinct()
         .join(members, VIEWER)
         .groupBy("concept_id", *SEGMENT)
@@ -235,17 +227,16 @@ def label_coverage(streams: DataFrame, labels: DataFrame) -> DataFrame:
             F.expr("count_if(viewed = 0) AS n_label_only"),
             F.expr("sum(IF(customer_id IS NULL, viewed, 0)) AS n_anonymous_rows"),
         )
-        .withColumn("coverage", F.expr("try_divide(n_matched, n_matched + n_viewing_only)"))
+        .selectExpr("*", "try_divide(n_matched, n_matched + n_viewing_only) AS coverage")
     )
 
 
 def reconcile(profiles: DataFrame, streams: DataFrame, tolerance_seconds: int) -> DataFrame:
     """Per profile unload, the customers on whose viewing time both tables agree, and the rest."""
-    in_both = "in_profiles AND in_streams"
     verdicts = {
         "n_profile_only": "NOT in_streams",
         "n_viewing_only": "NOT in_profiles",
-        "n_unknown": f"{in_both} AND gap IS NULL",
+        "n_unknown": "in_profiles AND in_streams AND gap IS NULL",
         "n_agree": f"gap <= {tolerance_seconds:d}",
         "n_differ": f"gap > {tolerance_seconds:d}",
     }

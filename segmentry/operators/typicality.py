@@ -1,5 +1,7 @@
 """How typical members are of their segments, judged by their membership probability."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,24 +20,27 @@ FIVE_NUMBERS = {"min_prob": 0.0, **QUARTILES, "max_prob": 1.0}
 _SEGMENT = [*UNLOAD, "kind", "segment_id"]
 _PEERS = [*_SEGMENT, "is_high_streamer"]
 
+# The probabilities of a segment's members lie close together, so even fine buckets are few.
+_RESOLUTION = 2**10
+
 
 def _memberships(labels: DataFrame) -> DataFrame:
     keep = [*UNLOAD, "customer_id", "is_high_streamer"]
     return by_kind(labels, keep, segment_id="segment_{kind}_id", value="{kind}_probability")
 
 
-def _order_statistics(values: DataFrame, fractions: dict[str, float]) -> DataFrame:
+def _order_statistics(labels: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    tall = exact_quantiles(_memberships(labels), _PEERS, list(fractions.values()), _RESOLUTION)
     columns = (
         F.expr(f"max(IF(fraction = {fraction}D, value, NULL)) AS {name}")
         for name, fraction in fractions.items()
     )
-    tall = exact_quantiles(values, _PEERS, list(fractions.values()))
     return tall.groupBy(*_PEERS, "n_values").agg(*columns)
 
 
 def five_numbers(labels: DataFrame) -> DataFrame:
     """Exact extremes and quartiles of the probabilities per segment and streamer level."""
-    return _order_statistics(_memberships(labels), FIVE_NUMBERS)
+    return _order_statistics(labels, FIVE_NUMBERS)
 
 
 def approximate_five_numbers(labels: DataFrame, rank_error: float) -> DataFrame:
@@ -53,8 +58,7 @@ def approximate_five_numbers(labels: DataFrame, rank_error: float) -> DataFrame:
 
 def quartile_cuts(labels: DataFrame) -> DataFrame:
     """The three cut points of every segment and streamer level, for :func:`with_quartiles`."""
-    compared = _memberships(labels).withColumn("value", F.round("value", DECIMALS))
-    return _order_statistics(compared, QUARTILES)
+    return _order_statistics(labels, QUARTILES)
 
 
 def with_quartiles(labels: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -64,17 +68,17 @@ def with_quartiles(labels: DataFrame, cuts: DataFrame) -> DataFrame:
     A row without a probability has no quartile.
     """
     cuts = lookup(cuts)
+    rounded_cuts = [f"round({name}, {DECIMALS}) AS {name}" for name in QUARTILES]
+    quartile = "1 + int(compared >= lqt_prob) + int(compared > med_prob) + int(compared > hqt_prob)"
     for kind in KINDS:
-        segment = f"segment_{kind}_id"
         own_cuts = cuts.where(f"kind = '{kind}'").selectExpr(
-            *UNLOAD, f"segment_id AS {segment}", "is_high_streamer", *QUARTILES
+            *UNLOAD, f"segment_id AS segment_{kind}_id", "is_high_streamer", *rounded_cuts
         )
-        value = f"round({kind}_probability, {DECIMALS})"
-        passed = f"int({value} >= lqt_prob) + int({value} > med_prob) + int({value} > hqt_prob)"
         labels = (
-            labels.join(own_cuts, [*UNLOAD, segment, "is_high_streamer"], "left")
-            .withColumn(f"{kind}_prototypical_quartile", F.expr(f"1 + {passed}"))
-            .drop(*QUARTILES)
+            labels.selectExpr("*", f"round({kind}_probability, {DECIMALS}) AS compared")
+            .join(own_cuts, [*UNLOAD, f"segment_{kind}_id", "is_high_streamer"], "left")
+            .selectExpr("*", f"{quartile} AS {kind}_prototypical_quartile")
+            .drop("compared", *QUARTILES)
         )
     return labels
 
@@ -87,9 +91,8 @@ def most_typical(labels: DataFrame, k: int) -> DataFrame:
         .groupBy(*_SEGMENT, "customer_id")
         .agg(F.max("value").alias("probability"))
     )
-    order = [F.round("probability", DECIMALS).desc(), "customer_id"]
-    ranked = top_k(customers, _SEGMENT, order, k)
-    return ranked.select(*_SEGMENT, "rank", "customer_id", "probability")
+    ranked = top_k(customers, _SEGMENT, f"round(probability, {DECIMALS}) DESC, customer_id", k)
+    return ranked.selectExpr(*_SEGMENT, "rank", "customer_id", "probability")
 
 
 def borderline(scored: DataFrame, min_ratio: float) -> DataFrame:

@@ -4,6 +4,8 @@ The vocabulary has a fixed size and is broadcast, so encoding needs no shuffle.
 into words; a task then cuts each distinct word of a batch once, however often it occurs.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 
 from segmentry.functions.text import words
 from segmentry.functions.vectors import as_lists, as_matrix, batch_udf, unit_rows
-from segmentry.operators.bounded import collect_parameters
+from segmentry.operators.bounded import collect_model
 
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN = -1
@@ -21,6 +23,12 @@ UNKNOWN_SCORE = -100.0
 Vocabulary = dict[str, tuple[int, float] | None]
 
 
+def vocabulary_of(pieces: Sequence[str], scores: Sequence[float]) -> Vocabulary:
+    """The pieces together with their beginnings, which tell a search when to stop."""
+    beginnings = {piece[:end]: None for piece in pieces for end in range(1, len(piece))}
+    return beginnings | dict(zip(pieces, enumerate(scores)))
+
+
 def cut_word(word: str, vocabulary: Vocabulary) -> list[int]:
     """The positions of the pieces that spell ``word`` with the greatest summed score.
 
@@ -59,12 +67,10 @@ class PieceEncoder:
     """Tokens and sentence vectors from a table of ``piece_id, piece, score, weights``."""
 
     def __init__(self, pieces: DataFrame):
-        table = collect_parameters(pieces, "word pieces")
+        table = collect_model(pieces, "word pieces")
         if not table.num_rows:
             raise ValueError("the encoder has no word pieces")
-        spellings = table["piece"].to_pylist()
-        vocabulary = {piece[:end]: None for piece in spellings for end in range(1, len(piece))}
-        vocabulary.update(zip(spellings, enumerate(table["score"].to_pylist())))
+        vocabulary = vocabulary_of(table["piece"].to_pylist(), table["score"].to_pylist())
         weights = as_matrix(table["weights"].combine_chunks()).astype(np.float64)
         self._assets = pieces.sparkSession.sparkContext.broadcast(
             (vocabulary, table["piece_id"].to_numpy(), np.ascontiguousarray(weights.T))

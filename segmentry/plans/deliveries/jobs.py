@@ -1,40 +1,60 @@
-"""Jobs on ``unload_lines``, the next delivery as raw text."""
+"""Jobs on the next delivery as raw text.
+
+They read the table ``unload_lines``, or with ``delivery_dir`` the delivered files themselves.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.sources import deliveries
+from segmentry.sources.delimited import read_delivery
 from segmentry.sources.tables import Tables
 from segmentry.workspace import output_folder
 
 
-def _ingest(layout: deliveries.Layout, tables: Tables, output_dir: str | None, batch_id: int):
-    folder = output_folder(tables.spark, output_dir)
-    layout.load(tables["unload_lines"], batch_id, folder)
-    return layout.accepted_table(tables.spark, folder).read(batch_id)
+def _lines(spark: SparkSession, data_dir: str, delivery_dir: str | None) -> DataFrame:
+    if delivery_dir:
+        return read_delivery(spark, delivery_dir)
+    return Tables(spark, data_dir)["unload_lines"]
 
 
 def title_unload_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_no: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_no: int = 0,
+    delivery_dir: str | None = None,
 ) -> DataFrame:
     """Load the title viewing files by market and end date, and set rejected lines aside.
 
     Returns the rows that this delivery added. Loading the same ``delivery_no`` again replaces them.
     """
-    return _ingest(deliveries.TITLES, Tables(spark, data_dir), output_dir, delivery_no)
+    folder = output_folder(spark, output_dir)
+    deliveries.TITLES.load(_lines(spark, data_dir, delivery_dir), delivery_no, folder)
+    return deliveries.TITLES.accepted(spark, folder, delivery_no)
 
 
 def profile_unload_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_no: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_no: int = 0,
+    delivery_dir: str | None = None,
 ) -> DataFrame:
-    """Load the 88-field profile files in the same way; a profile must name its customer."""
-    return _ingest(deliveries.PROFILES, Tables(spark, data_dir), output_dir, delivery_no)
+    """Load the 88-field profile files by market and end date; each must name its customer."""
+    folder = output_folder(spark, output_dir)
+    deliveries.PROFILES.load(_lines(spark, data_dir, delivery_dir), delivery_no, folder)
+    return deliveries.PROFILES.accepted(spark, folder, delivery_no)
 
 
-def unload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def unload_validation_report(
+    spark: SparkSession, data_dir: str, delivery_dir: str | None = None
+) -> DataFrame:
     """Check a delivery before a refresh: per folder, how many lines load and why others do not."""
-    return deliveries.validation_report(Tables(spark, data_dir)["unload_lines"])
+    return deliveries.validation_report(_lines(spark, data_dir, delivery_dir))
 
 
-def centroid_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def centroid_file_import(
+    spark: SparkSession, data_dir: str, delivery_dir: str | None = None
+) -> DataFrame:
     """Read delivered centroid files by their header; a null value shows a missing feature."""
-    return deliveries.centroid_values(Tables(spark, data_dir)["unload_lines"])
+    return deliveries.centroid_values(_lines(spark, data_dir, delivery_dir))

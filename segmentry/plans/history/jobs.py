@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators import history
+from segmentry.operators.markets import ProfileWindow, preceded, unloads_of
 from segmentry.sources.publications import publish_transitions
 from segmentry.sources.tables import Tables
 from segmentry.workspace import materialize, output_folder
 
 
-def _archive_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _archive_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[ProfileWindow]]:
     tables = Tables(spark, data_dir)
-    archive = tables["label_archive"]
-    return archive, history.file_pairs(archive, tables.markets)
+    files = tables.windows("label_archive")
+    return tables["label_archive"], preceded(files, unloads_of(files))
 
 
 def segment_transitions(
@@ -45,4 +46,5 @@ def customer_segment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_forecast(spark: SparkSession, data_dir: str, steps: int = 8) -> DataFrame:
     """Project the latest segment sizes ahead by applying the observed transition rates."""
-    return history.forecast(*_archive_and_pairs(spark, data_dir), steps)
+    tables = Tables(spark, data_dir)
+    return history.forecast(tables["label_archive"], tables.windows("label_archive"), steps)

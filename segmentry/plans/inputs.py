@@ -1,4 +1,4 @@
-"""The scored and labelled profiles that many jobs start from."""
+"""The vectors, scores and labels that many jobs start from."""
 
 from collections.abc import Sequence
 
@@ -6,26 +6,49 @@ from pyspark.sql import DataFrame
 
 from segmentry.operators import features, scoring
 from segmentry.schema import KINDS, UNLOAD
+from segmentry.session import run_concurrently
 from segmentry.sources.tables import Tables
 
 LABEL_COLUMNS = [*UNLOAD, "customer_id", "is_high_streamer", "segment_genre_id", "segment_habit_id"]
-PROBABILITIES = [f"{kind}_probability" for kind in KINDS]
+
+# Segments are trained and judged on these customers alone, and then applied to everyone.
+HIGH_STREAMERS = "is_high_streamer = 1"
+
+
+def profile_vectors(tables: Tables, carry: Sequence[str] = ()) -> DataFrame:
+    """The genre and habit vector of every complete profile."""
+    profiles = tables["viewer_profiles"]
+    return features.feature_vectors(profiles, features.scaling_stats(profiles), carry)
+
+
+def vectors_and_centres(
+    tables: Tables, kinds: Sequence[str] = KINDS, carry: Sequence[str] = ()
+) -> tuple[DataFrame, scoring.StoredCentres]:
+    """The :func:`profile_vectors`, and the stored centroids to hold them against."""
+    vectors, centres = run_concurrently(
+        tables.spark,
+        [
+            lambda: profile_vectors(tables, carry),
+            lambda: scoring.stored_centres(tables.centroids(kinds)),
+        ],
+    )
+    return vectors, centres
 
 
 def scored_profiles(
     tables: Tables, kinds: Sequence[str] = KINDS, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Every complete profile with its distances to the stored centroids of its market."""
-    vectors = features.feature_vectors(tables["viewer_profiles"], carry=carry)
-    return scoring.score(vectors, tables.centroids(kinds), kinds)
+    return scoring.score(*vectors_and_centres(tables, kinds, carry), kinds)
 
 
 def scored_high_streamers(tables: Tables) -> DataFrame:
-    """The same for the high streamers alone, on whom centroids are trained and judged."""
-    return scoring.score(features.training_vectors(tables["viewer_profiles"]), tables.centroids())
+    """The same for the high streamers alone."""
+    vectors, centres = vectors_and_centres(tables)
+    return scoring.score(vectors.where(HIGH_STREAMERS), centres)
 
 
 def fresh_labels(tables: Tables, carry: Sequence[str] = ()) -> DataFrame:
     """Today's two segments of every complete profile, with their probabilities."""
     labels = scoring.label(scored_profiles(tables, carry=carry))
-    return labels.selectExpr(*LABEL_COLUMNS, *PROBABILITIES, *carry)
+    return labels.drop(*(f"{kind}_{part}" for kind in KINDS for part in ("vector", "scores")))

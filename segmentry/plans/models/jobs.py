@@ -3,71 +3,65 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.dates import date_tag
-from segmentry.functions.text import joined_key
-from segmentry.functions.vectors import vector_of
-from segmentry.operators import clustering, diagnostics, features, scoring
+from segmentry.functions.text import joined_key, key_parts
+from segmentry.operators import clustering, diagnostics, scoring
 from segmentry.operators.bounded import collect_parameters
 from segmentry.operators.reshape import by_kind, feature_names
-from segmentry.plans.inputs import scored_high_streamers
-from segmentry.schema import FEATURES, KINDS, UNLOAD, UNLOAD_FIELDS, ddl
+from segmentry.plans.inputs import (
+    HIGH_STREAMERS,
+    profile_vectors,
+    scored_high_streamers,
+    vectors_and_centres,
+)
+from segmentry.schema import KINDS, UNLOAD, UNLOAD_FIELDS
 from segmentry.session import run_concurrently
-from segmentry.sources.exports import read_csv
-from segmentry.sources.partitioned import in_partitions
-from segmentry.sources.publications import publish_centroids
+from segmentry.sources.partitioned import in_partitions, partitions_of
+from segmentry.sources.publications import publish_centroids, read_centroids
 from segmentry.sources.tables import Tables
 from segmentry.workspace import materialize, output_folder
 
 # The number of segments to find where no stored centroids suggest one.
 DEFAULT_K = {"genre": 8, "habit": 5}
 
+_NEAREST = ["nearest.sid AS cluster_id", "nearest.distance"]
 
-def _training_set(tables: Tables, kind: str) -> DataFrame:
-    vectors = features.training_vectors(tables["viewer_profiles"])
-    return vectors.selectExpr(*UNLOAD, "customer_id", f"{kind}_vector AS vector")
 
-
-def _unloads(frame: DataFrame) -> list[tuple]:
-    table = collect_parameters(frame.select(*UNLOAD).distinct(), "unloads")
-    return sorted(zip(*table.to_pydict().values()))
-
-
-def _with_key_columns(frame: DataFrame, fields: Mapping[str, str], separator: str = "/"):
-    """Take the ``model`` name apart into the columns that it was joined from."""
-    parts = F.split("model", separator)
-    typed = {name: parts[slot].cast(kind) for slot, (name, kind) in enumerate(fields.items())}
-    return frame.withColumns(typed)
+def _training_rows(vectors: DataFrame, kind: str, *keep: str) -> DataFrame:
+    return vectors.where(HIGH_STREAMERS).selectExpr(*keep, f"{kind}_vector AS vector")
 
 
 def _train_per_unload(tables: Tables, kind: str, output_dir: str | None) -> DataFrame:
     spark = tables.spark
-    training = materialize(_training_set(tables, kind).drop("customer_id"), UNLOAD)
-    stored = scoring.stored_centres(tables.centroids([kind]))[kind]
-    fits = {
-        f"{market}/{end}": partial(
-            clustering.train_centres,
-            training.where(in_partitions(UNLOAD, [(market, end)])),
-            len(stored[market].ids) if market in stored else DEFAULT_K[kind],
-        )
-        for market, end in _unloads(training)
-    }
+    vectors, stored = vectors_and_centres(tables, [kind])
+    training = materialize(_training_rows(vectors, kind, *UNLOAD), UNLOAD)
+    fits = {}
+    for market, end in partitions_of(training, UNLOAD):
+        k = len(stored[kind][market].ids) if market in stored[kind] else DEFAULT_K[kind]
+        own_rows = training.where(in_partitions(UNLOAD, [(market, end)]))
+        fits[f"{market}/{end}"] = partial(clustering.train_centres, own_rows, k)
     models = dict(zip(fits, run_concurrently(spark, fits.values())))
-    centres = _with_key_columns(clustering.centres_frame(spark, models), UNLOAD_FIELDS)
-    scope = F.concat_ws("_", "country_code", date_tag("profile_end"))
+
+    centres = clustering.centres_frame(spark, models).withColumns(key_parts("model", UNLOAD_FIELDS))
+    scope = f"concat(country_code, '_', {date_tag('profile_end')})"
     publish_centroids(centres, kind, scope, output_folder(spark, output_dir))
 
-    model = joined_key(*UNLOAD)
-    nearest = F.get(scoring.ranked_centres(model, "vector", models), 0)
-    members = training.select(model.alias("model"), nearest.alias("nearest"))
-    members = members.selectExpr("model", "nearest.sid AS cluster_id", "nearest.distance")
-    return diagnostics.describe_centres(centres, members).select(
+    members = (
+        training.withColumn("model", joined_key(*UNLOAD))
+        .withColumn("nearest", F.get(scoring.ranked_centres("model", "vector", models), 0))
+        .selectExpr("model", *_NEAREST)
+    )
+    return diagnostics.describe_centres(centres, members).selectExpr(
         *UNLOAD,
-        F.col("cluster_id").cast("int").alias("center_id"),
-        F.count("*").over(Window.partitionBy("model")).cast("int").alias("k"),
-        *("n_training", "centre", "n_members", "wss"),
+        "int(cluster_id) AS center_id",
+        "int(count(*) OVER (PARTITION BY model)) AS k",
+        "n_training",
+        "centre",
+        "n_members",
+        "wss",
     )
 
 
@@ -98,30 +92,38 @@ def model_selection_sweep(
     There is one row per run and centre. Each model is saved as ``models/<algorithm>_<k>``. A run is
     left out if there are too few distinct profiles to give it K centres.
     """
-    training = materialize(_training_set(Tables(spark, data_dir), kind).select("vector"))
-    fitted = clustering.sweep(training, ks, algorithms)
+    runs = clustering.plan_sweep(ks, algorithms)
+    training = materialize(_training_rows(profile_vectors(Tables(spark, data_dir)), kind))
+    fitted = clustering.sweep(training, runs)
     fitted = {name: fit for name, fit in fitted.items() if len(fit.clusterCenters()) == fit.getK()}
-    folder = output_folder(spark, output_dir)
-    saves = (partial(fit.save, f"{folder}/models/{name}") for name, fit in fitted.items())
-
     models = {name: clustering.centres_of(fit) for name, fit in fitted.items()}
-    centres = clustering.centres_frame(spark, models)
+
     nearest = F.explode(scoring.nearest_of_each("vector", models)).alias("model", "nearest")
-    members = training.select("vector", nearest).selectExpr(
-        "model", "vector", "nearest.sid AS cluster_id", "nearest.distance"
-    )
-    scores, *_ = run_concurrently(spark, [partial(diagnostics.silhouettes, members, ["model"]), *saves])
-    runs = (
-        diagnostics.describe_centres(centres, members)
+    members = training.select("vector", nearest).selectExpr("model", "vector", *_NEAREST)
+    folder = f"{output_folder(spark, output_dir)}/models"
+    actions = [partial(diagnostics.silhouettes, members, ["model"])]
+    for name, fit in fitted.items():
+        actions.append(partial(fit.write().overwrite().save, f"{folder}/{name}"))
+    costs, *_ = run_concurrently(spark, actions)
+
+    centres = clustering.centres_frame(spark, models)
+    return (
+        diagnostics.with_costs(centres, costs)
         .join(diagnostics.separation(centres, ["model"]), "model")
-        .join(scores.selectExpr("model", "overall_silhouette AS silscore").distinct(), "model")
-    )
-    return _with_key_columns(runs, {"algo": "string", "k_cluster": "int"}, "_").selectExpr(
-        *("algo", "k_cluster", "int(cluster_id) AS center_id", "n_training", "centre", "n_members"),
-        "100 * n_members / n_training AS percent",
-        *("min_centroid_dist", "max_centroid_dist", "mean_centroid_dist"),
-        "sum(wss) OVER (PARTITION BY model) AS wss",
-        "silscore",
+        .selectExpr(
+            "substring_index(model, '_', 1) AS algo",
+            "int(n_centroids) AS k_cluster",
+            "int(cluster_id) AS center_id",
+            "n_training",
+            "centre",
+            "n_members",
+            "100 * n_members / n_training AS percent",
+            "min_centroid_dist",
+            "max_centroid_dist",
+            "mean_centroid_dist",
+            "sum(wss) OVER (PARTITION BY model) AS wss",
+            "max(overall_silhouette) OVER (PARTITION BY model) AS silscore",
+        )
     )
 
 
@@ -133,13 +135,12 @@ def sweep_assignments(
     kind: str = "habit",
 ) -> DataFrame:
     """Each high streamer's cluster under every model of a sweep, to see how groups split."""
-    training = materialize(_training_set(Tables(spark, data_dir), kind))
-    fitted = clustering.sweep(training, ks, algorithms)
+    runs, member = clustering.plan_sweep(ks, algorithms), [*UNLOAD, "customer_id"]
+    training = materialize(_training_rows(profile_vectors(Tables(spark, data_dir)), kind, *member))
+    fitted = clustering.sweep(training, runs)
     models = {name: clustering.centres_of(fit) for name, fit in fitted.items()}
-    names = (f"{algorithm}_{k}" for algorithm in algorithms for k in ks)
-    return training.withColumn("nearest", scoring.nearest_of_each("vector", models)).selectExpr(
-        *UNLOAD, "customer_id", *(f"int(nearest['{name}'].sid) AS {name}" for name in names)
-    )
+    placed = training.withColumn("nearest", scoring.nearest_of_each("vector", models))
+    return placed.selectExpr(*member, *(f"int(nearest['{name}'].sid) AS {name}" for name in runs))
 
 
 def segmentation_from_scratch(
@@ -154,38 +155,38 @@ def segmentation_from_scratch(
     published files, as every later refresh will be.
     """
     folder = output_folder(spark, output_dir)
-    vectors = materialize(features.feature_vectors(Tables(spark, data_dir)["viewer_profiles"]))
-
-    def train_and_publish(kind: str) -> dict[str, scoring.Centres]:
-        training = vectors.where("is_high_streamer = 1").selectExpr(f"{kind}_vector AS vector")
-        trained = {kind: clustering.train_centres(training, n_segments[kind])}
-        paths = publish_centroids(clustering.centres_frame(spark, trained), kind, F.lit("all"), folder)
-        schema = ddl({"cluster_id": "bigint", **dict.fromkeys(FEATURES[kind], "double")})
-        written = read_csv(spark, paths, schema).withColumn("centre", vector_of(FEATURES[kind]))
-        return scoring.collect_centres(written, F.lit(kind), ["cluster_id"])
-
-    columns = []
-    published = run_concurrently(spark, (partial(train_and_publish, kind) for kind in KINDS))
-    for kind, models in zip(KINDS, published):
-        vectors = vectors.withColumn(kind, scoring.nearest_of_each(f"{kind}_vector", models)[kind])
+    vectors = materialize(profile_vectors(Tables(spark, data_dir)))
+
+    def train_and_publish(kind: str) -> scoring.Centres:
+        trained = clustering.train_centres(_training_rows(vectors, kind), n_segments[kind])
+        centres = clustering.centres_frame(spark, {"all": trained})
+        names = publish_centroids(centres, kind, "model", folder)
+        written = collect_parameters(read_centroids(spark, folder, names, kind), "centroids")
+        return scoring.Centres.from_rows(sorted(written))
+
+    published = run_concurrently(spark, [partial(train_and_publish, kind) for kind in KINDS])
+    nearest, columns = {}, []
+    for kind, centres in zip(KINDS, published):
+        nearest[kind] = scoring.nearest_of_each(f"{kind}_vector", {kind: centres})[kind]
         columns += [f"int({kind}.sid) AS {kind}_cluster", f"{kind}.distance AS {kind}_distance"]
-    return vectors.selectExpr(*UNLOAD, "customer_id", "is_high_streamer", *columns)
+    placed = vectors.withColumns(nearest)
+    return placed.selectExpr(*UNLOAD, "customer_id", "is_high_streamer", *columns)
 
 
 def centroid_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the stored centroids to today's audience by k-means, so that segments keep their ids."""
     tables = Tables(spark, data_dir)
-    profiles, stored = tables["viewer_profiles"], scoring.stored_centres(tables.centroids())
+    vectors, stored = vectors_and_centres(tables)
     start = {
         f"{market}/{end}/{kind}": stored[kind][market]
-        for market, end in _unloads(profiles)
+        for market, end in partitions_of(tables["viewer_profiles"], UNLOAD)
         for kind in KINDS
         if market in stored[kind]
     }
-    points = by_kind(features.training_vectors(profiles), UNLOAD, vector="{kind}_vector")
+    points = by_kind(vectors.where(HIGH_STREAMERS), UNLOAD, vector="{kind}_vector")
     centres = clustering.refit(points.withColumn("model", joined_key(*UNLOAD, "kind")), start)
     coordinates = F.map_from_arrays(feature_names("kind"), "centre")
-    return _with_key_columns(centres, {**UNLOAD_FIELDS, "kind": "string"}).select(
+    return centres.withColumns(key_parts("model", {**UNLOAD_FIELDS, "kind": "string"})).select(
         *UNLOAD, "kind", "cluster_id", F.explode(coordinates).alias("feature", "value"), "n_members"
     )
 
@@ -199,7 +200,7 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cleanly the stored segments separate today's high streamers, each and overall."""
     members = diagnostics.members_of(scored_high_streamers(Tables(spark, data_dir)))
     scores = diagnostics.silhouettes(materialize(members), diagnostics.SEGMENTATION)
-    return scores.withColumnRenamed("cluster_id", "segment_id")
+    return scores.drop("wss").withColumnRenamed("cluster_id", "segment_id")
 
 
 def centroid_separation(spark: SparkSession, data_dir: str) -> DataFrame:

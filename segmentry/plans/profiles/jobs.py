@@ -13,7 +13,8 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streamer_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps, remove outliers and mark each customer as a high or a low streamer."""
-    return features.flag_streamers(_profiles(spark, data_dir)).select(
+    profiles = _profiles(spark, data_dir)
+    return features.flag_streamers(profiles, features.scaling_stats(profiles)).selectExpr(
         *UNLOAD,
         "customer_id",
         *features.ACTIVITY,
@@ -32,12 +33,14 @@ def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete profiles as the percentages and rescaled measures that segments are built on."""
-    return features.feature_columns(_profiles(spark, data_dir))
+    profiles = _profiles(spark, data_dir)
+    return features.feature_columns(profiles, features.scaling_stats(profiles))
 
 
 def profile_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every profile row that a refresh loses, by the stage that drops it."""
-    return features.drop_report(_profiles(spark, data_dir))
+    profiles = _profiles(spark, data_dir)
+    return features.drop_report(profiles, features.scaling_stats(profiles))
 
 
 def profile_shares_long(spark: SparkSession, data_dir: str) -> DataFrame:

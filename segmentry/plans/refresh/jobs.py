@@ -5,13 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators import history, reports, scoring, segments, typicality
-from segmentry.operators.markets import with_settings, with_windows
-from segmentry.plans.inputs import fresh_labels, scored_profiles
+from segmentry.operators.markets import with_windows
+from segmentry.plans.inputs import fresh_labels
 from segmentry.plans.refresh import steps
 from segmentry.schema import SCORE_FIELDS, TABLES, UNLOAD
 from segmentry.session import run_concurrently
 from segmentry.sources import publications
-from segmentry.sources.exports import read_lines
 from segmentry.sources.partitioned import PartitionedTable
 from segmentry.sources.refresh_store import WINDOW, RefreshStore, in_windows
 from segmentry.sources.tables import Tables
@@ -29,17 +28,24 @@ _STANDING_FIELDS = {
 def quarterly_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
 ) -> DataFrame:
-    """Run both steps for every market and end date, and list the rows in each written output."""
-    return steps.run_refresh(Tables(spark, data_dir), output_folder(spark, output_dir), resume)
+    """Run both steps for every market and end date, and list the rows in each written output.
+
+    With ``resume``, windows that an earlier run has scored completely are not scored again.
+    """
+    tables, store = Tables(spark, data_dir), RefreshStore(spark, output_folder(spark, output_dir))
+    windows = tables.windows("viewer_profiles")
+    steps.score_step(tables, store, steps.unscored(store, windows) if resume else windows)
+    return steps.ReportStep(tables, store, windows).run()
 
 
 def segment_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Step one: score all profiles, store scores and labels, and return the stored labels."""
     tables, store = Tables(spark, data_dir), RefreshStore(spark, output_folder(spark, output_dir))
-    windows = steps.profile_windows(tables)
+    windows = tables.windows("viewer_profiles")
     steps.score_step(tables, store, windows)
+    labels = store.labels.read().where(in_windows(windows))
     label = ["customer_id", "segment_habit_id", "segment_genre_id", "is_high_streamer"]
-    return store.labels.read().where(in_windows(windows)).select(*UNLOAD, "profile_begin", *label)
+    return labels.selectExpr(*UNLOAD, "profile_begin", *label)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +58,7 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
     if output_dir is None:
         segment_refresh(spark, data_dir, folder)
     tables, store = Tables(spark, data_dir), RefreshStore(spark, folder)
-    windows = steps.profile_windows(tables)
+    windows = tables.windows("viewer_profiles")
     steps.score_step(tables, store, steps.unscored(store, windows))
     step_two = steps.ReportStep(tables, store, windows)
     step_two.write_transitions()
@@ -62,33 +68,22 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
 def refresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile window and the comparison window of every past and pending refresh."""
     tables = Tables(spark, data_dir)
-    unloads = tables["viewer_profiles"].select(*UNLOAD).union(tables["label_archive"].select(*UNLOAD))
-    windows = with_windows(unloads.distinct(), tables.markets)
-    return windows.select(*UNLOAD, "profile_begin", "prev_begin", "prev_end", "window_tag")
+    pending, past = (tables[name].select(*UNLOAD) for name in ("viewer_profiles", "label_archive"))
+    return with_windows(pending.union(past).distinct(), tables.markets)
 
 
 def segment_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every customer's distance to and probability of every segment, and read them back."""
     tables, store = Tables(spark, data_dir), RefreshStore(spark, output_folder(spark, output_dir))
-    scored = with_windows(scored_profiles(tables), tables.markets)
-    windows, _ = run_concurrently(
-        spark,
-        [
-            partial(steps.profile_windows, tables),
-            partial(store.scores.replace_partitions, scoring.score_rows(scored, WINDOW)),
-        ],
-    )
-    return store.read_scores().where(in_windows(windows)).select(*UNLOAD, "kind", *SCORE_FIELDS)
-
-
-def _with_quartiles(labels: DataFrame) -> DataFrame:
-    stored = materialize(labels)
-    return typicality.with_quartiles(stored, typicality.quartile_cuts(stored))
+    windows = tables.windows("viewer_profiles")
+    scored, _ = steps.score_windows(tables, windows)
+    store.write_scores(scoring.score_rows(scored, WINDOW), windows)
+    return store.read_scores(windows).selectExpr(*UNLOAD, "kind", *SCORE_FIELDS)
 
 
 def _label_file_rows(tables: Tables) -> DataFrame:
-    ranked = with_settings(_with_quartiles(fresh_labels(tables)), tables.markets)
-    return ranked.select(*TABLES["label_archive"])
+    labels = materialize(fresh_labels(tables))
+    return steps.label_file_rows(labels, typicality.quartile_cuts(labels), tables.markets)
 
 
 def quartile_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,19 +112,20 @@ def segment_summary_stats(
 ) -> DataFrame:
     """Publish 81 mean viewing measures per segment, streamer level and quartile, with subtotals."""
     tables = Tables(spark, data_dir)
-    stats = reports.summary_stats(_with_quartiles(fresh_labels(tables, reports.SUMMARY_MEASURES)))
-    return _published(publications.SUMMARY_STATS, stats, tables, output_dir)
+    labels = materialize(fresh_labels(tables, reports.SUMMARY_INPUTS))
+    ranked = typicality.with_quartiles(labels, typicality.quartile_cuts(labels))
+    return _published(publications.SUMMARY_STATS, reports.summary_stats(ranked), tables, output_dir)
 
 
-def app_stats_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def app_stats_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the dashboard's tall report: mean and median of nine measures per named segment."""
     tables = Tables(spark, data_dir)
-    measures = reports.DASHBOARD_MEASURES
-    labels = fresh_labels(tables, measures).select(*UNLOAD, "segment_genre_id", *measures)
-    stats = reports.dashboard_stats(materialize(labels), tables.optional("segment_names"))
-    return _published(publications.DASHBOARD, stats, tables, output_dir).select(
-        "country", "statistic", "category", "date", "value", "segment", "segment_genre_id"
-    )
+    labels = fresh_labels(tables, reports.DASHBOARD_INPUTS)
+    stored = materialize(labels.selectExpr(*UNLOAD, "segment_genre_id", "categories"))
+    stats = reports.dashboard_stats(stored, tables.optional("segment_names"))
+    return _published(publications.DASHBOARD, stats, tables, output_dir).drop(*UNLOAD)
 
 
 def label_store_overwrite(
@@ -151,9 +147,9 @@ def label_file_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Hand each archived refresh to other systems as exactly one file, and read the lines back."""
-    archive = Tables(spark, data_dir)["label_archive"]
-    paths = publications.publish_label_files(archive, output_folder(spark, output_dir))
-    return read_lines(spark, paths)
+    folder = output_folder(spark, output_dir)
+    names = publications.publish_label_files(Tables(spark, data_dir)["label_archive"], folder)
+    return publications.read_label_files(spark, folder, names)
 
 
 def label_change_merge(

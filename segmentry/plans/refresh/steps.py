@@ -6,22 +6,31 @@ each step together, in one scan; the outcome is that of refreshing them one by o
 """
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property, partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators import features, history, reports, scoring, segments, titles, typicality
-from segmentry.operators.bounded import collect_parameters, lookup, settle
-from segmentry.operators.markets import with_windows
+from segmentry.operators.bounded import collect_parameters, settle
+from segmentry.operators.markets import (
+    Market,
+    ProfileWindow,
+    preceded,
+    setting,
+    unloads_of,
+    windows_frame,
+    with_windows,
+)
+from segmentry.operators.reshape import names_array
 from segmentry.plans.inputs import LABEL_COLUMNS
-from segmentry.schema import UNLOAD
+from segmentry.schema import TABLES, UNLOAD
 from segmentry.session import run_concurrently
 from segmentry.sources import publications
-from segmentry.sources.partitioned import in_partitions
-from segmentry.sources.refresh_store import WINDOW, ProfileWindow, RefreshStore, in_windows
+from segmentry.sources.partitioned import in_partitions, partitions_of
+from segmentry.sources.refresh_store import WINDOW, RefreshStore, in_windows, window_partitions
 from segmentry.sources.tables import Tables
 from segmentry.workspace import materialize
 
@@ -34,82 +43,84 @@ OUTPUTS = """
     habit_stats app_stats top_titles genre_transitions habit_transitions
 """.split()
 
-# How many rows each output of step one must hold, in terms of the scored profiles.
-_ROWS_DUE = {
-    "scored_profiles": "count(*)",
-    "labels": "count_if(size(genre_scores) > 0 AND size(habit_scores) > 0)",
-    "genre_scores": "sum(size(genre_scores))",
-    "habit_scores": "sum(size(habit_scores))",
-}
-_ROWS_DROPPED = {
-    "high_dropped": "max(n_high) - count_if(is_high_streamer = 1)",
-    "low_dropped": "max(n_low) - count_if(is_high_streamer = 0)",
-}
-
-
-def profile_windows(tables: Tables) -> list[ProfileWindow]:
-    """The refreshes that the profile table calls for, by market and oldest first."""
-    windows = with_windows(tables["viewer_profiles"].select(*UNLOAD).distinct(), tables.markets)
-    rows = collect_parameters(windows.select(*ProfileWindow._fields), "unloads").to_pylist()
-    return sorted(ProfileWindow(**row) for row in rows)
-
 
-def _unloads(windows: Sequence[ProfileWindow]) -> set[tuple]:
-    return {(window.country_code, window.profile_end) for window in windows}
+def score_windows(tables: Tables, windows: Sequence[ProfileWindow]) -> tuple[DataFrame, DataFrame]:
+    """These windows' scored profiles with all that step two needs, and their scaling statistics."""
+    profiles = tables["viewer_profiles"].where(in_partitions(UNLOAD, unloads_of(windows)))
+    stats, centres = run_concurrently(
+        tables.spark,
+        [
+            lambda: settle(with_windows(features.scaling_stats(profiles), tables.markets)),
+            lambda: scoring.stored_centres(tables.centroids()),
+        ],
+    )
+    carry = ["profile_begin", "window_tag", *reports.SUMMARY_INPUTS, *reports.DASHBOARD_INPUTS]
+    return scoring.score(features.feature_vectors(profiles, stats, carry), centres), stats
 
 
 def score_step(tables: Tables, store: RefreshStore, windows: Sequence[ProfileWindow]) -> None:
     """Score these windows' profiles, and store both score tables and the labels."""
     if not windows:
         return
-    profiles = tables["viewer_profiles"].where(in_partitions(UNLOAD, _unloads(windows)))
-    stats = settle(features.scaling_stats(profiles))
-    vectors = features.feature_vectors(profiles, stats, carry=reports.SUMMARY_MEASURES)
-    scored = with_windows(scoring.score(vectors, tables.centroids()), tables.markets)
-
+    scored, stats = score_windows(tables, windows)
+    partitions = window_partitions(windows)
     for window in windows:
-        store.write_manifest(window, None)
-    store.scored_profiles.replace_partitions(scored)
-    scored = store.scored_profiles.read().where(in_windows(windows))
+        store.begin_scoring(window)
+    store.scored_profiles.replace_partitions(scored, partitions)
+    stored = store.scored_profiles.read().where(in_windows(windows))
     counts, *_ = run_concurrently(
         tables.spark,
         [
-            partial(_count_scored, scored, stats),
-            partial(store.labels.replace_partitions, scoring.label(scored)),
-            partial(store.scores.replace_partitions, scoring.score_rows(scored, WINDOW)),
+            lambda: _count_outcomes(stored, stats),
+            lambda: store.labels.replace_partitions(scoring.label(stored), partitions),
+            lambda: store.write_scores(scoring.score_rows(stored, WINDOW), windows),
         ],
     )
-    nothing = dict.fromkeys(_ROWS_DUE | _ROWS_DROPPED, 0)
     for window in windows:
-        manifest = counts.get((window.country_code, window.profile_end), nothing)
-        store.write_manifest(window, manifest)
-        log.info("scored %s %s: %s", window.country_code, window.window_tag, manifest)
+        outcome = {name: counts[window.unload, name] for name in _OUTCOMES}
+        store.finish_scoring(window, **outcome)
+        log.info("scored %s %s: %s", window.country_code, window.window_tag, outcome)
+
 
+# Each outcome is the sum of a figure from the statistics and one from the scored rows.
+_OUTCOMES = {
+    "n_labels": ("0", "count_if(size(genre_scores) > 0 AND size(habit_scores) > 0)"),
+    "n_high_dropped": ("n_high", "-count_if(is_high_streamer = 1)"),
+    "n_low_dropped": ("n_low", "-count_if(is_high_streamer = 0)"),
+}
 
-def _count_scored(scored: DataFrame, stats: DataFrame) -> dict[tuple, dict[str, int]]:
-    measures = (F.expr(f"{sql} AS {name}") for name, sql in (_ROWS_DUE | _ROWS_DROPPED).items())
-    counts = scored.join(lookup(stats), UNLOAD).groupBy(*UNLOAD).agg(*measures)
-    rows = collect_parameters(counts, "unloads").to_pylist()
-    return {(row.pop("country_code"), row.pop("profile_end")): row for row in rows}
+
+def _count_outcomes(scored: DataFrame, stats: DataFrame) -> Counter:
+    """By unload and outcome: the labelled rows, and the flagged ones dropped as incomplete."""
+    of_stats, of_rows = zip(*_OUTCOMES.values())
+    flagged = stats.selectExpr(*UNLOAD, *of_stats)
+    kept = scored.groupBy(*UNLOAD).agg(*map(F.expr, of_rows))
+    counts = Counter()
+    for country_code, profile_end, *figures in collect_parameters(kept.union(flagged), "unloads"):
+        for name, figure in zip(_OUTCOMES, figures):
+            counts[(country_code, profile_end), name] += figure
+    return counts
 
 
 def unscored(store: RefreshStore, windows: Sequence[ProfileWindow]) -> list[ProfileWindow]:
     """The windows whose step one never finished, or whose stored rows are no longer all there."""
-    counts = collect_parameters(store.count_scoring_rows(windows), "outputs").to_pylist()
-    stored = {(row["country_code"], row["profile_end"], row["output"]): row["n_rows"] for row in counts}
+    manifests = {window: store.finished_scoring(window.unload) for window in windows}
+    return [
+        window
+        for window, manifest in manifests.items()
+        if manifest is None or manifest.window_tag != window.window_tag
+    ]
 
-    def is_whole(window: ProfileWindow) -> bool:
-        manifest = store.read_manifest(window)
-        return manifest is not None and all(
-            stored.get((window.country_code, window.profile_end, output), 0) == manifest[output]
-            for output in _ROWS_DUE
-        )
 
-    return [window for window in windows if not is_whole(window)]
+def label_file_rows(labels: DataFrame, cuts: DataFrame, markets: Sequence[Market]) -> DataFrame:
+    """Labels with their quartiles and their market's id, as the archive keeps them."""
+    ranked = typicality.with_quartiles(labels, cuts)
+    identified = ranked.selectExpr("*", f"{setting(markets, 'marketplace_id')} AS marketplace_id")
+    return identified.selectExpr(*TABLES["label_archive"])
 
 
 def write_label_outputs(store: RefreshStore, labels: DataFrame) -> None:
-    """Write labels with quartiles both as shards and as one file per market and end date."""
+    """Write :func:`label_file_rows` both as shards and as one file per market and end date."""
     writes = [
         partial(store.write_label_folders, labels),
         partial(publications.publish_label_files, labels, store.folder),
@@ -121,38 +132,37 @@ class ReportStep:
     """Step two, for those of the ``windows`` in which step one labelled anyone."""
 
     def __init__(self, tables: Tables, store: RefreshStore, windows: Sequence[ProfileWindow]):
-        manifests = {window: store.read_manifest(window) for window in windows}
-        if unfinished := [window for window, manifest in manifests.items() if manifest is None]:
-            raise RuntimeError(f"scoring has not finished for {unfinished}")
-        self._tables, self._store = tables, store
-        self._windows = [window for window in windows if manifests[window]["labels"]]
-        self._labels = store.labels.read().where(in_windows(self._windows))
-        self._measures = scoring.label(store.scored_profiles.read().where(in_windows(self._windows)))
-        self._label_history = self._with_previous_labels()
-        fields = {"country_code": pa.string(), "profile_end": pa.date32(), "prev_end": pa.date32()}
-        rows = [window._asdict() for window in self._windows]
-        self._refreshes = tables.spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(fields)))
-
-    def _with_previous_labels(self) -> DataFrame:
-        """This run's labels, and those before them: from an earlier run, or else the archive."""
-        wanted = {(window.country_code, window.prev_end) for window in self._windows}
-        wanted -= _unloads(self._windows)
-        stored = {unload for unload in wanted if self._store.has_label_folder(*unload)}
-        sources = [
-            self._labels,
-            self._store.read_label_folders().where(in_partitions(UNLOAD, stored)),
-            self._tables.optional("label_archive").where(in_partitions(UNLOAD, wanted - stored)),
-        ]
-        return reduce(DataFrame.union, (labels.select(*LABEL_COLUMNS) for labels in sources))
+        if unfinished := unscored(store, windows):
+            raise RuntimeError(f"scoring has not finished for {window_partitions(unfinished)}")
+        self._tables, self._store, self._markets = tables, store, tables.markets
+        self._windows = [w for w in windows if store.finished_scoring(w.unload).n_labels]
+        self._stored_labels = store.labels.read()
+        self._labels = self._stored_labels.where(in_windows(self._windows))
+
+    def _labels_with_measures(self) -> DataFrame:
+        return scoring.label(self._store.scored_profiles.read().where(in_windows(self._windows)))
 
     def _publish(self, report: publications.Report, rows: DataFrame) -> list[str]:
-        return report.publish(rows, self._tables.markets, self._store.folder, self._refreshes)
+        return report.publish(rows, self._markets, self._store.folder, self._windows)
 
     @cached_property
     def transitions(self) -> DataFrame:
-        """How customers moved between the previous refresh and this one."""
-        pairs = history.with_previous(self._refreshes, history.label_files(self._label_history))
-        return materialize(history.transitions(self._label_history, pairs))
+        """How customers moved between the previous refresh and this one.
+
+        The previous labels come from this store if it has them, and from the archive otherwise.
+        """
+        wanted = {window.previous_unload for window in self._windows}
+        stored = {
+            (country_code, end): (country_code, manifest.window_tag)
+            for country_code, end in wanted | unloads_of(self._windows)
+            if (manifest := self._store.finished_scoring((country_code, end))) and manifest.n_labels
+        }
+        archive = self._tables.optional("label_archive")
+        archived = archive.where(in_partitions(UNLOAD, wanted - set(stored)))
+        fresh = self._stored_labels.where(in_partitions(WINDOW, stored.values()))
+        labels = fresh.selectExpr(*LABEL_COLUMNS).union(archived.selectExpr(*LABEL_COLUMNS))
+        pairs = preceded(self._windows, {*stored, *partitions_of(archived, UNLOAD)})
+        return materialize(history.transitions(labels, pairs))
 
     def write_transitions(self) -> list[str]:
         """Write the transition matrices."""
@@ -161,10 +171,12 @@ class ReportStep:
     def write_quartile_outputs(self) -> list[str]:
         """Write the label file and the summary statistics, which share the quartile cut points."""
         cuts = settle(typicality.quartile_cuts(self._labels))
-        stats = reports.summary_stats(typicality.with_quartiles(self._measures, cuts))
+        ranked = typicality.with_quartiles(self._labels_with_measures(), cuts)
         writes = [
-            partial(self._publish, publications.SUMMARY_STATS, stats),
-            partial(write_label_outputs, self._store, typicality.with_quartiles(self._labels, cuts)),
+            lambda: self._publish(publications.SUMMARY_STATS, reports.summary_stats(ranked)),
+            lambda: write_label_outputs(
+                self._store, label_file_rows(self._labels, cuts, self._markets)
+            ),
         ]
         return run_concurrently(self._tables.spark, writes)[0]
 
@@ -174,19 +186,20 @@ class ReportStep:
 
     def write_dashboard(self) -> list[str]:
         """Write the dashboard's means and medians."""
-        stats = reports.dashboard_stats(self._measures, self._tables.optional("segment_names"))
+        names = self._tables.optional("segment_names")
+        stats = reports.dashboard_stats(self._labels_with_measures(), names)
         return self._publish(publications.DASHBOARD, stats)
 
     def write_top_titles(self) -> list[str]:
         """Write how many viewers have a label, and then the top titles of the labelled ones."""
-        streams = self._tables["title_streams"].where(in_partitions(UNLOAD, _unloads(self._windows)))
+        in_this_refresh = in_partitions(UNLOAD, unloads_of(self._windows))
+        streams = self._tables["title_streams"].where(in_this_refresh)
         self._publish(publications.COVERAGE, titles.label_coverage(streams, self._labels))
-        ranked = titles.top_titles(streams, self._labels, self._tables.markets, TOP_TITLES)
-        return self._publish(publications.TOP_TITLES, ranked)
+        popular = materialize(titles.popular_titles(streams, self._labels, self._markets))
+        return self._publish(publications.TOP_TITLES, titles.top_titles(popular, TOP_TITLES))
 
     def run(self) -> DataFrame:
         """Write everything, and return the number of rows that each output holds when read back."""
-        spark = self._tables.spark
         writes = [
             self.write_quartile_outputs,
             self.write_top_titles,
@@ -194,20 +207,20 @@ class ReportStep:
             self.write_transitions,
             self.write_sizes,
         ]
-        paths = [path for written in run_concurrently(spark, writes) for path in written]
-        labels = self._store.read_label_folders().where(in_partitions(UNLOAD, _unloads(self._windows)))
-        counts = [
-            self._store.count_scoring_rows(self._windows).where(F.col("output").isin(OUTPUTS)),
-            publications.count_report_rows(spark, paths),
-            labels.selectExpr(*UNLOAD, "'quartile_labels'", "1"),
-            self._refreshes.select(*UNLOAD, F.explode(F.lit(OUTPUTS)), F.lit(0)),
+        written = run_concurrently(self._tables.spark, writes)
+        return self._count_outputs([name for names in written for name in names])
+
+    def _count_outputs(self, report_names: Sequence[str]) -> DataFrame:
+        spark, store, windows = self._tables.spark, self._store, self._windows
+        label_folders = store.read_label_folders(unloads_of(windows))
+        rows = [
+            publications.report_rows(spark, store.folder, report_names),
+            self._labels.selectExpr(*UNLOAD, "'labels'", "1"),
+            store.read_scores(windows).selectExpr(*UNLOAD, "kind || '_scores'", "1"),
+            label_folders.selectExpr(*UNLOAD, "'quartile_labels'", "1"),
+            windows_frame(spark, windows).selectExpr(
+                *UNLOAD, f"explode({names_array(OUTPUTS)})", "0"
+            ),
         ]
-        outputs = reduce(DataFrame.union, counts).groupBy(*UNLOAD, "output")
+        outputs = reduce(DataFrame.union, rows).groupBy(*UNLOAD, "output")
         return outputs.agg(F.sum("n_rows").alias("n_rows"))
-
-
-def run_refresh(tables: Tables, folder: str, resume: bool = False) -> DataFrame:
-    """Run both steps and list what they wrote. ``resume`` keeps what step one has finished."""
-    store, windows = RefreshStore(tables.spark, folder), profile_windows(tables)
-    score_step(tables, store, unscored(store, windows) if resume else windows)
-    return ReportStep(tables, store, windows).run()

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.vectors import Metric
-from segmentry.operators import features, reports, scoring, segments, typicality
-from segmentry.plans.inputs import fresh_labels, scored_profiles
+from segmentry.operators import reports, scoring, segments, typicality
+from segmentry.plans.inputs import fresh_labels, scored_profiles, vectors_and_centres
 from segmentry.schema import UNLOAD
 from segmentry.sources.tables import Tables
 from segmentry.workspace import materialize
@@ -29,9 +29,8 @@ def distance_metric_assignments(
 ) -> DataFrame:
     """Genre segments under other distance measures: built-in names, or ``{name: function}``."""
     chosen = scoring.metrics_named(metrics)
-    tables = Tables(spark, data_dir)
-    vectors = features.feature_vectors(tables["viewer_profiles"])
-    return scoring.assign_by_metrics(vectors, tables.centroids(["genre"]), chosen)
+    vectors, centres = vectors_and_centres(Tables(spark, data_dir), ["genre"])
+    return scoring.assign_by_metrics(vectors, centres["genre"], chosen)
 
 
 def probability_five_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def approx_segment_medians(
     spark: SparkSession, data_dir: str, rank_error: float = 0.0001
 ) -> DataFrame:
     """Estimate in one pass the dashboard's nine medians per genre segment and overall."""
-    labels = fresh_labels(Tables(spark, data_dir), reports.DASHBOARD_MEASURES)
+    labels = fresh_labels(Tables(spark, data_dir), reports.DASHBOARD_INPUTS)
     return reports.approximate_dashboard_medians(labels, rank_error)
 
 
@@ -76,6 +75,5 @@ def segment_genre_index(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 def cross_market_segment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match segments across markets by scoring customers against other markets' centroids."""
-    tables = Tables(spark, data_dir)
-    vectors = features.feature_vectors(tables["viewer_profiles"])
-    return segments.match_across_markets(vectors, tables.centroids(["genre"]))
+    vectors, centres = vectors_and_centres(Tables(spark, data_dir), ["genre"])
+    return segments.match_across_markets(vectors, centres["genre"])

@@ -1,27 +1,34 @@
 """Jobs on plots, concept pitches, encoder requests and other text or vector columns."""
 
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentry.functions.numeric import is_finite
+from segmentry.functions.text import words
 from segmentry.operators import clustering, encoders, matrices, neighbours, scoring
 from segmentry.operators.balance import spread
-from segmentry.operators.bounded import lookup
+from segmentry.operators.bounded import lookup, settle
 from segmentry.operators.concepts import as_corpus, similarity, with_concepts
 from segmentry.operators.requests import RECORD, distinct_requests, read_records
+from segmentry.operators.translation import Translator, translated
 from segmentry.operators.wordpieces import PieceEncoder
 from segmentry.session import run_concurrently
 from segmentry.sources.tables import Tables
-from segmentry.workspace import materialize, output_folder, write_new
+from segmentry.workspace import materialize, output_folder, write_table
 
 
 def _plots(tables: Tables) -> DataFrame:
     return spread(tables["title_plots"].select("gti", "summary"), "gti")
 
 
-def _records(tables: Tables) -> DataFrame:
-    return read_records(distinct_requests(tables["text_requests"]))
+def _records(tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
+    return read_records(distinct_requests(tables["text_requests"], keep), keep)
+
+
+def _answers(tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
+    return _records(tables, keep).where("record_no IS NOT NULL")
 
 
 def _encoder(tables: Tables) -> PieceEncoder:
@@ -33,6 +40,16 @@ def request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _records(Tables(spark, data_dir))
 
 
+def request_translation(
+    spark: SparkSession, data_dir: str, load_translator: Callable[[], Translator]
+) -> DataFrame:
+    """Put every record of a valid request into English, with the caller's own translator."""
+    language = "source_language_code"
+    english = translated("summary", language, load_translator).alias("english_summary")
+    answers = _answers(Tables(spark, data_dir), [language])
+    return answers.select(*RECORD, language, "summary", english)
+
+
 def request_embeddings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,29 +60,36 @@ def request_embeddings(
     """
     tables = Tables(spark, data_dir)
     vector = [*RECORD, "n_tokens", "embedding"]
-    answers = _encoder(tables).encode(_records(tables)).select(*vector, "status")
+    answers = _encoder(tables).encode(_records(tables)).selectExpr(*vector, "status")
     path = f"{output_folder(spark, output_dir)}/request_answers"
-    return write_new(answers, path, ["status"], "json").where("status = 'ok'").select(*vector)
+    return write_table(answers, path, ["status"], "json").where("status = 'ok'").drop("status")
 
 
 def plot_token_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every plot into the encoder's word pieces, as a sparse matrix with its shape."""
     tables = Tables(spark, data_dir)
-    tokens = _encoder(tables).tokens("summary").alias("tokens")
-    return matrices.token_matrix(materialize(_plots(tables).select("gti", tokens)), "gti")
+    return matrices.token_matrix(tables["title_plots"], "gti", _encoder(tables).tokens("summary"))
 
 
 def plot_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the whole catalog into the vector table that searches run against."""
     tables = Tables(spark, data_dir)
     vectors = _encoder(tables).encode(_plots(tables)).drop("summary")
-    return write_new(vectors, f"{output_folder(spark, output_dir)}/plot_vectors")
+    return write_table(vectors, f"{output_folder(spark, output_dir)}/plot_vectors")
+
+
+def pretrained_sentence_embeddings(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], encoders.SentenceModel]
+) -> DataFrame:
+    """Encode every plot with the caller's own model, such as a neural sentence encoder."""
+    plots = _plots(Tables(spark, data_dir))
+    return encoders.embed(plots, "summary", encoders.pretrained(load_model)).drop("summary")
 
 
 def similar_titles(tables: Tables, k: int) -> DataFrame:
     """``concept_id, rank, gti, cosine`` for the ``k`` plots nearest to each concept pitch."""
     encoder = _encoder(tables)
-    concepts = as_corpus(tables["concept_pitches"], "concept_id", encoder)
+    concepts = settle(as_corpus(tables["concept_pitches"], "concept_id", encoder))
     matches = neighbours.best_matches(concepts, as_corpus(_plots(tables), "gti", encoder), k)
     return matches.withColumnsRenamed({"id": "concept_id", "neighbour_id": "gti"})
 
@@ -78,7 +102,7 @@ def concept_plot_search(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def approx_similar_plots(
-    spark: SparkSession, data_dir: str, k: int = 5, reach: float = 0.3
+    spark: SparkSession, data_dir: str, k: int = 5, reach: float = 0.5
 ) -> DataFrame:
     """Titles with similar plots for every title; a ``reach`` below 1 trades recall for time."""
     tables = Tables(spark, data_dir)
@@ -93,7 +117,7 @@ def vector_neighbours(
 ) -> DataFrame:
     """The exact nearest neighbours of every complete, finite and non-zero ready-made vector."""
     is_usable = f"""size(vector) = {dimensions:d} AND exists(vector, value -> value <> 0)
-                    AND forall(vector, value -> abs(value) < double('Infinity'))"""
+                    AND forall(vector, value -> {is_finite('value')})"""
     vectors = spread(Tables(spark, data_dir)["embeddings"], "vec_id").selectExpr(
         "vec_id AS id", "cast(embedding AS array<double>) AS vector"
     )
@@ -105,15 +129,15 @@ def answer_concept_sorting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each open-ended answer under the known concept that it is closest to in meaning."""
     tables = Tables(spark, data_dir)
     encoder = _encoder(tables)
-    concepts = as_corpus(tables["concept_pitches"], "concept_id", encoder)
-    answers = with_concepts(_records(tables).where("status = 'ok'"), concepts, encoder)
-    return answers.select(*RECORD, "concept_id", "similarity")
+    concepts = settle(as_corpus(tables["concept_pitches"], "concept_id", encoder))
+    answers = with_concepts(_answers(tables), concepts, encoder)
+    return answers.selectExpr(*RECORD, "concept_id", "similarity")
 
 
 def open_ended_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Sort open-ended answers into ``k`` themes that are found from the answers themselves."""
     tables = Tables(spark, data_dir)
-    answers = _encoder(tables).encode(_records(tables).where("status = 'ok'"))
+    answers = _encoder(tables).encode(_answers(tables))
     answers = materialize(answers.selectExpr(*RECORD, "embedding AS vector"))
     encoded = answers.where("vector IS NOT NULL")
     themes = {"themes": clustering.train_centres(encoded, k)}
@@ -131,8 +155,8 @@ def document_word_matrix(
     vocabulary, shape = run_concurrently(
         spark,
         [
-            lambda: write_new(matrices.build_vocabulary(documents, "text"), path),
-            partial(matrices.word_shape, documents, "text"),
+            lambda: write_table(matrices.build_vocabulary(documents, "text"), path),
+            lambda: matrices.dense_shape(documents, words("text")),
         ],
     )
     return matrices.word_cells(documents, "doc_id", "text", vocabulary).withColumns(shape)

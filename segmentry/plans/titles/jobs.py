@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators import titles
 from segmentry.operators.bounded import settle
+from segmentry.operators.markets import ProfileWindow, preceded, unloads_of, windows_of
 from segmentry.plans.inputs import fresh_labels
 from segmentry.plans.text.jobs import similar_titles
+from segmentry.session import run_concurrently
 from segmentry.sources import publications
 from segmentry.sources.tables import Tables
 from segmentry.workspace import materialize, output_folder
@@ -16,15 +18,24 @@ def top_titles_by_segment(
 ) -> DataFrame:
     """Publish each archived genre segment's most watched titles, by hours and by customers.
 
-    How many viewers have a label at all is published first, since only they are counted.
+    How many viewers have a label at all is published before any ranking, since only they count.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     streams, labels = tables["title_streams"], tables["label_archive"]
-    coverage = titles.label_coverage(streams, labels)
-    viewed = settle(coverage.where("n_matched + n_viewing_only + n_anonymous_rows > 0"))
-    publications.COVERAGE.publish(viewed, tables.markets, folder)
-    ranked = materialize(titles.top_titles(streams, labels, tables.markets, k))
-    publications.TOP_TITLES.publish(ranked, tables.markets, folder, viewed.where("n_matched > 0"))
+    markets = tables.markets
+
+    def publish_coverage() -> list[ProfileWindow]:
+        coverage = titles.label_coverage(streams, labels)
+        viewed = settle(coverage.where("n_matched + n_viewing_only + n_anonymous_rows > 0"))
+        publications.COVERAGE.publish(viewed, markets, folder)
+        return windows_of(viewed.where("n_matched > 0"), markets)
+
+    def sum_titles() -> DataFrame:
+        return materialize(titles.popular_titles(streams, labels, markets))
+
+    covered, popular = run_concurrently(spark, [publish_coverage, sum_titles])
+    ranked = titles.top_titles(popular, k)
+    publications.TOP_TITLES.publish(ranked, markets, folder, covered)
     return ranked
 
 
@@ -50,7 +61,9 @@ def title_audience_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def rising_titles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The titles that gained most hours since the previous refresh, per genre segment of then."""
     tables = Tables(spark, data_dir)
-    return titles.rising_titles(tables["title_streams"], tables["label_archive"], tables.markets, k)
+    viewed, labelled = tables.windows("title_streams"), tables.windows("label_archive")
+    pairs = preceded(viewed, unloads_of(viewed) & unloads_of(labelled))
+    return titles.rising_titles(tables["title_streams"], tables["label_archive"], pairs, k)
 
 
 def concept_audience(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

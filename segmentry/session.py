@@ -11,13 +11,19 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Every job gives the same result without these; they only make it faster or quieter.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # The JVM never compiles a method above 8000 bytes, which 90-column stages would exceed.
+    # The JVM never compiles a method above 8000 bytes, which 90-column stages can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording a Python call site for every column expression slows the building of wide plans.
+    # One refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Viewing rows need no sort to meet their labels once every label partition proves this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches and vector means of a few thousand groups fit in a task without a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -38,6 +44,7 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     return [action.result() for action in running]
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+def empty_frame(spark: SparkSession, fields: Mapping[str, str]) -> DataFrame:
     """A DataFrame without rows, which the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    columns = ", ".join(f"cast(NULL AS {kind}) AS `{name}`" for name, kind in fields.items())
+    return spark.sql(f"SELECT {columns} LIMIT 0")

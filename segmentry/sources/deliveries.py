@@ -8,55 +8,46 @@ Profile and title files are tab-separated, without header or quoting, in folders
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.dates import tagged_date
 from segmentry.functions.numeric import finite
 from segmentry.operators.bounded import lookup
 from segmentry.operators.reshape import feature_names
-from segmentry.schema import FEATURES, PROFILE_FIELDS, TITLE_FIELDS, UNLOAD, UNLOAD_FIELDS
-from segmentry.session import run_concurrently
+from segmentry.schema import KINDS, PROFILE_FIELDS, TITLE_FIELDS, UNLOAD, UNLOAD_FIELDS
 from segmentry.sources.partitioned import BatchLog
 
-
-def _digits_up_to(limit: int) -> str:
-    """A pattern for the whole numbers from 0 to ``limit``, leading zeros allowed."""
-    digits = str(limit)
-    smaller_at = (
-        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
-        for place, digit in enumerate(digits)
-        if digit != "0"
-    )
-    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}|{'|'.join(smaller_at)}|{digits})"
-
-
-def _integer(bits: int) -> str:
-    return f"{_digits_up_to(2 ** (bits - 1) - 1)}|-{_digits_up_to(2 ** (bits - 1))}"
-
+VERDICTS = ("skipped", "malformed", "no_customer", "accepted")
 
 # What a non-empty field of each type must look like. Spark's casts alone accept much more.
 _READABLE = {
     "string": r"[^\t]++",
-    "int": _integer(32),
-    "bigint": _integer(64),
+    "int": r"-?[0-9]++",
+    "bigint": r"-?[0-9]++",
     "double": r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN",
 }
 
+_FIELDS = r"split(line_text, '\t') AS fields"
+_FOLDER = "substring_index(file_path, '/', 1)"
+_PROFILE_END = tagged_date(f"right({_FOLDER}, 8)")
+_ORIGIN = [
+    "bigint(substring_index(substring_index(file_path, '_', 2), 'mkt', -1)) AS marketplace_id",
+    f"upper(substr({_FOLDER}, -11, 2)) AS country_code",
+    f"{_PROFILE_END} AS profile_end",
+]
 _ORIGIN_FIELDS = {
     "file_path": "string",
     "line_no": "bigint",
     "marketplace_id": "bigint",
     **UNLOAD_FIELDS,
 }
-_REJECT_FIELDS = {**_ORIGIN_FIELDS, "reason": "string", "line_text": "string"}
 
 
-def _typed(text: str, sql_type: str) -> str:
-    value = f"try_cast(IF({text} = '', NULL, {text}) AS {sql_type})"
-    return finite(value) if sql_type == "double" else value
+def _typed(slot: int, sql_type: str) -> str:
+    text = f"get(fields, {slot})"
+    return f"try_cast(IF({text} = '', NULL, {text}) AS {sql_type})"
 
 
 @dataclass(frozen=True)
@@ -67,69 +58,65 @@ class Layout:
     fields: Mapping[str, str]
     needs_customer: bool
 
-    def _from_path(self, group: int) -> Column:
-        pattern = rf"\A{self.name}_mkt([0-9]{{1,18}})_([A-Za-z]{{2}})_([0-9]{{8}})/[^/]+\z"
-        return F.regexp_extract("file_path", pattern, group)
+    def reads_line(self) -> str:
+        """SQL for whether a line is not empty and lies in a folder of this family."""
+        path = rf"\A{self.name}_mkt[0-9]{{1,18}}_[A-Za-z]{{2}}_[0-9]{{8}}/[^/]+\z"
+        return f"""startswith(file_path, '{self.name}') AND line_text <> ''
+                   AND file_path RLIKE r'{path}' AND {_PROFILE_END} IS NOT NULL"""
+
+    def verdict(self) -> str:
+        """SQL for the verdict on a line that this family reads, given its split ``fields``."""
+        types = list(self.fields.values())
+        line = "".join(rf"(?>(?:{_READABLE[sql_type]}|)(?:\t|\z))" for sql_type in types)
+        overflows = " OR ".join(
+            f"get(fields, {slot}) <> '' AND {_typed(slot, sql_type)} IS NULL"
+            for slot, sql_type in enumerate(types)
+            if sql_type in ("int", "bigint")
+        )
+        return rf"""CASE
+            WHEN line_text NOT RLIKE r'\A{line}' OR {overflows} THEN 'malformed'
+            WHEN {self.needs_customer} AND get(fields, 0) = '' THEN 'no_customer'
+            ELSE 'accepted' END"""
 
-    def _origin(self) -> dict[str, Column]:
-        return {
-            "marketplace_id": self._from_path(1).try_cast("bigint"),
-            "country_code": F.upper(self._from_path(2)),
-            "profile_end": tagged_date(self._from_path(3)),
-        }
+    def _table(self, spark: SparkSession, folder: str) -> BatchLog:
+        fields = {**_ORIGIN_FIELDS, **self.fields, "verdict": "string", "line_text": "string"}
+        return BatchLog(spark, f"{folder}/{self.name}", fields, ["verdict", *UNLOAD])
 
-    def verdict(self) -> Column:
-        """The verdict on a line of this family; null for a line that is skipped.
+    def load(self, lines: DataFrame, batch_id: int, folder: str) -> None:
+        """Store one batch of delivered lines by verdict, market and end date, in a single pass.
 
-        One pattern checks the whole line, so no field is parsed in order to reject it.
+        Accepted lines are stored as typed fields, rejected ones as they came. Each batch has a
+        folder of its own. Loading it again replaces that folder, while late lines for an earlier
+        date are added to what that date already has.
         """
-        line = F.col("line_text")
-        fields = (rf"(?>(?:{_READABLE[kind]}|)(?:\t|\z))" for kind in self.fields.values())
-        return (
-            F.when((line == "") | self._origin()["profile_end"].isNull(), None)
-            .when(~line.rlike(r"\A" + "".join(fields)), "malformed")
-            .when(line.startswith("\t") & self.needs_customer, "no_customer")
-            .otherwise("accepted")
+        kept = [*_ORIGIN_FIELDS, "verdict"]
+        typed, cleaned = [], []
+        for slot, (name, sql_type) in enumerate(self.fields.items()):
+            typed.append(f"{_typed(slot, sql_type)} AS {name}")
+            cleaned.append(f"{finite(name)} AS {name}" if sql_type == "double" else name)
+        rows = (
+            lines.where(self.reads_line())
+            .selectExpr("*", _FIELDS, *_ORIGIN)
+            .selectExpr("*", f"{self.verdict()} AS verdict")
+            .selectExpr(
+                *kept,
+                "IF(verdict = 'accepted', fields, NULL) AS fields",
+                "IF(verdict = 'accepted', NULL, line_text) AS line_text",
+            )
+            .selectExpr(*kept, "line_text", *typed)
+            .selectExpr(*kept, "line_text", *cleaned)
         )
+        self._table(lines.sparkSession, folder).append(rows, batch_id)
 
-    def _judged(self, lines: DataFrame) -> DataFrame:
-        own = lines.where(F.col("file_path").startswith(self.name))
-        return own.withColumns({**self._origin(), "reason": self.verdict()})
-
-    def accepted(self, lines: DataFrame) -> DataFrame:
-        """The accepted lines as typed rows, with their file, line, market and end date."""
-        values = (
-            f"{_typed(f'get(fields, {slot})', sql_type)} AS `{name}`"
-            for slot, (name, sql_type) in enumerate(self.fields.items())
-        )
-        readable = self._judged(lines).where("reason = 'accepted'")
-        split = readable.withColumn("fields", F.split("line_text", "\t"))
-        return split.selectExpr(*_ORIGIN_FIELDS, *values)
-
-    def rejected(self, lines: DataFrame) -> DataFrame:
-        """The rejected lines as they came, with their ``reason``."""
-        return self._judged(lines).where("reason <> 'accepted'").select(*_REJECT_FIELDS)
-
-    def accepted_table(self, spark: SparkSession, folder: str) -> BatchLog:
-        """Where :meth:`load` keeps the accepted rows."""
-        return BatchLog(spark, f"{folder}/{self.name}", {**_ORIGIN_FIELDS, **self.fields}, UNLOAD)
+    def accepted(self, spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+        """The typed rows that one batch or all have loaded, with where each came from."""
+        rows = self._table(spark, folder).read(batch_id).where("verdict = 'accepted'")
+        return rows.selectExpr(*_ORIGIN_FIELDS, *self.fields)
 
-    def rejected_table(self, spark: SparkSession, folder: str) -> BatchLog:
-        """Where :meth:`load` sets the rejected lines aside."""
-        return BatchLog(spark, f"{folder}/rejected_{self.name}", _REJECT_FIELDS)
-
-    def load(self, lines: DataFrame, batch_id: int, folder: str) -> None:
-        """Store one batch of delivered lines by market and end date.
-
-        Each batch has folders of its own. Loading it again replaces them, while late lines for an
-        earlier date are added to what that date already has.
-        """
-        spark = lines.sparkSession
-        writes = [
-            partial(self.accepted_table(spark, folder).append, self.accepted(lines), batch_id),
-            partial(self.rejected_table(spark, folder).append, self.rejected(lines), batch_id),
-        ]
-        run_concurrently(spark, writes)
+    def rejected(self, spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+        """The lines that one batch or all have set aside, with their ``reason``."""
+        rows = self._table(spark, folder).read(batch_id).where("verdict <> 'accepted'")
+        return rows.selectExpr(*_ORIGIN_FIELDS, "verdict AS reason", "line_text")
 
 
 PROFILES = Layout("profiles", PROFILE_FIELDS, needs_customer=True)
@@ -137,61 +124,57 @@ TITLES = Layout("titles", TITLE_FIELDS, needs_customer=False)
 
 
 def validation_report(lines: DataFrame) -> DataFrame:
-    """Per top-level folder: the verdicts, and the accepted lines with too few or too many fields."""
-    is_profile = F.col("file_path").startswith(PROFILES.name)
-    verdict = F.when(is_profile, PROFILES.verdict()).otherwise(TITLES.verdict())
-    n_tabs = F.expr(r"octet_length(line_text) - octet_length(replace(line_text, '\t'))")
-    n_expected = F.when(is_profile, len(PROFILES.fields)).otherwise(len(TITLES.fields))
-    verdicts = ("skipped", "malformed", "no_customer", "accepted")
+    """Per top folder: the verdicts, and the accepted lines with too few or too many fields."""
+    verdict = f"""CASE
+        WHEN {PROFILES.reads_line()} THEN {PROFILES.verdict()}
+        WHEN {TITLES.reads_line()} THEN {TITLES.verdict()}
+        ELSE 'skipped' END"""
+    is_profile = f"startswith(file_path, '{PROFILES.name}')"
+    surplus = f"size(fields) - IF({is_profile}, {len(PROFILES.fields)}, {len(TITLES.fields)})"
     return (
-        lines.select(
-            F.substring_index("file_path", "/", 1).alias("folder"),
-            "file_path",
-            F.coalesce(verdict, F.lit("skipped")).alias("verdict"),
-            (n_tabs + 1 - n_expected).alias("surplus"),
-        )
-        .groupBy("folder")
+        lines.selectExpr("*", _FIELDS)
+        .selectExpr("file_path", f"{verdict} AS verdict", f"{surplus} AS surplus")
+        .groupBy(F.expr(f"{_FOLDER} AS folder"))
         .agg(
-            F.count_distinct("file_path").alias("n_files"),
-            F.count("*").alias("n_lines"),
-            *(F.expr(f"count_if(verdict = '{name}') AS n_{name}") for name in verdicts),
+            F.expr("count(DISTINCT file_path) AS n_files"),
+            F.expr("count(*) AS n_lines"),
+            *(F.expr(f"count_if(verdict = '{name}') AS n_{name}") for name in VERDICTS),
             F.expr("count_if(verdict = 'accepted' AND surplus < 0) AS n_short"),
             F.expr("count_if(verdict = 'accepted' AND surplus > 0) AS n_long"),
         )
     )
 
 
+def _number_under(heading: str, sql_type: str) -> str:
+    text = f"get(cells, int(array_position(headings, {heading})) - 1)"
+    is_readable = rf"{text} RLIKE r'\A(?:{_READABLE[sql_type]})\z'"
+    return f"IF({is_readable}, try_cast({text} AS {sql_type}), NULL)"
+
+
 def centroid_values(lines: DataFrame) -> DataFrame:
     """One row per line and feature of the files ``centroids/<country>_<kind>.csv``.
 
     Columns are found by the names in each file's first line, whatever their order and case. A value
     that is empty, unreadable or absent is null.
     """
-    pattern = rf"\Acentroids/([A-Za-z]{{2}})_({'|'.join(FEATURES)})\.csv\z"
-    path = F.col("file_path")
-    rows = lines.where(path.startswith("centroids/") & path.rlike(pattern)).where("line_text <> ''")
+    path = rf"r'\Acentroids/([A-Za-z]{{2}})_({'|'.join(KINDS)})\.csv\z'"
+    rows = lines.where(f"file_path LIKE 'centroids/%' AND file_path RLIKE {path} AND line_text <> ''")
     headers = rows.groupBy("file_path").agg(
-        F.min("line_no").alias("header_no"),
+        F.expr("min(line_no) AS header_no"),
         F.expr("split(lower(min_by(line_text, line_no)), ',') AS headings"),
     )
-
-    def field(heading: Column, sql_type: str) -> Column:
-        text = F.get(F.split("line_text", ","), (F.array_position("headings", heading) - 1))
-        return F.when(text.rlike(rf"\A(?:{_READABLE[sql_type]})\z"), text.try_cast(sql_type))
-
+    line = ["file_path", "line_no", "country_code", "kind", "cluster_id"]
     return (
         rows.join(lookup(headers), "file_path")
         .where("line_no > header_no")
-        .withColumn("kind", F.regexp_extract(path, pattern, 2))
-        .withColumn("feature", F.explode(feature_names("kind")))
-        .select(
-            "file_path",
-            "line_no",
-            F.upper(F.regexp_extract(path, pattern, 1)).alias("country_code"),
-            "kind",
-            field(F.lit("cluster_id"), "bigint").alias("cluster_id"),
-            "feature",
-            field(F.col("feature"), "double").alias("value"),
+        .selectExpr(
+            "*",
+            "split(line_text, ',') AS cells",
+            f"upper(regexp_extract(file_path, {path}, 1)) AS country_code",
+            f"regexp_extract(file_path, {path}, 2) AS kind",
         )
-        .withColumn("value", F.expr(finite("value")))
+        .withColumn("cluster_id", F.expr(_number_under("'cluster_id'", "bigint")))
+        .withColumn("feature", F.explode(feature_names("kind")))
+        .withColumn("value", F.expr(_number_under("feature", "double")))
+        .selectExpr(*line, "feature", f"{finite('value')} AS value")
     )

@@ -1,52 +1,55 @@
-"""Publishing results as single files with fixed names, for systems that cannot read shards."""
+"""Publishing results as single files with fixed names, for systems that cannot read shards.
 
-from collections.abc import Mapping, Sequence
+One file can only have one writer. All other work happens before the shuffle, so that writer just
+streams finished rows, and different files are written side by side. The files are staged and
+checked first, and then each takes the place of an earlier one in a single rename.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from segmentry.operators.reshape import names_array
+from segmentry.schema import ddl
 from segmentry.session import empty_frame
 from segmentry.sources.files import Files
 
-# Standard CSV: quotes are doubled, and spaces around a value belong to it.
-CSV_OPTIONS = {
+# Standard CSV with a header: quotes are doubled, and spaces around a value belong to it.
+_CSV_OPTIONS = {
+    "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def publish_lines(lines: DataFrame, folder: str, order: Sequence[Column | str] = ()) -> list[str]:
-    """Write each ``file_name``'s ``line_text`` rows as one UTF-8 file, and return the paths.
-
-    One file can only have one writer. All other work happens before the shuffle, so that writer
-    just streams finished lines, and different files are written side by side. The files are staged
-    and checked first, and then each takes the place of an earlier one in a single rename.
-    """
-    files = Files(lines.sparkSession)
-    arranged = lines.repartition("file_name").sortWithinPartitions("file_name", *order)
-    writer = arranged.select("file_name", "line_text").write.partitionBy("file_name")
+def _publish(
+    rows: DataFrame, folder: str, columns: Sequence[str], order: Sequence[str], **options: str
+) -> list[str]:
+    files = Files(rows.sparkSession)
+    arranged = rows.repartition("file_name").sortWithinPartitions("file_name", *order)
+    writer = arranged.selectExpr("file_name", *columns).write.partitionBy("file_name")
     staging, remove_staging = files.new_folder(f"{folder}/_staging-")
     try:
-        writer.option("maxRecordsPerFile", 0).text(staging, compression="none")
-        moves = {}
+        writer.save(staging, maxRecordsPerFile=0, compression="none", **options)
+        staged = {}
         for partition in files.names(staging):
             name = unquote(partition.removeprefix("file_name="))
             parts = files.names(f"{staging}/{partition}")
             if len(parts) != 1:
                 raise RuntimeError(f"expected one data file for {name}, found {len(parts)}")
-            moves[f"{folder}/{name}"] = f"{staging}/{partition}/{parts[0]}"
-        for target, source in moves.items():
-            files.move(source, target)
+            staged[name] = f"{staging}/{partition}/{parts[0]}"
+        for name, source in staged.items():
+            files.move(source, f"{folder}/{name}")
     finally:
         remove_staging()
-    return list(moves)
+    return list(staged)
 
 
-def csv_line(columns: Sequence[str]) -> Column:
-    """The values of the SQL expressions ``columns`` as one comma-separated line."""
-    return F.to_csv(F.expr(f"struct({', '.join(columns)})"), CSV_OPTIONS)
+def publish_lines(lines: DataFrame, folder: str, order: Sequence[str] = ()) -> list[str]:
+    """Write each ``file_name``'s ``line_text`` rows as one UTF-8 file, and return the names."""
+    return _publish(lines, folder, ["line_text"], order, format="text")
 
 
 def publish_csv(
@@ -54,36 +57,38 @@ def publish_csv(
     folder: str,
     columns: Sequence[str] | Mapping[str, str],
     order: Sequence[str],
-    file_names: DataFrame | None = None,
+    due: Collection[str] = (),
 ) -> list[str]:
-    """Write each ``file_name``'s rows as one CSV file with a header, and return the paths.
+    """Write each ``file_name``'s rows as one CSV file with a header, and return the names.
 
-    ``columns`` lists the columns to write, or maps each heading to its SQL. ``file_names`` lists
-    all files that are due, so that a report which has become empty replaces its earlier version;
-    without it ``rows`` is read a second time for the names.
+    ``columns`` lists the columns to write, or maps each heading to its SQL. A file that is ``due``
+    is written even without rows, so that a report which has become empty replaces the last one.
     """
     headings = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    names = (rows if file_names is None else file_names).select("file_name").distinct()
-    headers = names.withColumn("line_text", F.lit(",".join(headings)))
-    body = rows.select(
-        "file_name",
-        csv_line(list(headings.values())).alias("line_text"),
-        F.struct(*order).alias("position"),
-    )
-    lines = headers.unionByName(body, allowMissingColumns=True)
-    return publish_lines(lines, folder, [F.asc_nulls_first("position")])
-
-
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    values = [f"{value} AS `{heading}`" for heading, value in headings.items()]
+    written = _publish(rows, folder, values, order, format="csv", **_CSV_OPTIONS)
+    for name in set(due) - set(written):
+        Files(rows.sparkSession).write_text(f"{folder}/{name}", ",".join(headings) + "\n")
+    return sorted({*written, *due})
+
+
+def _read(
+    spark: SparkSession, folder: str, names: Collection[str], fields: Mapping[str, str], **options
+) -> DataFrame:
+    if not names:
+        return empty_frame(spark, {"file_name": "string", **fields})
+    rows = spark.read.load(folder, schema=ddl(fields), **options)
+    chosen = rows.where(f"array_contains({names_array(names)}, _metadata.file_name)")
+    return chosen.selectExpr("_metadata.file_name", "*")
+
+
+def read_lines(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
     """Published files as rows of ``file_name, line_text``."""
-    if not paths:
-        return empty_frame(spark, "file_name string, line_text string")
-    return spark.read.text(list(paths)).selectExpr("_metadata.file_name", "value AS line_text")
+    return _read(spark, folder, names, {"line_text": "string"}, format="text")
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, names: Collection[str], fields: Mapping[str, str]
+) -> DataFrame:
     """The records of published CSV files, by position, each with its ``file_name``."""
-    if not paths:
-        return empty_frame(spark, f"file_name string, {schema}")
-    reader = spark.read.schema(schema).options(header=True, multiLine=True, **CSV_OPTIONS)
-    return reader.csv(list(paths)).select("_metadata.file_name", "*")
+    return _read(spark, folder, names, fields, format="csv", multiLine=True, **_CSV_OPTIONS)

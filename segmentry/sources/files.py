@@ -19,10 +19,12 @@ class Files:
     """Hadoop's file system API, for paths given as strings."""
 
     def __init__(self, spark: SparkSession):
-        self._gateway = spark.sparkContext._gateway
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._spark = spark
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._hadoop.Path
+        self._path = self._hadoop("Path")
+
+    def _hadoop(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
 
     def _resolve(self, path: str):
         resolved = self._path(path)
@@ -33,6 +35,11 @@ class Files:
         system, resolved = self._resolve(path)
         return system.exists(resolved)
 
+    def size(self, path: str) -> int:
+        """The bytes in all files under ``path``; 0 if it does not exist."""
+        system, resolved = self._resolve(path)
+        return system.getContentSummary(resolved).getLength() if system.exists(resolved) else 0
+
     def depth(self, path: str) -> int:
         """How many folders deep ``path`` lies in its file system."""
         system, resolved = self._resolve(path)
@@ -45,14 +52,23 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def first_match(self, pattern: str) -> str | None:
+        """The first path that matches a glob pattern, if any does."""
+        system, resolved = self._resolve(pattern)
+        matches = system.globStatus(resolved)
+        return matches[0].getPath().toString() if matches else None
+
     def move(self, source: str, target: str) -> None:
         """Rename a file, taking the place of an earlier file of that name."""
-        system, resolved = self._resolve(source)
-        rename = self._hadoop.Options.Rename
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
-        context.rename(resolved, self._path(target), options)
+        system, destination = self._resolve(target)
+        if system.isDirectory(destination):
+            raise IsADirectoryError(target)
+        if not system.rename(self._path(source), destination):
+            rename = self._hadoop("Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._hadoop("FileContext").getFileContext(system.getUri(), self._settings)
+            context.rename(self._path(source), destination, options)
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -77,3 +93,11 @@ class Files:
         path = prefix + uuid.uuid4().hex
         system, resolved = self._resolve(path)
         return OwnFolder(path, partial(system.delete, resolved, True))
+
+    def passing_folder(self, prefix: str) -> str:
+        """Make a folder with a new, unique name that goes away when the application ends."""
+        path = prefix + uuid.uuid4().hex
+        system, resolved = self._resolve(path)
+        system.mkdirs(resolved)
+        system.deleteOnExit(resolved)
+        return path

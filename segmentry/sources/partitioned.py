@@ -1,13 +1,11 @@
 """Stored tables that are written one partition at a time, so that a rerun never doubles rows."""
 
-import operator
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators.bounded import collect_parameters
 from segmentry.schema import ddl
@@ -15,22 +13,33 @@ from segmentry.session import empty_frame
 from segmentry.sources.files import Files
 
 
-def in_partitions(columns: Sequence[str], partitions: Iterable[tuple]) -> Column:
+def _literal(value: str | date) -> str:
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def in_partitions(columns: Sequence[str], partitions: Iterable[tuple]) -> str:
     """A filter for the partitions with these values, in a form that Spark pushes to the scan."""
     last_values = defaultdict(list)
     for *leading, last in sorted(partitions):
-        last_values[tuple(leading)].append(last)
-    chosen = F.lit(False)
+        last_values[tuple(leading)].append(_literal(last))
+    choices = []
     for leading, values in last_values.items():
-        equalities = (F.col(column) == value for column, value in zip(columns, leading))
-        chosen |= reduce(operator.and_, equalities, F.col(columns[-1]).isin(values))
-    return chosen
+        equalities = [f"{column} = {_literal(value)}" for column, value in zip(columns, leading)]
+        choices.append(" AND ".join([*equalities, f"{columns[-1]} IN ({', '.join(values)})"]))
+    return f"({' OR '.join(choices) or 'false'})"
+
 
+def partitions_of(frame: DataFrame, columns: Sequence[str]) -> list[tuple]:
+    """The values of the partitions that ``frame`` has rows in."""
+    rows = collect_parameters(frame.selectExpr(*columns).distinct(), "partitions")
+    return sorted(map(tuple, rows))
 
-def touched_by(frame: DataFrame, columns: Sequence[str]) -> Column:
+
+def touched_by(frame: DataFrame, columns: Sequence[str]) -> str:
     """A filter for the partitions that ``frame`` has rows in."""
-    partitions = collect_parameters(frame.select(*columns).distinct(), "partitions")
-    return in_partitions(columns, zip(*partitions.to_pydict().values()))
+    return in_partitions(columns, partitions_of(frame, columns))
 
 
 @dataclass(frozen=True)
@@ -51,50 +60,69 @@ class PartitionedTable:
         """Whether anything has been written here."""
         return Files(self.spark).exists(self.path)
 
-    def read(self, **options) -> DataFrame:
+    def folder_of(self, partition: tuple) -> str:
+        """The folder of the partition with these values."""
+        levels = (f"{column}={value}" for column, value in zip(self.partition_by, partition))
+        return "/".join([self.path, *levels])
+
+    def read(self) -> DataFrame:
         """All stored rows, or none if the table has never been written."""
         if not self.exists():
-            return empty_frame(self.spark, ddl(self.fields))
-        rows = self.spark.read.load(self.path, self.file_format, ddl(self.fields), **options)
+            return empty_frame(self.spark, self.fields)
+        rows = self.spark.read.load(self.path, self.file_format, ddl(self.fields))
         return rows.selectExpr(*self.fields)
 
-    def replace_partitions(self, frame: DataFrame) -> None:
-        """Replace the partitions that ``frame`` has rows in, and leave all others as they are."""
-        writer = frame.selectExpr(*self.fields).write.option("partitionOverwriteMode", "dynamic")
+    def replace_partitions(self, frame: DataFrame, due: Iterable[tuple] = ()) -> None:
+        """Replace the partitions that ``frame`` has rows in, and leave all others as they are.
+
+        A partition that is ``due`` loses its earlier rows even if ``frame`` has none for it.
+        """
+        files = Files(self.spark)
+        folders = map(self.folder_of, due) if files.exists(self.path) else []
+        earlier_shards = {folder: files.first_match(f"{folder}/part-*") for folder in folders}
+        rows = frame.selectExpr(*self.fields)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, self.file_format, "overwrite", list(self.partition_by))
+        for folder, shard in earlier_shards.items():
+            if shard and files.exists(shard):
+                rows.drop(*self.partition_by).limit(0).write.save(
+                    folder, self.file_format, "overwrite"
+                )
 
     def add_missing_partitions(self, frame: DataFrame) -> None:
         """Write those partitions of ``frame`` that the table does not have yet."""
         if self.exists():
-            frame = frame.where(~touched_by(self.read(), self.partition_by))
+            frame = frame.where(f"NOT {touched_by(self.read(), self.partition_by)}")
         self.replace_partitions(frame)
 
 
+@dataclass(frozen=True)
 class BatchLog:
     """An append-only table in which a batch that is written again replaces its first attempt."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        fields: Mapping[str, str],
-        partition_by: Sequence[str] = (),
-    ):
-        self._partition_by = partition_by
-        self._table = PartitionedTable(
-            spark, path, {**fields, "batch_id": "bigint"}, [*partition_by, "batch_id"]
-        )
+    spark: SparkSession
+    path: str
+    fields: Mapping[str, str]
+    partition_by: Sequence[str]
+
+    def _all_batches(self) -> PartitionedTable:
+        fields = {**self.fields, "batch_id": "bigint"}
+        return PartitionedTable(self.spark, self.path, fields, ["batch_id", *self.partition_by])
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+        writer = rows.selectExpr(*self.fields).write.option("partitionOverwriteMode", "static")
+        folder = self._all_batches().folder_of((int(batch_id),))
+        writer.parquet(folder, "overwrite", list(self.partition_by))
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
-        rows = self._table.read()
-        return (rows if batch_id is None else rows.where(rows.batch_id == batch_id)).drop("batch_id")
+        chosen = "true" if batch_id is None else f"batch_id = {batch_id:d}"
+        return self._all_batches().read().where(chosen).drop("batch_id")
 
     def before(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """What earlier batches stored in the partitions that ``batch`` has rows in."""
-        touched = touched_by(batch, self._partition_by) if batch_id > 0 else F.lit(False)
-        return self._table.read().where(touched & (F.col("batch_id") < batch_id)).drop("batch_id")
+        if batch_id == 0:
+            return empty_frame(self.spark, self.fields)
+        chosen = f"batch_id < {batch_id:d} AND {touched_by(batch, self.partition_by)}"
+        return self._all_batches().read().where(chosen).drop("batch_id")

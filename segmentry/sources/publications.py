@@ -1,22 +1,17 @@
 """The names and formats of the files that other teams pick up."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.dates import date_tag, tagged_date
-from segmentry.operators.markets import with_windows
+from segmentry.functions.numeric import array_of
+from segmentry.operators.markets import Market, ProfileWindow, window_dates
 from segmentry.operators.reports import SUMMARY_MEASURES
-from segmentry.schema import FEATURES, KINDS, LABEL_FILE_FIELDS, UNLOAD
-from segmentry.sources.exports import csv_line, publish_csv, publish_lines, read_csv, read_lines
-
-_REPORT_NAME = r"(\w+)_([a-z]{2})_[0-9]{8}_([0-9]{8})\.csv"
-
-
-def _file_name(*parts: Column | str) -> Column:
-    return F.concat(F.lower(F.concat_ws("_", *parts)), F.lit(".csv"))
+from segmentry.schema import FEATURES, KINDS, LABEL_FILE_FIELDS
+from segmentry.sources.exports import publish_csv, publish_lines, read_csv, read_lines
 
 
 @dataclass(frozen=True)
@@ -24,24 +19,29 @@ class Report:
     """A CSV file per market and window: ``reports/[<kind>_]<name>_<country>_<begin>_<end>.csv``."""
 
     name: str
-    columns: Sequence[str] | Mapping[str, str]
+    columns: Sequence[str]
     order: Sequence[str]
     per_kind: bool = False
 
     def publish(
-        self, rows: DataFrame, markets: DataFrame, folder: str, unloads: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        markets: Sequence[Market],
+        folder: str,
+        windows: Sequence[ProfileWindow] = (),
     ) -> list[str]:
-        """Write the files of ``unloads``, even if empty, or else of all unloads in ``rows``."""
-        due = (rows if unloads is None else unloads).select(*UNLOAD)
-        name = [F.lit(self.name), "country_code", "window_tag"]
-        if self.per_kind:
-            due = due.withColumn("kind", F.explode(F.lit(list(KINDS))))
-            name.insert(0, "kind")
-        rows, due = (
-            with_windows(frame, markets).withColumn("file_name", _file_name(*name))
-            for frame in (rows, due)
-        )
-        return publish_csv(rows, f"{folder}/reports", self.columns, self.order, due)
+        """Write the files of all unloads in ``rows``, and those of ``windows`` even if empty."""
+        pattern = f"%s{self.name}_%s_%s.csv"
+        prefixes = [f"{kind}_" for kind in KINDS] if self.per_kind else [""]
+        due = [
+            pattern % (prefix, window.country_code.lower(), window.window_tag)
+            for window in windows
+            for prefix in prefixes
+        ]
+        own_prefix = "kind || '_'" if self.per_kind else "''"
+        parts = f"{own_prefix}, lower(country_code), {window_dates(markets)['window_tag']}"
+        named = rows.selectExpr("*", f"format_string('{pattern}', {parts}) AS file_name")
+        return publish_csv(named, f"{folder}/reports", self.columns, self.order, due)
 
 
 _GRAIN = ["segment_id", "is_high_streamer", "prototypical_quartile"]
@@ -65,9 +65,7 @@ TOP_TITLES = Report(
     _CHART,
 )
 COVERAGE = Report(
-    "coverage",
-    ["n_matched", "n_viewing_only", "n_label_only", "n_anonymous_rows", "coverage"],
-    ["n_matched"],
+    "coverage", ["n_matched", "n_viewing_only", "n_label_only", "n_anonymous_rows", "coverage"], []
 )
 
 
@@ -78,6 +76,8 @@ def publish_transitions(transitions: DataFrame, folder: str) -> list[str]:
     ``churned``. Every market has its own columns, so the lines are laid out per file, from its few
     dozen cells.
     """
+    dates = date_tag("prev_end", "profile_end")
+    name = f"format_string('%s_transitions_%s_%s.csv', kind, lower(country_code), {dates})"
     cell = "struct(prev_segment_id AS prev, curr_segment_id AS curr, share)"
     axis = "array_sort(array_union(cells.{}, array(NULL)))"
     header = "concat_ws(',', 'segment', transform(targets, id -> coalesce(string(id), 'churned')))"
@@ -85,10 +85,8 @@ def publish_transitions(transitions: DataFrame, folder: str) -> list[str]:
     line = f"""concat_ws(',', coalesce(string(origin), 'joined'),
                          transform(targets, target -> coalesce(string({share}), '')))"""
     all_lines = f"array_prepend(transform(origins, origin -> {line}), {header})"
-    dates = date_tag("prev_end", "profile_end")
-    name = _file_name("kind", F.lit("transitions"), "country_code", dates)
     lines = (
-        transitions.groupBy(name.alias("file_name"))
+        transitions.groupBy(F.expr(f"{name} AS file_name"))
         .agg(F.expr(f"collect_list({cell}) AS cells"))
         .selectExpr("*", f"{axis.format('prev')} AS origins", f"{axis.format('curr')} AS targets")
         .selectExpr("file_name", f"posexplode({all_lines}) AS (line_no, line_text)")
@@ -96,39 +94,54 @@ def publish_transitions(transitions: DataFrame, folder: str) -> list[str]:
     return publish_lines(lines, f"{folder}/reports", ["line_no"])
 
 
+def report_rows(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
+    """Read reports back as ``country_code, profile_end, output, n_rows``, a row for each record.
+
+    Headers do not count, and a line of a transition matrix counts its filled cells.
+    """
+    matrices = {name for name in names if "_transitions_" in name}
+    records = read_csv(spark, f"{folder}/reports", set(names) - matrices, {"field": "string"})
+    cells = (
+        read_lines(spark, f"{folder}/reports", matrices)
+        .where("line_text NOT LIKE 'segment,%'")
+        .selectExpr("file_name", "regexp_count(line_text, ',[^,]') AS n_rows")
+    )
+    pattern = "([a-z_]+)_([a-z]{2})_[0-9]{8}_([0-9]{8})"
+    output, country, end = (f"regexp_extract(file_name, '{pattern}', {n})" for n in (1, 2, 3))
+    return cells.union(records.selectExpr("file_name", "1")).selectExpr(
+        f"upper({country}) AS country_code",
+        f"{tagged_date(end)} AS profile_end",
+        f"{output} AS output",
+        "n_rows",
+    )
+
+
 def publish_label_files(labels: DataFrame, folder: str) -> list[str]:
     """Write ``label_files/labels_<end>_<country>.csv``: the eight label fields, without header."""
-    name = _file_name(F.lit("labels"), date_tag("profile_end"), "country_code")
-    lines = labels.select(name.alias("file_name"), csv_line(LABEL_FILE_FIELDS).alias("line_text"))
+    name = f"concat('labels_', {date_tag('profile_end')}, '_', lower(country_code), '.csv')"
+    fields = array_of(f"string({field})" for field in LABEL_FILE_FIELDS)
+    lines = labels.selectExpr(f"{name} AS file_name", f"array_join({fields}, ',', '') AS line_text")
     return publish_lines(lines, f"{folder}/label_files")
 
 
-def publish_centroids(centres: DataFrame, kind: str, scope: Column, folder: str) -> list[str]:
-    """Write ``centroids/<scope>_<kind>.csv``, with a header, ``cluster_id`` and the features."""
+def read_label_files(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
+    """Published label files as rows of ``file_name, line_text``."""
+    return read_lines(spark, f"{folder}/label_files", names)
+
+
+def publish_centroids(centres: DataFrame, kind: str, scope: str, folder: str) -> list[str]:
+    """Write ``centroids/<scope>_<kind>.csv``, with a header, ``cluster_id`` and the features.
+
+    ``scope`` is SQL over the columns of ``centres``.
+    """
     features = {name: f"centre[{slot}]" for slot, name in enumerate(FEATURES[kind])}
-    named = centres.withColumn("file_name", _file_name(scope, F.lit(kind)))
+    named = centres.selectExpr("*", f"concat(lower({scope}), '_{kind}.csv') AS file_name")
     columns = {"cluster_id": "cluster_id", **features}
     return publish_csv(named, f"{folder}/centroids", columns, ["cluster_id"])
 
 
-def count_report_rows(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read reports back as ``country_code, profile_end, output, n_rows``.
-
-    Headers do not count, and a transition matrix counts its filled cells.
-    """
-    matrices = [path for path in paths if "_transitions_" in path.rpartition("/")[2]]
-    tables = [path for path in paths if path not in matrices]
-    records = read_csv(spark, tables, "field string").selectExpr("file_name", "1 AS n")
-    cells = (
-        read_lines(spark, matrices)
-        .where("line_text NOT LIKE 'segment,%'")
-        .selectExpr("file_name", "regexp_count(line_text, ',[^,]') AS n")
-    )
-    output, country, end = (F.regexp_extract("file_name", _REPORT_NAME, n) for n in (1, 2, 3))
-    return (
-        records.union(cells)
-        .groupBy("file_name")
-        .agg(F.sum("n").alias("n_rows"))
-        .select(F.upper(country), tagged_date(end), output, "n_rows")
-        .toDF(*UNLOAD, "output", "n_rows")
-    )
+def read_centroids(spark: SparkSession, folder: str, names: list[str], kind: str) -> DataFrame:
+    """Published centroid files as rows of ``file_name, cluster_id, centre``."""
+    fields = {"cluster_id": "bigint", **dict.fromkeys(FEATURES[kind], "double")}
+    rows = read_csv(spark, f"{folder}/centroids", names, fields)
+    return rows.selectExpr("file_name", "cluster_id", f"{array_of(FEATURES[kind])} AS centre")

@@ -1,17 +1,15 @@
 """The tables that a refresh keeps in its output folder, located by market and dates."""
 
 import json
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.dates import tagged_date
-from segmentry.operators.reports import SUMMARY_MEASURES
+from segmentry.operators.markets import ProfileWindow, Unload
 from segmentry.operators.scoring import SCORES_TYPE
-from segmentry.schema import KINDS, LABEL_FILE_FIELDS, PROFILE_FIELDS, SCORE_FIELDS, UNLOAD
+from segmentry.schema import KINDS, LABEL_FILE_FIELDS, SCORE_FIELDS
 from segmentry.sources.files import Files
 from segmentry.sources.partitioned import PartitionedTable, in_partitions
 
@@ -22,14 +20,17 @@ _MEMBER_FIELDS = {
     **_WINDOW_FIELDS,
     "profile_begin": "date",
     "profile_end": "date",
-    "marketplace_id": "bigint",
     "customer_id": "bigint",
     "is_high_streamer": "int",
 }
 _SCORED_FIELDS = {
     **_MEMBER_FIELDS,
     **{f"{kind}_scores": SCORES_TYPE for kind in KINDS},
-    **{name: PROFILE_FIELDS.get(name, "double") for name in SUMMARY_MEASURES},
+    "minutes_viewed": "double",
+    "titles_viewed": "int",
+    "days_active_rate": "double",
+    "percentages": "array<double>",
+    "categories": "array<double>",
 }
 _LABEL_FIELDS = {
     **_MEMBER_FIELDS,
@@ -38,26 +39,32 @@ _LABEL_FIELDS = {
 }
 
 
-class ProfileWindow(NamedTuple):
-    """One market's refresh for one end date."""
+class Manifest(NamedTuple):
+    """What the scoring of one unload left behind. ``sizes`` has the bytes in each of its folders."""
 
-    country_code: str
-    profile_end: date
-    prev_end: date
     window_tag: str
+    n_labels: int
+    n_high_dropped: int
+    n_low_dropped: int
+    sizes: dict[str, int]
 
 
-def in_windows(windows: Sequence[ProfileWindow]) -> Column:
+def window_partitions(windows: Iterable[ProfileWindow]) -> list[tuple[str, str]]:
+    """The partitions that hold these refreshes."""
+    return [(window.country_code, window.window_tag) for window in windows]
+
+
+def in_windows(windows: Iterable[ProfileWindow]) -> str:
     """A filter for the stored rows of these refreshes."""
-    return in_partitions(WINDOW, ((window.country_code, window.window_tag) for window in windows))
+    return in_partitions(WINDOW, window_partitions(windows))
 
 
 class RefreshStore:
     """The stored outputs of all refreshes that share a folder.
 
     ``scored_profiles`` keeps each profile's distances beside its unscaled measures, so the reports
-    need no join back to the raw profiles. ``labels`` and ``scores`` are the narrow tables that
-    other jobs read. A manifest, written last, says how many rows a finished scoring step left.
+    need no join back to the raw profiles. ``labels`` and the score files are the narrow tables that
+    other jobs read. A manifest, written last, vouches for the outputs of a finished scoring step.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -71,57 +78,60 @@ class RefreshStore:
         place = {"market": "string", "profile_end": "date"}
         self.scored_profiles = table("scored_profiles", _SCORED_FIELDS, WINDOW)
         self.labels = table("labels", _LABEL_FIELDS, WINDOW)
-        self.scores = table("scores", score_fields, ["kind", *WINDOW], "csv")
+        self._scores = table("scores", score_fields, ["kind", *WINDOW], "csv")
         self._label_folders = table("quartile_labels", LABEL_FILE_FIELDS | place, [*place], "csv")
 
-    def read_scores(self, **options) -> DataFrame:
-        """The score files by their five fields, with the kind and the unload of their folder."""
-        end = tagged_date(F.substring_index("window_tag", "_", -1))
-        return self.scores.read(**options).withColumn("profile_end", end)
+    def write_scores(self, scores: DataFrame, windows: Iterable[ProfileWindow]) -> None:
+        """Replace both score tables of these windows with headerless shards of five fields."""
+        due = [(kind, *partition) for partition in window_partitions(windows) for kind in KINDS]
+        self._scores.replace_partitions(scores, due)
+
+    def read_scores(self, windows: Iterable[ProfileWindow]) -> DataFrame:
+        """The score files of these windows, with the kind and the unload of their folder."""
+        rows = self._scores.read().where(in_windows(windows))
+        return rows.selectExpr("*", f"{tagged_date('right(window_tag, 8)')} AS profile_end")
 
     def write_label_folders(self, labels: DataFrame) -> None:
         """Store labels with quartiles as headerless shards, which hold the country as a field."""
-        self._label_folders.replace_partitions(labels.withColumn("market", F.col("country_code")))
-
-    def read_label_folders(self) -> DataFrame:
-        """The labels with quartiles of every refresh that has been reported on."""
-        return self._label_folders.read().withColumn("country_code", F.col("market")).drop("market")
-
-    def has_label_folder(self, country_code: str, profile_end: date) -> bool:
-        """Whether an earlier refresh left its labels for this unload."""
-        place = f"market={country_code}/profile_end={profile_end}"
-        return self._files.exists(f"{self._label_folders.path}/{place}")
-
-    def count_scoring_rows(self, windows: Sequence[ProfileWindow]) -> DataFrame:
-        """The readable rows in each output of the scoring step, per unload."""
-        lenient = {"ignoreCorruptFiles": True}
-        outputs = [
-            self.scored_profiles.read(**lenient).withColumn("output", F.lit("scored_profiles")),
-            self.labels.read(**lenient).withColumn("output", F.lit("labels")),
-            self.read_scores(**lenient)
-            .where("distance IS NOT NULL")
-            .withColumn("output", F.expr("kind || '_scores'")),
-        ]
-        scored, labels, scores = (
-            rows.where(in_windows(windows)).select(*UNLOAD, "output") for rows in outputs
-        )
-        stacked = scored.union(labels).union(scores)
-        return stacked.groupBy(*UNLOAD, "output").agg(F.count("*").alias("n_rows"))
-
-    def _manifest_path(self, window: ProfileWindow) -> str:
-        return f"{self.folder}/manifests/{window.country_code.lower()}_{window.window_tag}.json"
-
-    def write_manifest(self, window: ProfileWindow, counts: dict[str, int] | None) -> None:
-        """Record that scoring has finished with these counts, or with None that it has begun."""
-        manifest = {"state": "started" if counts is None else "finished", "counts": counts}
-        self._files.write_text(self._manifest_path(window), json.dumps(manifest, indent=2))
-
-    def read_manifest(self, window: ProfileWindow) -> dict[str, int] | None:
-        """The counts of a finished scoring step; None if it never ran or did not reach its end."""
-        path = self._manifest_path(window)
+        self._label_folders.replace_partitions(labels.selectExpr("*", "country_code AS market"))
+
+    def read_label_folders(self, unloads: Iterable[Unload]) -> DataFrame:
+        """The labels with quartiles of these unloads."""
+        chosen = in_partitions(self._label_folders.partition_by, unloads)
+        return self._label_folders.read().where(chosen).drop("market")
+
+    def _manifest_path(self, unload: Unload) -> str:
+        country_code, profile_end = unload
+        return f"{self.folder}/manifests/{country_code.lower()}_{profile_end:%Y%m%d}.json"
+
+    def _sizes(self, partition: tuple[str, str]) -> dict[str, int]:
+        folders = {
+            "scored_profiles": self.scored_profiles.folder_of(partition),
+            "labels": self.labels.folder_of(partition),
+            **{f"{kind}_scores": self._scores.folder_of((kind, *partition)) for kind in KINDS},
+        }
+        return {output: self._files.size(folder) for output, folder in folders.items()}
+
+    def begin_scoring(self, window: ProfileWindow) -> None:
+        """Withdraw the manifest of an earlier run, whose outputs are about to be replaced."""
+        path = self._manifest_path(window.unload)
+        if self._files.exists(path):
+            self._files.write_text(path, "")
+
+    def finish_scoring(self, window: ProfileWindow, **counts: int) -> None:
+        """Vouch for the outputs of this window as they now are."""
+        sizes = self._sizes((window.country_code, window.window_tag))
+        manifest = Manifest(window.window_tag, sizes=sizes, **counts)
+        text = json.dumps(manifest._asdict(), indent=2)
+        self._files.write_text(self._manifest_path(window.unload), text)
+
+    def finished_scoring(self, unload: Unload) -> Manifest | None:
+        """The manifest of an unload, unless scoring never finished or has since lost any bytes."""
+        path = self._manifest_path(unload)
         if not self._files.exists(path):
             return None
         try:
-            return json.loads(self._files.read_text(path))["counts"]
+            manifest = Manifest(**json.loads(self._files.read_text(path)))
         except json.JSONDecodeError:
             return None
+        return manifest if manifest.sizes == self._sizes((unload[0], manifest.window_tag)) else None

@@ -1,14 +1,13 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from segmentry.functions.vectors import vector_of
-from segmentry.operators.bounded import settle
+from segmentry.functions.numeric import array_of
+from segmentry.operators.markets import Market, ProfileWindow, read_markets, windows_of
 from segmentry.schema import FEATURES, KINDS, TABLES, ddl
 from segmentry.session import empty_frame
 from segmentry.sources.files import Files
@@ -16,11 +15,15 @@ from segmentry.sources.files import Files
 
 @dataclass
 class Tables:
-    """The tables in one folder, read by their fixed schemas: ``tables["viewer_profiles"]``."""
+    """The tables in one folder, read by their fixed schemas: ``tables["viewer_profiles"]``.
+
+    ``replacements`` stand in for the tables of their names, and ``market`` for all settings.
+    """
 
     spark: SparkSession
     folder: str
     replacements: Mapping[str, DataFrame] = field(default_factory=dict)
+    market: Market | None = None
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -34,30 +37,27 @@ class Tables:
         """A table that a new installation need not have yet; empty if it is not there."""
         if name in self.replacements or Files(self.spark).exists(self._path(name)):
             return self[name]
-        return empty_frame(self.spark, ddl(TABLES[name]))
-
-    def replacing(self, **tables: DataFrame) -> "Tables":
-        """The same tables, except that the given DataFrames stand in for those of their names."""
-        return replace(self, replacements={**self.replacements, **tables})
+        return empty_frame(self.spark, TABLES[name])
 
     @cached_property
-    def markets(self) -> DataFrame:
+    def markets(self) -> list[Market]:
         """The market settings, read once. Without them every market runs with the defaults."""
-        return settle(self.optional("markets"))
+        return [self.market] if self.market else read_markets(self.optional("markets"))
+
+    def windows(self, name: str) -> list[ProfileWindow]:
+        """The refreshes that a table has rows for, by market and oldest first."""
+        return windows_of(self[name], self.markets)
 
     def centroids(self, kinds: Sequence[str] = KINDS) -> DataFrame:
         """The stored centroids as ``kind, country_code, cluster_id, line_no, centre``."""
+        key = ["country_code", "cluster_id", "line_no"]
         frames = (
-            self[f"{kind}_centroids"].select(
-                F.lit(kind).alias("kind"),
-                "country_code",
-                "cluster_id",
-                "line_no",
-                vector_of(FEATURES[kind]).alias("centre"),
+            self[f"{kind}_centroids"].selectExpr(
+                f"'{kind}' AS kind", *key, f"{array_of(FEATURES[kind])} AS centre"
             )
             for kind in kinds
         )
-        return reduce(DataFrame.unionByName, frames)
+        return reduce(DataFrame.union, frames)
 
     def stream(self, name: str, max_bytes_per_batch: int) -> DataFrame:
         """The table as a stream of its files, in the order in which they arrived."""

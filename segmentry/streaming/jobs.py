@@ -1,6 +1,6 @@
 """The streaming jobs.
 
-Each one processes the files that have arrived since its last run, in batches of bounded size, then
+Each one processes the files that have arrived since its last run, in batches of ``max_bytes``, then
 stops and returns its stored table. Give it the same ``output_dir`` again to resume. The order of
 rows, the borders of batches and restarts never change the result.
 """
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from segmentry.functions.dates import MICROS_PER_DAY, utc_date
 from segmentry.operators import features, history, scoring, segments, titles
 from segmentry.operators.balance import salted_join
+from segmentry.operators.bounded import settle
 from segmentry.operators.concepts import as_corpus, with_concepts
+from segmentry.operators.markets import windows_of
 from segmentry.operators.requests import distinct_requests, read_records
 from segmentry.operators.wordpieces import PieceEncoder
 from segmentry.schema import UNLOAD, UNLOAD_FIELDS
@@ -31,14 +33,14 @@ _ANSWER_FIELDS = {
     "received_at": "timestamp_ltz",
     "status": "string",
     "embedding": "array<double>",
-    "received_day": "date",
+    "received_week": "date",
 }
 _SORTED_RECORD_FIELDS = {
     "request_id": "bigint",
     "day": "date",
     "concept_id": "bigint",
     "is_late": "boolean",
-    "received_day": "date",
+    "received_week": "date",
 }
 _CURRENT_LABEL_FIELDS = {
     "country_code": "string",
@@ -59,22 +61,22 @@ def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _new_requests(batch: DataFrame, log: BatchLog, batch_id: int) -> DataFrame:
     """The requests that no earlier batch logged.
 
-    A repeat is an exact copy, time of receipt included, so only that day's log can hold it.
+    A repeat is an exact copy, time of receipt included, so only that week's log can hold it.
     """
-    dated = batch.withColumn("received_day", utc_date("received_at"))
-    requests = distinct_requests(dated, ["sent_at", "received_at", "received_day"])
+    dated = batch.selectExpr("*", f"trunc({utc_date('received_at')}, 'week') AS received_week")
+    requests = distinct_requests(dated, ["sent_at", "received_at", "received_week"])
     logged = log.before(dated, batch_id).select("request_id").distinct()
     return requests.join(logged, "request_id", "left_anti")
 
 
 def streaming_unload_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Load profile lines as they land, and summarise what each market and end date has so far."""
     folder = f"{output_folder(spark, output_dir)}/unload_ingest"
-    lines = Tables(spark, data_dir).stream("unload_lines", batch_bytes)
+    lines = Tables(spark, data_dir).stream("unload_lines", max_bytes)
     drain(lines, partial(deliveries.PROFILES.load, folder=folder), folder)
-    unloads = deliveries.PROFILES.accepted_table(spark, folder).read().groupBy(*UNLOAD)
+    unloads = deliveries.PROFILES.accepted(spark, folder).groupBy(*UNLOAD)
     return unloads.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("customer_id").alias("n_customers"),
@@ -84,12 +86,12 @@ def streaming_unload_ingest(
 
 
 def streaming_genre_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Give each profile its genre segment as it arrives, without waiting for the next refresh."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/genre_scoring"
-    vectors = features.genre_vectors(tables.stream("viewer_profiles", batch_bytes))
-    scored = scoring.score(vectors, tables.centroids(["genre"]), ["genre"])
+    vectors = features.genre_vectors(tables.stream("viewer_profiles", max_bytes))
+    scored = scoring.score(vectors, scoring.stored_centres(tables.centroids(["genre"])), ["genre"])
     labels = scoring.label(scored, ["genre"]).selectExpr(
         *UNLOAD,
         "customer_id",
@@ -104,7 +106,7 @@ def streaming_genre_scoring(
 
 
 def streaming_segment_sizes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep exact segment sizes up to date while label rows are still being delivered."""
     folder = f"{output_folder(spark, output_dir)}/segment_sizes"
@@ -117,7 +119,7 @@ def streaming_segment_sizes(
         return customers.add(batch, rows, batch_id).toDF(*keys, "n_rows", "n_customers")
 
     return merge_stream(
-        Tables(spark, data_dir).stream("label_archive", batch_bytes),
+        Tables(spark, data_dir).stream("label_archive", max_bytes),
         changes_of,
         lambda rows: segments.with_size_pct(_summed(rows, list(keys))),
         PartitionedTable(spark, f"{folder}/table", fields, UNLOAD),
@@ -126,7 +128,7 @@ def streaming_segment_sizes(
 
 
 def streaming_title_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep hours and exact viewers per genre segment and title up to date as viewing arrives.
 
@@ -138,13 +140,13 @@ def streaming_title_totals(
     customers = DistinctCustomers(spark, folder, keys, "double")
 
     def changes_of(batch: DataFrame, batch_id: int) -> DataFrame:
-        labels = history.segments_as_of(tables["label_archive"], batch.select(*UNLOAD).distinct())
+        labels = history.segments_as_of(tables["label_archive"], windows_of(batch, []))
         watched = batch.where("gti IS NOT NULL").withColumn("amount", F.expr(titles.SECONDS))
         rows = salted_join(watched, labels, titles.VIEWER, "left")
         return customers.add(batch, rows, batch_id).toDF(*fields)
 
     totals = merge_stream(
-        tables.stream("title_streams", batch_bytes).select(*titles.VIEWER, "gti", "seconds_viewed"),
+        tables.stream("title_streams", max_bytes).select(*titles.VIEWER, "gti", "seconds_viewed"),
         changes_of,
         partial(_summed, keys=list(keys)),
         PartitionedTable(spark, f"{folder}/table", fields, UNLOAD),
@@ -155,12 +157,12 @@ def streaming_title_totals(
 
 
 def streaming_current_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep one current label per customer by upserting label rows that arrive in any order."""
     folder = f"{output_folder(spark, output_dir)}/current_labels"
     return merge_stream(
-        Tables(spark, data_dir).stream("label_archive", batch_bytes),
+        Tables(spark, data_dir).stream("label_archive", max_bytes),
         lambda batch, _: history.standing_labels(batch),
         history.current_labels,
         PartitionedTable(spark, f"{folder}/table", _CURRENT_LABEL_FIELDS, ["country_code"]),
@@ -169,24 +171,24 @@ def streaming_current_labels(
 
 
 def streaming_request_embeddings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Answer every encoder request exactly once, with vectors or with the reason for rejection."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/request_stream"
     encoder = PieceEncoder(tables["encoder_pieces"])
-    answers = BatchLog(spark, f"{folder}/table", _ANSWER_FIELDS, ["received_day"])
+    answers = BatchLog(spark, f"{folder}/table", _ANSWER_FIELDS, ["received_week"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         requests = _new_requests(batch, answers, batch_id)
-        records = read_records(requests, ["received_at", "received_day"])
+        records = read_records(requests, ["received_at", "received_week"])
         answers.append(encoder.encode(records), batch_id)
 
-    drain(tables.stream("text_requests", batch_bytes), answer, folder)
-    return answers.read().drop("received_day")
+    drain(tables.stream("text_requests", max_bytes), answer, folder)
+    return answers.read().drop("received_week")
 
 
 def streaming_daily_concept_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Follow, by the UTC day on which they were sent, which concepts incoming answers are about.
 
@@ -194,18 +196,18 @@ def streaming_daily_concept_counts(
     """
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/concept_counts"
     encoder = PieceEncoder(tables["encoder_pieces"])
-    concepts = as_corpus(tables["concept_pitches"], "concept_id", encoder)
-    counted = BatchLog(spark, f"{folder}/records", _SORTED_RECORD_FIELDS, ["received_day"])
+    concepts = settle(as_corpus(tables["concept_pitches"], "concept_id", encoder))
+    counted = BatchLog(spark, f"{folder}/records", _SORTED_RECORD_FIELDS, ["received_week"])
     keys = {"month": "date", "day": "date", "concept_id": "bigint"}
     fields = {**keys, "n_records": "bigint", "n_late": "bigint"}
     timing = {
-        "day": utc_date(F.coalesce("sent_at", "received_at")),
-        "is_late": F.unix_micros("received_at") - F.unix_micros("sent_at") > MICROS_PER_DAY,
+        "day": F.expr(utc_date("coalesce(sent_at, received_at)")),
+        "is_late": F.expr(f"unix_micros(received_at) - unix_micros(sent_at) > {MICROS_PER_DAY}"),
     }
 
     def changes_of(batch: DataFrame, batch_id: int) -> DataFrame:
         requests = _new_requests(batch, counted, batch_id).withColumns(timing)
-        records = read_records(requests, [*timing, "received_day"]).where("status = 'ok'")
+        records = read_records(requests, [*timing, "received_week"]).where("status = 'ok'")
         counted.append(with_concepts(records, concepts, encoder), batch_id)
         return (
             counted.read(batch_id)
@@ -215,7 +217,7 @@ def streaming_daily_concept_counts(
         )
 
     counts = merge_stream(
-        tables.stream("text_requests", batch_bytes),
+        tables.stream("text_requests", max_bytes),
         changes_of,
         partial(_summed, keys=list(keys)),
         PartitionedTable(spark, f"{folder}/table", fields, ["month"]),

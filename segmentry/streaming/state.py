@@ -5,13 +5,13 @@ The state is kept in partitioned tables instead. A batch opens only the partitio
 for, a finished unload costs nothing, and batches keep partial aggregation and adaptive execution.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.schema import UNLOAD, ddl
-from segmentry.sources.files import Files
+from segmentry.sources.files import Files, OwnFolder
 from segmentry.sources.partitioned import BatchLog, PartitionedTable, touched_by
 
 
@@ -21,6 +21,31 @@ def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: s
     writer.start(checkpointLocation=f"{folder}/checkpoint").awaitTermination()
 
 
+class _Journal:
+    """The outcome of the latest batch, kept for the case that the batch is replayed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files, self._folder = Files(spark), folder
+        self._own_entry: OwnFolder | None = None
+
+    def find(self, batch_id: int) -> str | None:
+        """The entry that an earlier attempt at this batch wrote in full, if there is one."""
+        for name in self._files.names(self._folder):
+            path = f"{self._folder}/{name}"
+            if name.startswith(f"{batch_id}-") and self._files.exists(f"{path}/_COMPLETE"):
+                return path
+        return None
+
+    def write(self, outcome: DataFrame, batch_id: int) -> str:
+        """Add the entry of a new batch. The batch before it is committed, so its entry can go."""
+        if self._own_entry:
+            self._own_entry.remove()
+        self._own_entry = self._files.new_folder(f"{self._folder}/{batch_id}-")
+        outcome.write.parquet(self._own_entry.path)
+        self._files.write_text(f"{self._own_entry.path}/_COMPLETE", "")
+        return self._own_entry.path
+
+
 def merge_stream(
     stream: DataFrame,
     changes_of: Callable[[DataFrame, int], DataFrame],
@@ -33,52 +58,38 @@ def merge_stream(
     ``changes_of`` turns a batch into rows like the table's, and ``combine`` reduces them, together
     with the stored rows of the same partitions, to one row per key. The outcome goes to a journal
     before it replaces those partitions. A replayed batch finds its entry there and copies it again,
-    so it neither counts twice nor depends on a table that a crash left half replaced.
+    so it neither counts twice nor depends on a table that a crash left half replaced. The first
+    batch reads no stored rows, and so needs no entry.
     """
-    files = Files(table.spark)
-    own_entries = []
-
-    def forget_committed() -> None:
-        while own_entries:
-            own_entries.pop().remove()
+    journal = _Journal(table.spark, f"{folder}/journal")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        forget_committed()
         if batch_id == 0:
             table.replace_partitions(combine(changes_of(batch, batch_id)))
             return
-        journal = f"{folder}/journal"
-        attempts = (f"{journal}/{name}" for name in files.names(journal))
-        prefix = f"{journal}/{batch_id}-"
-        done = [path for path in attempts if path.startswith(prefix) and files.exists(f"{path}/_SUCCESS")]
-        if not done:
+        entry = journal.find(batch_id)
+        if entry is None:
             changes = changes_of(batch, batch_id)
             stored = table.read().where(touched_by(changes, table.partition_by))
-            entry = files.new_folder(prefix)
-            own_entries.append(entry)
-            combine(changes.union(stored.select(*changes.columns))).write.parquet(entry.path)
-            done = [entry.path]
-        table.replace_partitions(table.spark.read.schema(ddl(table.fields)).parquet(done[0]))
+            entry = journal.write(combine(changes.union(stored.select(*changes.columns))), batch_id)
+        table.replace_partitions(table.spark.read.schema(ddl(table.fields)).parquet(entry))
 
     drain(stream, merge, folder)
-    forget_committed()
     return table.read()
 
 
 class DistinctCustomers:
     """Remembers which customers each group has had, so that a batch counts only new ones."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, keys: Mapping[str, str], amount_type: str
-    ):
-        self._keys: Sequence[str] = list(keys)
+    def __init__(self, spark: SparkSession, folder: str, keys: Mapping[str, str], amount_type: str):
+        self._keys = list(keys)
         fields = {**keys, "customer_id": "bigint", "amount": amount_type, "is_new": "boolean"}
         self._log = BatchLog(spark, f"{folder}/customers", fields, UNLOAD)
 
     def add(self, batch: DataFrame, rows: DataFrame, batch_id: int) -> DataFrame:
         """Per group of the batch's ``rows``: their summed ``amount``, and ``n_new`` customers."""
         member = [*self._keys, "customer_id"]
-        known = self._log.before(batch, batch_id).where("is_new").select(*member)
+        known = self._log.before(batch, batch_id).where("is_new")
         marked = rows.selectExpr(*member, "amount", "true AS is_current").union(
             known.selectExpr(*member, "NULL", "false")
         )

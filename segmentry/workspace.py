@@ -1,7 +1,5 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import atexit
-import shutil
 import tempfile
 import threading
 import uuid
@@ -9,14 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-_first_use = threading.Lock()
+from segmentry.sources.files import Files
+
+_first_use = threading.RLock()
+_scratch_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 
-    A local session without that setting gets a temporary folder for as long as the process lives.
-    A cluster does not, because its executors could not see one.
+    A local session without that setting gets a temporary folder. A cluster does not, because its
+    executors could not see one.
     """
     context = spark.sparkContext
     with _first_use:
@@ -25,9 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
             return folder.rstrip("/")
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        temporary = tempfile.mkdtemp(prefix="segmentry-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="segmentry-"))
         return context.getCheckpointDir()
 
 
@@ -36,11 +35,22 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/segmentry-{uuid.uuid4().hex}"
 
 
-def write_new(
+def _scratch_folder(spark: SparkSession) -> str:
+    """A folder of this application's own, which goes away when the application ends."""
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    with _first_use:
+        if owner not in _scratch_folders:
+            _scratch_folders[owner] = Files(spark).passing_folder(f"{shared}/segmentry-scratch-")
+        return _scratch_folders[owner]
+
+
+def write_table(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
-    """Write ``frame`` to a ``path`` that must not exist yet, and return the written table."""
-    frame.write.save(path, file_format, partitionBy=list(partition_by))
+    """Write ``frame`` in place of an earlier version of the table, and return the written rows."""
+    writer = frame.write.option("partitionOverwriteMode", "static")
+    writer.save(path, file_format, "overwrite", list(partition_by))
     return frame.sparkSession.read.load(path, file_format, frame.schema)
 
 
@@ -48,6 +58,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """Compute ``frame`` once into a Parquet table in the shared folder, and return that table.
 
     Unlike a cache, the table survives the loss of executors, and later passes read only the
-    columns that they need.
+    columns that they need. It lasts as long as the application.
     """
-    return write_new(frame, output_folder(frame.sparkSession), partition_by)
+    path = f"{_scratch_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
+    return write_table(frame, path, partition_by)
