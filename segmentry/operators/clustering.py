@@ -29,7 +29,8 @@ Fit = Callable[[DataFrame], Model]
 def fit_kmeans(vectors: DataFrame, k: int) -> KMeansModel:
     """K-means on the ``vector`` column, with fewer than ``k`` centres only for want of points."""
     features = vectors.select(array_to_vector("vector").alias("features"))
-    estimator = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    # The block solver fails outright when seeding finds fewer than k distinct points.
+    estimator = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
     model = estimator.fit(features)
     if len(model.clusterCenters()) < k:
         # Two seeding steps can overlook a rare point, whereas each further step finds a new one.

@@ -89,7 +89,9 @@ def _train_pivots(corpus: DataFrame, cell_rows: int) -> Broadcast:
     sample = corpus.sample(min(1.0, n_pivots * _TRAINING_ROWS_PER_PIVOT / n_rows), SEED)
     to_unit_length = Normalizer(inputCol="raw", outputCol="features")
     features = to_unit_length.transform(sample.select(array_to_vector("vector").alias("raw")))
-    estimator = KMeans(k=n_pivots, seed=SEED, maxIter=_TRAINING_ITERATIONS, initMode="random")
+    estimator = KMeans(
+        k=n_pivots, seed=SEED, maxIter=_TRAINING_ITERATIONS, initMode="random", solver="row"
+    )
     centres = np.array(estimator.fit(features).clusterCenters())
     return corpus.sparkSession.sparkContext.broadcast(unit_rows(centres))
 

@@ -13,7 +13,8 @@ FROM (
         sum(seconds_viewed) FILTER (isfinite(seconds_viewed)) / 3600 AS hours_viewed,
         count(DISTINCT customer_id) AS customers_viewed
     FROM title_streams
-    JOIN (SELECT DISTINCT * FROM segment_refresh) USING (country_code, profile_end, customer_id)
+    JOIN (SELECT DISTINCT * EXCLUDE (segment_genre_id) FROM segment_refresh)
+        USING (country_code, profile_end, customer_id)
     WHERE gti IS NOT NULL
     GROUP BY ALL
 )

@@ -11,6 +11,7 @@ from segmentry import cli
 from segmentry.catalog import JOBS
 from segmentry.operators import encoders
 from segmentry.schema import PROFILE_FIELDS, TITLE_FIELDS
+from tests import samples
 from tests.compare import query, stated
 from tests.samples import DECEMBER, MARCH
 
@@ -90,9 +91,11 @@ def deliver(data_dir: str, folder: Path, end: date) -> str:
     return " ".join(f"--{path.name.replace('_', '-')} {path}" for path in folder.iterdir())
 
 
-def test_two_refreshes_from_files_alone_match_the_refresh_from_tables(
-    command, odd_dir, tmp_path, capsys
-):
+def test_two_refreshes_from_files_alone_match_the_refresh_from_tables(command, tmp_path, capsys):
+    tables = samples.odd_tables()
+    # A delimited file has only one way to write an empty title and a missing one.
+    viewing = [(*row[:4], row[4] or None, *row[5:]) for row in tables["title_streams"]]
+    odd_dir = samples.write(tmp_path / "tables", tables | {"title_streams": viewing})
     common = f"refresh -m XA -i 1 --min-customers 0 --data-dir {tmp_path} --output-dir {tmp_path}/o"
     command(f"{common} -e 2023-12-31 --step score {deliver(odd_dir, tmp_path / 'a', DECEMBER)}")
     assert not (tmp_path / "o" / "reports").exists()
@@ -103,7 +106,8 @@ def test_two_refreshes_from_files_alone_match_the_refresh_from_tables(
     for row in (row for row in outputs if row["profile_end"] == MARCH):
         assert f"|XA|2024-03-31|{row['output']}|{row['n_rows']}|" in shown
     lines = (tmp_path / "o" / "label_files" / "labels_20240331_xa.csv").read_text().splitlines()
-    labels = [r for r in stated(odd_dir, "quartile_labels").to_pylist() if r.pop("profile_end") == MARCH]
+    labels = stated(odd_dir, "quartile_labels").to_pylist()
+    labels = [row for row in labels if row.pop("profile_end") == MARCH]
     expected = (",".join(map(str, row.values())).replace("None", "") for row in labels)
     assert sorted(lines) == sorted(expected)
 
