@@ -1,17 +1,31 @@
 """Keeping tasks evenly loaded when keys are hot or input files are few."""
 
-import math
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 250_000
-MAX_SALTED_KEYS = 200
+from segmentry.operators.bounded import MAX_ROWS, lookup, settle
+
+HOT_KEY_ROWS = 50_000
 _SAMPLES_PER_HOT_KEY = 25
 
 
+def _hottest_keys(facts: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
+    """The hot keys as ``_<key>``, from a thin sample, each with the ``_n_salts`` that it needs."""
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_key_rows)
+    most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        facts.sample(fraction=fraction, seed=0)
+        .groupBy(*(F.expr(f"{key} AS _{key}") for key in keys))
+        .agg(F.expr(f"count(*) / {fraction * hot_key_rows}D AS load"))
+        .where("load > 1")
+        .orderBy(F.desc("load"))
+        .limit(MAX_ROWS)
+        .selectExpr("* EXCEPT (load)", f"least(ceil(4 * load), {most_salts}) AS _n_salts")
+    )
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -21,28 +35,27 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left equi-join that splits the hottest keys of ``facts`` over many tasks.
 
-    A thin sample of the key columns finds them. Each is split in proportion to its size, and only
-    its rows of ``dimension`` are copied. The sample decides where rows are joined, never whether.
-    Spark's own skew handling does not apply when an aggregate is next to the join, as is usual.
+    Each hot key is split in proportion to its size, and only its rows of ``dimension`` are copied.
+    The sample that finds them decides where rows are joined, never whether. Spark's own skew
+    handling does not apply when an aggregate is next to the join, as is usual.
+
+    A row's salt follows from its values and its partition, so a task that is run again sends every
+    row where it went before. It reads all columns of ``facts``: select the needed ones first.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
-    fingerprint = F.xxhash64(*keys)
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_key_rows)
-    hottest = (
-        facts.sample(fraction=fraction, seed=0)
-        .groupBy(fingerprint)
-        .agg((F.count("*") / (fraction * hot_key_rows)).alias("load"))
-        .where("load > 1")
-        .orderBy(F.desc("load"))
-        .take(MAX_SALTED_KEYS)
-    )
-    if not hottest:
+    hottest = settle(_hottest_keys(facts, keys, hot_key_rows))
+    if hottest.isEmpty():
         return facts.join(dimension, list(keys), how)
-    entries = ((F.lit(key).cast("bigint"), F.lit(math.ceil(load))) for key, load in hottest)
-    n_salts = F.coalesce(F.create_map(*chain.from_iterable(entries))[fingerprint], F.lit(1))
-    split = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        is_hot = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
+        marked = rows.join(lookup(hottest), is_hot, "left")
+        return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
+
+    content = f"xxhash64({', '.join(facts.columns)}, spark_partition_id())"
+    split = salted(facts, f"IF(_n_salts IS NULL, 0, pmod({content}, _n_salts))")
+    copied = salted(dimension, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

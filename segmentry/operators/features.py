@@ -45,9 +45,17 @@ def _logged(name: str) -> str:
 
 
 def _percentages(columns: Sequence[str]) -> str:
-    """These columns in percent of the minutes viewed, with NaN for any that is unknown."""
-    percent = "coalesce(try_divide(minutes, minutes_viewed) * 100D, double('NaN'))"
-    return f"transform({array_of(columns)}, minutes -> {percent})"
+    """These columns in percent of the minutes viewed, as one array."""
+    first, *others = (f"try_divide({name}, minutes_viewed) * 100D" for name in columns)
+    # Fused with the scan, the divisions make one method that is too long for the JVM to compile.
+    # One lambda among them has Spark generate this projection by itself, as many short methods.
+    return array_of([f"transform(array({first}), same -> same)[0]", *others])
+
+
+def _has_no_gap(percentages: str) -> str:
+    """Whether all values are finite. The search for NaN gives null if it meets a null instead."""
+    extremes = all_finite([f"array_min({percentages})", f"array_max({percentages})"])
+    return f"IF(NOT array_contains({percentages}, double('NaN')), {extremes}, false)"
 
 
 def _feature(name: str) -> str:
@@ -58,10 +66,10 @@ def _feature(name: str) -> str:
     return name
 
 
-# A null flag or a null ``days_since_first_stream`` always comes with a null rescaled measure.
-_IS_COMPLETE = "encrypted_customer_id IS NOT NULL AND " + all_finite(
-    [*map(_feature, RESCALED), "array_min(percentages)", "array_max(percentages)"]
-)
+# A null flag or a null ``days_since_first_stream`` always comes with a null rescaled measure. As a
+# single test this stays above the join, where the percentages need not be worked out again.
+_IS_COMPLETE = f"""IF(encrypted_customer_id IS NOT NULL AND {all_finite(map(_feature, RESCALED))},
+                      {_has_no_gap("percentages")}, false)"""
 
 
 def _cleaned(profiles: DataFrame, *further: str) -> DataFrame:
@@ -181,10 +189,10 @@ def feature_vectors(profiles: DataFrame, stats: DataFrame, carry: Sequence[str]
 
 def genre_vectors(profiles: DataFrame) -> DataFrame:
     """The ``genre_vector`` of every row that has one; it depends on no other row."""
-    is_whole = f"forall(genre_vector, share -> {is_finite('share')})"
+    is_whole = f"forall({array_of(GENRES)}, minutes -> {is_finite('minutes')})"
     return (
         _cleaned(profiles, f"{_percentages(GENRES)} AS genre_vector")
-        .where(f"{_IDENTIFIED} AND {_WITHIN_LIMITS} AND minutes_viewed IS NOT NULL AND {is_whole}")
+        .where(f"{_IDENTIFIED} AND {_WITHIN_LIMITS} AND minutes_viewed <> 0 AND {is_whole}")
         .selectExpr(*UNLOAD, "customer_id", "genre_vector")
     )
 

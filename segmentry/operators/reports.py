@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,21 +64,22 @@ def summary_stats(labels: DataFrame) -> DataFrame:
         [*UNLOAD, "is_high_streamer", "n", "sums"],
         segment_id="segment_{kind}_id",
         prototypical_quartile="{kind}_prototypical_quartile",
-    ).selectExpr("*", "posexplode(sums) AS (slot, total)")
+    )
 
-    always = [*UNLOAD, "kind", "slot"]
-    grain = ["segment_id", "is_high_streamer", "prototypical_quartile"]
+    always, grain = [*UNLOAD, "kind"], ["segment_id", "is_high_streamer", "prototypical_quartile"]
     levels = [[*always, *grain[:depth]] for depth in range(len(grain) + 1)]
     level = "array('quartile', 'streamer', 'segment', 'overall')[bit_count(grouping_id())]"
-    means = cells.groupingSets(levels, *always, *grain).agg(
-        F.expr(f"{level} AS level"),
-        F.expr("sum(n) AS n_rows"),
-        F.expr(f"sum(total) / sum(n) / IF(slot < {len(_AS_THEY_ARE)}, 1, 100) AS mean"),
-    )
-    row = [*UNLOAD, "kind", "level", *grain, "n_rows"]
+    totals = vector_to_array(Summarizer.sum(F.col("vector"))).alias("totals")
+    mean = f"(total, slot) -> total / n_rows / IF(slot < {len(_AS_THEY_ARE)}, 1, 100)"
+    row = [*always, "level", *grain, "n_rows"]
     columns = (f"get(means, {slot}) AS mean_{name}" for slot, name in enumerate(SUMMARY_MEASURES))
-    gathered = F.expr("sort_array(collect_list(struct(slot, mean))).mean AS means")
-    return means.groupBy(*row).agg(gathered).selectExpr(*row, *columns)
+    return (
+        cells.withColumn("vector", array_to_vector("sums"))
+        .groupingSets(levels, *always, *grain)
+        .agg(F.expr(f"{level} AS level"), F.expr("sum(n) AS n_rows"), totals)
+        .selectExpr(*row, f"transform(totals, {mean}) AS means")
+        .selectExpr(*row, *columns)
+    )
 
 
 def _with_overall_rows(labels: DataFrame) -> DataFrame:

@@ -29,16 +29,15 @@ from segmentry.operators.bounded import collect_parameters
 from segmentry.operators.reshape import by_kind, names_array
 from segmentry.schema import KINDS, UNLOAD
 
-SCORES_TYPE = "array<struct<sid: bigint, distance: double>>"
-
-# A link turns the SQL of a distance into that of an affinity, which is null at distance 0.
-Link = Callable[[str], str]
+# A link turns distances into affinities; a probability is a share of a row's summed affinities.
+Link = Callable[[np.ndarray], np.ndarray]
 
 LINKS: dict[str, Link] = {
-    "inverse": lambda distance: f"try_divide(1D, {distance})",
-    "sqre_inverse": lambda distance: f"try_divide(1D, {distance} * {distance})",
-    "sqrt_inverse": lambda distance: f"try_divide(1D, sqrt({distance}))",
+    "inverse": lambda distances: 1 / distances,
+    "sqre_inverse": lambda distances: 1 / distances**2,
+    "sqrt_inverse": lambda distances: 1 / np.sqrt(distances),
 }
+DEFAULT_LINKS = {"probability": LINKS["inverse"]}
 
 
 class Centres(NamedTuple):
@@ -90,10 +89,21 @@ def metrics_named(metrics: Iterable[str] | Mapping[str, Metric]) -> dict[str, Me
     return {name: _pick(METRICS, name, "distance measure") for name in metrics}
 
 
-def _as_scores(ids: np.ndarray, distances: np.ndarray) -> pa.ListArray:
-    defined = ~np.isnan(distances)
-    fields = [pa.array(ids[defined], pa.int64()), pa.array(distances[defined])]
-    return as_lists(pa.StructArray.from_arrays(fields, ["sid", "distance"]), defined.sum(axis=1))
+def scores_type(links: Iterable[str] = DEFAULT_LINKS) -> str:
+    """The type of a row's scores: ``sid``, ``distance`` and a probability under each link."""
+    measures = ", ".join(f"{name}: double" for name in ["distance", *links])
+    return f"array<struct<sid: bigint, {measures}>>"
+
+
+def _as_scores(ids: np.ndarray, measures: Mapping[str, np.ndarray]) -> pa.ListArray:
+    defined = ~np.isnan(measures["distance"])
+    fields = [pa.array(matrix[defined], from_pandas=True) for matrix in [ids, *measures.values()]]
+    return as_lists(pa.StructArray.from_arrays(fields, ["sid", *measures]), defined.sum(axis=1))
+
+
+def _probabilities(distances: np.ndarray, link: Link) -> np.ndarray:
+    affinities = link(np.where(distances > 0, distances, np.nan))
+    return affinities / affinities.sum(axis=1, keepdims=True)
 
 
 def ranked_centres(
@@ -101,25 +111,34 @@ def ranked_centres(
     vector: Column | str,
     models: Mapping[str, Centres],
     metric: Metric = euclidean,
+    links: Mapping[str, Link] = DEFAULT_LINKS,
+    n_nearest: int | None = None,
 ) -> Column:
-    """``(sid, distance)`` for every centre of the model that ``key`` names, nearest first.
+    """The scores for the centres of the model that ``key`` names, nearest first.
 
-    Centres at an undefined distance are left out. A key without a model gives an empty array.
+    ``links`` maps the names of the probability fields to their links. A row that lies exactly on
+    a centre keeps its distances, but has no probabilities. All centres count towards those, even
+    if only the ``n_nearest`` are returned. Centres at an undefined distance are left out, and a key
+    without a model gives an empty array.
     """
     width = max((len(centres.ids) for centres in models.values()), default=0)
 
-    @batch_udf(SCORES_TYPE)
+    @batch_udf(scores_type(links))
     def rank_centres(keys: pa.Array, vectors: pa.Array) -> pa.Array:
         points = as_matrix(vectors)
         ids = np.zeros((len(points), width), dtype=np.int64)
-        distances = np.full((len(points), width), np.nan)
-        for name, rows in rows_by_key(keys):
-            if centres := models.get(name):
-                measured = distance_matrix(points[rows], centres.matrix, metric)
-                order = np.argsort(measured, axis=1, kind="stable")
-                ids[rows, : len(centres.ids)] = centres.ids[order]
-                distances[rows, : len(centres.ids)] = np.take_along_axis(measured, order, axis=1)
-        return _as_scores(ids, distances)
+        measures = {name: np.full(ids.shape, np.nan) for name in ["distance", *links]}
+        for model, rows in rows_by_key(keys):
+            if centres := models.get(model):
+                distances = distance_matrix(points[rows], centres.matrix, metric)
+                cells = rows, slice(len(centres.ids))
+                ids[cells] = centres.ids[np.argsort(distances, axis=1, kind="stable")]
+                distances.sort(axis=1)
+                measures["distance"][cells] = distances
+                for name, link in links.items():
+                    measures[name][cells] = _probabilities(distances, link)
+        nearest = {name: matrix[:, :n_nearest] for name, matrix in measures.items()}
+        return _as_scores(ids[:, :n_nearest], nearest)
 
     return rank_centres(key, vector)
 
@@ -128,7 +147,7 @@ def nearest_of_each(vector: Column | str, models: Mapping[str, Centres]) -> Colu
     """A map from the name of each model to ``(sid, distance)`` of its Euclidean-nearest centre."""
     models = {name: centres for name, centres in models.items() if len(centres.ids)}
 
-    @batch_udf(SCORES_TYPE)
+    @batch_udf(scores_type([]))
     def nearest_centres(vectors: pa.Array) -> pa.Array:
         points = as_matrix(vectors)
         ids = np.zeros((len(points), len(models)), dtype=np.int64)
@@ -137,24 +156,21 @@ def nearest_of_each(vector: Column | str, models: Mapping[str, Centres]) -> Colu
             measured = distance_matrix(points, centres.matrix, euclidean)
             ids[:, slot] = centres.ids[measured.argmin(axis=1)]
             distances[:, slot] = measured.min(axis=1)
-        return _as_scores(ids, distances)
+        return _as_scores(ids, {"distance": distances})
 
     names = F.expr(f"cast({names_array(models)} AS array<string>)")
     return F.map_from_arrays(names, nearest_centres(vector))
 
 
-def score(vectors: DataFrame, centres: StoredCentres, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Add ``<kind>_scores`` for each ``<kind>_vector``: the centroids of its market, ranked."""
-    return vectors.withColumns(
-        {
-            f"{kind}_scores": ranked_centres("country_code", f"{kind}_vector", centres[kind])
-            for kind in kinds
-        }
-    )
-
-
-def _total_affinity(scores: str, link: Link) -> str:
-    return f"aggregate({scores}.distance, 0D, (total, gap) -> total + {link('gap')})"
+def score(
+    vectors: DataFrame, centres: StoredCentres, kinds: Sequence[str] = KINDS, **options
+) -> DataFrame:
+    """Add ``<kind>_scores`` for each ``<kind>_vector``: its market's :func:`ranked_centres`."""
+    scores = {
+        f"{kind}_scores": ranked_centres("country_code", f"{kind}_vector", centres[kind], **options)
+        for kind in kinds
+    }
+    return vectors.withColumns(scores)
 
 
 def label(scored: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -162,38 +178,17 @@ def label(scored: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
 
     Rows of a market that lacks centroids of any of the kinds get no label and are left out.
     """
-    link = LINKS["inverse"]
-    columns = []
-    for kind in kinds:
-        nearest, total = f"get({kind}_scores, 0)", _total_affinity(f"{kind}_scores", link)
-        columns.append(f"{nearest}.sid AS segment_{kind}_id")
-        columns.append(f"try_divide({link(f'{nearest}.distance')}, {total}) AS {kind}_probability")
-    has_centroids = " AND ".join(f"size({kind}_scores) > 0" for kind in kinds)
-    return scored.where(has_centroids).selectExpr("*", *columns)
-
-
-def probabilities(
-    scored: DataFrame, scores: str, keep: Sequence[str], links: Mapping[str, Link]
-) -> DataFrame:
-    """One row per row and centre in the array ``scores``, with a probability under each link.
-
-    ``links`` maps the names of the new columns to their links. A row that lies exactly on a
-    centre keeps its distances, but has no probabilities.
-    """
-    totals = [f"{_total_affinity(scores, link)} AS {name}" for name, link in links.items()]
-    shares = [f"try_divide({link('distance')}, {name}) AS {name}" for name, link in links.items()]
-    return (
-        scored.selectExpr(*keep, scores, *totals)
-        .selectExpr(*keep, f"inline({scores})", *links)
-        .selectExpr(*keep, "sid", "distance", *shares)
+    return scored.where(" AND ".join(f"size({kind}_scores) > 0" for kind in kinds)).selectExpr(
+        "*",
+        *(f"get({kind}_scores, 0).sid AS segment_{kind}_id" for kind in kinds),
+        *(f"get({kind}_scores, 0).probability AS {kind}_probability" for kind in kinds),
     )
 
 
 def score_rows(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Both tall score tables: a row per profile, kind and centroid, under the inverse link."""
+    """Both tall score tables: a row per profile, kind and centroid."""
     keep = [*keep, "customer_id", "is_high_streamer"]
-    both = by_kind(scored, keep, scores="{kind}_scores")
-    return probabilities(both, "scores", ["kind", *keep], {"probability": LINKS["inverse"]})
+    return by_kind(scored, keep, scores="{kind}_scores").selectExpr("kind", *keep, "inline(scores)")
 
 
 def assign_by_metrics(
@@ -202,7 +197,7 @@ def assign_by_metrics(
     """Each row's nearest genre centroid under each measure, comparing distances to 9 decimals."""
     keep = [*UNLOAD, "customer_id"]
     nearest = [
-        F.get(ranked_centres("country_code", "genre_vector", markets, rounded(metric, 9)), 0)
+        ranked_centres("country_code", "genre_vector", markets, rounded(metric, 9), {}, n_nearest=1)
         for metric in metrics.values()
     ]
     by_metric = F.map_from_arrays(F.lit(list(metrics)), F.array(*nearest))
@@ -210,5 +205,5 @@ def assign_by_metrics(
         vectors.where(F.col("country_code").isin(*markets))
         .select(*keep, by_metric.alias("by_metric"))
         .selectExpr(*keep, "explode(by_metric) AS (metric, nearest)")
-        .selectExpr(*keep, "metric", "nearest.sid AS segment_genre_id", "nearest.distance")
+        .selectExpr(*keep, "metric", "inline_outer(nearest) AS (segment_genre_id, distance)")
     )

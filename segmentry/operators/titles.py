@@ -30,6 +30,12 @@ _TITLE = ["tconst", "title", "gti"]
 _HOURS = f"sum({SECONDS}) / {SECONDS_PER_HOUR} AS hours_viewed"
 
 
+def _watched(streams: DataFrame, *columns: str) -> DataFrame:
+    """The viewing rows that name both their customer and their title, with further ``columns``."""
+    named = streams.where("gti IS NOT NULL AND customer_id IS NOT NULL")
+    return named.selectExpr(*VIEWER, "gti", *columns)
+
+
 def _labelled(streams: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each viewing row once for every distinct label of its customer in the same unload."""
     identified = streams.where("customer_id IS NOT NULL")
@@ -65,7 +71,7 @@ def top_titles_by_habit(streams: DataFrame, labels: DataFrame, k: int) -> DataFr
     # The greatest of some strings takes a sort, so the rows are first reduced by hashing: to one
     # per viewer and one per spelling, and then to one per spelling alone.
     totals = (
-        _labelled(streams.where("gti IS NOT NULL"), labels, audience)
+        _labelled(_watched(streams, "title", "seconds_viewed"), labels, audience)
         .groupingSets([[*entry, "customer_id"], [*entry, "title"]], *entry, "customer_id", "title")
         .agg(F.expr(f"sum({SECONDS}) AS seconds"))
         .groupBy(*entry, "title")
@@ -100,9 +106,8 @@ def _members(labels: DataFrame) -> DataFrame:
 
 
 def _viewers_by_segment(streams: DataFrame, members: DataFrame) -> DataFrame:
-    watched = streams.selectExpr(*VIEWER, "gti").where("gti IS NOT NULL AND customer_id IS NOT NULL")
     return (
-        salted_join(watched, members, VIEWER)
+        salted_join(_watched(streams), members, VIEWER)
         .distinct()
         .groupBy(*SEGMENT, "gti")
         .agg(
@@ -156,7 +161,7 @@ def rising_titles(
     """The ``k`` titles that gained most hours among the members that a segment had last time."""
     then = ["country_code", "prev_end", "customer_id"]
     earlier = labels.withColumnRenamed("profile_end", "prev_end").select(*then, "segment_genre_id")
-    watched = in_pairs(streams.where("gti IS NOT NULL AND customer_id IS NOT NULL"), pairs)
+    watched = in_pairs(_watched(streams, "seconds_viewed"), pairs)
     gains = (
         salted_join(watched, earlier.distinct(), then)
         .groupBy(*SEGMENT, "gti")

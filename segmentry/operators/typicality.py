@@ -20,9 +20,6 @@ FIVE_NUMBERS = {"min_prob": 0.0, **QUARTILES, "max_prob": 1.0}
 _SEGMENT = [*UNLOAD, "kind", "segment_id"]
 _PEERS = [*_SEGMENT, "is_high_streamer"]
 
-# The probabilities of a segment's members lie close together, so even fine buckets are few.
-_RESOLUTION = 2**10
-
 
 def _memberships(labels: DataFrame) -> DataFrame:
     keep = [*UNLOAD, "customer_id", "is_high_streamer"]
@@ -30,7 +27,7 @@ def _memberships(labels: DataFrame) -> DataFrame:
 
 
 def _order_statistics(labels: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
-    tall = exact_quantiles(_memberships(labels), _PEERS, list(fractions.values()), _RESOLUTION)
+    tall = exact_quantiles(_memberships(labels), _PEERS, list(fractions.values()))
     columns = (
         F.expr(f"max(IF(fraction = {fraction}D, value, NULL)) AS {name}")
         for name, fraction in fractions.items()

@@ -36,19 +36,19 @@ def vectors_and_centres(
 
 
 def scored_profiles(
-    tables: Tables, kinds: Sequence[str] = KINDS, carry: Sequence[str] = ()
+    tables: Tables, kinds: Sequence[str] = KINDS, carry: Sequence[str] = (), **options
 ) -> DataFrame:
-    """Every complete profile with its distances to the stored centroids of its market."""
-    return scoring.score(*vectors_and_centres(tables, kinds, carry), kinds)
+    """Every complete profile with its scores; ``options`` are those of ``ranked_centres``."""
+    return scoring.score(*vectors_and_centres(tables, kinds, carry), kinds, **options)
 
 
-def scored_high_streamers(tables: Tables) -> DataFrame:
-    """The same for the high streamers alone."""
+def scored_high_streamers(tables: Tables, n_nearest: int | None = None) -> DataFrame:
+    """The high streamers with their distances to the stored centroids of their market."""
     vectors, centres = vectors_and_centres(tables)
-    return scoring.score(vectors.where(HIGH_STREAMERS), centres)
+    return scoring.score(vectors.where(HIGH_STREAMERS), centres, links={}, n_nearest=n_nearest)
 
 
 def fresh_labels(tables: Tables, carry: Sequence[str] = ()) -> DataFrame:
     """Today's two segments of every complete profile, with their probabilities."""
-    labels = scoring.label(scored_profiles(tables, carry=carry))
+    labels = scoring.label(scored_profiles(tables, carry=carry, n_nearest=1))
     return labels.drop(*(f"{kind}_{part}" for kind in KINDS for part in ("vector", "scores")))

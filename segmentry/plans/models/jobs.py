@@ -49,9 +49,10 @@ def _train_per_unload(tables: Tables, kind: str, output_dir: str | None) -> Data
     scope = f"concat(country_code, '_', {date_tag('profile_end')})"
     publish_centroids(centres, kind, scope, output_folder(spark, output_dir))
 
+    scores = scoring.ranked_centres("model", "vector", models, links={}, n_nearest=1)
     members = (
         training.withColumn("model", joined_key(*UNLOAD))
-        .withColumn("nearest", F.get(scoring.ranked_centres("model", "vector", models), 0))
+        .withColumn("nearest", F.get(scores, 0))
         .selectExpr("model", *_NEAREST)
     )
     return diagnostics.describe_centres(centres, members).selectExpr(
@@ -198,7 +199,7 @@ def segment_fit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cleanly the stored segments separate today's high streamers, each and overall."""
-    members = diagnostics.members_of(scored_high_streamers(Tables(spark, data_dir)))
+    members = diagnostics.members_of(scored_high_streamers(Tables(spark, data_dir), n_nearest=1))
     scores = diagnostics.silhouettes(materialize(members), diagnostics.SEGMENTATION)
     return scores.drop("wss").withColumnRenamed("cluster_id", "segment_id")
 
@@ -211,5 +212,5 @@ def centroid_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 def centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """When to retrain: how far each segment has moved from its centroid, and on which feature."""
     tables = Tables(spark, data_dir)
-    members = diagnostics.members_of(scored_high_streamers(tables))
+    members = diagnostics.members_of(scored_high_streamers(tables, n_nearest=1))
     return diagnostics.drift(members, tables.centroids())

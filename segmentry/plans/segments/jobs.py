@@ -17,9 +17,8 @@ def link_function_scores(
 ) -> DataFrame:
     """Habit scores under sharper or softer links, with a column ``p_<link>`` for each."""
     chosen = {f"p_{name}": scoring.link_named(name) for name in links}
-    scored = scored_profiles(Tables(spark, data_dir), ["habit"])
-    keep = [*UNLOAD, "customer_id", "is_high_streamer"]
-    return scoring.probabilities(scored, "habit_scores", keep, chosen)
+    scored = scored_profiles(Tables(spark, data_dir), ["habit"], links=chosen)
+    return scored.selectExpr(*UNLOAD, "customer_id", "is_high_streamer", "inline(habit_scores)")
 
 
 def distance_metric_assignments(
@@ -65,12 +64,14 @@ def prototypical_members(spark: SparkSession, data_dir: str, k: int = 100) -> Da
 
 def borderline_members(spark: SparkSession, data_dir: str, min_ratio: float = 0.9) -> DataFrame:
     """Customers who sit between two segments, with the runner-up that they could move to."""
-    return typicality.borderline(scored_profiles(Tables(spark, data_dir)), min_ratio)
+    scored = scored_profiles(Tables(spark, data_dir), links={}, n_nearest=2)
+    return typicality.borderline(scored, min_ratio)
 
 
 def segment_genre_index(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The genres that each segment watches most out of proportion, as an aid to naming it."""
-    return segments.genre_index(scoring.label(scored_profiles(Tables(spark, data_dir))), k)
+    scored = scored_profiles(Tables(spark, data_dir), n_nearest=1)
+    return segments.genre_index(scoring.label(scored), k)
 
 
 def cross_market_segment_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.dates import tagged_date
 from segmentry.operators.markets import ProfileWindow, Unload
-from segmentry.operators.scoring import SCORES_TYPE
+from segmentry.operators.scoring import scores_type
 from segmentry.schema import KINDS, LABEL_FILE_FIELDS, SCORE_FIELDS
 from segmentry.sources.files import Files
 from segmentry.sources.partitioned import PartitionedTable, in_partitions
@@ -25,7 +25,7 @@ _MEMBER_FIELDS = {
 }
 _SCORED_FIELDS = {
     **_MEMBER_FIELDS,
-    **{f"{kind}_scores": SCORES_TYPE for kind in KINDS},
+    **{f"{kind}_scores": scores_type() for kind in KINDS},
     "minutes_viewed": "double",
     "titles_viewed": "int",
     "days_active_rate": "double",

@@ -63,27 +63,27 @@ def test_a_measure_without_range_drops_every_row_and_is_reported(spark):
     assert (report.n_high_dropped, report.n_low_dropped, report.n_rows) == (2, 1, 3)
 
 
-@pytest.fixture(scope="module")
-def scored(spark):
+def scored(spark, **options):
     centres = scoring.Centres(np.array([9, 4, 7]), np.array([[4.0], [4.0], [1.0]]))
     vectors = spark.createDataFrame(
         [(1, "XA", [3.0]), (2, "XA", [1.0]), (3, "XB", [3.0])],
         "customer_id bigint, country_code string, genre_vector array<double>",
     )
-    return scoring.score(vectors, {"genre": {"XA": centres}}, ["genre"])
+    return scoring.score(vectors, {"genre": {"XA": centres}}, ["genre"], **options)
 
 
-def test_the_earlier_of_two_equal_centroids_wins_and_a_market_without_any_gives_no_label(scored):
-    labels = scoring.label(scored, ["genre"]).select("segment_genre_id", "genre_probability")
-    assert [tuple(row) for row in labels.collect()] == [(9, 0.4), (7, None)]
+@pytest.mark.parametrize("n_nearest", [None, 1])
+def test_the_earlier_of_equal_centroids_wins_and_no_centroid_gives_no_label(spark, n_nearest):
+    labels = scoring.label(scored(spark, n_nearest=n_nearest), ["genre"])
+    assert labels.select("segment_genre_id", "genre_probability").collect() == [(9, 0.4), (7, None)]
 
 
 @pytest.mark.parametrize(
     "link, far_affinity", [("inverse", 1 / 2), ("sqre_inverse", 1 / 4), ("sqrt_inverse", 2**-0.5)]
 )
-def test_links_share_out_probability_except_on_a_centroid(scored, link, far_affinity):
+def test_links_share_out_probability_except_on_a_centroid(spark, link, far_affinity):
     links = {"p": scoring.link_named(link)}
-    rows = scoring.probabilities(scored, "genre_scores", ["customer_id"], links).collect()
+    rows = scored(spark, links=links).selectExpr("inline(genre_scores)").collect()
     shares = np.array([1, 1, far_affinity]) / (2 + far_affinity)
     assert [row.p for row in rows[:3]] == pytest.approx(shares)
     assert [(row.distance, row.p) for row in rows[3:]] == [(0, None), (3, None), (3, None)]
