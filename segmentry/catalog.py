@@ -15,9 +15,11 @@ from segmentry.plans.text import jobs as text
 from segmentry.plans.titles import jobs as titles
 from segmentry.streaming import jobs as streaming
 
+_MODULES = (refresh, deliveries, profiles, segments, models, history, titles, text, streaming)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (refresh, deliveries, profiles, segments, models, history, titles, text, streaming)
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and not name.startswith("_")

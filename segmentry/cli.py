@@ -95,7 +95,7 @@ def _add_run_arguments(parser: argparse.ArgumentParser) -> None:
     add("--result", metavar="PATH", help="a new Parquet table for the result; else it is shown")
     parameter = {"dest": "parameters", "action": "append", "default": []}
     add("--set", type=_json_parameter, metavar="NAME=JSON", help="a parameter", **parameter)
-    add("--use", type=_object_parameter, metavar="NAME=MODULE:OBJECT", help="a plug-in", **parameter)
+    add("--use", type=_object_parameter, metavar="NAME=MODULE:NAME", help="a plug-in", **parameter)
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:

@@ -1,9 +1,12 @@
-"""Sorting texts under the concepts that they are closest to in meaning."""
+"""Sorting texts by meaning: under known concepts, or into themes found among the texts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.operators.clustering import train_centres
 from segmentry.operators.neighbours import with_neighbours
+from segmentry.operators.ranking import top_k
+from segmentry.operators.scoring import nearest_of_each
 from segmentry.operators.wordpieces import PieceEncoder
 
 
@@ -28,3 +31,28 @@ def with_concepts(records: DataFrame, concepts: DataFrame, encoder: PieceEncoder
     return with_neighbours(queries, concepts, 1).select(
         *records.columns, nearest["id"].alias("concept_id"), similarity(nearest["cosine"])
     )
+
+
+def with_themes(texts: DataFrame, k: int) -> DataFrame:
+    """Add the ``cluster_no`` of each stored ``vector`` among ``k`` themes, and its ``distance``.
+
+    Both are null for a row without a vector.
+    """
+    encoded = texts.where("vector IS NOT NULL")
+    nearest = nearest_of_each("vector", {"themes": train_centres(encoded, k)})["themes"]
+    placed = encoded.withColumn("nearest", nearest)
+    everyone = placed.unionByName(texts.where("vector IS NULL"), allowMissingColumns=True)
+    return everyone.selectExpr(*texts.columns, "int(nearest.sid) AS cluster_no", "nearest.distance")
+
+
+def theme_examples(texts: DataFrame, n_examples: int) -> DataFrame:
+    """The size of every theme, beside the distinct summaries that lie nearest to its centre."""
+    members = texts.where("cluster_no IS NOT NULL")
+    sizes = members.groupBy("cluster_no").agg(F.expr("count(*) AS n_records"))
+    distinct = members.groupBy("cluster_no", "summary").agg(
+        F.expr("count(*) AS n_copies"), F.expr("min(distance) AS distance")
+    )
+    examples = top_k(distinct, ["cluster_no"], "round(distance, 9), summary", n_examples)
+    return examples.join(sizes, "cluster_no").select(
+        "cluster_no", "n_records", "rank", "summary", "n_copies", "distance"
+    )

@@ -225,7 +225,8 @@ def current_labels(labels: DataFrame) -> DataFrame:
     together with further labels.
     """
     winner = """min(struct(
-        -unix_date(as_of), segment_genre_id, segment_habit_id, -is_high_streamer AS level, as_of))"""
+        -unix_date(as_of), segment_genre_id, segment_habit_id, -is_high_streamer AS level, as_of
+    ))"""
     return (
         labels.groupBy(*CUSTOMER)
         .agg(F.expr(f"{winner} AS winner"), F.expr("min(first_seen) AS first_seen"))

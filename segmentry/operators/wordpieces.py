@@ -1,10 +1,12 @@
 """Encoding text with a pretrained vocabulary of word pieces.
 
 The vocabulary has a fixed size and is broadcast, so encoding needs no shuffle. Spark splits texts
-into words; a task then cuts each distinct word of a batch once, however often it occurs.
+into words; a task then cuts each distinct word once, and remembers the cuts of recent words.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from segmentry.operators.bounded import collect_model
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN = -1
 UNKNOWN_SCORE = -100.0
+REMEMBERED_WORDS = 2**17
 
 # Maps a piece to its position and score, and any other beginning of a piece to None.
 Vocabulary = dict[str, tuple[int, float] | None]
@@ -54,13 +57,37 @@ def cut_word(word: str, vocabulary: Vocabulary) -> list[int]:
     return positions
 
 
-def _cut_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """For every token of a batch of word lists, in order: its row and its piece's position."""
-    occurrences = texts.flatten().dictionary_encode()
-    cuts = [cut_word(word, vocabulary) for word in occurrences.dictionary.to_pylist()]
-    tokens = pa.array(cuts, pa.large_list(pa.int32())).take(occurrences.indices)
-    word_rows = np.repeat(np.arange(len(texts)), pc.list_value_length(texts))
-    return np.repeat(word_rows, pc.list_value_length(tokens)), tokens.flatten().to_numpy()
+class _Tokens(NamedTuple):
+    """Every token of a batch of texts, in order: its text's row and its piece's position."""
+
+    n_texts: int
+    rows: np.ndarray
+    positions: np.ndarray
+
+    def counts(self) -> np.ndarray:
+        """The number of tokens in each text."""
+        return np.bincount(self.rows, minlength=self.n_texts)
+
+
+def _cut_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[_Tokens]:
+    cut = lru_cache(REMEMBERED_WORDS)(partial(cut_word, vocabulary=vocabulary))
+    for texts in batches:
+        occurrences = texts.flatten().dictionary_encode()
+        cuts = [cut(word) for word in occurrences.dictionary.to_pylist()]
+        tokens = pa.array(cuts, pa.large_list(pa.int32())).take(occurrences.indices)
+        word_rows = np.repeat(np.arange(len(texts)), pc.list_value_length(texts))
+        rows = np.repeat(word_rows, pc.list_value_length(tokens))
+        yield _Tokens(len(texts), rows, tokens.flatten().to_numpy())
+
+
+def _unit_sums(tokens: _Tokens, axes: np.ndarray) -> pa.Array:
+    """The summed weights of each text's known tokens at length 1, or null where that is zero."""
+    is_known = tokens.positions != UNKNOWN
+    rows, positions = tokens.rows[is_known], tokens.positions[is_known].astype(np.intp)
+    sums = np.column_stack([np.bincount(rows, axis[positions], tokens.n_texts) for axis in axes])
+    has_vector = sums.any(axis=1)
+    values = pa.array(unit_rows(sums[has_vector]).ravel())
+    return as_lists(values, has_vector * len(axes), empty_as_null=True)
 
 
 class PieceEncoder:
@@ -81,11 +108,11 @@ class PieceEncoder:
         assets = self._assets
 
         @batch_udf("array<bigint>")
-        def piece_ids(texts: pa.Array) -> pa.Array:
+        def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary, ids, _ = assets.value
-            rows, positions = _cut_texts(texts, vocabulary)
-            values = pa.array(ids[positions], mask=positions == UNKNOWN)
-            return as_lists(values, np.bincount(rows, minlength=len(texts)))
+            for tokens in _cut_batches(batches, vocabulary):
+                values = pa.array(ids[tokens.positions], mask=tokens.positions == UNKNOWN)
+                yield as_lists(values, tokens.counts())
 
         return piece_ids(words(text))
 
@@ -97,16 +124,11 @@ class PieceEncoder:
         assets = self._assets
 
         @batch_udf("struct<n_tokens: int, embedding: array<double>>")
-        def sentence_vectors(texts: pa.Array) -> pa.Array:
-            vocabulary, _, weights = assets.value
-            rows, positions = _cut_texts(texts, vocabulary)
-            n_tokens = pa.array(np.bincount(rows, minlength=len(texts)), pa.int32())
-            rows, known = rows[positions != UNKNOWN], positions[positions != UNKNOWN]
-            sums = np.column_stack([np.bincount(rows, axis[known], len(texts)) for axis in weights])
-            has_vector = sums.any(axis=1)
-            values = pa.array(unit_rows(sums[has_vector]).ravel())
-            vectors = as_lists(values, has_vector * len(weights), empty_as_null=True)
-            return pa.StructArray.from_arrays([n_tokens, vectors], ["n_tokens", "embedding"])
+        def sentence_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary, _, axes = assets.value
+            for tokens in _cut_batches(batches, vocabulary):
+                fields = [pa.array(tokens.counts(), pa.int32()), _unit_sums(tokens, axes)]
+                yield pa.StructArray.from_arrays(fields, ["n_tokens", "embedding"])
 
         encoded = frame.withColumn("_encoded", sentence_vectors(words(text)))
         return encoded.select(*frame.columns, "_encoded.*")

@@ -5,8 +5,11 @@ They read the table ``unload_lines``, or with ``delivery_dir`` the delivered fil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentry.plans.refresh import steps
+from segmentry.schema import UNLOAD
 from segmentry.sources import deliveries
 from segmentry.sources.delimited import read_delivery
+from segmentry.sources.partitioned import touched_by
 from segmentry.sources.tables import Tables
 from segmentry.workspace import output_folder
 
@@ -46,6 +49,25 @@ def profile_unload_ingest(
     return deliveries.PROFILES.accepted(spark, folder, delivery_no)
 
 
+def delivery_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delivery_no: int = 0,
+    delivery_dir: str | None = None,
+) -> DataFrame:
+    """From raw profile lines to stored scores and labels: load a delivery and run step one on it.
+
+    Late lines shift the statistics of their unload, so all of its rows are scored again with them.
+    """
+    folder = output_folder(spark, output_dir)
+    added = profile_unload_ingest(spark, data_dir, folder, delivery_no, delivery_dir)
+    earlier = Tables(spark, data_dir).optional("viewer_profiles")
+    known = earlier.union(deliveries.PROFILES.accepted(spark, folder).selectExpr(*earlier.columns))
+    profiles = known.where(touched_by(added, UNLOAD))
+    return steps.score_all(Tables(spark, data_dir, {"viewer_profiles": profiles}), folder)
+
+
 def unload_validation_report(
     spark: SparkSession, data_dir: str, delivery_dir: str | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from segmentry.schema import SCORE_FIELDS, TABLES, UNLOAD
 from segmentry.session import run_concurrently
 from segmentry.sources import publications
 from segmentry.sources.partitioned import PartitionedTable
-from segmentry.sources.refresh_store import WINDOW, RefreshStore, in_windows
+from segmentry.sources.refresh_store import WINDOW, RefreshStore
 from segmentry.sources.tables import Tables
 from segmentry.workspace import materialize, output_folder
 
@@ -40,12 +40,7 @@ def quarterly_refresh(
 
 def segment_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Step one: score all profiles, store scores and labels, and return the stored labels."""
-    tables, store = Tables(spark, data_dir), RefreshStore(spark, output_folder(spark, output_dir))
-    windows = tables.windows("viewer_profiles")
-    steps.score_step(tables, store, windows)
-    labels = store.labels.read().where(in_windows(windows))
-    label = ["customer_id", "segment_habit_id", "segment_genre_id", "is_high_streamer"]
-    return labels.selectExpr(*UNLOAD, "profile_begin", *label)
+    return steps.score_all(Tables(spark, data_dir), output_folder(spark, output_dir))
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ each step together, in one scan; the outcome is that of refreshing them one by o
 """
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import cached_property, partial, reduce
 
@@ -18,6 +18,7 @@ from segmentry.operators.bounded import collect_parameters, settle
 from segmentry.operators.markets import (
     Market,
     ProfileWindow,
+    Unload,
     preceded,
     setting,
     unloads_of,
@@ -30,7 +31,7 @@ from segmentry.schema import TABLES, UNLOAD
 from segmentry.session import run_concurrently
 from segmentry.sources import publications
 from segmentry.sources.partitioned import in_partitions, partitions_of
-from segmentry.sources.refresh_store import WINDOW, RefreshStore, in_windows, window_partitions
+from segmentry.sources.refresh_store import WINDOW, RefreshStore, window_partitions
 from segmentry.sources.tables import Tables
 from segmentry.workspace import materialize
 
@@ -67,39 +68,48 @@ def score_step(tables: Tables, store: RefreshStore, windows: Sequence[ProfileWin
     for window in windows:
         store.begin_scoring(window)
     store.scored_profiles.replace_partitions(scored, partitions)
-    stored = store.scored_profiles.read().where(in_windows(windows))
+    stored = store.scored_profiles.read(partitions)
     counts, *_ = run_concurrently(
         tables.spark,
         [
-            lambda: _count_outcomes(stored, stats),
+            lambda: _count_rows(stored, stats),
             lambda: store.labels.replace_partitions(scoring.label(stored), partitions),
             lambda: store.write_scores(scoring.score_rows(stored, WINDOW), windows),
         ],
     )
     for window in windows:
-        outcome = {name: counts[window.unload, name] for name in _OUTCOMES}
+        own = counts[window.unload]
+        outcome = {
+            "n_labels": own["labelled"],
+            "n_high_dropped": own["high"] - own["high_kept"],
+            "n_low_dropped": own["low"] - own["low_kept"],
+        }
         store.finish_scoring(window, **outcome)
         log.info("scored %s %s: %s", window.country_code, window.window_tag, outcome)
 
 
-# Each outcome is the sum of a figure from the statistics and one from the scored rows.
-_OUTCOMES = {
-    "n_labels": ("0", "count_if(size(genre_scores) > 0 AND size(habit_scores) > 0)"),
-    "n_high_dropped": ("n_high", "-count_if(is_high_streamer = 1)"),
-    "n_low_dropped": ("n_low", "-count_if(is_high_streamer = 0)"),
-}
+def _count_rows(scored: DataFrame, stats: DataFrame) -> dict[Unload, Counter]:
+    """Per unload: the high and low streamers, those kept as complete, and those labelled."""
+    flagged = stats.selectExpr(*UNLOAD, "n_high AS high", "n_low AS low")
+    kept = scored.groupBy(*UNLOAD).agg(
+        F.expr("count_if(is_high_streamer = 1) AS high_kept"),
+        F.expr("count_if(is_high_streamer = 0) AS low_kept"),
+        F.expr("count_if(size(genre_scores.sid) * size(habit_scores.sid) > 0) AS labelled"),
+    )
+    counts = defaultdict(Counter)
+    for row in collect_parameters(flagged, "unloads") + collect_parameters(kept, "unloads"):
+        figures = row.asDict()
+        counts[figures.pop("country_code"), figures.pop("profile_end")].update(figures)
+    return counts
 
 
-def _count_outcomes(scored: DataFrame, stats: DataFrame) -> Counter:
-    """By unload and outcome: the labelled rows, and the flagged ones dropped as incomplete."""
-    of_stats, of_rows = zip(*_OUTCOMES.values())
-    flagged = stats.selectExpr(*UNLOAD, *of_stats)
-    kept = scored.groupBy(*UNLOAD).agg(*map(F.expr, of_rows))
-    counts = Counter()
-    for country_code, profile_end, *figures in collect_parameters(kept.union(flagged), "unloads"):
-        for name, figure in zip(_OUTCOMES, figures):
-            counts[(country_code, profile_end), name] += figure
-    return counts
+def score_all(tables: Tables, folder: str) -> DataFrame:
+    """Run step one for every unload of the profile table, and return the labels that it stored."""
+    store, windows = RefreshStore(tables.spark, folder), tables.windows("viewer_profiles")
+    score_step(tables, store, windows)
+    labels = store.labels.read(window_partitions(windows))
+    label = ["customer_id", "segment_habit_id", "segment_genre_id", "is_high_streamer"]
+    return labels.selectExpr(*UNLOAD, "profile_begin", *label)
 
 
 def unscored(store: RefreshStore, windows: Sequence[ProfileWindow]) -> list[ProfileWindow]:
@@ -136,11 +146,10 @@ class ReportStep:
             raise RuntimeError(f"scoring has not finished for {window_partitions(unfinished)}")
         self._tables, self._store, self._markets = tables, store, tables.markets
         self._windows = [w for w in windows if store.finished_scoring(w.unload).n_labels]
-        self._stored_labels = store.labels.read()
-        self._labels = self._stored_labels.where(in_windows(self._windows))
+        self._labels = store.labels.read(window_partitions(self._windows))
 
     def _labels_with_measures(self) -> DataFrame:
-        return scoring.label(self._store.scored_profiles.read().where(in_windows(self._windows)))
+        return scoring.label(self._store.scored_profiles.read(window_partitions(self._windows)))
 
     def _publish(self, report: publications.Report, rows: DataFrame) -> list[str]:
         return report.publish(rows, self._markets, self._store.folder, self._windows)
@@ -159,7 +168,7 @@ class ReportStep:
         }
         archive = self._tables.optional("label_archive")
         archived = archive.where(in_partitions(UNLOAD, wanted - set(stored)))
-        fresh = self._stored_labels.where(in_partitions(WINDOW, stored.values()))
+        fresh = self._store.labels.read(stored.values())
         labels = fresh.selectExpr(*LABEL_COLUMNS).union(archived.selectExpr(*LABEL_COLUMNS))
         pairs = preceded(self._windows, {*stored, *partitions_of(archived, UNLOAD)})
         return materialize(history.transitions(labels, pairs))

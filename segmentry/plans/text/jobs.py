@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.numeric import is_finite
 from segmentry.functions.text import words
-from segmentry.operators import clustering, encoders, matrices, neighbours, scoring
+from segmentry.operators import concepts, encoders, matrices, neighbours
 from segmentry.operators.balance import spread
 from segmentry.operators.bounded import lookup, settle
-from segmentry.operators.concepts import as_corpus, similarity, with_concepts
+from segmentry.operators.concepts import as_corpus, similarity
 from segmentry.operators.requests import RECORD, distinct_requests, read_records
 from segmentry.operators.translation import Translator, translated
 from segmentry.operators.wordpieces import PieceEncoder
@@ -89,8 +89,8 @@ def pretrained_sentence_embeddings(
 def similar_titles(tables: Tables, k: int) -> DataFrame:
     """``concept_id, rank, gti, cosine`` for the ``k`` plots nearest to each concept pitch."""
     encoder = _encoder(tables)
-    concepts = settle(as_corpus(tables["concept_pitches"], "concept_id", encoder))
-    matches = neighbours.best_matches(concepts, as_corpus(_plots(tables), "gti", encoder), k)
+    pitches = settle(as_corpus(tables["concept_pitches"], "concept_id", encoder))
+    matches = neighbours.best_matches(pitches, as_corpus(_plots(tables), "gti", encoder), k)
     return matches.withColumnsRenamed({"id": "concept_id", "neighbour_id": "gti"})
 
 
@@ -129,21 +129,27 @@ def answer_concept_sorting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort each open-ended answer under the known concept that it is closest to in meaning."""
     tables = Tables(spark, data_dir)
     encoder = _encoder(tables)
-    concepts = settle(as_corpus(tables["concept_pitches"], "concept_id", encoder))
-    answers = with_concepts(_answers(tables), concepts, encoder)
+    pitches = settle(as_corpus(tables["concept_pitches"], "concept_id", encoder))
+    answers = concepts.with_concepts(_answers(tables), pitches, encoder)
     return answers.selectExpr(*RECORD, "concept_id", "similarity")
 
 
+def _answers_with_themes(tables: Tables, k: int, keep: Sequence[str]) -> DataFrame:
+    answers = _encoder(tables).encode(_answers(tables)).selectExpr(*keep, "embedding AS vector")
+    return concepts.with_themes(materialize(answers), k).drop("vector")
+
+
 def open_ended_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Sort open-ended answers into ``k`` themes that are found from the answers themselves."""
-    tables = Tables(spark, data_dir)
-    answers = _encoder(tables).encode(_answers(tables))
-    answers = materialize(answers.selectExpr(*RECORD, "embedding AS vector"))
-    encoded = answers.where("vector IS NOT NULL")
-    themes = {"themes": clustering.train_centres(encoded, k)}
-    placed = encoded.withColumn("nearest", scoring.nearest_of_each("vector", themes)["themes"])
-    everyone = placed.unionByName(answers.where("vector IS NULL"), allowMissingColumns=True)
-    return everyone.selectExpr(*RECORD, "int(nearest.sid) AS cluster_no", "nearest.distance")
+    return _answers_with_themes(Tables(spark, data_dir), k, RECORD)
+
+
+def open_ended_theme_examples(
+    spark: SparkSession, data_dir: str, k: int = 12, n_examples: int = 5
+) -> DataFrame:
+    """The size and the most central answers of each of ``k`` themes, as an aid to naming them."""
+    answers = _answers_with_themes(Tables(spark, data_dir), k, ["summary"])
+    return concepts.theme_examples(answers, n_examples)
 
 
 def document_word_matrix(

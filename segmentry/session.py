@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches and vector means of a few thousand groups fit in a task without a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task that has rows of only a few markets and dates writes them without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

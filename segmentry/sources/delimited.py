@@ -37,7 +37,7 @@ def read_lookup(spark: SparkSession, path: str, table: str, country_code: str) -
             "line_no": F.monotonically_increasing_id() + 1,
         }
     )
-    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in TABLES[table].items()))
+    return rows.selectExpr(*(f"{kind}({name}) AS {name}" for name, kind in TABLES[table].items()))
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:

@@ -158,7 +158,8 @@ def centroid_values(lines: DataFrame) -> DataFrame:
     that is empty, unreadable or absent is null.
     """
     path = rf"r'\Acentroids/([A-Za-z]{{2}})_({'|'.join(KINDS)})\.csv\z'"
-    rows = lines.where(f"file_path LIKE 'centroids/%' AND file_path RLIKE {path} AND line_text <> ''")
+    in_centroid_file = f"startswith(file_path, 'centroids/') AND file_path RLIKE {path}"
+    rows = lines.where(f"{in_centroid_file} AND line_text <> ''")
     headers = rows.groupBy("file_path").agg(
         F.expr("min(line_no) AS header_no"),
         F.expr("split(lower(min_by(line_text, line_no)), ',') AS headings"),

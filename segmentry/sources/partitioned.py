@@ -65,11 +65,15 @@ class PartitionedTable:
         levels = (f"{column}={value}" for column, value in zip(self.partition_by, partition))
         return "/".join([self.path, *levels])
 
-    def read(self) -> DataFrame:
-        """All stored rows, or none if the table has never been written."""
-        if not self.exists():
+    def read(self, partitions: Iterable[tuple] = ((),)) -> DataFrame:
+        """The rows of these partitions, by default of all. Other folders are not even listed.
+
+        A partition may be named by its leading values alone, and need not exist.
+        """
+        folders = list(filter(Files(self.spark).exists, map(self.folder_of, partitions)))
+        if not folders:
             return empty_frame(self.spark, self.fields)
-        rows = self.spark.read.load(self.path, self.file_format, ddl(self.fields))
+        rows = self.spark.read.load(folders, self.file_format, ddl(self.fields), basePath=self.path)
         return rows.selectExpr(*self.fields)
 
     def replace_partitions(self, frame: DataFrame, due: Iterable[tuple] = ()) -> None:
@@ -117,8 +121,7 @@ class BatchLog:
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
-        chosen = "true" if batch_id is None else f"batch_id = {batch_id:d}"
-        return self._all_batches().read().where(chosen).drop("batch_id")
+        return self._all_batches().read([() if batch_id is None else (batch_id,)]).drop("batch_id")
 
     def before(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """What earlier batches stored in the partitions that ``batch`` has rows in."""

@@ -11,7 +11,7 @@ from segmentry.operators.markets import ProfileWindow, Unload
 from segmentry.operators.scoring import scores_type
 from segmentry.schema import KINDS, LABEL_FILE_FIELDS, SCORE_FIELDS
 from segmentry.sources.files import Files
-from segmentry.sources.partitioned import PartitionedTable, in_partitions
+from segmentry.sources.partitioned import PartitionedTable
 
 WINDOW = ["country_code", "window_tag"]
 
@@ -40,7 +40,7 @@ _LABEL_FIELDS = {
 
 
 class Manifest(NamedTuple):
-    """What the scoring of one unload left behind. ``sizes`` has the bytes in each of its folders."""
+    """What the scoring of one unload left behind. ``sizes`` has the bytes in each folder."""
 
     window_tag: str
     n_labels: int
@@ -54,9 +54,8 @@ def window_partitions(windows: Iterable[ProfileWindow]) -> list[tuple[str, str]]
     return [(window.country_code, window.window_tag) for window in windows]
 
 
-def in_windows(windows: Iterable[ProfileWindow]) -> str:
-    """A filter for the stored rows of these refreshes."""
-    return in_partitions(WINDOW, window_partitions(windows))
+def _score_partitions(windows: Iterable[ProfileWindow]) -> list[tuple[str, str, str]]:
+    return [(kind, *partition) for partition in window_partitions(windows) for kind in KINDS]
 
 
 class RefreshStore:
@@ -83,12 +82,11 @@ class RefreshStore:
 
     def write_scores(self, scores: DataFrame, windows: Iterable[ProfileWindow]) -> None:
         """Replace both score tables of these windows with headerless shards of five fields."""
-        due = [(kind, *partition) for partition in window_partitions(windows) for kind in KINDS]
-        self._scores.replace_partitions(scores, due)
+        self._scores.replace_partitions(scores, _score_partitions(windows))
 
     def read_scores(self, windows: Iterable[ProfileWindow]) -> DataFrame:
         """The score files of these windows, with the kind and the unload of their folder."""
-        rows = self._scores.read().where(in_windows(windows))
+        rows = self._scores.read(_score_partitions(windows))
         return rows.selectExpr("*", f"{tagged_date('right(window_tag, 8)')} AS profile_end")
 
     def write_label_folders(self, labels: DataFrame) -> None:
@@ -97,8 +95,7 @@ class RefreshStore:
 
     def read_label_folders(self, unloads: Iterable[Unload]) -> DataFrame:
         """The labels with quartiles of these unloads."""
-        chosen = in_partitions(self._label_folders.partition_by, unloads)
-        return self._label_folders.read().where(chosen).drop("market")
+        return self._label_folders.read(unloads).drop("market")
 
     def _manifest_path(self, unload: Unload) -> str:
         country_code, profile_end = unload

@@ -25,17 +25,20 @@ class Tables:
     replacements: Mapping[str, DataFrame] = field(default_factory=dict)
     market: Market | None = None
 
+    def __post_init__(self):
+        self._opened = dict(self.replacements)
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.replacements:
-            return self.replacements[name]
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(self._path(name))
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(ddl(TABLES[name])).parquet(self._path(name))
+        return self._opened[name]
 
     def optional(self, name: str) -> DataFrame:
         """A table that a new installation need not have yet; empty if it is not there."""
-        if name in self.replacements or Files(self.spark).exists(self._path(name)):
+        if name in self._opened or Files(self.spark).exists(self._path(name)):
             return self[name]
         return empty_frame(self.spark, TABLES[name])
 

@@ -91,7 +91,8 @@ def streaming_genre_scoring(
     """Give each profile its genre segment as it arrives, without waiting for the next refresh."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/genre_scoring"
     vectors = features.genre_vectors(tables.stream("viewer_profiles", max_bytes))
-    scored = scoring.score(vectors, scoring.stored_centres(tables.centroids(["genre"])), ["genre"])
+    centres = scoring.stored_centres(tables.centroids(["genre"]))
+    scored = scoring.score(vectors, centres, ["genre"], n_nearest=1)
     labels = scoring.label(scored, ["genre"]).selectExpr(
         *UNLOAD,
         "customer_id",

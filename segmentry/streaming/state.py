@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from segmentry.schema import UNLOAD, ddl
 from segmentry.sources.files import Files, OwnFolder
-from segmentry.sources.partitioned import BatchLog, PartitionedTable, touched_by
+from segmentry.sources.partitioned import BatchLog, PartitionedTable, partitions_of
 
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str) -> None:
@@ -70,7 +70,7 @@ def merge_stream(
         entry = journal.find(batch_id)
         if entry is None:
             changes = changes_of(batch, batch_id)
-            stored = table.read().where(touched_by(changes, table.partition_by))
+            stored = table.read(partitions_of(changes, table.partition_by))
             entry = journal.write(combine(changes.union(stored.select(*changes.columns))), batch_id)
         table.replace_partitions(table.spark.read.schema(ddl(table.fields)).parquet(entry))
 

@@ -28,7 +28,8 @@ class Run(NamedTuple):
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as it would with a lost executor.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
@@ -56,9 +57,20 @@ def odd_dir(folders) -> str:
     return folders["odd"]
 
 
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: "run" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_runs_early(request):
+    """One small job leaves most cores idle, so the runs go on beside the tests that come first."""
+    if any("run" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("runs")
+
+
 @pytest.fixture(scope="session")
 def runs(request, spark, folders):
-    """Start every run that a selected test needs. One small job alone leaves most cores idle."""
+    """Every run that a selected test needs, as a future."""
 
     def start(job: str, tables: str) -> Run:
         frame = JOBS[job](spark, folders[tables])

@@ -2,12 +2,13 @@
 
 import csv
 import json
+import os
 import shutil
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
-from segmentry.operators import scoring
 from segmentry.plans.refresh import jobs, steps
 from segmentry.sources.refresh_store import RefreshStore
 from segmentry.sources.tables import Tables
@@ -118,8 +119,7 @@ def test_a_second_run_leaves_the_same_outputs(spark, odd_dir, refreshed, own_cop
     listed = jobs.quarterly_refresh(spark, odd_dir, str(own_copy))
     assert_same_rows(listed.toArrow(), stated(odd_dir, "quarterly_refresh"))
     for folder in ("reports", "label_files"):
-        before, after = ({p.name for p in (root / folder).iterdir()} for root in (refreshed, own_copy))
-        assert before == after
+        assert sorted(os.listdir(own_copy / folder)) == sorted(os.listdir(refreshed / folder))
 
 
 def test_a_rerun_replaces_only_its_own_windows_even_with_nothing(spark, own_copy, tmp_path):
@@ -166,11 +166,16 @@ def test_step_two_does_not_start_if_step_one_fails(spark, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
-def test_stored_labels_agree_with_the_stored_scores(spark, refreshed):
-    store = RefreshStore(spark, str(refreshed))
-    labels = store.labels.read()
-    relabelled = scoring.label(store.scored_profiles.read()).select(*labels.columns)
-    assert_same_rows(labels.toArrow(), relabelled.toArrow())
+def test_tasks_that_are_lost_halfway_leave_no_doubled_rows(spark, odd_dir, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+
+    profiles = Tables(spark, odd_dir)["viewer_profiles"]
+    unsteady = {"viewer_profiles": profiles.mapInArrow(lose_first_attempt, profiles.schema)}
+    labels = steps.score_all(Tables(spark, odd_dir, unsteady), str(tmp_path))
+    assert_same_rows(labels.toArrow(), stated(odd_dir, "segment_refresh"))
 
 
 def test_writing_a_refresh_into_the_label_store_again_changes_nothing(spark, odd_dir, tmp_path):

@@ -1,5 +1,6 @@
 """Reading delivered files, publishing single files, and the shared folder."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from segmentry.sources.files import Files
 from segmentry.sources.partitioned import in_partitions
 from segmentry.sources.tables import Tables
 from tests import samples
-from tests.compare import stated
+from tests.compare import assert_same_rows, stated
 
 
 def test_rejected_lines_are_kept_with_their_reason(spark, odd_dir, tmp_path):
@@ -110,3 +111,23 @@ def test_a_cluster_must_name_its_shared_folder():
     assert workspace.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster_session({}))
+
+
+def test_a_delivery_is_scored_together_with_the_rows_its_unloads_have(spark, tmp_path):
+    june = date(2024, 6, 30)
+    unloads = {samples.MARCH: range(500, 530), june: range(20)}
+    lines = [
+        (f"profiles_mkt1_XA_{end:%Y%m%d}/a.tsv", n, samples.profile_line(n))
+        for end, customers in unloads.items()
+        for n in customers
+    ]
+    delivered = [samples.profile(n) | {"profile_end": end} for end in unloads for n in unloads[end]]
+    tables = samples.odd_tables()
+    earlier = [
+        row
+        for row in tables["viewer_profiles"]
+        if (row["country_code"], row["profile_end"]) == ("XA", samples.MARCH)
+    ]
+    raw = samples.write(tmp_path / "raw", tables | {"unload_lines": lines})
+    loaded = samples.write(tmp_path / "loaded", tables | {"viewer_profiles": earlier + delivered})
+    assert_same_rows(jobs.delivery_refresh(spark, raw).toArrow(), stated(loaded, "segment_refresh"))

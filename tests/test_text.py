@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from segmentry.operators import requests, wordpieces
+from segmentry.operators import concepts, requests, wordpieces
 from segmentry.operators.wordpieces import UNKNOWN, UNKNOWN_SCORE, WORD_START
 from segmentry.plans.text import jobs
 from segmentry.sources.tables import Tables
@@ -143,3 +143,21 @@ def test_only_foreign_records_with_words_are_translated(spark, odd_dir):
     assert len(rows) == stated(odd_dir, "request_embeddings").num_rows
     for _, _, language, text, english in rows:
         assert english == (f"{language}>en:{text}" if text.strip() and language != "en" else text)
+
+
+def test_theme_examples_are_distinct_and_nearest_first(spark):
+    rows = [(0, "far", 0.9), (0, "b", 0.2), (0, "a", 0.2), (0, "a", 0.2), (1, "c", 0.0)]
+    texts = spark.createDataFrame([*rows, (None, "", None)], ["cluster_no", "summary", "distance"])
+    assert sorted(concepts.theme_examples(texts, 2).collect()) == [
+        (0, 4, 1, "a", 2, 0.2),
+        (0, 4, 2, "b", 1, 0.2),
+        (1, 1, 1, "c", 1, 0.0),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["odd", "given"])
+@pytest.mark.parametrize("job", ["open_ended_theme_examples"])
+def test_themes_account_for_every_answer_with_a_vector(run):
+    sizes = [row["n_records"] for row in run.rows.to_pylist() if row["rank"] == 1]
+    assert len(sizes) == 12
+    assert sum(sizes) == stated(run.folder, "request_embeddings").drop_null().num_rows
