@@ -11,13 +11,35 @@ HOT_KEY_ROWS = 50_000
 _SAMPLES_PER_HOT_KEY = 25
 
 
+def _with_salt(rows: DataFrame, hot_keys: DataFrame, salt: str) -> DataFrame:
+    keys = hot_keys.drop("_n_salts").columns
+    marks = lookup(hot_keys).withColumnsRenamed({key: f"_{key}" for key in keys})
+    is_hot = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
+    return rows.join(marks, is_hot, "left").selectExpr(*rows.columns, f"{salt} AS _salt")
+
+
+def split_hot_rows(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    """Give each row a ``_salt`` below the ``_n_salts`` of its key in ``hot_keys``, or else 0.
+
+    The salt follows from the row's values and its partition, so a task that is run again sends
+    every row where it went before. It reads all columns: select the needed ones first.
+    """
+    content = f"xxhash64({', '.join(rows.columns)}, spark_partition_id())"
+    return _with_salt(rows, hot_keys, f"IF(_n_salts IS NULL, 0, pmod({content}, _n_salts))")
+
+
+def copy_hot_rows(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    """Each row once for every ``_salt`` that :func:`split_hot_rows` can give to its key."""
+    return _with_salt(rows, hot_keys, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
+
+
 def _hottest_keys(facts: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
-    """The hot keys as ``_<key>``, from a thin sample, each with the ``_n_salts`` that it needs."""
+    """The hot keys, from a thin sample, each with the ``_n_salts`` that it needs."""
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_key_rows)
     most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         facts.sample(fraction=fraction, seed=0)
-        .groupBy(*(F.expr(f"{key} AS _{key}") for key in keys))
+        .groupBy(*keys)
         .agg(F.expr(f"count(*) / {fraction * hot_key_rows}D AS load"))
         .where("load > 1")
         .orderBy(F.desc("load"))
@@ -38,24 +60,13 @@ def salted_join(
     Each hot key is split in proportion to its size, and only its rows of ``dimension`` are copied.
     The sample that finds them decides where rows are joined, never whether. Spark's own skew
     handling does not apply when an aggregate is next to the join, as is usual.
-
-    A row's salt follows from its values and its partition, so a task that is run again sends every
-    row where it went before. It reads all columns of ``facts``: select the needed ones first.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
     hottest = settle(_hottest_keys(facts, keys, hot_key_rows))
     if hottest.isEmpty():
         return facts.join(dimension, list(keys), how)
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        is_hot = F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys))
-        marked = rows.join(lookup(hottest), is_hot, "left")
-        return marked.selectExpr(*rows.columns, f"{salt} AS _salt")
-
-    content = f"xxhash64({', '.join(facts.columns)}, spark_partition_id())"
-    split = salted(facts, f"IF(_n_salts IS NULL, 0, pmod({content}, _n_salts))")
-    copied = salted(dimension, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
+    split, copied = split_hot_rows(facts, hottest), copy_hot_rows(dimension, hottest)
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -65,6 +76,6 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     A table that is large enough to occupy the cores by itself is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if len(table.inputFiles()) < cores and table.rdd.getNumPartitions() <= cores:
+    if table.rdd.getNumPartitions() <= cores and len(table.inputFiles()) < cores:
         return table.repartition(cores, key)
     return table

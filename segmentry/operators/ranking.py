@@ -3,7 +3,6 @@
 An *order* is the text of an ``ORDER BY`` clause.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -11,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.numeric import array_of
-from segmentry.operators.bounded import collect_parameters
+from segmentry.operators.balance import copy_hot_rows, split_hot_rows
+from segmentry.operators.bounded import collect_parameters, settle
 from segmentry.workspace import materialize
 
 ROWS_PER_SORT = 500_000
@@ -50,20 +50,21 @@ def top_k_by_any(
     """Rows in the first ``k`` of their group under any order, with their exact rank under all.
 
     ``orders`` maps the name of each rank to an order without ties. A leader under one order may be
-    far down under another, so partitions cannot be cut short as in :func:`top_k`. Unless ``frame``
-    proves small, every group is split into parts. The group's few leaders visit each part and
-    count the rows ahead of them there. ``frame`` is read several times.
+    far down under another, so partitions cannot be cut short as in :func:`top_k`. Instead, a group
+    that is too large for one sort is split into parts. Its few leaders visit each part and count
+    the rows ahead of them there. ``frame`` is read several times.
     """
-    n_parts = math.ceil(frame.count() / rows_per_sort)
-    if n_parts <= 1:
+    n_parts = F.expr(f"ceil(count(*) / {rows_per_sort:d}) AS _n_salts")
+    large = settle(frame.groupBy(*keys).agg(n_parts).where("_n_salts > 1"))
+    if large.isEmpty():
         ranks = (f"row_number() {_over(keys, order)} AS {name}" for name, order in orders.items())
         return frame.selectExpr("*", *ranks).where(f"array_min({array_of(orders)}) <= {k:d}")
 
     lists = (top_k(frame, keys, order, k).drop("rank") for order in orders.values())
     leaders = reduce(DataFrame.union, lists).distinct()
-    visitors = leaders.selectExpr("*", f"explode(sequence(0, {n_parts - 1})) AS _part", "0 AS _own")
-    residents = frame.selectExpr("*", f"pmod(hash(*), {n_parts}) AS _part", "1 AS _own")
-    part = [*keys, "_part"]
+    visitors = copy_hot_rows(leaders, large).selectExpr("*", "0 AS _own")
+    residents = split_hot_rows(frame, large).selectExpr("*", "1 AS _own")
+    part = [*keys, "_salt"]
     ahead = (f"sum(_own) {_over(part, order)} AS {name}" for name, order in orders.items())
     return (
         visitors.union(residents)

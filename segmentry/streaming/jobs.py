@@ -25,7 +25,8 @@ from segmentry.sources.tables import Tables
 from segmentry.streaming.state import DistinctCustomers, drain, merge_stream
 from segmentry.workspace import output_folder
 
-BATCH_BYTES = 256 * 1024**3
+# A batch reads the state of every partition that it touches, so batches should be few and large.
+BATCH_BYTES = 4 * 1024**4
 
 _ANSWER_FIELDS = {
     "request_id": "bigint",

@@ -1,10 +1,11 @@
 """Comparing results without regard to row order or float noise."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from segmentry import statements
 
@@ -24,36 +25,40 @@ def stated(folder: str | Path, name: str) -> pa.Table:
     return query(folder, statements.load(name))
 
 
-def _is_close(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-8)
-    if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(map(_is_close, left, right))
-    return left == right
-
-
-def _sort_key(value):
-    if isinstance(value, (list, tuple)):
-        return False, [_sort_key(part) for part in value]
-    return value is None, float(f"{value:.9g}") if isinstance(value, float) else value
+def _layout(table: pa.Table) -> list[tuple]:
+    return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
-def _is_exact(field: pa.Field) -> bool:
-    return not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))
+def _sorted(table: pa.Table) -> pa.Table:
+    """The rows by their exact columns, then by their floats without the noisy last digits."""
+    flat = [column for column in table.columns if not pa.types.is_list(column.type)]
+    floats = [column for column in flat if pa.types.is_floating(column.type)]
+    keys = [column for column in flat if not pa.types.is_floating(column.type)]
+    keys += [column.cast(pa.float32()) for column in floats] + floats
+    order = pa.table({str(number): key for number, key in enumerate(keys)})
+    return table.take(pc.sort_indices(order, [(name, "ascending") for name in order.column_names]))
 
 
-def _layout(table: pa.Table) -> list[tuple]:
-    return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
+def _are_close(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> bool:
+    if not got.is_null().equals(wanted.is_null()):
+        return False
+    if pa.types.is_list(got.type):
+        same_lengths = pc.list_value_length(got).equals(pc.list_value_length(wanted))
+        return same_lengths and _are_close(pc.list_flatten(got), pc.list_flatten(wanted))
+    if pa.types.is_floating(got.type):
+        return np.allclose(got.drop_null(), wanted.drop_null(), rtol=1e-8, atol=1e-8)
+    return got.equals(wanted)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns and the same rows, repeats included."""
-    assert _layout(actual) == _layout(expected)
-    names = [field.name for field in sorted(actual.schema, key=_is_exact, reverse=True)]
-    got, wanted = (
-        sorted(zip(*table.select(names).to_pydict().values()), key=_sort_key)
-        for table in (actual, expected)
-    )
-    for row, wanted_row in zip(got, wanted):
-        assert _is_close(row, wanted_row), f"{names}\ngot    {row}\nwanted {wanted_row}"
-    assert len(got) == len(wanted)
+    assert _layout(actual) == _layout(expected), f"{actual.schema}\nis not\n{expected.schema}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+    got, wanted = _sorted(actual), _sorted(expected)
+    if all(map(_are_close, got.columns, wanted.columns)):
+        return
+    for number in range(got.num_rows):
+        row, wanted_row = got.slice(number, 1), wanted.slice(number, 1)
+        if not all(map(_are_close, row.columns, wanted_row.columns)):
+            break
+    raise AssertionError(f"got    {row.to_pylist()}\nwanted {wanted_row.to_pylist()}")

@@ -58,8 +58,8 @@ def test_high_streamers_span_the_scale_and_low_streamers_may_leave_it(spark):
 
 
 def test_a_measure_without_range_drops_every_row_and_is_reported(spark):
-    profiles, stats = profiles_of(spark, *(active(n, 9.0 * n, n, avg_awards=1.0) for n in (1, 2, 3)))
-    (report,) = features.drop_report(profiles, stats).collect()
+    alike = [active(n, 9.0 * n, n, avg_awards=1.0) for n in (1, 2, 3)]
+    (report,) = features.drop_report(*profiles_of(spark, *alike)).collect()
     assert (report.n_high_dropped, report.n_low_dropped, report.n_rows) == (2, 1, 3)
 
 
