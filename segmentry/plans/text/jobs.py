@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.numeric import is_finite
 from segmentry.functions.text import words
-from segmentry.operators import concepts, encoders, matrices, neighbours
+from segmentry.operators import concepts, encoders, matrices, neighbours, onnx_models
 from segmentry.operators.balance import spread
 from segmentry.operators.bounded import lookup, settle
 from segmentry.operators.concepts import as_corpus, similarity
@@ -79,11 +79,21 @@ def plot_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def pretrained_sentence_embeddings(
-    spark: SparkSession, data_dir: str, load_model: Callable[[], encoders.SentenceModel]
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Encode every plot with the caller's own model, such as a neural sentence encoder."""
-    plots = _plots(Tables(spark, data_dir))
-    return encoders.embed(plots, "summary", encoders.pretrained(load_model)).drop("summary")
+    """Encode every whole plot with the neural sentence encoder in ``model_dir``.
+
+    No network is included. Without one, the pretrained weights in ``encoder_pieces`` stand in for
+    it, as in :func:`plot_embeddings`. The column ``model`` says which made the vectors.
+    """
+    tables = Tables(spark, data_dir)
+    if model_dir:
+        network = encoders.pretrained(onnx_models.model_loader(spark, model_dir))
+        encoded = encoders.embed(_plots(tables), "summary", network)
+    else:
+        encoded = _encoder(tables).encode(_plots(tables))
+    named = encoded.withColumn("model", F.lit(model_dir or "encoder_pieces"))
+    return named.selectExpr("gti", "model", "cast(embedding AS array<float>) AS embedding")
 
 
 def similar_titles(tables: Tables, k: int) -> DataFrame:

@@ -35,6 +35,11 @@ class Files:
         system, resolved = self._resolve(path)
         return system.exists(resolved)
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at ``path``."""
+        system, resolved = self._resolve(path)
+        return system.isDirectory(resolved)
+
     def size(self, path: str) -> int:
         """The bytes in all files under ``path``; 0 if it does not exist."""
         system, resolved = self._resolve(path)

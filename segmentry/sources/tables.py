@@ -65,6 +65,8 @@ class Tables:
     def stream(self, name: str, max_bytes_per_batch: int) -> DataFrame:
         """The table as a stream of its files, in the order in which they arrived."""
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
-        # A stream's path must be a folder or a pattern, and a pattern also matches a single file.
-        pattern = f"{self.folder}/{{{name}}}.parquet"
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+        path = self._path(name)
+        if not Files(self.spark).is_folder(path):
+            # A stream's path must be a folder or a pattern, and a pattern can match a single file.
+            path = f"{self.folder}/{{{name}}}.parquet"
+        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)

@@ -201,9 +201,9 @@ def _embeddings(rng: random.Random) -> list[tuple]:
     return list(zip(rng.sample(range(-50, 50), len(vectors)), vectors))
 
 
-def odd_tables() -> dict[str, list]:
+def odd_tables(seed: int = 7) -> dict[str, list]:
     """All input tables, with nulls, repeats, ties, hot keys and values on every limit."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     genre = [(13, "XA", 1, 1), (11, "XA", 2, 1), (12, "XA", 3, 2), (14, "XA", 4, None)]
     genre += [(15, "XA", 5, 3), (21, "XB", 1, 4), (22, "XB", 2, 5), (31, "XC", 1, 6)]
     habit = [(52, "XA", 1, 7), (51, "XA", 2, 8), (53, "XA", 3, 9), (61, "XB", 1, 10)]

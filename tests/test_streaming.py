@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from segmentry.catalog import JOBS
+from segmentry.schema import UNLOAD
 from segmentry.sources.partitioned import PartitionedTable
 from segmentry.streaming.state import merge_stream
 from tests import samples
@@ -65,6 +66,13 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(resumed, odd_dir, job):
     assert_same_rows(resumed[job].result(), stated(odd_dir, job))
 
 
+@pytest.mark.parametrize("job", ["streaming_segment_sizes", "segment_size_history"])
+def test_tables_may_be_partitioned_by_unload(spark, odd_dir, tmp_path, job):
+    labels = pq.read_table(f"{odd_dir}/label_archive.parquet")
+    pq.write_to_dataset(labels, tmp_path / "label_archive.parquet", UNLOAD)
+    assert_same_rows(JOBS[job](spark, str(tmp_path)).toArrow(), stated(odd_dir, job))
+
+
 def test_a_crash_halfway_through_replacing_the_table_is_repaired(spark, tmp_path):
     class CrashingTable(PartitionedTable):
         def replace_partitions(self, frame, due=()):

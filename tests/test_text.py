@@ -10,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from segmentry.operators import concepts, requests, wordpieces
+from segmentry import statements
+from segmentry.operators import concepts, encoders, requests, wordpieces
 from segmentry.operators.wordpieces import UNKNOWN, UNKNOWN_SCORE, WORD_START
 from segmentry.plans.text import jobs
 from segmentry.sources.tables import Tables
-from tests.compare import query, stated
+from tests.compare import assert_same_rows, query, stated
 
 
 def all_cuts(text: str, scores: dict[str, float]):
@@ -126,13 +127,20 @@ def test_a_pretrained_model_sees_whole_texts_and_no_blank_or_repeated_one(spark,
         assert len(set(texts)) == len(texts) and all(text.strip() for text in texts)
         return np.array([[len(text), text.count("a")] for text in texts])
 
-    found = jobs.pretrained_sentence_embeddings(spark, odd_dir, lambda: model)
-    rows = found.join(Tables(spark, odd_dir)["title_plots"], "gti", "full").collect()
-    for row in rows:
+    plots = Tables(spark, odd_dir)["title_plots"]
+    for row in encoders.embed(plots, "summary", encoders.pretrained(lambda: model)).collect():
         text = row.summary or ""
         assert row.embedding == ([len(text), text.count("a")] if text.strip() else None)
 
 
+@pytest.mark.parametrize("tables", ["odd"])
+@pytest.mark.parametrize("job", ["pretrained_sentence_embeddings"])
+def test_without_a_network_the_word_pieces_stand_in_and_are_named(run):
+    expected = f"""SELECT gti, 'encoder_pieces' AS model, embedding::FLOAT[] AS embedding
+                   FROM ({statements.load("plot_embeddings")})"""
+    assert_same_rows(run.rows, query(run.folder, expected))
+
+
 def test_only_foreign_records_with_words_are_translated(spark, odd_dir):
     # The translator is made up: it only marks what it was asked.
     def translator(texts: list[str], source: str | None, target: str) -> list[str]:
