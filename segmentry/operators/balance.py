@@ -60,14 +60,16 @@ def salted_join(
     Each hot key is split in proportion to its size, and only its rows of ``dimension`` are copied.
     The sample that finds them decides where rows are joined, never whether. Spark's own skew
     handling does not apply when an aggregate is next to the join, as is usual.
+
+    Both sides grow with the data, so neither is broadcast, however small its compressed files look.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
     hottest = settle(_hottest_keys(facts, keys, hot_key_rows))
     if hottest.isEmpty():
-        return facts.join(dimension, list(keys), how)
+        return facts.join(dimension.hint("merge"), list(keys), how)
     split, copied = split_hot_rows(facts, hottest), copy_hot_rows(dimension, hottest)
-    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return split.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:

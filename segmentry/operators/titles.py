@@ -28,6 +28,7 @@ SEGMENT = [*UNLOAD, "segment_genre_id"]
 _CHART = [*SEGMENT, "content_type"]
 _TITLE = ["tconst", "title", "gti"]
 _HOURS = f"sum({SECONDS}) / {SECONDS_PER_HOUR} AS hours_viewed"
+_CUSTOMERS = "count(DISTINCT customer_id) AS customers_viewed"
 
 
 def _watched(streams: DataFrame, *columns: str) -> DataFrame:
@@ -47,7 +48,7 @@ def popular_titles(streams: DataFrame, labels: DataFrame, markets: Sequence[Mark
     return (
         _labelled(streams, labels, ["segment_genre_id"])
         .groupBy(*_CHART, *_TITLE)
-        .agg(F.expr(_HOURS), F.expr("count(DISTINCT customer_id) AS customers_viewed"))
+        .agg(F.expr(_HOURS), F.expr(_CUSTOMERS))
         .where(f"customers_viewed > {setting(markets, 'min_customers')}")
     )
 
@@ -67,20 +68,10 @@ def top_titles_by_habit(streams: DataFrame, labels: DataFrame, k: int) -> DataFr
     """The first ``k`` titles by hours per habit segment and streamer level."""
     audience = ["segment_habit_id", "is_high_streamer"]
     chart = [*UNLOAD, *audience]
-    entry = [*chart, "gti"]
-    # The greatest of some strings takes a sort, so the rows are first reduced by hashing: to one
-    # per viewer and one per spelling, and then to one per spelling alone.
     totals = (
         _labelled(_watched(streams, "title", "seconds_viewed"), labels, audience)
-        .groupingSets([[*entry, "customer_id"], [*entry, "title"]], *entry, "customer_id", "title")
-        .agg(F.expr(f"sum({SECONDS}) AS seconds"))
-        .groupBy(*entry, "title")
-        .agg(
-            F.expr("sum(IF(customer_id IS NULL, seconds, NULL)) AS seconds_viewed"),
-            F.expr("count(customer_id) AS n"),
-        )
-        .groupBy(*entry)
-        .agg(F.expr("max(title) AS title"), F.expr(_HOURS), F.expr("sum(n) AS customers_viewed"))
+        .groupBy(*chart, "gti")
+        .agg(F.expr("max(title) AS title"), F.expr(_HOURS), F.expr(_CUSTOMERS))
     )
     ranked = top_k(totals, chart, "hours_viewed DESC NULLS LAST, gti", k)
     return ranked.selectExpr(*chart, "rank", "gti", "title", "hours_viewed", "customers_viewed")

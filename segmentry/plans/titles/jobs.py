@@ -7,12 +7,19 @@ from segmentry.operators.bounded import settle
 from segmentry.operators.markets import ProfileWindow, preceded, unloads_of, windows_of
 from segmentry.plans.inputs import fresh_labels
 from segmentry.plans.text.jobs import similar_titles
+from segmentry.schema import UNLOAD
 from segmentry.session import run_concurrently
 from segmentry.sources import publications
+from segmentry.sources.partitioned import in_partitions, touched_by
 from segmentry.sources.tables import Tables
 from segmentry.workspace import materialize, output_folder
 
 
+def _viewing_that_meets(tables: Tables, other: str) -> DataFrame:
+    """The viewing of those unloads that the ``other`` table has; no other row can find a label."""
+    return tables["title_streams"].where(touched_by(tables[other], UNLOAD))
+
+
 def top_titles_by_segment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 100
 ) -> DataFrame:
@@ -21,16 +28,16 @@ def top_titles_by_segment(
     How many viewers have a label at all is published before any ranking, since only they count.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    streams, labels = tables["title_streams"], tables["label_archive"]
-    markets = tables.markets
+    labels, markets = tables["label_archive"], tables.markets
 
     def publish_coverage() -> list[ProfileWindow]:
-        coverage = titles.label_coverage(streams, labels)
+        coverage = titles.label_coverage(tables["title_streams"], labels)
         viewed = settle(coverage.where("n_matched + n_viewing_only + n_anonymous_rows > 0"))
         publications.COVERAGE.publish(viewed, markets, folder)
         return windows_of(viewed.where("n_matched > 0"), markets)
 
     def sum_titles() -> DataFrame:
+        streams = _viewing_that_meets(tables, "label_archive")
         return materialize(titles.popular_titles(streams, labels, markets))
 
     covered, popular = run_concurrently(spark, [publish_coverage, sum_titles])
@@ -42,20 +49,22 @@ def top_titles_by_segment(
 def top_titles_by_habit_segment(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The leading titles of each fresh habit segment, for high and low streamers apart."""
     tables = Tables(spark, data_dir)
-    return titles.top_titles_by_habit(tables["title_streams"], fresh_labels(tables), k)
+    streams = _viewing_that_meets(tables, "viewer_profiles")
+    return titles.top_titles_by_habit(streams, fresh_labels(tables), k)
 
 
 def distinctive_titles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The titles that set each genre segment apart: its reach against the market's."""
     tables = Tables(spark, data_dir)
-    streams, labels = tables["title_streams"], tables["label_archive"]
-    return titles.distinctive_titles(streams, labels, tables.markets, k)
+    streams = _viewing_that_meets(tables, "label_archive")
+    return titles.distinctive_titles(streams, tables["label_archive"], tables.markets, k)
 
 
 def title_audience_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who watches each title: its leading genre segment and its share of high streamers."""
     tables = Tables(spark, data_dir)
-    return titles.audience_mix(tables["title_streams"], tables["label_archive"])
+    streams = _viewing_that_meets(tables, "label_archive")
+    return titles.audience_mix(streams, tables["label_archive"])
 
 
 def rising_titles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -63,14 +72,17 @@ def rising_titles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     tables = Tables(spark, data_dir)
     viewed, labelled = tables.windows("title_streams"), tables.windows("label_archive")
     pairs = preceded(viewed, unloads_of(viewed) & unloads_of(labelled))
-    return titles.rising_titles(tables["title_streams"], tables["label_archive"], pairs, k)
+    earlier = {pair.previous_unload for pair in pairs}
+    streams = tables["title_streams"].where(in_partitions(UNLOAD, earlier | unloads_of(pairs)))
+    labels = tables["label_archive"].where(in_partitions(UNLOAD, earlier))
+    return titles.rising_titles(streams, labels, pairs, k)
 
 
 def concept_audience(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Estimate a concept's audience from who watched the ``k`` titles with the nearest plots."""
     tables = Tables(spark, data_dir)
-    similar = similar_titles(tables, k)
-    return titles.concept_reach(similar, tables["title_streams"], tables["label_archive"])
+    streams = _viewing_that_meets(tables, "label_archive")
+    return titles.concept_reach(similar_titles(tables, k), streams, tables["label_archive"])
 
 
 def approx_title_reach(spark: SparkSession, data_dir: str) -> DataFrame:

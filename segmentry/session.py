@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Viewing rows need no sort to meet their labels once every label partition proves this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches and vector means of a few thousand groups fit in a task without a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A task that has rows of only a few markets and dates writes them without sorting first.
