@@ -105,11 +105,17 @@ def _activity_values(profiles: DataFrame) -> DataFrame:
     return profiles.where(_IDENTIFIED).selectExpr(*UNLOAD, tall)
 
 
-def approximate_medians(profiles: DataFrame, rank_error: float) -> DataFrame:
-    """Both activity medians of every unload in one pass, within ``rank_error`` of the true rank."""
+def activity_medians(profiles: DataFrame) -> DataFrame:
+    """Both exact activity medians of every unload, as rows of ``metric, n_values, value``."""
+    keys = [*UNLOAD, "metric"]
+    return exact_quantiles(_activity_values(profiles), keys, [0.5], _MEDIAN_RESOLUTION)
+
+
+def approximate_activity_medians(profiles: DataFrame, rank_error: float) -> DataFrame:
+    """The same in a single pass, within ``rank_error`` of the true rank."""
     median = F.percentile_approx("value", 0.5, round(1 / rank_error))
     groups = _activity_values(profiles).groupBy(*UNLOAD, "metric")
-    return groups.agg(F.count("value").alias("n_values"), median.alias("median"))
+    return groups.agg(F.count("value").alias("n_values"), median.alias("value"))
 
 
 def _bound(extreme: str, name: str) -> str:
@@ -127,8 +133,7 @@ def scaling_stats(profiles: DataFrame) -> DataFrame:
 
     ``n_high`` and ``n_low`` count the flagged rows before incomplete ones are dropped.
     """
-    values = _activity_values(profiles)
-    medians = lookup(exact_quantiles(values, [*UNLOAD, "metric"], [0.5], _MEDIAN_RESOLUTION))
+    medians = lookup(activity_medians(profiles))
     rows = _cleaned(profiles).where(_IDENTIFIED)
     for name in ACTIVITY:
         median = medians.where(f"metric = '{name}'").selectExpr(*UNLOAD, f"value AS median_{name}")

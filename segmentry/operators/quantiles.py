@@ -15,6 +15,16 @@ from segmentry.functions.numeric import array_of
 from segmentry.operators.bounded import lookup, settle
 
 PARTS = 2**16
+MAX_SKETCHES = 2_000
+
+
+def suits_sketches(table: DataFrame, max_sketches: int = MAX_SKETCHES) -> bool:
+    """Whether a one-pass quantile sketch is the cheaper way for a table of files.
+
+    Every input split makes a sketch per group, and one task merges all those of a group. With very
+    many splits, that task takes longer than the passes of :func:`exact_quantiles`.
+    """
+    return table.rdd.getNumPartitions() <= max_sketches
 
 
 def exact_quantiles(

@@ -88,28 +88,42 @@ def _with_overall_rows(labels: DataFrame) -> DataFrame:
     return labels.selectExpr(*UNLOAD, "categories", both)
 
 
-def _per_category(rows: DataFrame, aggregate: str) -> DataFrame:
-    """Per segment and category ``slot``: ``n_values`` and the ``value`` of an SQL ``aggregate``."""
+def _per_category(labels: DataFrame, aggregate: str, name: str) -> DataFrame:
+    """An SQL ``aggregate`` of each category under this ``name``, per genre segment and overall."""
     values = array_of(aggregate.format(f"categories[{slot}]") for slot in range(len(CATEGORIES)))
     return (
-        rows.groupBy(*_SEGMENT)
+        _with_overall_rows(labels)
+        .groupBy(*_SEGMENT)
         .agg(F.expr("count(*) AS n_values"), F.expr(f"{values} AS figures"))
-        .selectExpr(*_SEGMENT, "n_values", "posexplode(figures) AS (slot, value)")
+        .selectExpr(*_SEGMENT, "n_values", f"posexplode(figures) AS (slot, {name})")
+        .selectExpr(*_SEGMENT, _CATEGORY, "n_values", name)
     )
 
 
+def dashboard_medians(labels: DataFrame) -> DataFrame:
+    """The exact median of the nine categories per genre segment, and overall under a null.
+
+    ``labels`` has the :data:`DASHBOARD_INPUTS` and is read several times.
+    """
+    tall = "posexplode(categories) AS (slot, value)"
+    values = _with_overall_rows(labels).selectExpr(*_SEGMENT, tall)
+    medians = exact_quantiles(values, [*_SEGMENT, "slot"], [0.5])
+    return medians.selectExpr(*_SEGMENT, _CATEGORY, "n_values", "value AS median")
+
+
+def approximate_dashboard_medians(labels: DataFrame, rank_error: float) -> DataFrame:
+    """The same in a single pass, within ``rank_error`` of the true rank."""
+    return _per_category(labels, f"percentile_approx({{}}, 0.5, {round(1 / rank_error)})", "median")
+
+
 def dashboard_stats(labels: DataFrame, segment_names: DataFrame) -> DataFrame:
-    """Mean and exact median of the nine categories per named genre segment and overall.
+    """The :func:`dashboard_medians` and the means, as one tall table with the segments' names.
 
-    ``labels`` has the :data:`DASHBOARD_INPUTS` and is read several times. The overall rows have
-    a null ``segment_genre_id``. A segment with several names shows the first in code point order,
-    and one without a name shows its id.
+    A segment with several names shows the first in code point order, and one without shows its id.
     """
-    rows, cell = _with_overall_rows(labels), [*_SEGMENT, "slot"]
-    values = rows.selectExpr(*_SEGMENT, "posexplode(categories) AS (slot, value)")
-    medians = exact_quantiles(values, cell, [0.5]).selectExpr(*cell, "value", "'Median'")
-    means = _per_category(rows, "avg({})").selectExpr(*cell, "value", "'Mean' AS statistic")
-    named = ["country_code", "segment_genre_id"]
+    cell, named = [*_SEGMENT, "category"], ["country_code", "segment_genre_id"]
+    means = _per_category(labels, "avg({})", "value").selectExpr(*cell, "value", "'Mean' statistic")
+    medians = dashboard_medians(labels).selectExpr(*cell, "median", "'Median'")
     names = segment_names.groupBy(*named).agg(F.expr("min(segment_easy_name) AS name"))
     return (
         means.union(medians)
@@ -118,17 +132,10 @@ def dashboard_stats(labels: DataFrame, segment_names: DataFrame) -> DataFrame:
             *UNLOAD,
             "country_code AS country",
             "statistic",
-            _CATEGORY,
+            "category",
             f"{date_tag('profile_end')} AS date",
             "value",
             "coalesce(name, string(segment_genre_id), 'Overall') AS segment",
             "segment_genre_id",
         )
     )
-
-
-def approximate_dashboard_medians(labels: DataFrame, rank_error: float) -> DataFrame:
-    """The dashboard's medians in a single pass, within ``rank_error`` of the true rank."""
-    median = f"percentile_approx({{}}, 0.5, {round(1 / rank_error)})"
-    medians = _per_category(_with_overall_rows(labels), median)
-    return medians.selectExpr(*_SEGMENT, _CATEGORY, "n_values", "value AS median")

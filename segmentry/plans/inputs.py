@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from segmentry.operators import features, scoring
+from segmentry.operators import features, reports, scoring
 from segmentry.schema import KINDS, UNLOAD
 from segmentry.session import run_concurrently
 from segmentry.sources.tables import Tables
@@ -52,3 +52,9 @@ def fresh_labels(tables: Tables, carry: Sequence[str] = ()) -> DataFrame:
     """Today's two segments of every complete profile, with their probabilities."""
     labels = scoring.label(scored_profiles(tables, carry=carry, n_nearest=1))
     return labels.drop(*(f"{kind}_{part}" for kind in KINDS for part in ("vector", "scores")))
+
+
+def dashboard_labels(tables: Tables) -> DataFrame:
+    """Today's genre segment of every complete profile, beside its dashboard ``categories``."""
+    labels = fresh_labels(tables, reports.DASHBOARD_INPUTS)
+    return labels.selectExpr(*UNLOAD, "segment_genre_id", "categories")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators import features
+from segmentry.operators.quantiles import MAX_SKETCHES, suits_sketches
 from segmentry.schema import UNLOAD
 from segmentry.sources.tables import Tables
 
@@ -49,7 +50,12 @@ def profile_shares_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_activity_medians(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.001
+    spark: SparkSession, data_dir: str, rank_error: float = 0.001, max_sketches: int = MAX_SKETCHES
 ) -> DataFrame:
-    """Estimate in one pass the two medians that split high from low streamers."""
-    return features.approximate_medians(_profiles(spark, data_dir), rank_error)
+    """Estimate the two medians that split high from low streamers."""
+    profiles = _profiles(spark, data_dir)
+    if suits_sketches(profiles, max_sketches):
+        medians = features.approximate_activity_medians(profiles, rank_error)
+    else:
+        medians = features.activity_medians(profiles)
+    return medians.selectExpr(*UNLOAD, "metric", "n_values", "value AS median")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators import history, reports, scoring, segments, typicality
 from segmentry.operators.markets import with_windows
-from segmentry.plans.inputs import fresh_labels
+from segmentry.plans.inputs import dashboard_labels, fresh_labels
 from segmentry.plans.refresh import steps
 from segmentry.schema import SCORE_FIELDS, TABLES, UNLOAD
 from segmentry.session import run_concurrently
@@ -117,9 +117,8 @@ def app_stats_report(
 ) -> DataFrame:
     """Publish the dashboard's tall report: mean and median of nine measures per named segment."""
     tables = Tables(spark, data_dir)
-    labels = fresh_labels(tables, reports.DASHBOARD_INPUTS)
-    stored = materialize(labels.selectExpr(*UNLOAD, "segment_genre_id", "categories"))
-    stats = reports.dashboard_stats(stored, tables.optional("segment_names"))
+    labels = materialize(dashboard_labels(tables))
+    stats = reports.dashboard_stats(labels, tables.optional("segment_names"))
     return _published(publications.DASHBOARD, stats, tables, output_dir).drop(*UNLOAD)
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.vectors import Metric
 from segmentry.operators import reports, scoring, segments, typicality
-from segmentry.plans.inputs import fresh_labels, scored_profiles, vectors_and_centres
+from segmentry.operators.quantiles import MAX_SKETCHES, suits_sketches
+from segmentry.plans.inputs import (
+    dashboard_labels,
+    fresh_labels,
+    scored_profiles,
+    vectors_and_centres,
+)
 from segmentry.schema import UNLOAD
 from segmentry.sources.tables import Tables
 from segmentry.workspace import materialize
@@ -38,18 +44,24 @@ def probability_five_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_probability_quartiles(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.0001
+    spark: SparkSession, data_dir: str, rank_error: float = 0.0001, max_sketches: int = MAX_SKETCHES
 ) -> DataFrame:
-    """The same five numbers from one pass over the profiles, with estimated quartiles."""
-    return typicality.approximate_five_numbers(fresh_labels(Tables(spark, data_dir)), rank_error)
+    """Estimate the quartile cut points of membership probability, beside its exact extremes."""
+    tables = Tables(spark, data_dir)
+    if suits_sketches(tables["viewer_profiles"], max_sketches):
+        return typicality.approximate_five_numbers(fresh_labels(tables), rank_error)
+    return probability_five_numbers(spark, data_dir)
 
 
 def approx_segment_medians(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.0001
+    spark: SparkSession, data_dir: str, rank_error: float = 0.0001, max_sketches: int = MAX_SKETCHES
 ) -> DataFrame:
-    """Estimate in one pass the dashboard's nine medians per genre segment and overall."""
-    labels = fresh_labels(Tables(spark, data_dir), reports.DASHBOARD_INPUTS)
-    return reports.approximate_dashboard_medians(labels, rank_error)
+    """Estimate the dashboard's nine medians per genre segment and overall."""
+    tables = Tables(spark, data_dir)
+    labels = dashboard_labels(tables)
+    if suits_sketches(tables["viewer_profiles"], max_sketches):
+        return reports.approximate_dashboard_medians(labels, rank_error)
+    return reports.dashboard_medians(materialize(labels))
 
 
 def genre_habit_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from segmentry import statements
+from segmentry.catalog import JOBS
 from segmentry.operators import titles
 from segmentry.sources.tables import Tables
 from tests.compare import assert_same_rows, query, stated
@@ -72,6 +73,14 @@ def test_segment_medians_are_near_the_middle_rank(run):
         _assert_has_rank(median, groups[tuple(key)], 0.5, 0.0001)
 
 
+@pytest.mark.parametrize("tables", ["odd"])
+@pytest.mark.parametrize(
+    "job", ["approx_activity_medians", "approx_probability_quartiles", "approx_segment_medians"]
+)
+def test_counting_agrees_with_sketches_that_are_small_enough_to_be_exact(spark, run, job):
+    assert_same_rows(JOBS[job](spark, run.folder, max_sketches=0).toArrow(), run.rows)
+
+
 @BOTH
 @pytest.mark.parametrize("job", ["approx_title_reach"])
 def test_title_reach_has_exact_hours_and_close_viewers(run):
