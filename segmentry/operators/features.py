@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.numeric import all_finite, array_of, finite, is_finite, ratio
 from segmentry.operators.bounded import lookup
-from segmentry.operators.quantiles import exact_quantiles
+from segmentry.operators.quantiles import COARSE, FINE, exact_quantiles
 from segmentry.operators.reshape import melt
 from segmentry.schema import GENRES, HABITS, PROFILE_FIELDS, SHARES, UNLOAD
 
@@ -33,8 +33,6 @@ RESCALED = """
 # The rescaled measures that have no long tail, and so are not logged first.
 NOT_LOGGED = ["avg_awards", "avg_ratings"]
 
-_MEDIAN_RESOLUTION = 2**14
-
 _IDENTIFIED = "customer_id IS NOT NULL"
 _WITHIN_LIMITS = f"minutes_per_day < {MAX_MINUTES_PER_DAY} AND titles_viewed < {MAX_TITLES_VIEWED}"
 _IS_HIGH = " AND ".join(f"{name} >= median_{name}" for name in ACTIVITY)
@@ -107,8 +105,9 @@ def _activity_values(profiles: DataFrame) -> DataFrame:
 
 def activity_medians(profiles: DataFrame) -> DataFrame:
     """Both exact activity medians of every unload, as rows of ``metric, n_values, value``."""
-    keys = [*UNLOAD, "metric"]
-    return exact_quantiles(_activity_values(profiles), keys, [0.5], _MEDIAN_RESOLUTION)
+    values = _activity_values(profiles)
+    resolution = FINE if values.rdd.getNumPartitions() == 1 else COARSE
+    return exact_quantiles(values, [*UNLOAD, "metric"], [0.5], resolution)
 
 
 def approximate_activity_medians(profiles: DataFrame, rank_error: float) -> DataFrame:

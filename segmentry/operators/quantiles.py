@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from segmentry.functions.numeric import array_of
 from segmentry.operators.bounded import lookup, settle
 
+# First-pass buckets for every factor of e. Coarse ones reduce each split to a few hundred rows per
+# group; fine ones reduce little, but usually decide a table of a single split in one pass.
+COARSE = 2**7
+FINE = 2**14
 PARTS = 2**16
 MAX_SKETCHES = 2_000
 
@@ -31,7 +35,7 @@ def exact_quantiles(
     values: DataFrame,
     keys: Sequence[str],
     fractions: Sequence[float],
-    resolution: int = 128,
+    resolution: int = COARSE,
     parts: int = PARTS,
 ) -> DataFrame:
     """The value at ascending rank ``ceil(fraction * n)`` of every group, at least rank 1.
@@ -39,9 +43,6 @@ def exact_quantiles(
     ``values`` has the ``keys``, which may be null, and a finite or null ``value``; it is read once
     per pass. The result has the keys, ``fraction``, ``n_values`` and ``value``. Nulls are skipped,
     and a group of only nulls has ``n_values`` 0 and a null value.
-
-    The first pass has ``resolution`` buckets for every factor of e. More of them can save a pass,
-    but pay off only where a task meets few groups.
     """
     target = [*keys, "fraction", "n_values"]
     brackets = settle(_pick_bucket(_first_histogram(values, keys, fractions, resolution), target))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.schema import UNLOAD, ddl
-from segmentry.sources.files import Files, OwnFolder
+from segmentry.sources.files import Files
 from segmentry.sources.partitioned import BatchLog, PartitionedTable, partitions_of
 
 
@@ -22,28 +22,33 @@ def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: s
 
 
 class _Journal:
-    """The outcome of the latest batch, kept for the case that the batch is replayed."""
+    """Makes the replacing of partitions safe to replay, wherever an earlier attempt stopped."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._files, self._folder = Files(spark), folder
-        self._own_entry: OwnFolder | None = None
+    def __init__(self, table: PartitionedTable, folder: str):
+        self._table, self._files, self._folder = table, Files(table.spark), folder
 
-    def find(self, batch_id: int) -> str | None:
-        """The entry that an earlier attempt at this batch wrote in full, if there is one."""
+    def _complete_entry(self, batch_id: int) -> str | None:
         for name in self._files.names(self._folder):
             path = f"{self._folder}/{name}"
             if name.startswith(f"{batch_id}-") and self._files.exists(f"{path}/_COMPLETE"):
                 return path
         return None
 
-    def write(self, outcome: DataFrame, batch_id: int) -> str:
-        """Add the entry of a new batch. The batch before it is committed, so its entry can go."""
-        if self._own_entry:
-            self._own_entry.remove()
-        self._own_entry = self._files.new_folder(f"{self._folder}/{batch_id}-")
-        outcome.write.parquet(self._own_entry.path)
-        self._files.write_text(f"{self._own_entry.path}/_COMPLETE", "")
-        return self._own_entry.path
+    def apply_once(self, batch_id: int, outcome: Callable[[], DataFrame]) -> None:
+        """Store the ``outcome`` of a batch in full, copy it into the table and mark it as done."""
+        done = f"{self._folder}/done/{batch_id}"
+        if self._files.exists(done):
+            return
+        entry, remove_entry = self._complete_entry(batch_id), None
+        if entry is None:
+            entry, remove_entry = self._files.new_folder(f"{self._folder}/{batch_id}-")
+            outcome().write.parquet(entry)
+            self._files.write_text(f"{entry}/_COMPLETE", "")
+        reader = self._table.spark.read.schema(ddl(self._table.fields))
+        self._table.replace_partitions(reader.parquet(entry))
+        self._files.write_text(done, "")
+        if remove_entry:
+            remove_entry()
 
 
 def merge_stream(
@@ -57,22 +62,20 @@ def merge_stream(
 
     ``changes_of`` turns a batch into rows like the table's, and ``combine`` reduces them, together
     with the stored rows of the same partitions, to one row per key. The outcome goes to a journal
-    before it replaces those partitions. A replayed batch finds its entry there and copies it again,
-    so it neither counts twice nor depends on a table that a crash left half replaced. The first
-    batch reads no stored rows, and so needs no entry.
+    before it replaces those partitions, so a replayed batch neither counts twice nor reads a table
+    that a crash left half replaced. The first batch reads no stored rows, and so needs no journal.
     """
-    journal = _Journal(table.spark, f"{folder}/journal")
+    journal = _Journal(table, f"{folder}/journal")
+
+    def with_stored_rows(changes: DataFrame) -> DataFrame:
+        stored = table.read(partitions_of(changes, table.partition_by))
+        return combine(changes.union(stored.select(*changes.columns)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
             table.replace_partitions(combine(changes_of(batch, batch_id)))
-            return
-        entry = journal.find(batch_id)
-        if entry is None:
-            changes = changes_of(batch, batch_id)
-            stored = table.read(partitions_of(changes, table.partition_by))
-            entry = journal.write(combine(changes.union(stored.select(*changes.columns))), batch_id)
-        table.replace_partitions(table.spark.read.schema(ddl(table.fields)).parquet(entry))
+        else:
+            journal.apply_once(batch_id, lambda: with_stored_rows(changes_of(batch, batch_id)))
 
     drain(stream, merge, folder)
     return table.read()

@@ -144,6 +144,7 @@ def test_a_restart_does_not_score_again(spark, odd_dir, own_copy):
 
 def test_half_written_outputs_stop_step_two_and_are_scored_again(spark, odd_dir, own_copy):
     shard = min(shards(own_copy / "scores" / "kind=genre" / XA_WINDOW))
+    # The damage is made up for the test: a score file that was cut short.
     shard.write_bytes(shard.read_bytes()[:100])
     tables, store = Tables(spark, odd_dir), RefreshStore(spark, str(own_copy))
     windows = tables.windows("viewer_profiles")

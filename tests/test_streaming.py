@@ -49,6 +49,7 @@ def stream_with_a_stop(spark, job: str, folder: Path) -> pa.Table:
     deliver(2)
     result = JOBS[job](spark, data_dir, str(output_dir), max_bytes=1).toArrow()
     assert sorted(path.name for path in commits.glob("[0-9]")) == ["0", "1", "2"]
+    assert not list(output_dir.glob("*/journal/*/*.parquet"))
     return result
 
 
