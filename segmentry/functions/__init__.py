@@ -1 +1 @@
-"""Column expressions and the small numpy helpers that run inside tasks."""
+"""SQL and column expressions, and the small numpy helpers that run inside tasks."""

@@ -71,7 +71,8 @@ _IS_COMPLETE = f"""IF(encrypted_customer_id IS NOT NULL AND {all_finite(map(_fea
 
 
 def _cleaned(profiles: DataFrame, *further: str) -> DataFrame:
-    """The columns that are no shares, with NaN and infinity as gaps, and any ``further`` ones."""
+    """All but the share columns, with NaN and infinity as gaps, and any ``further`` ones."""
+    active_rate = ratio("distinct_streaming_days", finite("days_since_first_stream"))
     return profiles.selectExpr(
         *UNLOAD,
         "customer_id",
@@ -84,7 +85,7 @@ def _cleaned(profiles: DataFrame, *further: str) -> DataFrame:
         f"{finite('avg_ratings')} AS avg_ratings",
         f"coalesce({finite('avg_awards')}, 0D) AS avg_awards",
         f"coalesce({finite('freq_ratings')}, 0D) AS freq_ratings",
-        f"{ratio('distinct_streaming_days', finite('days_since_first_stream'))} days_active_rate",
+        f"{active_rate} AS days_active_rate",
         *further,
     )
 

@@ -15,7 +15,7 @@ from segmentry.operators import features, history, scoring, segments, titles
 from segmentry.operators.balance import salted_join
 from segmentry.operators.bounded import settle
 from segmentry.operators.concepts import as_corpus, with_concepts
-from segmentry.operators.markets import windows_of
+from segmentry.operators.markets import windows_frame, windows_of
 from segmentry.operators.requests import distinct_requests, read_records
 from segmentry.operators.wordpieces import PieceEncoder
 from segmentry.schema import UNLOAD, UNLOAD_FIELDS
@@ -118,7 +118,7 @@ def streaming_segment_sizes(
 
     def changes_of(batch: DataFrame, batch_id: int) -> DataFrame:
         rows = segments.memberships(batch).withColumn("amount", F.lit(1))
-        return customers.add(batch, rows, batch_id).toDF(*keys, "n_rows", "n_customers")
+        return customers.add(rows, batch, batch_id).toDF(*keys, "n_rows", "n_customers")
 
     return merge_stream(
         Tables(spark, data_dir).stream("label_archive", max_bytes),
@@ -142,10 +142,11 @@ def streaming_title_totals(
     customers = DistinctCustomers(spark, folder, keys, "double")
 
     def changes_of(batch: DataFrame, batch_id: int) -> DataFrame:
-        labels = history.segments_as_of(tables["label_archive"], windows_of(batch, []))
+        windows = windows_of(batch, markets=[])
+        labels = history.segments_as_of(tables["label_archive"], windows)
         watched = batch.where("gti IS NOT NULL").withColumn("amount", F.expr(titles.SECONDS))
         rows = salted_join(watched, labels, titles.VIEWER, "left")
-        return customers.add(batch, rows, batch_id).toDF(*fields)
+        return customers.add(rows, windows_frame(spark, windows), batch_id).toDF(*fields)
 
     totals = merge_stream(
         tables.stream("title_streams", max_bytes).select(*titles.VIEWER, "gti", "seconds_viewed"),

@@ -89,10 +89,13 @@ class DistinctCustomers:
         fields = {**keys, "customer_id": "bigint", "amount": amount_type, "is_new": "boolean"}
         self._log = BatchLog(spark, f"{folder}/customers", fields, UNLOAD)
 
-    def add(self, batch: DataFrame, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Per group of the batch's ``rows``: their summed ``amount``, and ``n_new`` customers."""
+    def add(self, rows: DataFrame, unloads: DataFrame, batch_id: int) -> DataFrame:
+        """Per group of a batch's ``rows``: their summed ``amount``, and ``n_new`` customers.
+
+        ``unloads`` is the cheapest frame at hand that names the unloads of those rows.
+        """
         member = [*self._keys, "customer_id"]
-        known = self._log.before(batch, batch_id).where("is_new")
+        known = self._log.before(unloads, batch_id).where("is_new")
         marked = rows.selectExpr(*member, "amount", "true AS is_current").union(
             known.selectExpr(*member, "NULL", "false")
         )

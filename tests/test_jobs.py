@@ -2,6 +2,7 @@
 
 import inspect
 
+import pyarrow as pa
 import pytest
 
 from segmentry import statements
@@ -36,3 +37,14 @@ def test_tables_without_rows_give_no_rows(run):
 def test_plan_has_no_step_that_cannot_scale(run):
     for step in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
         assert step not in run.plan
+
+
+@pytest.mark.parametrize(
+    "change",
+    [{"id": [1, 1]}, {"share": [0.5, 0.0]}, {"share": [0.501, None]}, {"vector": [[1.0, 2.0], []]}],
+)
+def test_the_comparison_notices_any_change_but_row_order(change):
+    columns = {"id": [1, 2], "share": [0.5, None], "vector": [[1.0], [2.0]]}
+    assert_same_rows(pa.table(columns).take([1, 0]), pa.table(columns))
+    with pytest.raises(AssertionError):
+        assert_same_rows(pa.table(columns | change), pa.table(columns))
