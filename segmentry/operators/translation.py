@@ -11,12 +11,13 @@ from segmentry.functions.vectors import batch_udf
 
 # Takes texts, their language (None if unknown) and the target language; gives a text for each.
 Translator = Callable[[list[str], str | None, str], list[str]]
+LoadTranslator = Callable[[], Translator]
 
 
 def translated(
     text: str,
     language: str,
-    load_translator: Callable[[], Translator],
+    load_translator: LoadTranslator,
     target: str = "en",
     batch_size: int = 64,
 ) -> Column:

@@ -1,6 +1,9 @@
-"""Jobs on plots, concept pitches, encoder requests and other text or vector columns."""
+"""Jobs on plots, concept pitches, encoder requests and other text or vector columns.
 
-from collections.abc import Callable, Sequence
+The jobs that sort open-ended answers translate them first if they are given a ``load_translator``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +15,14 @@ from segmentry.operators.balance import spread
 from segmentry.operators.bounded import lookup, settle
 from segmentry.operators.concepts import as_corpus, similarity
 from segmentry.operators.requests import RECORD, distinct_requests, read_records
-from segmentry.operators.translation import Translator, translated
+from segmentry.operators.translation import LoadTranslator, translated
 from segmentry.operators.wordpieces import PieceEncoder
 from segmentry.session import run_concurrently
 from segmentry.sources.tables import Tables
 from segmentry.workspace import materialize, output_folder, write_table
 
+_LANGUAGE = "source_language_code"
+
 
 def _plots(tables: Tables) -> DataFrame:
     return spread(tables["title_plots"].select("gti", "summary"), "gti")
@@ -27,8 +32,13 @@ def _records(tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
     return read_records(distinct_requests(tables["text_requests"], keep), keep)
 
 
-def _answers(tables: Tables, keep: Sequence[str] = ()) -> DataFrame:
-    return _records(tables, keep).where("record_no IS NOT NULL")
+def _answers(tables: Tables, load_translator: LoadTranslator | None = None) -> DataFrame:
+    """The records of valid requests. A translator puts each ``summary`` into English."""
+    if load_translator is None:
+        return _records(tables).where("record_no IS NOT NULL")
+    records = _records(tables, [_LANGUAGE]).where("record_no IS NOT NULL")
+    as_sent = records.withColumnRenamed("summary", "source_summary")
+    return as_sent.withColumn("summary", translated("source_summary", _LANGUAGE, load_translator))
 
 
 def _encoder(tables: Tables) -> PieceEncoder:
@@ -41,13 +51,11 @@ def request_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_translation(
-    spark: SparkSession, data_dir: str, load_translator: Callable[[], Translator]
+    spark: SparkSession, data_dir: str, load_translator: LoadTranslator
 ) -> DataFrame:
     """Put every record of a valid request into English, with the caller's own translator."""
-    language = "source_language_code"
-    english = translated("summary", language, load_translator).alias("english_summary")
-    answers = _answers(Tables(spark, data_dir), [language])
-    return answers.select(*RECORD, language, "summary", english)
+    answers = _answers(Tables(spark, data_dir), load_translator)
+    return answers.select(*RECORD, _LANGUAGE, "source_summary", "summary")
 
 
 def request_embeddings(
@@ -135,30 +143,41 @@ def vector_neighbours(
     return nearest.select(F.col("id").alias("vec_id"), "rank", "neighbour_id", similarity("cosine"))
 
 
-def answer_concept_sorting(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_concept_sorting(
+    spark: SparkSession, data_dir: str, load_translator: LoadTranslator | None = None
+) -> DataFrame:
     """Sort each open-ended answer under the known concept that it is closest to in meaning."""
     tables = Tables(spark, data_dir)
     encoder = _encoder(tables)
     pitches = settle(as_corpus(tables["concept_pitches"], "concept_id", encoder))
-    answers = concepts.with_concepts(_answers(tables), pitches, encoder)
+    answers = concepts.with_concepts(_answers(tables, load_translator), pitches, encoder)
     return answers.selectExpr(*RECORD, "concept_id", "similarity")
 
 
-def _answers_with_themes(tables: Tables, k: int, keep: Sequence[str]) -> DataFrame:
-    answers = _encoder(tables).encode(_answers(tables)).selectExpr(*keep, "embedding AS vector")
-    return concepts.with_themes(materialize(answers), k).drop("vector")
+def _answers_with_themes(
+    tables: Tables, k: int, keep: Sequence[str], load_translator: LoadTranslator | None
+) -> DataFrame:
+    answers = _encoder(tables).encode(_answers(tables, load_translator))
+    stored = materialize(answers.selectExpr(*keep, "embedding AS vector"))
+    return concepts.with_themes(stored, k).drop("vector")
 
 
-def open_ended_clusters(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+def open_ended_clusters(
+    spark: SparkSession, data_dir: str, k: int = 12, load_translator: LoadTranslator | None = None
+) -> DataFrame:
     """Sort open-ended answers into ``k`` themes that are found from the answers themselves."""
-    return _answers_with_themes(Tables(spark, data_dir), k, RECORD)
+    return _answers_with_themes(Tables(spark, data_dir), k, RECORD, load_translator)
 
 
 def open_ended_theme_examples(
-    spark: SparkSession, data_dir: str, k: int = 12, n_examples: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 12,
+    n_examples: int = 5,
+    load_translator: LoadTranslator | None = None,
 ) -> DataFrame:
     """The size and the most central answers of each of ``k`` themes, as an aid to naming them."""
-    answers = _answers_with_themes(Tables(spark, data_dir), k, ["summary"])
+    answers = _answers_with_themes(Tables(spark, data_dir), k, ["summary"], load_translator)
     return concepts.theme_examples(answers, n_examples)
 
 

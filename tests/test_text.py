@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from segmentry.operators import concepts, encoders, requests, wordpieces
 from segmentry.operators.wordpieces import UNKNOWN, UNKNOWN_SCORE, WORD_START
 from segmentry.plans.text import jobs
 from segmentry.sources.tables import Tables
+from tests import samples
 from tests.compare import assert_same_rows, query, stated
 
 
@@ -153,6 +155,24 @@ def test_only_foreign_records_with_words_are_translated(spark, odd_dir):
         assert english == (f"{language}>en:{text}" if text.strip() and language != "en" else text)
 
 
+def test_answers_are_sorted_by_their_translation(spark, tmp_path):
+    sent = datetime(2024, 3, 1, tzinfo=UTC)
+    tables = samples.empty_tables() | {
+        "concept_pitches": [(1, "up"), (2, "down")],
+        "text_requests": [
+            (1, sent, sent, "text/csv", "en", "up"),
+            (2, sent, sent, "text/csv", "de", "up"),
+        ],
+    }
+
+    # The translator is made up: to it every foreign text means "down".
+    def translator(texts: list[str], source: str | None, target: str) -> list[str]:
+        return ["down"] * len(texts)
+
+    found = jobs.answer_concept_sorting(spark, samples.write(tmp_path, tables), lambda: translator)
+    assert sorted(found.collect()) == [(1, 0, 1, 1.0), (2, 0, 2, 1.0)]
+
+
 def test_theme_examples_are_distinct_and_nearest_first(spark):
     rows = [(0, "far", 0.9), (0, "b", 0.2), (0, "a", 0.2), (0, "a", 0.2), (1, "c", 0.0)]
     texts = spark.createDataFrame([*rows, (None, "", None)], ["cluster_no", "summary", "distance"])
