@@ -115,3 +115,14 @@ def test_two_refreshes_from_files_alone_match_the_refresh_from_tables(command, t
 def test_a_refresh_without_profiles_is_an_error(command, odd_dir, tmp_path):
     with pytest.raises(SystemExit, match="no profiles of XA"):
         command(f"refresh -m XA -i 1 -e 20200331 --data-dir {odd_dir} --output-dir {tmp_path}")
+
+
+def test_reports_need_finished_scores_and_resuming_keeps_them(command, odd_dir, tmp_path):
+    refresh = f"refresh -m XA -i 1 -e 20240331 --data-dir {odd_dir} --output-dir {tmp_path}"
+    with pytest.raises(RuntimeError, match="scoring has not finished"):
+        command(f"{refresh} --step report")
+    command(f"{refresh} --step score")
+    scores = set((tmp_path / "scores").rglob("part-*"))
+    command(f"{refresh} --resume")
+    assert scores and set((tmp_path / "scores").rglob("part-*")) == scores
+    assert (tmp_path / "label_files" / "labels_20240331_xa.csv").is_file()
