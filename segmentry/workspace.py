@@ -1,6 +1,5 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Sequence
@@ -9,40 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.sources.files import Files
 
-_first_use = threading.RLock()
+_first_use = threading.Lock()
 _scratch_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names.
+    """The folder that ``spark.checkpoint.dir`` names, or without it one in the warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/segmentry-shared").rstrip("/")
 
-    A local session without that setting gets a temporary folder. A cluster does not, because its
-    executors could not see one.
-    """
-    context = spark.sparkContext
-    with _first_use:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="segmentry-"))
-        return context.getCheckpointDir()
-
-
-def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The folder that the caller chose, or else a new one inside the shared folder."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/segmentry-{uuid.uuid4().hex}"
 
-
-def _scratch_folder(spark: SparkSession) -> str:
-    """A folder of this application's own, which goes away when the application ends."""
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in this application's own folder, which goes away when the application ends."""
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _first_use:
         if owner not in _scratch_folders:
             _scratch_folders[owner] = Files(spark).passing_folder(f"{shared}/segmentry-scratch-")
-        return _scratch_folders[owner]
+        return f"{_scratch_folders[owner]}/{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """The folder that the caller chose, or else one that lasts as long as the application."""
+    return chosen.rstrip("/") if chosen else scratch_path(spark)
 
 
 def write_table(
@@ -60,5 +48,4 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     Unlike a cache, the table survives the loss of executors, and later passes read only the
     columns that they need. It lasts as long as the application.
     """
-    path = f"{_scratch_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
-    return write_table(frame, path, partition_by)
+    return write_table(frame, scratch_path(frame.sparkSession), partition_by)
