@@ -56,21 +56,17 @@ def difference(sizes: list[int], n_windows: int) -> list[list[int]]:
 def fill_windows(sizes: np.ndarray, capacity: int) -> list[np.ndarray]:
     """The positions of ``sizes`` in windows that each sum to ``capacity`` at most.
 
-    Differencing starts from the fewest windows that could hold everything. Those that exceed the
-    capacity are differenced again into more windows than they were, along with any that have over
-    a hundredth of their room left.
+    Differencing starts from the fewest windows that could hold everything. Whenever some exceed
+    the capacity, their items are differenced again, into more windows than before.
     """
     done, items = [], np.arange(len(sizes))
-    n_windows = -(-int(sizes.sum()) // capacity)
-    while True:
-        windows = [items[window] for window in difference(sizes[items].tolist(), n_windows)]
-        room = capacity - np.array([sizes[window].sum() for window in windows])
-        if np.all(room >= 0):
-            return done + windows
-        is_tight = (room >= 0) & (room <= capacity // 100)
-        done += [window for window, tight in zip(windows, is_tight) if tight]
-        items = np.concatenate([window for window, tight in zip(windows, is_tight) if not tight])
-        n_windows = int(np.sum(~is_tight)) + 1
+    while len(items):
+        n_windows = -(-int(sizes[items].sum()) // capacity)
+        overfull = [items[:0]]
+        for window in difference(sizes[items].tolist(), n_windows):
+            (done if sizes[items[window]].sum() <= capacity else overfull).append(items[window])
+        items = np.concatenate(overfull)
+    return done
 
 
 def _pack_pool(pool: int, pieces: pa.Table, capacity: int, id_type: np.dtype) -> pa.Table:
