@@ -5,13 +5,17 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.llm import mixing, packing, sharding, token_files
+from segmentry.llm import fluency, language, licences, mixing, packing, sharding, token_files
+from segmentry.llm.near_duplicates import duplicate_groups
+from segmentry.llm.text_search import TextIndex
 from segmentry.llm.tokens import ID_TYPE, Encoder, tokenizer_file
+from segmentry.llm.vector_search import VectorIndex
 from segmentry.operators.balance import spread
 from segmentry.workspace import output_folder
 
 END_ID = 1
 SOURCE_WEIGHTS = (5, 2, 1)
+QUERY_EVERY = 100
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +44,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def similar_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The best documents by BM25, itself included, for the whole text of every hundredth one."""
+    docs = documents(spark, data_dir)
+    queries = docs.where(F.col("doc_id") % QUERY_EVERY == 0)
+    return TextIndex.build(docs).search(queries.selectExpr("doc_id AS query_id", "text"), k)
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -89,3 +100,36 @@ def huffman_tokens(
         f"octet_length(ids) div {ID_TYPE.itemsize} AS n_tokens",
         "crc32(ids) AS ids_crc32",
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of four fifths of them."""
+    docs, held_out = documents(spark, data_dir), _fold(5) == 0
+    identifier = language.train_identifier(docs.where(~held_out))
+    judged = identifier.identify(docs.select("doc_id", "text"))
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def graph_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The nearest other embeddings that the graph index finds for every hundredth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    index = VectorIndex.build(vectors)
+    return index.search(queries.selectExpr("vec_id AS query_id", "embedding"), k)
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of the corpus."""
+    held_out = _fold(7) == 2
+    scores = fluency.score_texts(documents(spark, data_dir), ~held_out)
+    return scores.withColumn("trains", held_out).withColumnRenamed("trains", "held_out")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of exact and near copies, and whether it is the one that stays."""
+    return duplicate_groups(documents(spark, data_dir))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that every document states, if any, and the paragraph that states it."""
+    return licences.train_scanner(spark).scan(documents(spark, data_dir))

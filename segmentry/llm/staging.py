@@ -22,6 +22,7 @@ _TABLE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.column.statistics.enabled": "false",
 }
+_QUERY_RANGES = 128
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -93,13 +94,15 @@ def search_in_blocks(
 
     The sizes in a block sum to ``block_size`` and one query at most. ``search`` gets the block and
     a function that broadcasts a value until the block is done, so memory does not grow with the
-    number of queries and the index is never shuffled. ``queries`` has a column ``query_id``.
+    number of queries and the index is never shuffled. Rows with one ``query_id`` share a block.
     """
     spark = queries.sparkSession
-    queries = store(queries.withColumn("_size", size.cast("long")))
-    spread = queries.withColumns({"_all": F.col("_size") > 0, "_range": F.hash("query_id") % 4096})
-    placed = with_total_before(spread, "_before", F.col("_size"), ["_all"], ["_range", "query_id"])
-    blocks = store(placed.withColumn("block", F.expr(f"_before div {block_size:d}")), ["block"])
+    queries = store(queries.withColumn("size", size.cast("long")))
+    sizes = queries.groupBy("query_id").agg(F.sum("size").alias("size"))
+    sizes = sizes.withColumns({"all": F.lit(True), "range": F.hash("query_id") % _QUERY_RANGES})
+    placed = with_total_before(sizes, "before", F.col("size"), ["all"], ["range", "query_id"])
+    numbers = placed.selectExpr("query_id", f"before div {block_size:d} AS block")
+    blocks = store(queries.join(numbers, "query_id"), ["block"])
     last = blocks.agg(F.max("block")).first()[0]
     shared: list[Broadcast] = []
 
