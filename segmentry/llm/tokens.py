@@ -46,9 +46,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def _works_word_by_word(definition: dict) -> bool:
     steps = []
-    for kind in ("normalizer", "pre_tokenizer"):
+    for kind, sequence in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
         if step := definition[kind]:
-            steps += step.get(f"{kind}s", [step])
+            steps += step.get(sequence, [step])
     only_special = all(token["special"] for token in definition["added_tokens"])
     return steps in _WORD_BY_WORD_STEPS and only_special
 
