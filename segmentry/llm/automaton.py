@@ -45,10 +45,10 @@ class BackoffAutomaton:
         self._order, self._n_words = order, len(word_counts)
         self._root_weights = np.log10(root_probabilities)
         failures, failure_weights = [[ROOT]], [[0.0]]
-        arcs, arc_weights, arc_targets = [np.zeros(0, np.int64)], [np.zeros(0)], [np.int32([])]
+        arcs, arc_weights, arc_ends = [np.zeros(0, np.int64)], [np.zeros(0)], []
 
         counts, probabilities = word_counts, root_probabilities
-        # The state that reading each n-gram leads to, which is that of its suffix at first.
+        # Reading an n-gram leads where its suffix does, until the next order makes it a state.
         self._root_targets = targets = np.full(len(counts), ROOT, np.int32)
         is_state = counts > 0
         for grams in higher_orders:
@@ -64,7 +64,7 @@ class BackoffAutomaton:
             arcs.append(self._arc(targets[grams.histories[seen]], grams.last_words[seen]))
             arc_weights.append(np.log10(probabilities[seen]))
             counts, targets = grams.counts, targets[grams.suffixes]
-            arc_targets.append(targets[seen])
+            arc_ends.append((targets, seen))
             # Nothing but the end token itself is remembered beyond the end of a text.
             is_state = seen & (grams.last_words != end)
 
@@ -72,7 +72,7 @@ class BackoffAutomaton:
         self._failure_weights = np.concatenate(failure_weights)
         self._arcs = pd.Index(np.concatenate(arcs))
         self._arc_weights = np.concatenate(arc_weights)
-        self._arc_targets = np.concatenate(arc_targets)
+        self._arc_targets = np.concatenate([np.int32([]), *(to[seen] for to, seen in arc_ends)])
 
     def _arc(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         return states.astype(np.int64) * self._n_words + words
