@@ -124,8 +124,8 @@ class VectorIndex:
             return _as_shard(rows, degree, beam_width, alpha)
 
         shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int")
-        dealt = _usable(vectors, "vec_id").withColumn("shard", shard)
-        grouped = dealt.repartitionById(n_shards, "shard").groupBy("shard")
+        dealt = _usable(vectors, "vec_id").withColumns({"shard": shard, "n": F.size("embedding")})
+        grouped = dealt.repartitionById(n_shards, "shard").groupBy("shard", "n")
         return cls(store(grouped.applyInArrow(index, _SHARD_FIELDS)))
 
     def search(
