@@ -112,7 +112,10 @@ def words_of(text: str) -> list[str]:
 
 
 def _vary(words: list[str], family: str, dice: random.Random) -> list[str]:
-    """Reword a notice, change a number, lose a word, or set it beside other text."""
+    """Reword a notice, change a number, lose some words, or set it beside other text."""
+    if len(words) > 12 and dice.random() < 0.4:
+        start = dice.randrange(len(words) // 2 + 1)
+        words = words[start : start + (len(words) + 1) // 2]
     if words[0] in _GRANTS:
         words = [*dice.choice(_OPENINGS).split(), dice.choice([words[0], *_GRANTS]), *words[1:]]
     words = [dice.choice("1234") if w.isdigit() and dice.random() < 0.2 else w for w in words]
