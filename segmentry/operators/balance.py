@@ -33,19 +33,19 @@ def copy_hot_rows(rows: DataFrame, hot_keys: DataFrame) -> DataFrame:
     return _with_salt(rows, hot_keys, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
 
 
-def _hottest_keys(facts: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
-    """The hot keys, from a thin sample, each with the ``_n_salts`` that it needs."""
+def _sampled_rows(facts: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
+    """An estimate of every frequent key's ``n_rows``, from a thin sample."""
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_key_rows)
-    most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        facts.sample(fraction=fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.expr(f"count(*) / {fraction * hot_key_rows}D AS load"))
-        .where("load > 1")
-        .orderBy(F.desc("load"))
-        .limit(MAX_ROWS)
-        .selectExpr("* EXCEPT (load)", f"least(ceil(4 * load), {most_salts}) AS _n_salts")
-    )
+    sample = facts.sample(fraction=fraction, seed=0)
+    return sample.groupBy(*keys).agg(F.expr(f"count(*) / {fraction}D AS n_rows"))
+
+
+def _hottest_keys(key_rows: DataFrame, hot_key_rows: int) -> DataFrame:
+    """The hot keys, each with the ``_n_salts`` that it needs."""
+    most_salts = 4 * int(key_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = f"least(ceil(4 * n_rows / {hot_key_rows:d}), {most_salts}) AS _n_salts"
+    hot = key_rows.where(f"n_rows > {hot_key_rows:d}").orderBy(F.desc("n_rows")).limit(MAX_ROWS)
+    return hot.selectExpr("* EXCEPT (n_rows)", n_salts)
 
 
 def salted_join(
@@ -54,24 +54,36 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
+    key_rows: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that splits the hottest keys of ``facts`` over many tasks.
 
     Each hot key is split in proportion to its size, and only its rows of ``dimension`` are copied.
-    The sample that finds them decides where rows are joined, never whether. Spark's own skew
-    handling does not apply when an aggregate is next to the join, as is usual.
+    ``key_rows`` has the ``n_rows`` of the frequent keys if those are known; otherwise a sample
+    finds them, which decides where rows are joined, never whether. Spark's own skew handling does
+    not apply when an aggregate is next to the join, as is usual.
 
     Both sides grow with the data, so neither is broadcast, however small its compressed files look.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
-    hottest = settle(_hottest_keys(facts, keys, hot_key_rows))
+    if key_rows is None:
+        key_rows = _sampled_rows(facts, keys, hot_key_rows)
+    hottest = settle(_hottest_keys(key_rows, hot_key_rows))
     if hottest.isEmpty():
         return facts.join(dimension.hint("merge"), list(keys), how)
     split, copied = split_hot_rows(facts, hottest), copy_hot_rows(dimension, hottest)
     return split.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on skewed keys: by a broadcast if ``summary`` proves small, else salted."""
+    summary = settle(summary)
+    if summary.isLocal():
+        return facts.join(F.broadcast(summary), list(keys))
+    return salted_join(facts, summary, keys)
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Share a table of a few small files among all cores before heavy work on each row.
 

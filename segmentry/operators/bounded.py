@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from segmentry.workspace import materialize
 
@@ -12,9 +13,40 @@ MAX_MODEL_ROWS = 2**20
 MAX_MODEL_BYTES = 512 * 1024**2
 
 
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for the bytes of a value, with 8 for every number, date and offset."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        keys = _bytes(f"map_keys({value})", ArrayType(kind.keyType))
+        return f"{keys} + {_bytes(f'map_values({value})', ArrayType(kind.valueType))}"
+    if isinstance(kind, ArrayType):
+        item = _bytes("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 8L, (total, item) -> total + {item}), 8L)"
+    return "8L"
+
+
+def _row_bytes(frame: DataFrame) -> str:
+    return " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+
+
 def _collect_if_small(frame: DataFrame, max_rows: int, max_bytes: int) -> pa.Table | None:
-    head = frame.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= max_bytes else None
+    """All rows, if they are within both limits. No more than that ever leaves the executors.
+
+    One job is enough if no row exceeds its even share of the bytes. Wider rows are held back, and
+    are fetched only after the whole has been measured.
+    """
+    fits = f"_bytes <= {max_bytes // max(max_rows, 1):d}"
+    narrow = (f"IF({fits}, `{name}`, NULL) AS `{name}`" for name in frame.columns)
+    weighed = frame.selectExpr("*", f"{_row_bytes(frame)} AS _bytes").selectExpr(*narrow, "_bytes")
+    table = weighed.limit(max_rows + 1).toArrow()
+    sizes = table["_bytes"].to_numpy()
+    if len(sizes) > max_rows or sizes.sum() > max_bytes:
+        return None
+    is_whole = sizes.max(initial=0) * max_rows <= max_bytes
+    return table.drop_columns("_bytes") if is_whole else frame.limit(max_rows).toArrow()
 
 
 def collect_parameters(frame: DataFrame, what: str) -> list[Row]:

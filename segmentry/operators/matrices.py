@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.text import words
+from segmentry.operators.balance import salted_join
 from segmentry.operators.ranking import number_rows
 
 # The most frequent words, up to these limits, are broadcast: at most 64 MB of text.
@@ -41,13 +42,14 @@ def word_cells(
 ) -> DataFrame:
     """``key, col_no, word_id`` for every occurrence of a word of the vocabulary.
 
-    Word counts are as skewed as keys get. The head of the vocabulary, which holds all hot words, is
-    broadcast; only occurrences of the remaining rare words are shuffled to meet their ids.
+    Word counts are as skewed as keys get. The head of the vocabulary is broadcast. Only the
+    occurrences of rare or very long words are shuffled, and salted, since a long one can be hot.
     """
     in_head = f"word_id < {broadcast_words:d} AND octet_length(word) <= {BROADCAST_WORD_BYTES}"
     head, tail = F.broadcast(vocabulary.where(in_head)), vocabulary.where(f"NOT ({in_head})")
     occurrences = texts.select(key, F.posexplode(words(text)).alias("col_no", "word"))
     cells = occurrences.join(head, "word")
     if not tail.isEmpty():
-        cells = cells.unionByName(occurrences.join(head, "word", "left_anti").join(tail, "word"))
+        others = occurrences.join(head, "word", "left_anti")
+        cells = cells.unionByName(salted_join(others, tail, ["word"]))
     return cells.select(key, "col_no", "word_id")
