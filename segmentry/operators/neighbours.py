@@ -1,8 +1,7 @@
 """Nearest neighbours by cosine.
 
 A *corpus* has a unique ``id`` and a non-zero ``vector`` of doubles. Neighbours are ordered by their
-cosine to nine decimals, then by id. A side that proves small is broadcast, and the other is
-searched where it lies. If neither is small, both are divided into cells.
+cosine to nine decimals, then by id. Sizes choose between plans, never between results.
 """
 
 from collections.abc import Iterator
@@ -11,8 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from segmentry.functions.vectors import as_lists, as_matrix, batch_udf, top_cosines, unit_rows
-from segmentry.operators.vector_blocks import Block, best_hits, hit_schema, keep_best
-from segmentry.operators.vector_cells import CELL_ROWS, search_by_cells
+from segmentry.operators.vector_blocks import (
+    BLOCK_ROWS,
+    Block,
+    best_hits,
+    hit_schema,
+    keep_best,
+    search_all_blocks,
+)
+from segmentry.operators.vector_cells import search_by_cells
 
 MAX_BROADCAST_BYTES = 32 * 1024**2
 
@@ -25,22 +31,16 @@ def _collect_if_small(vectors: DataFrame, max_bytes: int) -> pa.Table | None:
 
 
 def with_neighbours(
-    queries: DataFrame,
-    corpus: DataFrame,
-    k: int,
-    reach: float = 1.0,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    cell_rows: int = CELL_ROWS,
+    queries: DataFrame, corpus: DataFrame, k: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Add ``neighbours``: ``(id, cosine)`` of the ``k`` corpus rows nearest to each ``vector``.
+    """Add ``neighbours``: ``(id, cosine)`` of exactly the ``k`` corpus rows nearest to ``vector``.
 
-    The array is null where the vector is null or the corpus is empty. With a ``reach`` of 1 the
-    result is exact. A lower one searches only the cells whose border lies within that fraction of
-    the distance to the ``k``-th neighbour, and so trades recall for time.
+    The array is null where the vector is null or the corpus is empty. A corpus that proves small
+    is broadcast, and a large one is divided into cells.
     """
     table = _collect_if_small(corpus, max_broadcast_bytes)
     if table is None:
-        return search_by_cells(queries, corpus, k, reach, cell_rows)
+        return search_by_cells(queries, corpus, k, reach=1.0)
     block = Block.of(table).first_copies(k) if table else None
     shared = queries.sparkSession.sparkContext.broadcast(block and tuple(block))
     id_type = corpus.schema["id"].dataType.simpleString()
@@ -63,12 +63,24 @@ def _ranked(found: DataFrame, neighbours: str) -> DataFrame:
     return tall.selectExpr("id", "place + 1 AS rank", "hit.id AS neighbour_id", "hit.cosine")
 
 
-def nearest_others(corpus: DataFrame, k: int, **options) -> DataFrame:
-    """``id, rank, neighbour_id, cosine`` for the ``k`` nearest other rows of every corpus row."""
-    found = with_neighbours(corpus, corpus, k + 1, **options)
+def _without_itself(found: DataFrame, k: int) -> DataFrame:
     return _ranked(found, f"slice(filter(neighbours, other -> other.id <> id), 1, {k:d})")
 
 
+def nearest_others(corpus: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``id, rank, neighbour_id, cosine`` for exactly the ``k`` nearest others of every row."""
+    return _without_itself(search_all_blocks(corpus, k + 1, block_rows), k)
+
+
+def near_others(corpus: DataFrame, k: int, reach: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The same from the cells around each row, which trades recall for time.
+
+    A row visits the cells whose border lies within the fraction ``reach`` of the distance to the
+    ``k``-th neighbour in its own cell. With a ``reach`` of 1 the result is exact.
+    """
+    return _without_itself(search_by_cells(corpus, corpus, k + 1, reach, block_rows), k)
+
+
 def best_matches(
     queries: DataFrame, corpus: DataFrame, k: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:

@@ -4,15 +4,21 @@ A *hit* is a row of ``query, id, cosine``. A task gives back only the best few h
 never a row per pair.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from segmentry.functions.vectors import COSINE_DECIMALS, as_matrix, top_cosines, unit_rows
+from segmentry.functions.vectors import COSINE_DECIMALS, as_lists, as_matrix, top_cosines, unit_rows
 from segmentry.operators.ranking import top_k
 
+# Comparing two blocks of this size takes far longer than moving them.
+BLOCK_ROWS = 16_384
+
 
 class Block(NamedTuple):
     """Keys and their unit vectors. They are in key order, so that the lower key wins a tie."""
@@ -53,3 +59,63 @@ def hit_schema(queries: DataFrame, key: str, corpus: DataFrame) -> str:
 def keep_best(hits: DataFrame, k: int) -> DataFrame:
     """The ``k`` best of each query among the hits of many blocks, with their ``rank``."""
     return top_k(hits, ["query"], f"round(cosine, {COSINE_DECIMALS}) DESC, id", k)
+
+
+def _in_one_row(values: pa.Array) -> pa.ListArray:
+    return as_lists(values, np.array([len(values)]))
+
+
+def _best_of_each(hits: pa.Table, k: int) -> tuple[pa.Table, np.ndarray]:
+    """The ``k`` best hits of each query in order, and how many each has."""
+    rounded = hits.append_column("compared", pc.round(hits["cosine"], COSINE_DECIMALS))
+    order = [("query", "ascending"), ("compared", "descending"), ("id", "ascending")]
+    hits = hits.take(pc.sort_indices(rounded, order))
+    queries = hits["query"].combine_chunks().dictionary_encode().indices.to_numpy()
+    is_kept = np.arange(len(queries)) - np.searchsorted(queries, queries) < k
+    return hits.filter(is_kept), np.bincount(queries[is_kept])
+
+
+def search_all_blocks(corpus: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``id, neighbours``: exactly the ``k`` nearest rows of every row, itself among them.
+
+    Without structure in the vectors nothing can be pruned, so the aim is to move little. Vectors
+    are packed into one row per block. Every two blocks meet once, and their task returns one row
+    of hits for each of them. A block's rows of hits are merged one at a time.
+    """
+    n_blocks = corpus.count() // block_rows + 1
+    id_type = corpus.schema["id"].dataType.simpleString()
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        ids, matrix = Block.of(rows)
+        return pa.table({"block": [key[0]], "ids": _in_one_row(ids), "matrix": [matrix.tobytes()]})
+
+    def meet(pair: pa.Table) -> pa.Table:
+        blocks = [
+            Block(ids.values, np.frombuffer(matrix.as_buffer()).reshape(len(ids), -1))
+            for ids, matrix in zip(pair["ids"], pair["matrix"])
+        ]
+        hits = (best_hits(own, other.first_copies(k), k) for own, other in zip(blocks, blocks[::-1]))
+        rows = [_in_one_row(each.to_struct_array().combine_chunks()) for each in hits]
+        return pa.table({"block": pair["block"], "hits": pa.concat_arrays(rows)})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = []
+        for row in (row for batch in batches for row in batch["hits"]):
+            arrived = pa.Table.from_struct_array(row.values)
+            hits, n_hits = _best_of_each(pa.concat_tables([*best, arrived]), k)
+            best = [hits]
+        neighbours = hits.drop_columns("query").to_struct_array().combine_chunks()
+        found = {"id": hits["query"].unique(), "neighbours": as_lists(neighbours, n_hits)}
+        yield pa.record_batch(found)
+
+    return (
+        corpus.selectExpr("id", "vector", f"pmod(xxhash64(id), {n_blocks:d}) AS block")
+        .groupBy("block")
+        .applyInArrow(pack, f"block bigint, ids array<{id_type}>, matrix binary")
+        .withColumn("other", F.expr(f"explode(sequence(0L, {n_blocks - 1:d}L))"))
+        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .groupBy("low", "high")
+        .applyInArrow(meet, f"block bigint, hits array<struct<{hit_schema(corpus, 'id', corpus)}>>")
+        .groupBy("block")
+        .applyInArrow(merge, f"id {id_type}, neighbours array<struct<id {id_type}, cosine double>>")
+    )

@@ -1,4 +1,4 @@
-"""Neighbour search in a corpus that is too large to broadcast.
+"""Neighbour search that compares a query with only part of the corpus.
 
 The corpus is divided into the cells around k-means pivots. Each query first searches its own cell,
 which tells how far away its ``k``-th neighbour can be at most. It then visits only those other
@@ -25,18 +25,13 @@ from segmentry.functions.vectors import (
     unit_rows,
 )
 from segmentry.operators.balance import salted_join
-from segmentry.operators.bounded import lookup
+from segmentry.operators.bounded import MAX_MODEL_BYTES, lookup
 from segmentry.operators.clustering import SEED
 from segmentry.operators.ranking import top_k
-from segmentry.operators.vector_blocks import Block, best_hits, hit_schema, keep_best
+from segmentry.operators.vector_blocks import BLOCK_ROWS, Block, best_hits, hit_schema, keep_best
 from segmentry.session import run_concurrently
 from segmentry.workspace import materialize
 
-# Moving a query to a cell costs about as much as comparing it with this many vectors.
-CELL_ROWS = 8_192
-MAX_PIVOTS = 32_768
-
-_TRAINING_ROWS_PER_PIVOT = 100
 _TRAINING_ITERATIONS = 6
 _TIE_MARGIN = 2 * 10.0**-COSINE_DECIMALS
 # Below every cosine: the floor of a query that has not found k neighbours yet.
@@ -46,7 +41,7 @@ _FINGERPRINT = "concat(hex(xxhash64(vector)), '-', hex(xxhash64(1, vector)))"
 
 
 def search_by_cells(
-    queries: DataFrame, corpus: DataFrame, k: int, reach: float, cell_rows: int = CELL_ROWS
+    queries: DataFrame, corpus: DataFrame, k: int, reach: float, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Add the ``neighbours`` of every query, as ``neighbours.with_neighbours`` describes them."""
     spark = queries.sparkSession
@@ -54,10 +49,14 @@ def search_by_cells(
     # and equal queries have equal answers. A group of copies thus costs no more than k rows.
     copies = corpus.selectExpr("id", "vector", f"{_FINGERPRINT} AS value")
     candidates = materialize(top_k(copies, ["value"], "id", k).select("id", "vector"))
+    n_candidates = candidates.count()
+    if not n_candidates:
+        nothing = f"array<struct<id {corpus.schema['id'].dataType.simpleString()}, cosine double>>"
+        return queries.withColumn("neighbours", F.lit(None).cast(nothing))
     pivots, asked = run_concurrently(
         spark,
         [
-            lambda: _train_pivots(candidates, cell_rows),
+            lambda: _train_pivots(candidates, max(2, math.isqrt(n_candidates))),
             lambda: materialize(queries.selectExpr("*", f"{_FINGERPRINT} AS query")),
         ],
     )
@@ -70,25 +69,24 @@ def search_by_cells(
         ],
     )
     first_visits = at_home.withColumn("floor", F.lit(_NO_FLOOR))
-    near = materialize(keep_best(_search_cells(first_visits, members, k, cell_rows), k))
+    near = materialize(keep_best(_search_cells(first_visits, members, k, block_rows), k))
 
     floors = near.where(f"rank = {k:d}").selectExpr("query", f"cosine - {_TIE_MARGIN}D AS floor")
     bounded = at_home.join(floors, "query", "left").fillna(_NO_FLOOR, ["floor"])
     routes = materialize(bounded.withColumn("cell", _cells_in_reach(pivots, reach)))
-    far = _search_cells(routes.withColumn("cell", F.explode("cell")), members, k, cell_rows)
+    far = _search_cells(routes.withColumn("cell", F.explode("cell")), members, k, block_rows)
 
     in_order = "sort_array(collect_list(struct(rank, struct(id, cosine) AS hit))).hit AS neighbours"
     answers = keep_best(near.drop("rank").union(far), k).groupBy("query").agg(F.expr(in_order))
     return salted_join(asked, answers, ["query"], "left").drop("query")
 
 
-def _train_pivots(corpus: DataFrame, cell_rows: int) -> Broadcast:
-    """Unit pivots, no more than the root of the corpus size. They decide speed, not results."""
-    n_rows = corpus.count()
-    n_pivots = max(2, min(n_rows // cell_rows, math.isqrt(n_rows), MAX_PIVOTS))
-    sample = corpus.sample(min(1.0, n_pivots * _TRAINING_ROWS_PER_PIVOT / n_rows), SEED)
+def _train_pivots(corpus: DataFrame, n_pivots: int) -> Broadcast:
+    """Unit pivots, fitted on all vectors. A round costs as much as finding everyone's cell."""
+    if 8 * n_pivots * len(corpus.first().vector) > MAX_MODEL_BYTES:
+        raise ValueError(f"{n_pivots} pivots would take more than {MAX_MODEL_BYTES} bytes")
     to_unit_length = Normalizer(inputCol="raw", outputCol="features")
-    features = to_unit_length.transform(sample.select(array_to_vector("vector").alias("raw")))
+    features = to_unit_length.transform(corpus.select(array_to_vector("vector").alias("raw")))
     estimator = KMeans(
         k=n_pivots, seed=SEED, maxIter=_TRAINING_ITERATIONS, initMode="random", solver="row"
     )
@@ -134,7 +132,7 @@ def _cells_in_reach(pivots: Broadcast, reach: float) -> Column:
     return reachable("vector", "cell", "floor")
 
 
-def _search_cells(visits: DataFrame, members: DataFrame, k: int, cell_rows: int) -> DataFrame:
+def _search_cells(visits: DataFrame, members: DataFrame, k: int, block_rows: int) -> DataFrame:
     """Search each visiting query against the members of the cell that it visits.
 
     A crowded cell is cut into blocks of members and a popular one into shards of visitors, so
@@ -142,7 +140,7 @@ def _search_cells(visits: DataFrame, members: DataFrame, k: int, cell_rows: int)
     """
 
     def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {2 * cell_rows:d}) AS {name}"))
+        return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_rows:d}) AS {name}"))
 
     grid = lookup(parts(members, "n_blocks").join(parts(visits, "n_shards"), "cell"))
     visiting = visits.join(grid, "cell").selectExpr(

@@ -86,22 +86,11 @@ def plot_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(vectors, f"{output_folder(spark, output_dir)}/plot_vectors")
 
 
-def pretrained_sentence_embeddings(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
-) -> DataFrame:
-    """Encode every whole plot with the neural sentence encoder in ``model_dir``.
-
-    No network is included. Without one, the pretrained weights in ``encoder_pieces`` stand in for
-    it, as in :func:`plot_embeddings`. The column ``model`` says which made the vectors.
-    """
-    tables = Tables(spark, data_dir)
-    if model_dir:
-        network = encoders.pretrained(onnx_models.model_loader(spark, model_dir))
-        encoded = encoders.embed(_plots(tables), "summary", network)
-    else:
-        encoded = _encoder(tables).encode(_plots(tables))
-    named = encoded.withColumn("model", F.lit(model_dir or "encoder_pieces"))
-    return named.selectExpr("gti", "model", "cast(embedding AS array<float>) AS embedding")
+def pretrained_sentence_embeddings(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Encode every whole plot with the caller's own neural sentence encoder in ``model_dir``."""
+    network = encoders.pretrained(onnx_models.model_loader(spark, model_dir))
+    encoded = encoders.embed(_plots(Tables(spark, data_dir)), "summary", network)
+    return encoded.selectExpr("gti", "cast(embedding AS array<float>) AS embedding")
 
 
 def similar_titles(tables: Tables, k: int) -> DataFrame:
@@ -125,7 +114,7 @@ def approx_similar_plots(
     """Titles with similar plots for every title; a ``reach`` below 1 trades recall for time."""
     tables = Tables(spark, data_dir)
     plots = materialize(as_corpus(_plots(tables), "gti", _encoder(tables)))
-    nearest = neighbours.nearest_others(plots, k, reach=reach)
+    nearest = neighbours.near_others(plots, k, reach)
     renamed = nearest.withColumnsRenamed({"id": "gti", "neighbour_id": "neighbour_gti"})
     return renamed.select("gti", "rank", "neighbour_gti", similarity("cosine"))
 
@@ -136,7 +125,7 @@ def vector_neighbours(
     """The exact nearest neighbours of every complete, finite and non-zero ready-made vector."""
     is_usable = f"""size(vector) = {dimensions:d} AND exists(vector, value -> value <> 0)
                     AND forall(vector, value -> {is_finite('value')})"""
-    vectors = spread(Tables(spark, data_dir)["embeddings"], "vec_id").selectExpr(
+    vectors = Tables(spark, data_dir)["embeddings"].selectExpr(
         "vec_id AS id", "cast(embedding AS array<double>) AS vector"
     )
     nearest = neighbours.nearest_others(vectors.where(is_usable), k)

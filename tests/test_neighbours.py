@@ -1,5 +1,7 @@
 """Every way of searching for neighbours against all pairs."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,8 +10,7 @@ from hypothesis import strategies as st
 
 from segmentry.functions.vectors import top_cosines, unit_rows
 from segmentry.operators import neighbours
-
-BY_CELLS = {"max_broadcast_bytes": 0, "cell_rows": 25}
+from segmentry.operators.vector_cells import search_by_cells
 
 
 def clustered_vectors(n: int, seed: int) -> np.ndarray:
@@ -50,16 +51,24 @@ def test_single_precision_screening_never_loses_a_neighbour(seed, n, k, noise):
     assert list(zip(rows, columns)) == [(query, other) for query, _, other in expected]
 
 
-@pytest.mark.parametrize("limits", [{}, BY_CELLS], ids=["broadcast", "cells"])
-def test_full_reach_is_exact(spark, limits):
+@pytest.mark.parametrize("block_rows", [10_000, 70])
+@pytest.mark.parametrize("is_clustered", [True, False])
+def test_packed_blocks_are_exact(spark, is_clustered, block_rows):
+    scattered = np.random.default_rng(1).normal(size=(900, 64))
+    vectors = clustered_vectors(900, 1) if is_clustered else scattered
+    found = neighbours.nearest_others(frame_of(spark, vectors), 5, block_rows)
+    assert triples(found) == best_of_all_pairs(vectors, vectors, 5, others_only=True)
+
+
+def test_full_reach_is_exact(spark):
     vectors = clustered_vectors(900, 1)
-    found = neighbours.nearest_others(frame_of(spark, vectors), 5, **limits)
+    found = neighbours.near_others(frame_of(spark, vectors), 5, reach=1.0, block_rows=50)
     assert triples(found) == best_of_all_pairs(vectors, vectors, 5, others_only=True)
 
 
 def test_half_reach_keeps_nine_in_ten_neighbours(spark):
     vectors = np.unique(clustered_vectors(2400, 2), axis=0)
-    found = triples(neighbours.nearest_others(frame_of(spark, vectors), 5, reach=0.5, **BY_CELLS))
+    found = triples(neighbours.near_others(frame_of(spark, vectors), 5, reach=0.5))
     expected = best_of_all_pairs(vectors, vectors, 5, others_only=True)
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     kept = {row[::2] for row in found} & {row[::2] for row in expected}
@@ -73,11 +82,11 @@ def test_best_matches_are_exact_however_many_queries_there_are(spark, max_bytes)
     assert triples(found) == best_of_all_pairs(queries, corpus, 7)
 
 
-@pytest.mark.parametrize("limits", [{}, BY_CELLS], ids=["broadcast", "cells"])
-def test_a_tiny_corpus_gives_all_it_has_and_a_null_query_nothing(spark, limits):
+@pytest.mark.parametrize("search", [neighbours.with_neighbours, partial(search_by_cells, reach=0.1)])
+def test_a_tiny_corpus_gives_all_it_has_and_a_null_query_nothing(spark, search):
     corpus = frame_of(spark, [[1.0, 0.0], [-1.0, 0.0], [0.0, 2.0]])
     queries = frame_of(spark, [[3.0, 0.0], None])
-    found = neighbours.with_neighbours(queries, corpus, 5, reach=0.1, **limits)
+    found = search(queries, corpus, 5)
     assert dict(found.select("id", "neighbours").collect()) == {
         0: [(0, 1.0), (2, 0.0), (1, -1.0)],
         1: None,

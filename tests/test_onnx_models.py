@@ -60,4 +60,4 @@ def test_every_window_of_a_text_counts_and_padding_does_not(spark, tmp_path):
     found = jobs.pretrained_sentence_embeddings(spark, data_dir, str(tmp_path))
     counts = {"short": np.array([1, 1, 1, 0, 0]), "long": np.array([0, 41, 0, 255 * 40, 1])}
     expected = {gti: pytest.approx(n / np.linalg.norm(n)) for gti, n in counts.items()}
-    assert dict(found.drop("model").collect()) == expected | {"blank": None, "no": None}
+    assert dict(found.collect()) == expected | {"blank": None, "no": None}

@@ -135,14 +135,6 @@ def test_a_pretrained_model_sees_whole_texts_and_no_blank_or_repeated_one(spark,
         assert row.embedding == ([len(text), text.count("a")] if text.strip() else None)
 
 
-@pytest.mark.parametrize("tables", ["odd"])
-@pytest.mark.parametrize("job", ["pretrained_sentence_embeddings"])
-def test_without_a_network_the_word_pieces_stand_in_and_are_named(run):
-    expected = f"""SELECT gti, 'encoder_pieces' AS model, embedding::FLOAT[] AS embedding
-                   FROM ({statements.load("plot_embeddings")})"""
-    assert_same_rows(run.rows, query(run.folder, expected))
-
-
 def test_only_foreign_records_with_words_are_translated(spark, odd_dir):
     # The translator is made up: it only marks what it was asked.
     def translator(texts: list[str], source: str | None, target: str) -> list[str]:
