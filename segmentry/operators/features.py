@@ -9,18 +9,17 @@ incomplete rows are dropped only at the very end.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.numeric import all_finite, array_of, finite, is_finite, ratio
 from segmentry.operators.bounded import lookup
-from segmentry.operators.quantiles import COARSE, FINE, exact_quantiles
+from segmentry.operators.quantiles import exact_quantiles, for_sketching
 from segmentry.operators.reshape import melt
 from segmentry.schema import GENRES, HABITS, PROFILE_FIELDS, SHARES, UNLOAD
 
-MAX_MINUTES_PER_DAY = 600
-MAX_TITLES_VIEWED = 1000
 LOG_OFFSET = 0.001
 
 # A high streamer reaches the unload's median on both of these.
@@ -34,9 +33,27 @@ RESCALED = """
 NOT_LOGGED = ["avg_awards", "avg_ratings"]
 
 _IDENTIFIED = "customer_id IS NOT NULL"
-_WITHIN_LIMITS = f"minutes_per_day < {MAX_MINUTES_PER_DAY} AND titles_viewed < {MAX_TITLES_VIEWED}"
 _IS_HIGH = " AND ".join(f"{name} >= median_{name}" for name in ACTIVITY)
 
+# Tells a customer's different profile rows apart, whatever the limits and statistics of a run.
+PROFILE_KEY = """xxhash64(
+    minutes_viewed, titles_viewed, minutes_per_day, distinct_streaming_days, days_active_rate,
+    avg_awards, freq_ratings, percentages, given_rating) AS profile_key"""
+
+
+class OutlierLimits(NamedTuple):
+    """A profile is an outlier unless it stays below both."""
+
+    minutes_per_day: float = 600
+    titles_viewed: int = 1000
+
+    def are_met(self) -> str:
+        """SQL for whether a row is no outlier; null if a measure is missing."""
+        return " AND ".join(f"{name} < double('{limit}')" for name, limit in self._asdict().items())
+
+
+LIMITS = OutlierLimits()
+
 
 def _logged(name: str) -> str:
     return name if name in NOT_LOGGED else f"ln({name} + {LOG_OFFSET}D)"
@@ -56,7 +73,8 @@ def _has_no_gap(percentages: str) -> str:
     return f"IF(NOT array_contains({percentages}, double('NaN')), {extremes}, false)"
 
 
-def _feature(name: str) -> str:
+def feature(name: str) -> str:
+    """SQL for a feature of a complete row, as :func:`feature_vectors` can carry it."""
     if name in SHARES:
         return f"percentages[{SHARES.index(name)}]"
     if name in RESCALED:
@@ -66,7 +84,7 @@ def _feature(name: str) -> str:
 
 # A null flag or a null ``days_since_first_stream`` always comes with a null rescaled measure. As a
 # single test this stays above the join, where the percentages need not be worked out again.
-_IS_COMPLETE = f"""IF(encrypted_customer_id IS NOT NULL AND {all_finite(map(_feature, RESCALED))},
+_IS_COMPLETE = f"""IF(encrypted_customer_id IS NOT NULL AND {all_finite(map(feature, RESCALED))},
                       {_has_no_gap("percentages")}, false)"""
 
 
@@ -92,6 +110,7 @@ def _cleaned(profiles: DataFrame, *further: str) -> DataFrame:
 
 def _with_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
     derived = {
+        "given_rating": F.col("avg_ratings"),
         "avg_ratings": F.expr("coalesce(avg_ratings, mean_avg_ratings)"),
         "is_high_streamer": F.expr(f"int({_IS_HIGH})"),
     }
@@ -106,15 +125,13 @@ def _activity_values(profiles: DataFrame) -> DataFrame:
 
 def activity_medians(profiles: DataFrame) -> DataFrame:
     """Both exact activity medians of every unload, as rows of ``metric, n_values, value``."""
-    values = _activity_values(profiles)
-    resolution = FINE if values.rdd.getNumPartitions() == 1 else COARSE
-    return exact_quantiles(values, [*UNLOAD, "metric"], [0.5], resolution)
+    return exact_quantiles(_activity_values(profiles), [*UNLOAD, "metric"], [0.5])
 
 
 def approximate_activity_medians(profiles: DataFrame, rank_error: float) -> DataFrame:
     """The same in a single pass, within ``rank_error`` of the true rank."""
     median = F.percentile_approx("value", 0.5, round(1 / rank_error))
-    groups = _activity_values(profiles).groupBy(*UNLOAD, "metric")
+    groups = for_sketching(_activity_values(profiles)).groupBy(*UNLOAD, "metric")
     return groups.agg(F.count("value").alias("n_values"), median.alias("value"))
 
 
@@ -128,7 +145,7 @@ def _bound(extreme: str, name: str) -> str:
     return f"array_{extreme}(array({observed}, {filled}))"
 
 
-def scaling_stats(profiles: DataFrame) -> DataFrame:
+def scaling_stats(profiles: DataFrame, limits: OutlierLimits = LIMITS) -> DataFrame:
     """One row per unload: the fill value, the exact activity medians and the rescaling bounds.
 
     ``n_high`` and ``n_low`` count the flagged rows before incomplete ones are dropped.
@@ -146,7 +163,7 @@ def scaling_stats(profiles: DataFrame) -> DataFrame:
         "count_if(is_high) AS n_high",
         "count_if(NOT is_high) AS n_low",
     ]
-    flagged = rows.selectExpr("*", f"IF({_WITHIN_LIMITS}, {_IS_HIGH}, NULL) AS is_high")
+    flagged = rows.selectExpr("*", f"IF({limits.are_met()}, {_IS_HIGH}, NULL) AS is_high")
     return flagged.groupBy(*UNLOAD).agg(*map(F.expr, statistics))
 
 
@@ -156,38 +173,40 @@ def flag_streamers(profiles: DataFrame, stats: DataFrame) -> DataFrame:
     ``stats`` holds the :func:`scaling_stats` of every unload, here and in the functions below. The
     flag is null where a missing measure leaves it undecided.
     """
-    return _with_stats(_cleaned(profiles).where(f"{_IDENTIFIED} AND {_WITHIN_LIMITS}"), stats)
+    return _with_stats(_cleaned(profiles).where(f"{_IDENTIFIED} AND {LIMITS.are_met()}"), stats)
 
 
 def _with_percentages(profiles: DataFrame, stats: DataFrame) -> DataFrame:
     return _with_stats(_cleaned(profiles, f"{_percentages(SHARES)} AS percentages"), stats)
 
 
-def _complete_rows(profiles: DataFrame, stats: DataFrame) -> DataFrame:
-    is_kept = f"{_IDENTIFIED} AND {_WITHIN_LIMITS} AND {_IS_COMPLETE}"
+def _complete_rows(profiles: DataFrame, stats: DataFrame, limits: OutlierLimits) -> DataFrame:
+    is_kept = f"{_IDENTIFIED} AND {limits.are_met()} AND {_IS_COMPLETE}"
     return _with_percentages(profiles, stats).where(is_kept)
 
 
 def feature_columns(profiles: DataFrame, stats: DataFrame) -> DataFrame:
     """The complete rows, with shares in percent and the other measures on the 0 to 100 scale."""
     names = [*PROFILE_FIELDS, "days_active_rate", "is_high_streamer"]
-    columns = (f"{_feature(name)} AS {name}" for name in names)
-    return _complete_rows(profiles, stats).selectExpr(*UNLOAD, *columns)
+    columns = (f"{feature(name)} AS {name}" for name in names)
+    return _complete_rows(profiles, stats, LIMITS).selectExpr(*UNLOAD, *columns)
 
 
-def feature_vectors(profiles: DataFrame, stats: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def feature_vectors(
+    profiles: DataFrame, stats: DataFrame, carry: Sequence[str] = (), limits: OutlierLimits = LIMITS
+) -> DataFrame:
     """The complete rows as a ``genre_vector`` and a ``habit_vector``.
 
     ``carry`` is SQL for columns to keep beside them, over the unscaled measures, the array
     ``percentages`` of all share columns and the columns of ``stats``. That pairs each label with
     the very row it came from, which a join on ``customer_id`` could not do for a repeated customer.
     """
-    return _complete_rows(profiles, stats).selectExpr(
+    return _complete_rows(profiles, stats, limits).selectExpr(
         *UNLOAD,
         "customer_id",
         "is_high_streamer",
         f"slice(percentages, {SHARES.index(GENRES[0]) + 1}, {len(GENRES)}) AS genre_vector",
-        f"{array_of(map(_feature, HABITS))} AS habit_vector",
+        f"{array_of(map(feature, HABITS))} AS habit_vector",
         *carry,
     )
 
@@ -197,7 +216,7 @@ def genre_vectors(profiles: DataFrame) -> DataFrame:
     is_whole = f"forall({array_of(GENRES)}, minutes -> {is_finite('minutes')})"
     return (
         _cleaned(profiles, f"{_percentages(GENRES)} AS genre_vector")
-        .where(f"{_IDENTIFIED} AND {_WITHIN_LIMITS} AND minutes_viewed <> 0 AND {is_whole}")
+        .where(f"{_IDENTIFIED} AND {LIMITS.are_met()} AND minutes_viewed <> 0 AND {is_whole}")
         .selectExpr(*UNLOAD, "customer_id", "genre_vector")
     )
 
@@ -206,7 +225,7 @@ def drop_report(profiles: DataFrame, stats: DataFrame) -> DataFrame:
     """Per unload, how many rows each stage drops and how many are kept."""
     stages = {
         "n_no_customer": "customer_id IS NULL",
-        "n_outlier": f"({_WITHIN_LIMITS}) IS NOT TRUE",
+        "n_outlier": f"({LIMITS.are_met()}) IS NOT TRUE",
         "n_unflagged": "is_high_streamer IS NULL",
         "n_high_dropped": "NOT is_complete AND is_high_streamer = 1",
         "n_low_dropped": "NOT is_complete",

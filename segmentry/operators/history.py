@@ -3,7 +3,7 @@
 A *label file* is the labels of one unload, and a *pair* is the window of a file whose previous
 refresh has a file too. Customers are followed through the files by grouping on their id rather than
 by joining file to file: one shuffle serves all pairs and both kinds, repeated rows collapse before
-it, and what is gathered per customer is at most their distinct segments in each file.
+it, and what is gathered per customer is at most their distinct segments in two files.
 """
 
 from collections.abc import Sequence
@@ -23,19 +23,15 @@ PAIR = [*UNLOAD, "prev_end"]
 CUSTOMER = ["country_code", "customer_id"]
 
 
-def _histories(labels: DataFrame, windows: Sequence[ProfileWindow], fields: str) -> DataFrame:
-    """Every customer's distinct dated labels as ``history``, once per window of their market."""
-    history = F.expr(f"collect_set(struct(profile_end AS file_end, {fields})) AS history")
-    dates = lookup(windows_frame(labels.sparkSession, windows))
-    return labels.groupBy(*CUSTOMER).agg(history).join(dates, "country_code")
-
-
 def _before_and_after(labels: DataFrame, pairs: Sequence[ProfileWindow], fields: str) -> DataFrame:
     """Per pair and customer, their labels in either file as the arrays ``prev`` and ``curr``."""
-    return _histories(labels, pairs, fields).selectExpr(
-        *PAIR,
-        "filter(history, label -> label.file_end = prev_end) AS prev",
-        "filter(history, label -> label.file_end = profile_end) AS curr",
+    return (
+        in_pairs(labels, pairs)
+        .groupBy(*PAIR, "customer_id")
+        .agg(
+            F.expr(f"collect_set(IF(is_current, NULL, struct({fields}))) AS prev"),
+            F.expr(f"collect_set(IF(is_current, struct({fields}), NULL)) AS curr"),
+        )
     )
 
 
@@ -100,7 +96,7 @@ def retention(labels: DataFrame, pairs: Sequence[ProfileWindow]) -> DataFrame:
         .selectExpr(
             *UNLOAD,
             "curr.segment_genre_id AS segments",
-            "inline(prev) AS (prev_end, prev_segment_id, prev_quartile)",
+            "inline(prev) AS (prev_segment_id, prev_quartile)",
         )
         .selectExpr("*", "array_contains(segments, prev_segment_id) AS stayed")
         .groupBy(*UNLOAD, "prev_segment_id", "prev_quartile")
@@ -214,7 +210,12 @@ def segments_as_of(labels: DataFrame, windows: Sequence[ProfileWindow]) -> DataF
     known = "filter(history, label -> label.file_end <= profile_end)"
     by_age = "label -> struct(-unix_date(label.file_end), label.segment_genre_id AS segment)"
     latest = f"array_min(transform({known}, {by_age})).segment AS segment_genre_id"
-    customers = _histories(labels, windows, "segment_genre_id")
+    history = F.expr("collect_set(struct(profile_end AS file_end, segment_genre_id)) AS history")
+    dates = lookup(windows_frame(labels.sparkSession, windows))
+    last_ends = dict(sorted(unloads_of(windows)))
+    up_to = (f"country_code = '{code}' AND profile_end <= '{end}'" for code, end in last_ends.items())
+    needed = labels.where(" OR ".join(up_to) or "false")
+    customers = needed.groupBy(*CUSTOMER).agg(history).join(dates, "country_code")
     return customers.selectExpr(*UNLOAD, "customer_id", latest)
 
 
@@ -248,7 +249,10 @@ def standing_labels(labels: DataFrame) -> DataFrame:
 
 
 def merge_labels(standing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two tables of :func:`standing_labels`, and say for each customer what changed."""
+    """Merge two tables of :func:`standing_labels`, and say for each customer what changed.
+
+    ``is_changed`` tells whether the row differs from the standing one, if only in its date.
+    """
     label = "struct(segment_genre_id, segment_habit_id, as_of)"
     change = """CASE
         WHEN old IS NULL THEN 'inserted'
@@ -267,5 +271,14 @@ def merge_labels(standing: DataFrame, incoming: DataFrame) -> DataFrame:
             "change",
             "old.segment_genre_id AS old_genre_id",
             "old.segment_habit_id AS old_habit_id",
+            "NOT winner <=> old AS is_changed",
         )
     )
+
+
+def unmerged_labels(standing: DataFrame) -> DataFrame:
+    """What :func:`merge_labels` says of customers without an incoming row; it needs no join."""
+    return standing.selectExpr(
+        *[*CUSTOMER, "segment_genre_id", "segment_habit_id", "as_of", "'kept' AS change"],
+        *["segment_genre_id AS old_genre_id", "segment_habit_id AS old_habit_id"],
+    )

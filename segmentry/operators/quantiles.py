@@ -14,28 +14,27 @@ from pyspark.sql import functions as F
 from segmentry.functions.numeric import array_of
 from segmentry.operators.bounded import lookup, settle
 
-# First-pass buckets for every factor of e. Coarse ones reduce each split to a few hundred rows per
-# group; fine ones reduce little, but usually decide a table of a single split in one pass.
-COARSE = 2**7
-FINE = 2**14
+# First-pass buckets for every factor of e. A split sends at most one row per group and bucket.
+RESOLUTION = 2**12
 PARTS = 2**16
-MAX_SKETCHES = 2_000
+MAX_SKETCHES = 1_000
 
 
-def suits_sketches(table: DataFrame, max_sketches: int = MAX_SKETCHES) -> bool:
-    """Whether a one-pass quantile sketch is the cheaper way for a table of files.
+def for_sketching(values: DataFrame) -> DataFrame:
+    """Deal narrow rows evenly to a bounded number of tasks, before a quantile sketch.
 
-    Every input split makes a sketch per group, and one task merges all those of a group. With very
-    many splits, that task takes longer than the passes of :func:`exact_quantiles`.
+    Every task makes a sketch per group, and one task merges all those of a group. Their number
+    must therefore not follow that of the input splits.
     """
-    return table.rdd.getNumPartitions() <= max_sketches
+    cores = values.sparkSession.sparkContext.defaultParallelism
+    return values.repartition(min(cores, MAX_SKETCHES))
 
 
 def exact_quantiles(
     values: DataFrame,
     keys: Sequence[str],
     fractions: Sequence[float],
-    resolution: int = COARSE,
+    resolution: int = RESOLUTION,
     parts: int = PARTS,
 ) -> DataFrame:
     """The value at ascending rank ``ceil(fraction * n)`` of every group, at least rank 1.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.dates import date_tag
 from segmentry.functions.numeric import array_of
-from segmentry.operators.quantiles import exact_quantiles
+from segmentry.operators.quantiles import exact_quantiles, for_sketching
 from segmentry.operators.reshape import by_kind, names_array
 from segmentry.schema import KINDS, SHARES, UNLOAD
 
@@ -113,7 +113,8 @@ def dashboard_medians(labels: DataFrame) -> DataFrame:
 
 def approximate_dashboard_medians(labels: DataFrame, rank_error: float) -> DataFrame:
     """The same in a single pass, within ``rank_error`` of the true rank."""
-    return _per_category(labels, f"percentile_approx({{}}, 0.5, {round(1 / rank_error)})", "median")
+    values = for_sketching(labels.select(*_SEGMENT, "categories"))
+    return _per_category(values, f"percentile_approx({{}}, 0.5, {round(1 / rank_error)})", "median")
 
 
 def dashboard_stats(labels: DataFrame, segment_names: DataFrame) -> DataFrame:

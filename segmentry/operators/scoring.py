@@ -113,13 +113,14 @@ def ranked_centres(
     metric: Metric = euclidean,
     links: Mapping[str, Link] = DEFAULT_LINKS,
     n_nearest: int | None = None,
+    tie_decimals: int | None = None,
 ) -> Column:
     """The scores for the centres of the model that ``key`` names, nearest first.
 
     ``links`` maps the names of the probability fields to their links. A row that lies exactly on
     a centre keeps its distances, but has no probabilities. All centres count towards those, even
     if only the ``n_nearest`` are returned. Centres at an undefined distance are left out, and a key
-    without a model gives an empty array.
+    without a model gives an empty array. Distances that agree to ``tie_decimals`` rank as a tie.
     """
     width = max((len(centres.ids) for centres in models.values()), default=0)
 
@@ -132,8 +133,9 @@ def ranked_centres(
             if centres := models.get(model):
                 distances = distance_matrix(points[rows], centres.matrix, metric)
                 cells = rows, slice(len(centres.ids))
-                ids[cells] = centres.ids[np.argsort(distances, axis=1, kind="stable")]
-                distances.sort(axis=1)
+                compared = distances if tie_decimals is None else distances.round(tie_decimals)
+                order = np.argsort(compared, axis=1, kind="stable")
+                ids[cells], distances = centres.ids[order], np.take_along_axis(distances, order, 1)
                 measures["distance"][cells] = distances
                 for name, link in links.items():
                     measures[name][cells] = _probabilities(distances, link)

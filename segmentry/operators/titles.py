@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.numeric import finite
-from segmentry.operators.balance import salted_join
+from segmentry.operators.balance import HOT_KEY_ROWS, salted_join
 from segmentry.operators.bounded import lookup
 from segmentry.operators.history import in_pairs
 from segmentry.operators.markets import Market, ProfileWindow, setting
@@ -31,22 +31,31 @@ _HOURS = f"sum({SECONDS}) / {SECONDS_PER_HOUR} AS hours_viewed"
 _CUSTOMERS = "count(DISTINCT customer_id) AS customers_viewed"
 
 
-def _watched(streams: DataFrame, *columns: str) -> DataFrame:
+def watched(streams: DataFrame, *columns: str) -> DataFrame:
     """The viewing rows that name both their customer and their title, with further ``columns``."""
     named = streams.where("gti IS NOT NULL AND customer_id IS NOT NULL")
     return named.selectExpr(*VIEWER, "gti", *columns)
 
 
-def _labelled(streams: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _labelled(
+    streams: DataFrame, labels: DataFrame, columns: Sequence[str], key_rows: DataFrame | None = None
+) -> DataFrame:
     """Each viewing row once for every distinct label of its customer in the same unload."""
     identified = streams.where("customer_id IS NOT NULL")
-    return salted_join(identified, labels.selectExpr(*VIEWER, *columns).distinct(), VIEWER)
+    distinct = labels.selectExpr(*VIEWER, *columns).distinct()
+    return salted_join(identified, distinct, VIEWER, key_rows=key_rows)
+
 
+def popular_titles(
+    streams: DataFrame, labels: DataFrame, census: DataFrame, markets: Sequence[Market]
+) -> DataFrame:
+    """Hours and viewers per genre segment and title, above the market's ``min_customers``.
 
-def popular_titles(streams: DataFrame, labels: DataFrame, markets: Sequence[Market]) -> DataFrame:
-    """Hours and viewers per genre segment and title, above the market's ``min_customers``."""
+    The :func:`viewer_census` of the same tables names the hot keys, which saves a scan.
+    """
+    accounts = census.where("customer_id IS NOT NULL").select(*VIEWER, "n_rows")
     return (
-        _labelled(streams, labels, ["segment_genre_id"])
+        _labelled(streams, labels, ["segment_genre_id"], accounts)
         .groupBy(*_CHART, *_TITLE)
         .agg(F.expr(_HOURS), F.expr(_CUSTOMERS))
         .where(f"customers_viewed > {setting(markets, 'min_customers')}")
@@ -69,7 +78,7 @@ def top_titles_by_habit(streams: DataFrame, labels: DataFrame, k: int) -> DataFr
     audience = ["segment_habit_id", "is_high_streamer"]
     chart = [*UNLOAD, *audience]
     totals = (
-        _labelled(_watched(streams, "title", "seconds_viewed"), labels, audience)
+        _labelled(watched(streams, "title", "seconds_viewed"), labels, audience)
         .groupBy(*chart, "gti")
         .agg(F.expr("max(title) AS title"), F.expr(_HOURS), F.expr(_CUSTOMERS))
     )
@@ -98,7 +107,7 @@ def _members(labels: DataFrame) -> DataFrame:
 
 def _viewers_by_segment(streams: DataFrame, members: DataFrame) -> DataFrame:
     return (
-        salted_join(_watched(streams), members, VIEWER)
+        salted_join(watched(streams), members, VIEWER)
         .distinct()
         .groupBy(*SEGMENT, "gti")
         .agg(
@@ -152,9 +161,9 @@ def rising_titles(
     """The ``k`` titles that gained most hours among the members that a segment had last time."""
     then = ["country_code", "prev_end", "customer_id"]
     earlier = labels.withColumnRenamed("profile_end", "prev_end").select(*then, "segment_genre_id")
-    watched = in_pairs(_watched(streams, "seconds_viewed"), pairs)
+    paired = in_pairs(watched(streams, "seconds_viewed"), pairs)
     gains = (
-        salted_join(watched, earlier.distinct(), then)
+        salted_join(paired, earlier.distinct(), then)
         .groupBy(*SEGMENT, "gti")
         .agg(
             F.expr(f"coalesce(sum(IF(is_current, NULL, {SECONDS})), 0) AS prev"),
@@ -209,24 +218,38 @@ def approximate_reach(streams: DataFrame, precision: int = 14) -> DataFrame:
     )
 
 
-def label_coverage(streams: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per unload, the customers with viewing, with a label, or with both."""
+def viewer_census(
+    streams: DataFrame, labels: DataFrame, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """The parts of :func:`label_coverage`, with their viewing rows as ``n_rows``.
+
+    Every account with over ``hot_key_rows`` has a row, and all others of an unload share one.
+    """
+    account = F.expr(f"IF(viewed > {hot_key_rows:d}, customer_id, NULL) AS account")
     return (
         streams.selectExpr(*VIEWER, "1 AS viewed", "0 AS labelled")
         .union(labels.selectExpr(*VIEWER, "0", "1"))
         .groupBy(*VIEWER)
         .agg(F.sum("viewed").alias("viewed"), F.sum("labelled").alias("labelled"))
-        .groupBy(*UNLOAD)
+        .groupBy(*UNLOAD, account)
         .agg(
+            F.expr("sum(viewed) AS n_rows"),
             F.expr("count_if(viewed > 0 AND labelled > 0) AS n_matched"),
             F.expr("count_if(labelled = 0 AND customer_id IS NOT NULL) AS n_viewing_only"),
             F.expr("count_if(viewed = 0) AS n_label_only"),
             F.expr("sum(IF(customer_id IS NULL, viewed, 0)) AS n_anonymous_rows"),
         )
-        .selectExpr("*", "try_divide(n_matched, n_matched + n_viewing_only) AS coverage")
+        .withColumnRenamed("account", "customer_id")
     )
 
 
+def label_coverage(census: DataFrame) -> DataFrame:
+    """Per unload, the customers with viewing, with a label, or with both."""
+    totals = (F.sum(name).alias(name) for name in census.drop(*VIEWER, "n_rows").columns)
+    coverage = "try_divide(n_matched, n_matched + n_viewing_only) AS coverage"
+    return census.groupBy(*UNLOAD).agg(*totals).selectExpr("*", coverage)
+
+
 def reconcile(profiles: DataFrame, streams: DataFrame, tolerance_seconds: int) -> DataFrame:
     """Per profile unload, the customers on whose viewing time both tables agree, and the rest."""
     verdicts = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators.bounded import lookup
-from segmentry.operators.quantiles import exact_quantiles
+from segmentry.operators.quantiles import exact_quantiles, for_sketching
 from segmentry.operators.ranking import top_k
 from segmentry.operators.reshape import by_kind
 from segmentry.schema import KINDS, UNLOAD
@@ -44,7 +44,7 @@ def approximate_five_numbers(labels: DataFrame, rank_error: float) -> DataFrame:
     """The five numbers in a single pass, with quartiles within ``rank_error`` of the true rank."""
     sketched = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
     quartiles = (sketched[slot].alias(name) for slot, name in enumerate(QUARTILES))
-    peers = _memberships(labels).groupBy(*_PEERS)
+    peers = for_sketching(_memberships(labels).select(*_PEERS, "value")).groupBy(*_PEERS)
     return peers.agg(
         F.count("value").alias("n_values"),
         F.min("value").alias("min_prob"),
@@ -107,3 +107,32 @@ def borderline(scored: DataFrame, min_ratio: float) -> DataFrame:
         "other.sid AS runner_up_id",
         "other.distance AS runner_up_distance",
     ).where(F.col("distance") >= F.col("runner_up_distance") * min_ratio)
+
+
+def compare_runs(standard: DataFrame, trial: DataFrame) -> DataFrame:
+    """Profile rows by their segments in two runs, and how many rise or fall in quartile.
+
+    Both sides are labels with quartiles and a ``profile_key``. Rows with the same key are copies
+    of one profile, so they are counted together instead of being joined with each other.
+    """
+    profile = [*UNLOAD, "customer_id", "profile_key"]
+    outcome = {"segment": "segment_{kind}_id", "quartile": "{kind}_prototypical_quartile"}
+    before, after = (by_kind(labels, profile, **outcome) for labels in (standard, trial))
+    rise = "max(IF(in_trial, quartile, NULL)) - max(IF(in_trial, NULL, quartile))"
+    return (
+        before.selectExpr("*", "false AS in_trial")
+        .union(after.selectExpr("*", "true"))
+        .groupBy(*profile, "kind")
+        .agg(
+            F.expr("max(IF(in_trial, NULL, segment)) AS standard_segment_id"),
+            F.expr("max(IF(in_trial, segment, NULL)) AS trial_segment_id"),
+            F.expr("greatest(count_if(in_trial), count_if(NOT in_trial)) AS n_copies"),
+            F.expr(f"{rise} AS rise"),
+        )
+        .groupBy(*UNLOAD, "kind", "standard_segment_id", "trial_segment_id")
+        .agg(
+            F.expr("sum(n_copies) AS n_rows"),
+            F.expr("sum(IF(rise > 0, n_copies, 0)) AS n_quartile_up"),
+            F.expr("sum(IF(rise < 0, n_copies, 0)) AS n_quartile_down"),
+        )
+    )

@@ -19,8 +19,11 @@ def segment_transitions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish how customers move between segments, join and churn from one refresh to the next."""
-    transitions = materialize(history.transitions(*_archive_and_pairs(spark, data_dir)))
-    publish_transitions(transitions, output_folder(spark, output_dir))
+    tables = Tables(spark, data_dir)
+    files = tables.windows("label_archive")
+    pairs = preceded(files, unloads_of(files))
+    transitions = materialize(history.transitions(tables["label_archive"], pairs))
+    publish_transitions(transitions, output_folder(spark, output_dir), unloads_of(files))
     return transitions
 
 

@@ -11,4 +11,4 @@ SELECT
         AS is_high_streamer
 FROM finite_profiles p
 JOIN activity_stats USING (country_code, profile_end)
-WHERE customer_id IS NOT NULL AND minutes_per_day < 600 AND titles_viewed < 1000
+WHERE customer_id IS NOT NULL AND $within_limits

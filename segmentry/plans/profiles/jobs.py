@@ -1,20 +1,24 @@
-"""Jobs on ``viewer_profiles`` that need no centroids."""
+"""Jobs on ``viewer_profiles`` that need no centroids.
+
+With a ``market`` or an ``end_date`` they read only those profiles.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators import features
-from segmentry.operators.quantiles import MAX_SKETCHES, suits_sketches
 from segmentry.schema import UNLOAD
 from segmentry.sources.tables import Tables
 
 
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir)["viewer_profiles"]
+def _profiles(spark: SparkSession, data_dir: str, *unload: str | None) -> DataFrame:
+    return Tables(spark, data_dir).with_profiles_of(*unload)["viewer_profiles"]
 
 
-def streamer_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamer_flags(
+    spark: SparkSession, data_dir: str, market: str | None = None, end_date: str | None = None
+) -> DataFrame:
     """Fill gaps, remove outliers and mark each customer as a high or a low streamer."""
-    profiles = _profiles(spark, data_dir)
+    profiles = _profiles(spark, data_dir, market, end_date)
     return features.flag_streamers(profiles, features.scaling_stats(profiles)).selectExpr(
         *UNLOAD,
         "customer_id",
@@ -27,35 +31,45 @@ def streamer_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_scaling_stats(
+    spark: SparkSession, data_dir: str, market: str | None = None, end_date: str | None = None
+) -> DataFrame:
     """What each refresh learns from its profiles: fill value, medians and rescaling bounds."""
-    return features.scaling_stats(_profiles(spark, data_dir)).drop("n_high", "n_low")
+    profiles = _profiles(spark, data_dir, market, end_date)
+    return features.scaling_stats(profiles).drop("n_high", "n_low")
 
 
-def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_features(
+    spark: SparkSession, data_dir: str, market: str | None = None, end_date: str | None = None
+) -> DataFrame:
     """The complete profiles as the percentages and rescaled measures that segments are built on."""
-    profiles = _profiles(spark, data_dir)
+    profiles = _profiles(spark, data_dir, market, end_date)
     return features.feature_columns(profiles, features.scaling_stats(profiles))
 
 
-def profile_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_drop_report(
+    spark: SparkSession, data_dir: str, market: str | None = None, end_date: str | None = None
+) -> DataFrame:
     """Account for every profile row that a refresh loses, by the stage that drops it."""
-    profiles = _profiles(spark, data_dir)
+    profiles = _profiles(spark, data_dir, market, end_date)
     return features.drop_report(profiles, features.scaling_stats(profiles))
 
 
-def profile_shares_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_shares_long(
+    spark: SparkSession, data_dir: str, market: str | None = None, end_date: str | None = None
+) -> DataFrame:
     """The wide profiles as a tall table of minutes and shares, for charting tools."""
-    return features.shares_long(_profiles(spark, data_dir))
+    return features.shares_long(_profiles(spark, data_dir, market, end_date))
 
 
 def approx_activity_medians(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.001, max_sketches: int = MAX_SKETCHES
+    spark: SparkSession,
+    data_dir: str,
+    rank_error: float = 0.001,
+    market: str | None = None,
+    end_date: str | None = None,
 ) -> DataFrame:
     """Estimate the two medians that split high from low streamers."""
-    profiles = _profiles(spark, data_dir)
-    if suits_sketches(profiles, max_sketches):
-        medians = features.approximate_activity_medians(profiles, rank_error)
-    else:
-        medians = features.activity_medians(profiles)
+    profiles = _profiles(spark, data_dir, market, end_date)
+    medians = features.approximate_activity_medians(profiles, rank_error)
     return medians.selectExpr(*UNLOAD, "metric", "n_values", "value AS median")

@@ -2,11 +2,11 @@
 -- uses: profile_vectors, centroid_vectors
 SELECT
     *,
-    CASE WHEN min(distance) OVER own > 0 THEN 1 / distance / sum(1 / distance) OVER own END
+    CASE WHEN min(distance) OVER own > 0 THEN $affinity / sum($affinity) OVER own END
         AS probability,
-    row_number() OVER (own ORDER BY distance, line_no, cluster_id) AS place
+    row_number() OVER (own ORDER BY $nearness, line_no, cluster_id) AS place
 FROM (
-    SELECT *, list_distance(vector, centre) AS distance
+    SELECT *, $distance AS distance
     FROM profile_vectors
     JOIN centroid_vectors USING (country_code, kind)
 )

@@ -1,18 +1,25 @@
-"""The refresh as a whole, and each of its products as a job of its own."""
+"""The refresh as a whole, and each of its products as a job of its own.
 
+Where a job takes ``settings``, they are those of :class:`RefreshSettings` by name.
+"""
+
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.operators import history, reports, scoring, segments, typicality
-from segmentry.operators.markets import with_windows
+from segmentry.operators import features, history, reports, scoring, segments, typicality
+from segmentry.operators.bounded import settle
+from segmentry.operators.markets import unloads_of, with_windows
 from segmentry.plans.inputs import dashboard_labels, fresh_labels
 from segmentry.plans.refresh import steps
+from segmentry.plans.refresh.settings import RefreshSettings
 from segmentry.schema import SCORE_FIELDS, TABLES, UNLOAD
 from segmentry.session import run_concurrently
 from segmentry.sources import publications
-from segmentry.sources.partitioned import PartitionedTable
-from segmentry.sources.refresh_store import WINDOW, RefreshStore
+from segmentry.sources.buckets import Buckets
+from segmentry.sources.partitioned import PartitionedTable, in_partitions, partitions_of
+from segmentry.sources.refresh_store import WINDOW, RefreshStore, window_partitions
 from segmentry.sources.tables import Tables
 from segmentry.workspace import materialize, output_folder
 
@@ -22,44 +29,92 @@ _STANDING_FIELDS = {
     "segment_genre_id": "bigint",
     "segment_habit_id": "bigint",
     "as_of": "date",
+    "bucket": "int",
+}
+_TRIAL = {
+    "max_minutes_per_day": 480,
+    "max_titles_viewed": 2000,
+    "metric": "manhattan",
+    "link": "sqre_inverse",
 }
 
 
 def quarterly_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    resume: bool = False,
+    settings: Mapping | None = None,
 ) -> DataFrame:
     """Run both steps for every market and end date, and list the rows in each written output.
 
     With ``resume``, windows that an earlier run has scored completely are not scored again.
     """
+    chosen = RefreshSettings(**settings or {})
     tables, store = Tables(spark, data_dir), RefreshStore(spark, output_folder(spark, output_dir))
     windows = tables.windows("viewer_profiles")
-    steps.score_step(tables, store, steps.unscored(store, windows) if resume else windows)
-    return steps.ReportStep(tables, store, windows).run()
+    pending = steps.unscored(store, windows, chosen) if resume else windows
+    steps.score_step(tables, store, pending, chosen)
+    return steps.ReportStep(tables, store, windows, chosen).run()
 
 
-def segment_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Mapping | None = None,
+) -> DataFrame:
     """Step one: score all profiles, store scores and labels, and return the stored labels."""
-    return steps.score_all(Tables(spark, data_dir), output_folder(spark, output_dir))
+    chosen = RefreshSettings(**settings or {})
+    return steps.score_all(Tables(spark, data_dir), output_folder(spark, output_dir), chosen)
 
 
-def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_restart(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Mapping | None = None,
+) -> DataFrame:
     """Resume the refresh in ``output_dir`` and compare its labels with the previous refresh.
 
     Only windows whose stored scores and labels are missing or incomplete are scored again. Without
     an ``output_dir`` there is no stopped run yet, so step one is first run to its end.
     """
-    folder = output_folder(spark, output_dir)
+    chosen, folder = RefreshSettings(**settings or {}), output_folder(spark, output_dir)
     if output_dir is None:
-        segment_refresh(spark, data_dir, folder)
+        segment_refresh(spark, data_dir, folder, settings)
     tables, store = Tables(spark, data_dir), RefreshStore(spark, folder)
     windows = tables.windows("viewer_profiles")
-    steps.score_step(tables, store, steps.unscored(store, windows))
-    step_two = steps.ReportStep(tables, store, windows)
+    steps.score_step(tables, store, steps.unscored(store, windows, chosen), chosen)
+    step_two = steps.ReportStep(tables, store, windows, chosen)
     step_two.write_transitions()
     return step_two.transitions
 
 
+def refresh_settings_impact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Mapping = _TRIAL
+) -> DataFrame:
+    """Try other settings, and count the profiles that gain, lose or change segment or quartile.
+
+    The trial's scores and labels are stored under ``trial``. No standard output is touched.
+    """
+    chosen, tables = RefreshSettings(**settings), Tables(spark, data_dir)
+    store = RefreshStore(spark, f"{output_folder(spark, output_dir)}/trial")
+
+    def ranked(labels: DataFrame) -> DataFrame:
+        return typicality.with_quartiles(labels, typicality.quartile_cuts(labels))
+
+    def standard() -> DataFrame:
+        return ranked(materialize(fresh_labels(tables, [features.PROFILE_KEY])))
+
+    def trial() -> DataFrame:
+        windows = tables.windows("viewer_profiles")
+        steps.score_step(tables, store, windows, chosen)
+        return ranked(store.labels.read(window_partitions(windows)))
+
+    return typicality.compare_runs(*run_concurrently(spark, [standard, trial]))
+
+
 def refresh_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile window and the comparison window of every past and pending refresh."""
     tables = Tables(spark, data_dir)
@@ -83,9 +138,11 @@ def _label_file_rows(tables: Tables) -> DataFrame:
 
 def quartile_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank members by how typical they are of both their segments, and publish the label file."""
-    labels = _label_file_rows(Tables(spark, data_dir))
-    steps.write_label_outputs(RefreshStore(spark, output_folder(spark, output_dir)), labels)
-    return labels
+    tables, store = Tables(spark, data_dir), RefreshStore(spark, output_folder(spark, output_dir))
+    labels = materialize(fresh_labels(tables))
+    cuts = settle(typicality.quartile_cuts(labels))
+    rows = steps.label_file_rows(labels, cuts, tables.markets)
+    return steps.write_label_outputs(store, rows, partitions_of(cuts, UNLOAD))
 
 
 def _published(
@@ -141,8 +198,8 @@ def label_file_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Hand each archived refresh to other systems as exactly one file, and read the lines back."""
-    folder = output_folder(spark, output_dir)
-    names = publications.publish_label_files(Tables(spark, data_dir)["label_archive"], folder)
+    labels, folder = Tables(spark, data_dir)["label_archive"], output_folder(spark, output_dir)
+    names = publications.publish_label_files(labels, folder, partitions_of(labels, UNLOAD))
     return publications.read_label_files(spark, folder, names)
 
 
@@ -151,12 +208,27 @@ def label_change_merge(
 ) -> DataFrame:
     """Merge a refresh into the table of one current label per customer, and say who changed.
 
-    The table starts from the archive. The merge is stored in full before it replaces anything.
+    A market's table starts from the archive. Only the buckets of incoming customers are merged,
+    and only those in which a label changes are replaced, once the merge is stored in full.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    table = PartitionedTable(spark, f"{folder}/standing_labels", _STANDING_FIELDS, ["country_code"])
-    seed = partial(table.add_missing_partitions, history.standing_labels(tables["label_archive"]))
-    labels, _ = run_concurrently(spark, [partial(fresh_labels, tables), seed])
-    merged = materialize(history.merge_labels(table.read(), history.standing_labels(labels)))
-    table.replace_partitions(merged)
-    return merged
+    tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/standing_labels"
+    buckets = Buckets.of_table(spark, path, tables.size("label_archive"))
+    table = PartitionedTable(spark, path, _STANDING_FIELDS, ["country_code", "bucket"])
+
+    def standing(labels: DataFrame) -> DataFrame:
+        return history.standing_labels(labels).withColumn("bucket", buckets.of("customer_id"))
+
+    incoming, _ = run_concurrently(
+        spark,
+        [
+            lambda: materialize(standing(fresh_labels(tables))),
+            lambda: table.add_missing_partitions(standing(tables["label_archive"]), depth=1),
+        ],
+    )
+    touched = partitions_of(incoming, table.partition_by)
+    merged = history.merge_labels(table.read(touched), incoming)
+    merged = materialize(merged.withColumn("bucket", buckets.of("customer_id")))
+    changed = partitions_of(merged.where("is_changed"), table.partition_by)
+    table.replace_partitions(merged.where(in_partitions(table.partition_by, changed)))
+    others = table.read().where(f"NOT {in_partitions(table.partition_by, touched)}")
+    return merged.drop("bucket", "is_changed").union(history.unmerged_labels(others))

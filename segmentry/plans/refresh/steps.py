@@ -7,8 +7,8 @@ each step together, in one scan; the outcome is that of refreshing them one by o
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from functools import cached_property, partial, reduce
+from collections.abc import Collection, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from segmentry.operators.markets import (
 )
 from segmentry.operators.reshape import names_array
 from segmentry.plans.inputs import LABEL_COLUMNS
+from segmentry.plans.refresh.settings import STANDARD, RefreshSettings
 from segmentry.schema import TABLES, UNLOAD
 from segmentry.session import run_concurrently
 from segmentry.sources import publications
@@ -37,33 +38,40 @@ from segmentry.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-TOP_TITLES = 100
-
 OUTPUTS = """
     labels quartile_labels genre_scores habit_scores genre_sizes habit_sizes genre_stats
     habit_stats app_stats top_titles genre_transitions habit_transitions
 """.split()
 
 
-def score_windows(tables: Tables, windows: Sequence[ProfileWindow]) -> tuple[DataFrame, DataFrame]:
+def score_windows(
+    tables: Tables, windows: Sequence[ProfileWindow], settings: RefreshSettings = STANDARD
+) -> tuple[DataFrame, DataFrame]:
     """These windows' scored profiles with all that step two needs, and their scaling statistics."""
     profiles = tables["viewer_profiles"].where(in_partitions(UNLOAD, unloads_of(windows)))
+    limits = settings.limits
     stats, centres = run_concurrently(
         tables.spark,
         [
-            lambda: settle(with_windows(features.scaling_stats(profiles), tables.markets)),
+            lambda: settle(with_windows(features.scaling_stats(profiles, limits), tables.markets)),
             lambda: scoring.stored_centres(tables.centroids()),
         ],
     )
-    carry = ["profile_begin", "window_tag", *reports.SUMMARY_INPUTS, *reports.DASHBOARD_INPUTS]
-    return scoring.score(features.feature_vectors(profiles, stats, carry), centres), stats
+    carry = ["profile_begin", "window_tag", features.PROFILE_KEY, *reports.SUMMARY_INPUTS]
+    vectors = features.feature_vectors(profiles, stats, carry, limits)
+    return scoring.score(vectors, centres, **settings.scoring_options()), stats
 
 
-def score_step(tables: Tables, store: RefreshStore, windows: Sequence[ProfileWindow]) -> None:
+def score_step(
+    tables: Tables,
+    store: RefreshStore,
+    windows: Sequence[ProfileWindow],
+    settings: RefreshSettings = STANDARD,
+) -> None:
     """Score these windows' profiles, and store both score tables and the labels."""
     if not windows:
         return
-    scored, stats = score_windows(tables, windows)
+    scored, stats = score_windows(tables, windows, settings)
     partitions = window_partitions(windows)
     for window in windows:
         store.begin_scoring(window)
@@ -84,7 +92,7 @@ def score_step(tables: Tables, store: RefreshStore, windows: Sequence[ProfileWin
             "n_high_dropped": own["high"] - own["high_kept"],
             "n_low_dropped": own["low"] - own["low_kept"],
         }
-        store.finish_scoring(window, **outcome)
+        store.finish_scoring(window, settings.of_step_one(), **outcome)
         log.info("scored %s %s: %s", window.country_code, window.window_tag, outcome)
 
 
@@ -103,23 +111,25 @@ def _count_rows(scored: DataFrame, stats: DataFrame) -> dict[Unload, Counter]:
     return counts
 
 
-def score_all(tables: Tables, folder: str) -> DataFrame:
+def score_all(tables: Tables, folder: str, settings: RefreshSettings = STANDARD) -> DataFrame:
     """Run step one for every unload of the profile table, and return the labels that it stored."""
     store, windows = RefreshStore(tables.spark, folder), tables.windows("viewer_profiles")
-    score_step(tables, store, windows)
+    score_step(tables, store, windows, settings)
     labels = store.labels.read(window_partitions(windows))
     label = ["customer_id", "segment_habit_id", "segment_genre_id", "is_high_streamer"]
     return labels.selectExpr(*UNLOAD, "profile_begin", *label)
 
 
-def unscored(store: RefreshStore, windows: Sequence[ProfileWindow]) -> list[ProfileWindow]:
-    """The windows whose step one never finished, or whose stored rows are no longer all there."""
-    manifests = {window: store.finished_scoring(window.unload) for window in windows}
-    return [
-        window
-        for window, manifest in manifests.items()
-        if manifest is None or manifest.window_tag != window.window_tag
-    ]
+def unscored(
+    store: RefreshStore, windows: Sequence[ProfileWindow], settings: RefreshSettings = STANDARD
+) -> list[ProfileWindow]:
+    """The windows whose step one never finished with these settings, or has since lost rows."""
+
+    def is_scored(window: ProfileWindow) -> bool:
+        found, wanted = store.finished_scoring(window.unload), settings.of_step_one()
+        return bool(found) and (found.window_tag, found.settings) == (window.window_tag, wanted)
+
+    return [window for window in windows if not is_scored(window)]
 
 
 def label_file_rows(labels: DataFrame, cuts: DataFrame, markets: Sequence[Market]) -> DataFrame:
@@ -129,27 +139,39 @@ def label_file_rows(labels: DataFrame, cuts: DataFrame, markets: Sequence[Market
     return identified.selectExpr(*TABLES["label_archive"])
 
 
-def write_label_outputs(store: RefreshStore, labels: DataFrame) -> None:
-    """Write :func:`label_file_rows` both as shards and as one file per market and end date."""
-    writes = [
-        partial(store.write_label_folders, labels),
-        partial(publications.publish_label_files, labels, store.folder),
-    ]
-    run_concurrently(labels.sparkSession, writes)
+def write_label_outputs(
+    store: RefreshStore, labels: DataFrame, unloads: Collection[Unload]
+) -> DataFrame:
+    """Write :func:`label_file_rows` as shards, copy those into one file each, and return them."""
+    store.write_label_folders(labels, unloads)
+    written = store.read_label_folders(unloads).select(*labels.columns)
+    publications.publish_label_files(written, store.folder, unloads)
+    return written
 
 
 class ReportStep:
-    """Step two, for those of the ``windows`` in which step one labelled anyone."""
-
-    def __init__(self, tables: Tables, store: RefreshStore, windows: Sequence[ProfileWindow]):
-        if unfinished := unscored(store, windows):
+    """Step two, for those of the ``windows`` in which step one labelled anyone.
+
+    Whatever an earlier run published for any of the windows is replaced or emptied.
+    """
+
+    def __init__(
+        self,
+        tables: Tables,
+        store: RefreshStore,
+        windows: Sequence[ProfileWindow],
+        settings: RefreshSettings = STANDARD,
+    ):
+        if unfinished := unscored(store, windows, settings):
             raise RuntimeError(f"scoring has not finished for {window_partitions(unfinished)}")
         self._tables, self._store, self._markets = tables, store, tables.markets
+        self._settings, self._due = settings, unloads_of(windows)
         self._windows = [w for w in windows if store.finished_scoring(w.unload).n_labels]
         self._labels = store.labels.read(window_partitions(self._windows))
 
     def _labels_with_measures(self) -> DataFrame:
-        return scoring.label(self._store.scored_profiles.read(window_partitions(self._windows)))
+        scored = self._store.scored_profiles.read(window_partitions(self._windows))
+        return scoring.label(scored).selectExpr("*", *reports.DASHBOARD_INPUTS)
 
     def _publish(self, report: publications.Report, rows: DataFrame) -> list[str]:
         return report.publish(rows, self._markets, self._store.folder, self._windows)
@@ -175,7 +197,7 @@ class ReportStep:
 
     def write_transitions(self) -> list[str]:
         """Write the transition matrices."""
-        return publications.publish_transitions(self.transitions, self._store.folder)
+        return publications.publish_transitions(self.transitions, self._store.folder, self._due)
 
     def write_quartile_outputs(self) -> list[str]:
         """Write the label file and the summary statistics, which share the quartile cut points."""
@@ -184,7 +206,7 @@ class ReportStep:
         writes = [
             lambda: self._publish(publications.SUMMARY_STATS, reports.summary_stats(ranked)),
             lambda: write_label_outputs(
-                self._store, label_file_rows(self._labels, cuts, self._markets)
+                self._store, label_file_rows(self._labels, cuts, self._markets), self._due
             ),
         ]
         return run_concurrently(self._tables.spark, writes)[0]
@@ -203,9 +225,18 @@ class ReportStep:
         """Write how many viewers have a label, and then the top titles of the labelled ones."""
         in_this_refresh = in_partitions(UNLOAD, unloads_of(self._windows))
         streams = self._tables["title_streams"].where(in_this_refresh)
-        self._publish(publications.COVERAGE, titles.label_coverage(streams, self._labels))
-        popular = materialize(titles.popular_titles(streams, self._labels, self._markets))
-        return self._publish(publications.TOP_TITLES, titles.top_titles(popular, TOP_TITLES))
+        census = settle(titles.viewer_census(streams, self._labels))
+
+        def write_charts() -> list[str]:
+            popular = titles.popular_titles(streams, self._labels, census, self._markets)
+            charts = titles.top_titles(materialize(popular), self._settings.top_titles)
+            return self._publish(publications.TOP_TITLES, charts)
+
+        def write_coverage() -> list[str]:
+            return self._publish(publications.COVERAGE, titles.label_coverage(census))
+
+        charts, coverage = run_concurrently(self._tables.spark, [write_charts, write_coverage])
+        return charts + coverage
 
     def run(self) -> DataFrame:
         """Write everything, and return the number of rows that each output holds when read back."""
@@ -216,8 +247,10 @@ class ReportStep:
             self.write_transitions,
             self.write_sizes,
         ]
-        written = run_concurrently(self._tables.spark, writes)
-        return self._count_outputs([name for names in written for name in names])
+        spark = self._tables.spark
+        written = [name for names in run_concurrently(spark, writes) for name in names]
+        publications.empty_stale_reports(spark, self._store.folder, self._due, written)
+        return self._count_outputs([name for name in written if name.startswith(tuple(OUTPUTS))])
 
     def _count_outputs(self, report_names: Sequence[str]) -> DataFrame:
         spark, store, windows = self._tables.spark, self._store, self._windows

@@ -1,4 +1,7 @@
-"""Jobs that score today's profiles against the stored centroids and study the outcome."""
+"""Jobs that score today's profiles against the stored centroids and study the outcome.
+
+With a ``market`` or an ``end_date`` they read and score only those profiles.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.vectors import Metric
 from segmentry.operators import reports, scoring, segments, typicality
-from segmentry.operators.quantiles import MAX_SKETCHES, suits_sketches
 from segmentry.plans.inputs import (
     dashboard_labels,
     fresh_labels,
@@ -19,11 +21,16 @@ from segmentry.workspace import materialize
 
 
 def link_function_scores(
-    spark: SparkSession, data_dir: str, links: Sequence[str] = ("sqre_inverse", "sqrt_inverse")
+    spark: SparkSession,
+    data_dir: str,
+    links: Sequence[str] = ("sqre_inverse", "sqrt_inverse"),
+    market: str | None = None,
+    end_date: str | None = None,
 ) -> DataFrame:
     """Habit scores under sharper or softer links, with a column ``p_<link>`` for each."""
+    tables = Tables(spark, data_dir).with_profiles_of(market, end_date)
     chosen = {f"p_{name}": scoring.link_named(name) for name in links}
-    scored = scored_profiles(Tables(spark, data_dir), ["habit"], links=chosen)
+    scored = scored_profiles(tables, ["habit"], links=chosen)
     return scored.selectExpr(*UNLOAD, "customer_id", "is_high_streamer", "inline(habit_scores)")
 
 
@@ -31,62 +38,98 @@ def distance_metric_assignments(
     spark: SparkSession,
     data_dir: str,
     metrics: Sequence[str] | Mapping[str, Metric] = ("manhattan", "cosine"),
+    market: str | None = None,
+    end_date: str | None = None,
 ) -> DataFrame:
     """Genre segments under other distance measures: built-in names, or ``{name: function}``."""
+    tables = Tables(spark, data_dir).with_profiles_of(market, end_date)
     chosen = scoring.metrics_named(metrics)
-    vectors, centres = vectors_and_centres(Tables(spark, data_dir), ["genre"])
+    vectors, centres = vectors_and_centres(tables, ["genre"])
     return scoring.assign_by_metrics(vectors, centres["genre"], chosen)
 
 
-def probability_five_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_five_numbers(
+    spark: SparkSession, data_dir: str, market: str | None = None, end_date: str | None = None
+) -> DataFrame:
     """The spread of membership probability in each segment and streamer level, exactly."""
-    return typicality.five_numbers(materialize(fresh_labels(Tables(spark, data_dir))))
+    tables = Tables(spark, data_dir).with_profiles_of(market, end_date)
+    return typicality.five_numbers(materialize(fresh_labels(tables)))
 
 
 def approx_probability_quartiles(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.0001, max_sketches: int = MAX_SKETCHES
+    spark: SparkSession,
+    data_dir: str,
+    rank_error: float = 0.0001,
+    market: str | None = None,
+    end_date: str | None = None,
 ) -> DataFrame:
     """Estimate the quartile cut points of membership probability, beside its exact extremes."""
-    tables = Tables(spark, data_dir)
-    if suits_sketches(tables["viewer_profiles"], max_sketches):
-        return typicality.approximate_five_numbers(fresh_labels(tables), rank_error)
-    return probability_five_numbers(spark, data_dir)
+    tables = Tables(spark, data_dir).with_profiles_of(market, end_date)
+    return typicality.approximate_five_numbers(fresh_labels(tables), rank_error)
 
 
 def approx_segment_medians(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.0001, max_sketches: int = MAX_SKETCHES
+    spark: SparkSession,
+    data_dir: str,
+    rank_error: float = 0.0001,
+    market: str | None = None,
+    end_date: str | None = None,
 ) -> DataFrame:
     """Estimate the dashboard's nine medians per genre segment and overall."""
-    tables = Tables(spark, data_dir)
-    labels = dashboard_labels(tables)
-    if suits_sketches(tables["viewer_profiles"], max_sketches):
-        return reports.approximate_dashboard_medians(labels, rank_error)
-    return reports.dashboard_medians(materialize(labels))
+    tables = Tables(spark, data_dir).with_profiles_of(market, end_date)
+    return reports.approximate_dashboard_medians(dashboard_labels(tables), rank_error)
 
 
-def genre_habit_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_habit_crosstab(
+    spark: SparkSession, data_dir: str, market: str | None = None, end_date: str | None = None
+) -> DataFrame:
     """Which habits go with which tastes: customers per pair of segments, with lift."""
-    return segments.crosstab(fresh_labels(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir).with_profiles_of(market, end_date)
+    return segments.crosstab(fresh_labels(tables))
 
 
-def prototypical_members(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+def prototypical_members(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 100,
+    market: str | None = None,
+    end_date: str | None = None,
+) -> DataFrame:
     """The most typical customers of each segment, for recruiting research panels."""
-    return typicality.most_typical(fresh_labels(Tables(spark, data_dir)), k)
+    tables = Tables(spark, data_dir).with_profiles_of(market, end_date)
+    return typicality.most_typical(fresh_labels(tables), k)
 
 
-def borderline_members(spark: SparkSession, data_dir: str, min_ratio: float = 0.9) -> DataFrame:
+def borderline_members(
+    spark: SparkSession,
+    data_dir: str,
+    min_ratio: float = 0.9,
+    market: str | None = None,
+    end_date: str | None = None,
+) -> DataFrame:
     """Customers who sit between two segments, with the runner-up that they could move to."""
-    scored = scored_profiles(Tables(spark, data_dir), links={}, n_nearest=2)
+    tables = Tables(spark, data_dir).with_profiles_of(market, end_date)
+    scored = scored_profiles(tables, links={}, n_nearest=2)
     return typicality.borderline(scored, min_ratio)
 
 
-def segment_genre_index(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def segment_genre_index(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    market: str | None = None,
+    end_date: str | None = None,
+) -> DataFrame:
     """The genres that each segment watches most out of proportion, as an aid to naming it."""
-    scored = scored_profiles(Tables(spark, data_dir), n_nearest=1)
+    tables = Tables(spark, data_dir).with_profiles_of(market, end_date)
+    scored = scored_profiles(tables, n_nearest=1)
     return segments.genre_index(scoring.label(scored), k)
 
 
-def cross_market_segment_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_market_segment_match(
+    spark: SparkSession, data_dir: str, market: str | None = None, end_date: str | None = None
+) -> DataFrame:
     """Match segments across markets by scoring customers against other markets' centroids."""
-    vectors, centres = vectors_and_centres(Tables(spark, data_dir), ["genre"])
+    tables = Tables(spark, data_dir).with_profiles_of(market, end_date)
+    vectors, centres = vectors_and_centres(tables, ["genre"])
     return segments.match_across_markets(vectors, centres["genre"])

@@ -9,6 +9,7 @@ from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentry.operators.reshape import names_array
 from segmentry.schema import ddl
@@ -24,11 +25,19 @@ _CSV_OPTIONS = {
 }
 
 
+def _by_file(rows: DataFrame, names: Sequence[str] = ()) -> DataFrame:
+    """Each file's rows in one task. Files whose ``names`` are known never share theirs."""
+    if not names:
+        return rows.repartition("file_name")
+    task = F.expr(f"int(array_position({names_array(names)}, file_name))")
+    return rows.repartitionById(len(names), task)
+
+
 def _publish(
     rows: DataFrame, folder: str, columns: Sequence[str], order: Sequence[str], **options: str
 ) -> list[str]:
     files = Files(rows.sparkSession)
-    arranged = rows.repartition("file_name").sortWithinPartitions("file_name", *order)
+    arranged = rows.sortWithinPartitions("file_name", *order)
     writer = arranged.selectExpr("file_name", *columns).write.partitionBy("file_name")
     staging, remove_staging = files.new_folder(f"{folder}/_staging-")
     try:
@@ -47,9 +56,14 @@ def _publish(
     return list(staged)
 
 
-def publish_lines(lines: DataFrame, folder: str, order: Sequence[str] = ()) -> list[str]:
-    """Write each ``file_name``'s ``line_text`` rows as one UTF-8 file, and return the names."""
-    return _publish(lines, folder, ["line_text"], order, format="text")
+def publish_lines(
+    lines: DataFrame, folder: str, order: Sequence[str] = (), names: Sequence[str] = ()
+) -> list[str]:
+    """Write each ``file_name``'s ``line_text`` rows as one UTF-8 file, and return the names.
+
+    Give the ``names`` of large files, so that each gets a task of its own.
+    """
+    return _publish(_by_file(lines, names), folder, ["line_text"], order, format="text")
 
 
 def publish_csv(
@@ -66,7 +80,7 @@ def publish_csv(
     """
     headings = columns if isinstance(columns, Mapping) else {name: name for name in columns}
     values = [f"{value} AS `{heading}`" for heading, value in headings.items()]
-    written = _publish(rows, folder, values, order, format="csv", **_CSV_OPTIONS)
+    written = _publish(_by_file(rows), folder, values, order, format="csv", **_CSV_OPTIONS)
     for name in set(due) - set(written):
         Files(rows.sparkSession).write_text(f"{folder}/{name}", ",".join(headings) + "\n")
     return sorted({*written, *due})

@@ -84,6 +84,16 @@ class Files:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> str:
+        """The first line of a UTF-8 file, without its line break."""
+        system, resolved = self._resolve(path)
+        io = self._spark._jvm.java.io
+        reader = io.BufferedReader(io.InputStreamReader(system.open(resolved), "UTF-8"))
+        try:
+            return reader.readLine() or ""
+        finally:
+            reader.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file."""
         system, resolved = self._resolve(path)

@@ -13,7 +13,9 @@ from segmentry.session import empty_frame
 from segmentry.sources.files import Files
 
 
-def _literal(value: str | date) -> str:
+def _literal(value: str | int | date) -> str:
+    if isinstance(value, int):
+        return str(value)
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -42,6 +44,11 @@ def touched_by(frame: DataFrame, columns: Sequence[str]) -> str:
     return in_partitions(columns, partitions_of(frame, columns))
 
 
+def _in_few_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Every task has rows of every hash bucket, so those are gathered before they are written."""
+    return rows.hint("rebalance", *partition_by) if "bucket" in partition_by else rows
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet or headerless CSV table with a fixed schema and one folder per partition.
@@ -85,7 +92,8 @@ class PartitionedTable:
         folders = map(self.folder_of, due) if files.exists(self.path) else []
         earlier_shards = {folder: files.first_match(f"{folder}/part-*") for folder in folders}
         rows = frame.selectExpr(*self.fields)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer = _in_few_files(rows, self.partition_by).write
+        writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, self.file_format, "overwrite", list(self.partition_by))
         for folder, shard in earlier_shards.items():
             if shard and files.exists(shard):
@@ -93,10 +101,10 @@ class PartitionedTable:
                     folder, self.file_format, "overwrite"
                 )
 
-    def add_missing_partitions(self, frame: DataFrame) -> None:
-        """Write those partitions of ``frame`` that the table does not have yet."""
-        if self.exists():
-            frame = frame.where(f"NOT {touched_by(self.read(), self.partition_by)}")
+    def add_missing_partitions(self, frame: DataFrame, depth: int | None = None) -> None:
+        """Write the partitions of ``frame`` that the table lacks, by their first ``depth`` values."""
+        if Files(self.spark).names(self.path):
+            frame = frame.where(f"NOT {touched_by(self.read(), self.partition_by[:depth])}")
         self.replace_partitions(frame)
 
 
@@ -115,7 +123,8 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        writer = rows.selectExpr(*self.fields).write.option("partitionOverwriteMode", "static")
+        gathered = _in_few_files(rows.selectExpr(*self.fields), self.partition_by)
+        writer = gathered.write.option("partitionOverwriteMode", "static")
         folder = self._all_batches().folder_of((int(batch_id),))
         writer.parquet(folder, "overwrite", list(self.partition_by))
 

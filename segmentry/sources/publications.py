@@ -1,5 +1,6 @@
 """The names and formats of the files that other teams pick up."""
 
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.dates import date_tag, tagged_date
 from segmentry.functions.numeric import array_of
-from segmentry.operators.markets import Market, ProfileWindow, window_dates
+from segmentry.operators.markets import Market, ProfileWindow, Unload, window_dates
 from segmentry.operators.reports import SUMMARY_MEASURES
 from segmentry.schema import FEATURES, KINDS, LABEL_FILE_FIELDS
 from segmentry.sources.exports import publish_csv, publish_lines, read_csv, read_lines
+from segmentry.sources.files import Files
+
+_REPORT_NAME = "([a-z_]+)_([a-z]{2})_[0-9]{8}_([0-9]{8})"
 
 
 @dataclass(frozen=True)
@@ -69,12 +73,32 @@ COVERAGE = Report(
 )
 
 
-def publish_transitions(transitions: DataFrame, folder: str) -> list[str]:
+def empty_stale_reports(
+    spark: SparkSession,
+    folder: str,
+    unloads: Collection[Unload],
+    current: Collection[str],
+    report: str = "",
+) -> None:
+    """Cut these unloads' earlier reports to their headers, unless they are among the ``current``.
+
+    Otherwise a report that a rerun no longer makes would still be picked up. With the name of a
+    ``report``, all others are left alone.
+    """
+    files, wanted = Files(spark), {(code.lower(), f"{end:%Y%m%d}") for code, end in unloads}
+    for name in set(files.names(f"{folder}/reports")) - set(current):
+        parts = re.fullmatch(rf"{_REPORT_NAME}\.csv", name)
+        if parts and parts[1].endswith(report) and parts.groups()[1:] in wanted:
+            path = f"{folder}/reports/{name}"
+            files.write_text(path, files.first_line(path) + "\n")
+
+
+def publish_transitions(transitions: DataFrame, folder: str, due: Collection[Unload]) -> list[str]:
     """Write ``reports/<kind>_transitions_<country>_<previous end>_<end>.csv``: matrices of shares.
 
     The rows are the previous segments and ``joined``, the columns the current segments and
     ``churned``. Every market has its own columns, so the lines are laid out per file, from its few
-    dozen cells.
+    dozen cells. Earlier matrices of the unloads that are ``due`` lose their rows in any case.
     """
     dates = date_tag("prev_end", "profile_end")
     name = f"format_string('%s_transitions_%s_%s.csv', kind, lower(country_code), {dates})"
@@ -91,7 +115,9 @@ def publish_transitions(transitions: DataFrame, folder: str) -> list[str]:
         .selectExpr("*", f"{axis.format('prev')} AS origins", f"{axis.format('curr')} AS targets")
         .selectExpr("file_name", f"posexplode({all_lines}) AS (line_no, line_text)")
     )
-    return publish_lines(lines, f"{folder}/reports", ["line_no"])
+    written = publish_lines(lines, f"{folder}/reports", ["line_no"])
+    empty_stale_reports(transitions.sparkSession, folder, due, written, "transitions")
+    return written
 
 
 def report_rows(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
@@ -106,8 +132,7 @@ def report_rows(spark: SparkSession, folder: str, names: Collection[str]) -> Dat
         .where("line_text NOT LIKE 'segment,%'")
         .selectExpr("file_name", "regexp_count(line_text, ',[^,]') AS n_rows")
     )
-    pattern = "([a-z_]+)_([a-z]{2})_[0-9]{8}_([0-9]{8})"
-    output, country, end = (f"regexp_extract(file_name, '{pattern}', {n})" for n in (1, 2, 3))
+    output, country, end = (f"regexp_extract(file_name, '{_REPORT_NAME}', {n})" for n in (1, 2, 3))
     return cells.union(records.selectExpr("file_name", "1")).selectExpr(
         f"upper({country}) AS country_code",
         f"{tagged_date(end)} AS profile_end",
@@ -116,12 +141,21 @@ def report_rows(spark: SparkSession, folder: str, names: Collection[str]) -> Dat
     )
 
 
-def publish_label_files(labels: DataFrame, folder: str) -> list[str]:
-    """Write ``label_files/labels_<end>_<country>.csv``: the eight label fields, without header."""
+def publish_label_files(labels: DataFrame, folder: str, unloads: Collection[Unload]) -> list[str]:
+    """Write ``label_files/labels_<end>_<country>.csv``: the eight label fields, without header.
+
+    Each of the ``unloads`` has its own task. If it has no labels, its earlier file is emptied.
+    """
     name = f"concat('labels_', {date_tag('profile_end')}, '_', lower(country_code), '.csv')"
     fields = array_of(f"string({field})" for field in LABEL_FILE_FIELDS)
     lines = labels.selectExpr(f"{name} AS file_name", f"array_join({fields}, ',', '') AS line_text")
-    return publish_lines(lines, f"{folder}/label_files")
+    due = sorted(f"labels_{end:%Y%m%d}_{code.lower()}.csv" for code, end in unloads)
+    written = publish_lines(lines, f"{folder}/label_files", names=due)
+    files = Files(labels.sparkSession)
+    for path in (f"{folder}/label_files/{stale}" for stale in set(due) - set(written)):
+        if files.exists(path):
+            files.write_text(path, "")
+    return written
 
 
 def read_label_files(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:

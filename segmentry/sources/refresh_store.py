@@ -22,6 +22,7 @@ _MEMBER_FIELDS = {
     "profile_end": "date",
     "customer_id": "bigint",
     "is_high_streamer": "int",
+    "profile_key": "bigint",
 }
 _SCORED_FIELDS = {
     **_MEMBER_FIELDS,
@@ -30,7 +31,6 @@ _SCORED_FIELDS = {
     "titles_viewed": "int",
     "days_active_rate": "double",
     "percentages": "array<double>",
-    "categories": "array<double>",
 }
 _LABEL_FIELDS = {
     **_MEMBER_FIELDS,
@@ -43,6 +43,7 @@ class Manifest(NamedTuple):
     """What the scoring of one unload left behind. ``sizes`` has the bytes in each folder."""
 
     window_tag: str
+    settings: dict
     n_labels: int
     n_high_dropped: int
     n_low_dropped: int
@@ -89,9 +90,10 @@ class RefreshStore:
         rows = self._scores.read(_score_partitions(windows))
         return rows.selectExpr("*", f"{tagged_date('right(window_tag, 8)')} AS profile_end")
 
-    def write_label_folders(self, labels: DataFrame) -> None:
-        """Store labels with quartiles as headerless shards, which hold the country as a field."""
-        self._label_folders.replace_partitions(labels.selectExpr("*", "country_code AS market"))
+    def write_label_folders(self, labels: DataFrame, unloads: Iterable[Unload]) -> None:
+        """Replace these unloads' labels with quartiles, as headerless shards of eight fields."""
+        placed = labels.selectExpr("*", "country_code AS market")
+        self._label_folders.replace_partitions(placed, unloads)
 
     def read_label_folders(self, unloads: Iterable[Unload]) -> DataFrame:
         """The labels with quartiles of these unloads."""
@@ -115,10 +117,10 @@ class RefreshStore:
         if self._files.exists(path):
             self._files.write_text(path, "")
 
-    def finish_scoring(self, window: ProfileWindow, **counts: int) -> None:
+    def finish_scoring(self, window: ProfileWindow, settings: dict, **counts: int) -> None:
         """Vouch for the outputs of this window as they now are."""
         sizes = self._sizes((window.country_code, window.window_tag))
-        manifest = Manifest(window.window_tag, sizes=sizes, **counts)
+        manifest = Manifest(window.window_tag, settings, sizes=sizes, **counts)
         text = json.dumps(manifest._asdict(), indent=2)
         self._files.write_text(self._manifest_path(window.unload), text)
 
@@ -129,6 +131,6 @@ class RefreshStore:
             return None
         try:
             manifest = Manifest(**json.loads(self._files.read_text(path)))
-        except json.JSONDecodeError:
+        except (json.JSONDecodeError, TypeError):
             return None
         return manifest if manifest.sizes == self._sizes((unload[0], manifest.window_tag)) else None

@@ -1,10 +1,12 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentry.functions.numeric import array_of
 from segmentry.operators.markets import Market, ProfileWindow, read_markets, windows_of
@@ -42,6 +44,22 @@ class Tables:
             return self[name]
         return empty_frame(self.spark, TABLES[name])
 
+    def size(self, name: str) -> int:
+        """The bytes in a table's files."""
+        return Files(self.spark).size(self._path(name))
+
+    def with_profiles_of(self, market: str | None, end_date: date | str | None) -> "Tables":
+        """The same tables with the profiles of one market, one end date or both, cut at the scan.
+
+        Every unload is scaled by its own statistics, so its results do not depend on the others.
+        """
+        profiles = self["viewer_profiles"]
+        if market:
+            profiles = profiles.where(F.col("country_code") == market.upper())
+        if end_date:
+            profiles = profiles.where(F.col("profile_end") == date.fromisoformat(str(end_date)))
+        return replace(self, replacements={**self.replacements, "viewer_profiles": profiles})
+
     @cached_property
     def markets(self) -> list[Market]:
         """The market settings, read once. Without them every market runs with the defaults."""

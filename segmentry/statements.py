@@ -3,6 +3,9 @@
 A statement reads the input tables by their names. It may read the results of other statements in
 the same way, if it lists them in a ``-- uses:`` line. ``$genres``, ``$habits`` and ``$shares``
 stand for those columns, and ``$genre_names`` and the like for lists of their names as text.
+
+Further placeholders stand for the settings of a refresh. A statement that is listed in a line
+``-- uses with trial settings:`` can be read as ``trial_<name>``, worked out with other settings.
 """
 
 import re
@@ -23,6 +26,20 @@ _PLACEHOLDERS = {
     **{f"{key}s": '"' + '", "'.join(columns) + '"' for key, columns in _COLUMN_LISTS.items()},
     **{f"{key}_names": str(columns) for key, columns in _COLUMN_LISTS.items()},
 }
+_STANDARD_SETTINGS = {
+    "within_limits": "minutes_per_day < 600 AND titles_viewed < 1000",
+    "distance": "list_distance(vector, centre)",
+    "nearness": "distance",
+    "affinity": "1 / distance",
+}
+_TRIAL_SETTINGS = {
+    "within_limits": "minutes_per_day < 480 AND titles_viewed < 2000",
+    "distance": "list_sum(list_transform(vector, lambda x, n: abs(x - centre[n])))",
+    "nearness": "round(distance, 9)",
+    "affinity": "1 / (distance * distance)",
+}
+# Both runs must see every profile under the same row number.
+_SHARED_WITH_TRIAL = "finite_profiles"
 
 
 @cache
@@ -35,17 +52,25 @@ def names() -> list[str]:
     return sorted(_files())
 
 
-def load(name: str) -> str:
-    """The statement of that name as one query, with all that it uses put in front."""
+def _as_one_query(name: str, settings: dict[str, str], outer: str | None = None) -> str:
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        text = Template(_files()[part].read_text(encoding="utf-8")).safe_substitute(_PLACEHOLDERS)
+        template = Template(_files()[part].read_text(encoding="utf-8"))
+        text = template.safe_substitute(_PLACEHOLDERS | settings)
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
                 add(used)
+        for used in re.findall(r"^-- uses with trial settings: (.+)$", text, re.MULTILINE):
+            parts[f"trial_{used}"] = _as_one_query(used, _TRIAL_SETTINGS, _SHARED_WITH_TRIAL)
         parts.setdefault(part, text)
 
     add(name)
+    parts.pop(outer, None)
     definitions = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def load(name: str) -> str:
+    """The statement of that name as one query, with all that it uses put in front."""
+    return _as_one_query(name, _STANDARD_SETTINGS)
