@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.operators import titles
+from segmentry.operators import campaigns, overlap, titles
 from segmentry.operators.bounded import settle
-from segmentry.operators.markets import ProfileWindow, preceded, unloads_of, windows_of
+from segmentry.operators.markets import preceded, unloads_of, windows_of
 from segmentry.plans.inputs import fresh_labels
 from segmentry.plans.text.jobs import similar_titles
 from segmentry.schema import UNLOAD
 from segmentry.session import run_concurrently
 from segmentry.sources import publications
-from segmentry.sources.partitioned import in_partitions, touched_by
+from segmentry.sources.partitioned import PartitionedTable, in_partitions, touched_by
 from segmentry.sources.tables import Tables
 from segmentry.workspace import materialize, output_folder
 
@@ -25,25 +25,25 @@ def top_titles_by_segment(
 ) -> DataFrame:
     """Publish each archived genre segment's most watched titles, by hours and by customers.
 
-    How many viewers have a label at all is published before any ranking, since only they count.
+    How many viewers have a label at all is counted before any ranking, since only they count.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     labels, markets = tables["label_archive"], tables.markets
+    census = settle(titles.viewer_census(tables["title_streams"], labels))
 
-    def publish_coverage() -> list[ProfileWindow]:
-        coverage = titles.label_coverage(tables["title_streams"], labels)
-        viewed = settle(coverage.where("n_matched + n_viewing_only + n_anonymous_rows > 0"))
-        publications.COVERAGE.publish(viewed, markets, folder)
-        return windows_of(viewed.where("n_matched > 0"), markets)
+    def publish_coverage() -> None:
+        viewed = "n_matched + n_viewing_only + n_anonymous_rows > 0"
+        publications.COVERAGE.publish(titles.label_coverage(census).where(viewed), markets, folder)
 
-    def sum_titles() -> DataFrame:
-        streams = _viewing_that_meets(tables, "label_archive")
-        return materialize(titles.popular_titles(streams, labels, markets))
+    def publish_titles() -> DataFrame:
+        covered = windows_of(census.where("n_matched > 0"), markets)
+        streams = tables["title_streams"].where(in_partitions(UNLOAD, unloads_of(covered)))
+        popular = materialize(titles.popular_titles(streams, labels, census, markets))
+        ranked = titles.top_titles(popular, k)
+        publications.TOP_TITLES.publish(ranked, markets, folder, covered)
+        return ranked
 
-    covered, popular = run_concurrently(spark, [publish_coverage, sum_titles])
-    ranked = titles.top_titles(popular, k)
-    publications.TOP_TITLES.publish(ranked, markets, folder, covered)
-    return ranked
+    return run_concurrently(spark, [publish_coverage, publish_titles])[-1]
 
 
 def top_titles_by_habit_segment(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -85,6 +85,36 @@ def concept_audience(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     return titles.concept_reach(similar_titles(tables, k), streams, tables["label_archive"])
 
 
+def customer_title_suggestions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10
+) -> DataFrame:
+    """Write, for every customer, the titles most watched in their genre segment that they missed."""
+    tables = Tables(spark, data_dir)
+    viewed, labelled = tables.windows("title_streams"), tables.windows("label_archive")
+    unloads = unloads_of(viewed) & unloads_of(labelled)
+    streams, labels = (
+        tables[name].where(in_partitions(UNLOAD, unloads))
+        for name in ("title_streams", "label_archive")
+    )
+    suggested = campaigns.suggestions(streams, labels, k)
+    path = f"{output_folder(spark, output_dir)}/suggestions"
+    stored = PartitionedTable(spark, path, dict(suggested.dtypes), UNLOAD)
+    stored.replace_partitions(suggested, unloads_of(labelled))
+    return stored.read(unloads)
+
+
+def segment_slate_reach(spark: SparkSession, data_dir: str, n_picks: int = 10) -> DataFrame:
+    """Plan each genre segment's slate: titles that in turn add most customers not yet reached."""
+    tables = Tables(spark, data_dir)
+    streams = _viewing_that_meets(tables, "label_archive")
+    return campaigns.slates(streams, tables["label_archive"], n_picks)
+
+
+def title_audience_overlap(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Comparable titles: for each, the others whose viewers overlap most with its own."""
+    return overlap.closest_audiences(Tables(spark, data_dir)["title_streams"], k)
+
+
 def approx_title_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct viewers of every title in each unload, next to its exact hours."""
     return titles.approximate_reach(Tables(spark, data_dir)["title_streams"])
@@ -93,7 +123,8 @@ def approx_title_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewing_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how many customers with viewing have a label, and how many with a label viewing."""
     tables = Tables(spark, data_dir)
-    return titles.label_coverage(tables["title_streams"], tables["label_archive"])
+    census = titles.viewer_census(tables["title_streams"], tables["label_archive"])
+    return titles.label_coverage(census)
 
 
 def profile_viewing_reconciliation(
