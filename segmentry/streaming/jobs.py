@@ -13,20 +13,20 @@ from pyspark.sql import functions as F
 from segmentry.functions.dates import MICROS_PER_DAY, utc_date
 from segmentry.operators import features, history, scoring, segments, titles
 from segmentry.operators.balance import salted_join
-from segmentry.operators.bounded import settle
+from segmentry.operators.bounded import lookup, settle
 from segmentry.operators.concepts import as_corpus, with_concepts
-from segmentry.operators.markets import windows_frame, windows_of
+from segmentry.operators.markets import windows_of
 from segmentry.operators.requests import distinct_requests, read_records
 from segmentry.operators.wordpieces import PieceEncoder
 from segmentry.schema import UNLOAD, UNLOAD_FIELDS
 from segmentry.sources import deliveries
+from segmentry.sources.buckets import Buckets
 from segmentry.sources.partitioned import BatchLog, PartitionedTable
 from segmentry.sources.tables import Tables
 from segmentry.streaming.state import DistinctCustomers, drain, merge_stream
 from segmentry.workspace import output_folder
 
-# A batch reads the state of every partition that it touches, so batches should be few and large.
-BATCH_BYTES = 4 * 1024**4
+BATCH_BYTES = 128 * 1024**3
 
 _ANSWER_FIELDS = {
     "request_id": "bigint",
@@ -111,17 +111,18 @@ def streaming_segment_sizes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep exact segment sizes up to date while label rows are still being delivered."""
-    folder = f"{output_folder(spark, output_dir)}/segment_sizes"
+    tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/segment_sizes"
+    buckets = Buckets.of_table(spark, folder, tables.size("label_archive"))
     keys = {**UNLOAD_FIELDS, "kind": "string", "segment_id": "bigint"}
     fields = {**keys, "n_rows": "bigint", "n_customers": "bigint", "size_pct": "double"}
-    customers = DistinctCustomers(spark, folder, keys, "bigint")
+    customers = DistinctCustomers(spark, folder, buckets, keys, "bigint")
 
     def changes_of(batch: DataFrame, batch_id: int) -> DataFrame:
         rows = segments.memberships(batch).withColumn("amount", F.lit(1))
         return customers.add(rows, batch, batch_id).toDF(*keys, "n_rows", "n_customers")
 
     return merge_stream(
-        Tables(spark, data_dir).stream("label_archive", max_bytes),
+        tables.stream("label_archive", max_bytes),
         changes_of,
         lambda rows: segments.with_size_pct(_summed(rows, list(keys))),
         PartitionedTable(spark, f"{folder}/table", fields, UNLOAD),
@@ -137,22 +138,24 @@ def streaming_title_totals(
     A viewer counts under the segment that they had at the end of the unload, or else under none.
     """
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/title_totals"
+    buckets = Buckets.of_table(spark, folder, tables.size("title_streams"))
     keys = {**UNLOAD_FIELDS, "segment_genre_id": "bigint", "gti": "string"}
     fields = {**keys, "seconds_viewed": "double", "customers_viewed": "bigint"}
-    customers = DistinctCustomers(spark, folder, keys, "double")
+    customers = DistinctCustomers(spark, folder, buckets, keys, "double")
 
     def changes_of(batch: DataFrame, batch_id: int) -> DataFrame:
-        windows = windows_of(batch, markets=[])
-        labels = history.segments_as_of(tables["label_archive"], windows)
+        viewers = lookup(batch.select(*history.CUSTOMER).distinct())
+        archive = tables["label_archive"].join(viewers, history.CUSTOMER, "left_semi")
+        labels = history.segments_as_of(archive, windows_of(batch, markets=[]))
         watched = batch.where("gti IS NOT NULL").withColumn("amount", F.expr(titles.SECONDS))
         rows = salted_join(watched, labels, titles.VIEWER, "left")
-        return customers.add(rows, windows_frame(spark, windows), batch_id).toDF(*fields)
+        return customers.add(rows, batch, batch_id).toDF(*fields).select("*", buckets.of("gti"))
 
     totals = merge_stream(
         tables.stream("title_streams", max_bytes).select(*titles.VIEWER, "gti", "seconds_viewed"),
         changes_of,
-        partial(_summed, keys=list(keys)),
-        PartitionedTable(spark, f"{folder}/table", fields, UNLOAD),
+        partial(_summed, keys=[*keys, "bucket"]),
+        PartitionedTable(spark, f"{folder}/table", fields | {"bucket": "int"}, [*UNLOAD, "bucket"]),
         folder,
     )
     hours = f"seconds_viewed / {titles.SECONDS_PER_HOUR} AS hours_viewed"
@@ -163,14 +166,17 @@ def streaming_current_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep one current label per customer by upserting label rows that arrive in any order."""
-    folder = f"{output_folder(spark, output_dir)}/current_labels"
-    return merge_stream(
-        Tables(spark, data_dir).stream("label_archive", max_bytes),
-        lambda batch, _: history.standing_labels(batch),
-        history.current_labels,
-        PartitionedTable(spark, f"{folder}/table", _CURRENT_LABEL_FIELDS, ["country_code"]),
+    tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/current_labels"
+    bucket = Buckets.of_table(spark, folder, tables.size("label_archive")).of("customer_id")
+    layout = _CURRENT_LABEL_FIELDS | {"bucket": "int"}, ["country_code", "bucket"]
+    labels = merge_stream(
+        tables.stream("label_archive", max_bytes),
+        lambda batch, _: history.standing_labels(batch).select("*", bucket),
+        lambda rows: history.current_labels(rows).select("*", bucket),
+        PartitionedTable(spark, f"{folder}/table", *layout),
         folder,
     )
+    return labels.drop("bucket")
 
 
 def streaming_request_embeddings(

@@ -1,8 +1,9 @@
 """Running totals that stay exact across batches, replays and restarts.
 
 A repeat or a late row may come at any time, so no watermark could ever expire Spark's state store.
-The state is kept in partitioned tables instead. A batch opens only the partitions that it has rows
-for, a finished unload costs nothing, and batches keep partial aggregation and adaptive execution.
+The state is kept in tables that are partitioned by unload or market, and then by hash bucket. A
+batch opens only the buckets that it has rows for, a finished unload costs nothing, and batches keep
+partial aggregation and adaptive execution.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.schema import UNLOAD, ddl
+from segmentry.sources.buckets import Buckets
 from segmentry.sources.files import Files
 from segmentry.sources.partitioned import BatchLog, PartitionedTable, partitions_of
 
@@ -84,18 +86,23 @@ def merge_stream(
 class DistinctCustomers:
     """Remembers which customers each group has had, so that a batch counts only new ones."""
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Mapping[str, str], amount_type: str):
-        self._keys = list(keys)
-        fields = {**keys, "customer_id": "bigint", "amount": amount_type, "is_new": "boolean"}
-        self._log = BatchLog(spark, f"{folder}/customers", fields, UNLOAD)
-
-    def add(self, rows: DataFrame, unloads: DataFrame, batch_id: int) -> DataFrame:
-        """Per group of a batch's ``rows``: their summed ``amount``, and ``n_new`` customers.
-
-        ``unloads`` is the cheapest frame at hand that names the unloads of those rows.
-        """
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        buckets: Buckets,
+        keys: Mapping[str, str],
+        amount_type: str,
+    ):
+        self._keys, self._bucket = list(keys), buckets.of("customer_id")
+        fields = {"customer_id": "bigint", "amount": amount_type, "is_new": "boolean"}
+        fields = {**keys, **fields, "bucket": "int"}
+        self._log = BatchLog(spark, f"{folder}/customers", fields, [*UNLOAD, "bucket"])
+
+    def add(self, rows: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Per group of the ``rows`` of a ``batch``: their summed ``amount``, and new customers."""
         member = [*self._keys, "customer_id"]
-        known = self._log.before(unloads, batch_id).where("is_new")
+        known = self._log.before(batch.select(*UNLOAD, self._bucket), batch_id).where("is_new")
         marked = rows.selectExpr(*member, "amount", "true AS is_current").union(
             known.selectExpr(*member, "NULL", "false")
         )
@@ -104,6 +111,6 @@ class DistinctCustomers:
             F.expr("bool_and(is_current) AND customer_id IS NOT NULL AS is_new"),
             F.bool_or("is_current").alias("is_current"),
         )
-        self._log.append(arrivals.where("is_current"), batch_id)
+        self._log.append(arrivals.where("is_current").select("*", self._bucket), batch_id)
         groups = self._log.read(batch_id).groupBy(*self._keys)
         return groups.agg(F.sum("amount").alias("amount"), F.count_if("is_new").alias("n_new"))
