@@ -10,21 +10,24 @@ import logging
 import pkgutil
 import re
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from segmentry.catalog import JOBS
+from segmentry.functions.vectors import METRICS
 from segmentry.operators.markets import Market
+from segmentry.operators.scoring import LINKS
 from segmentry.plans.refresh import steps
-from segmentry.schema import PROFILE_FIELDS, TITLE_FIELDS, UNLOAD
+from segmentry.plans.refresh.settings import STANDARD, RefreshSettings
 from segmentry.session import build_session
-from segmentry.sources.delimited import read_lookup, read_unload
-from segmentry.sources.partitioned import in_partitions
+from segmentry.sources import deliveries
+from segmentry.sources.delimited import load_unload, read_lookup
 from segmentry.sources.refresh_store import RefreshStore
 from segmentry.sources.tables import Tables
 
-_UNLOAD_FILES = {"viewer_profiles": PROFILE_FIELDS, "title_streams": TITLE_FIELDS}
+_UNLOAD_FILES = {"viewer_profiles": deliveries.PROFILES, "title_streams": deliveries.TITLES}
 _LOOKUP_FILES = ["genre_centroids", "habit_centroids", "segment_names"]
 
 
@@ -53,6 +56,13 @@ def _end_date(text: str) -> date:
         raise argparse.ArgumentTypeError(f"{text!r} is not a date such as 20240331") from None
 
 
+def _delimiter(text: str) -> str:
+    try:
+        return deliveries.PROFILES.delimited_by(text.replace("\\t", "\t")).delimiter
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
+
+
 def _json_parameter(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:
@@ -77,12 +87,18 @@ def _add_refresh_arguments(parser: argparse.ArgumentParser) -> None:
     add("--refresh-months", type=_period, default=Market.monthly_refresh_rate)
     add("--window-years", type=_period, default=Market.yearly_cadence)
     add("--min-customers", type=_whole_number, default=Market.min_customers)
+    add("--max-minutes-per-day", type=float, default=STANDARD.max_minutes_per_day)
+    add("--max-titles-viewed", type=_whole_number, default=STANDARD.max_titles_viewed)
+    add("--metric", choices=list(METRICS), default=STANDARD.metric)
+    add("--link", choices=list(LINKS), default=STANDARD.link)
+    add("--top-titles", type=_whole_number, default=STANDARD.top_titles)
+    add("--delimiter", type=_delimiter, default="\t", help="of the profile and title files")
     add("--data-dir", default=".", help="folder of the tables that are not given as files")
     add("--output-dir", required=True)
     add("--step", choices=["both", "score", "report"], default="both")
     add("--resume", action="store_true", help="keep the scores of a run that got that far")
     for table in _UNLOAD_FILES:
-        add(f"--{table.replace('_', '-')}", metavar="PATH", help="headerless tab-separated files")
+        add(f"--{table.replace('_', '-')}", metavar="PATH", help="headerless delimited files")
     for table in _LOOKUP_FILES:
         add(f"--{table.replace('_', '-')}", metavar="PATH", help="a CSV file with a header")
 
@@ -106,6 +122,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     _add_run_arguments(commands.add_parser("run", help="run a job on all markets"))
     commands.add_parser("jobs", help="list the jobs")
     options = parser.parse_args(arguments)
+    if options.command == "refresh":
+        chosen = {name: getattr(options, name) for name in asdict(STANDARD)}
+        try:
+            options.settings = RefreshSettings(**chosen)
+        except ValueError as error:
+            parser.error(str(error))
     if options.command == "run":
         options.parameters = dict(options.parameters)
         if options.output_dir:
@@ -119,19 +141,17 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
 def _market_tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """The inputs of one market and end date: the files that were named, or else the tables."""
-    unload = (options.market, options.end_date)
+    periods = (options.refresh_months, options.window_years, options.min_customers)
+    market, end = Market(options.market, options.market_id, *periods), options.end_date
     given = {}
-    for table, fields in _UNLOAD_FILES.items():
+    for table, layout in _UNLOAD_FILES.items():
         if path := getattr(options, table):
-            given[table] = read_unload(spark, path, fields, *unload)
+            layout = layout.delimited_by(options.delimiter)
+            given[table] = load_unload(spark, path, layout, market, end, options.output_dir)
     for table in _LOOKUP_FILES:
         if path := getattr(options, table):
             given[table] = read_lookup(spark, path, table, options.market)
-    profiles = Tables(spark, options.data_dir, given)["viewer_profiles"]
-    given["viewer_profiles"] = profiles.where(in_partitions(UNLOAD, [unload]))
-    settings = (options.refresh_months, options.window_years, options.min_customers)
-    market = Market(options.market, options.market_id, *settings)
-    return Tables(spark, options.data_dir, given, market)
+    return Tables(spark, options.data_dir, given, market).with_profiles_of(options.market, end)
 
 
 def refresh_market(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -141,10 +161,11 @@ def refresh_market(spark: SparkSession, options: argparse.Namespace) -> None:
     if not windows:
         raise SystemExit(f"no profiles of {options.market} end on {options.end_date}")
     if options.step != "report":
-        pending = steps.unscored(store, windows) if options.resume else windows
-        steps.score_step(tables, store, pending)
+        pending = steps.unscored(store, windows, options.settings) if options.resume else windows
+        steps.score_step(tables, store, pending, options.settings)
     if options.step != "score":
-        steps.ReportStep(tables, store, windows).run().orderBy("output").show(truncate=False)
+        outputs = steps.ReportStep(tables, store, windows, options.settings).run()
+        outputs.orderBy("output").show(truncate=False)
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:

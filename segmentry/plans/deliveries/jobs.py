@@ -26,14 +26,15 @@ def title_unload_ingest(
     output_dir: str | None = None,
     delivery_no: int = 0,
     delivery_dir: str | None = None,
+    delimiter: str = "\t",
 ) -> DataFrame:
     """Load the title viewing files by market and end date, and set rejected lines aside.
 
     Returns the rows that this delivery added. Loading the same ``delivery_no`` again replaces them.
     """
-    folder = output_folder(spark, output_dir)
-    deliveries.TITLES.load(_lines(spark, data_dir, delivery_dir), delivery_no, folder)
-    return deliveries.TITLES.accepted(spark, folder, delivery_no)
+    layout, folder = deliveries.TITLES.delimited_by(delimiter), output_folder(spark, output_dir)
+    layout.load(_lines(spark, data_dir, delivery_dir), delivery_no, folder)
+    return layout.accepted(spark, folder, delivery_no)
 
 
 def profile_unload_ingest(
@@ -42,11 +43,12 @@ def profile_unload_ingest(
     output_dir: str | None = None,
     delivery_no: int = 0,
     delivery_dir: str | None = None,
+    delimiter: str = "\t",
 ) -> DataFrame:
     """Load the 88-field profile files by market and end date; each must name its customer."""
-    folder = output_folder(spark, output_dir)
-    deliveries.PROFILES.load(_lines(spark, data_dir, delivery_dir), delivery_no, folder)
-    return deliveries.PROFILES.accepted(spark, folder, delivery_no)
+    layout, folder = deliveries.PROFILES.delimited_by(delimiter), output_folder(spark, output_dir)
+    layout.load(_lines(spark, data_dir, delivery_dir), delivery_no, folder)
+    return layout.accepted(spark, folder, delivery_no)
 
 
 def delivery_refresh(
@@ -55,13 +57,14 @@ def delivery_refresh(
     output_dir: str | None = None,
     delivery_no: int = 0,
     delivery_dir: str | None = None,
+    delimiter: str = "\t",
 ) -> DataFrame:
     """From raw profile lines to stored scores and labels: load a delivery and run step one on it.
 
     Late lines shift the statistics of their unload, so all of its rows are scored again with them.
     """
     folder = output_folder(spark, output_dir)
-    added = profile_unload_ingest(spark, data_dir, folder, delivery_no, delivery_dir)
+    added = profile_unload_ingest(spark, data_dir, folder, delivery_no, delivery_dir, delimiter)
     earlier = Tables(spark, data_dir).optional("viewer_profiles")
     known = earlier.union(deliveries.PROFILES.accepted(spark, folder).selectExpr(*earlier.columns))
     profiles = known.where(touched_by(added, UNLOAD))
@@ -69,10 +72,10 @@ def delivery_refresh(
 
 
 def unload_validation_report(
-    spark: SparkSession, data_dir: str, delivery_dir: str | None = None
+    spark: SparkSession, data_dir: str, delivery_dir: str | None = None, delimiter: str = "\t"
 ) -> DataFrame:
     """Check a delivery before a refresh: per folder, how many lines load and why others do not."""
-    return deliveries.validation_report(_lines(spark, data_dir, delivery_dir))
+    return deliveries.validation_report(_lines(spark, data_dir, delivery_dir), delimiter)
 
 
 def centroid_file_import(

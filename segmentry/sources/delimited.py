@@ -1,29 +1,37 @@
 """Reading delimited files where they lie, into the shapes of the input tables."""
 
-from collections.abc import Mapping
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentry.operators.bounded import lookup
-from segmentry.schema import TABLES, ddl
+from segmentry.operators.markets import Market
+from segmentry.schema import TABLES, UNLOAD
+from segmentry.sources.deliveries import Layout
 from segmentry.sources.files import Files
 from segmentry.workspace import materialize
 
+log = logging.getLogger(__name__)
 
-def read_unload(
-    spark: SparkSession,
-    path: str,
-    fields: Mapping[str, str],
-    country_code: str,
-    profile_end: date,
-    separator: str = "\t",
+
+def load_unload(
+    spark: SparkSession, path: str, layout: Layout, market: Market, end: date, folder: str
 ) -> DataFrame:
-    """One market's headerless, unquoted files by a fixed layout. An unreadable value is null."""
-    rows = spark.read.csv(path, schema=ddl(fields), sep=separator, quote="")
-    unload = {"country_code": F.lit(country_code.upper()), "profile_end": F.lit(profile_end)}
-    return rows.withColumns(unload)
+    """Load the files at ``path`` as one unload of a delivery, and return its accepted rows.
+
+    The text is parsed once, by the rules of any delivery. Its accepted and rejected lines replace
+    those of an earlier load, under ``deliveries/<country>_<end>`` in ``folder``.
+    """
+    unload = f"{market.country_code.lower()}_{end:%Y%m%d}"
+    name = F.expr("coalesce(nullif(replace(file_path, '/', '_'), ''), 'lines')")
+    place = F.concat(F.lit(f"{layout.name}_mkt{market.marketplace_id or 0}_{unload}/"), name)
+    folder = f"{folder}/deliveries/{unload}"
+    layout.load(read_delivery(spark, path).withColumn("file_path", place), 0, folder)
+    if n_rejected := layout.rejected(spark, folder).count():
+        log.warning("%d lines of %s are set aside in %s", n_rejected, path, folder)
+    return layout.accepted(spark, folder).selectExpr(*layout.fields, *UNLOAD)
 
 
 def read_lookup(spark: SparkSession, path: str, table: str, country_code: str) -> DataFrame:

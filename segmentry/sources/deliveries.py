@@ -1,13 +1,13 @@
 """Delivered text files, as rows of ``file_path, line_no, line_text``, into typed tables.
 
-Profile and title files are tab-separated, without header or quoting, in folders named
+Profile and title files are delimited by tabs unless stated, without header or quoting, in folders
 ``<profiles|titles>_mkt<id>_<country>_<yyyyMMdd>``. Every line gets one of four verdicts:
 ``skipped`` (empty, or not in such a folder), ``malformed`` (a number cannot be read),
 ``no_customer`` (a profile without an id) or ``accepted``.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +23,11 @@ VERDICTS = ("skipped", "malformed", "no_customer", "accepted")
 
 # What a non-empty field of each type must look like. Spark's casts alone accept much more.
 _READABLE = {
-    "string": r"[^\t]++",
     "int": r"-?[0-9]++",
     "bigint": r"-?[0-9]++",
     "double": r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN",
 }
 
-_FIELDS = r"split(line_text, '\t') AS fields"
 _FOLDER = "substring_index(file_path, '/', 1)"
 _PROFILE_END = tagged_date(f"right({_FOLDER}, 8)")
 _ORIGIN = [
@@ -57,6 +55,20 @@ class Layout:
     name: str
     fields: Mapping[str, str]
     needs_customer: bool
+    delimiter: str = "\t"
+
+    def delimited_by(self, delimiter: str) -> "Layout":
+        """The same files with another character between their fields."""
+        if len(delimiter) != 1 or delimiter.isalnum() or delimiter in "+-.\r\n":
+            raise ValueError(f"{delimiter!r} cannot separate fields")
+        return replace(self, delimiter=delimiter)
+
+    def _gap(self) -> str:
+        return rf"\x{{{ord(self.delimiter):x}}}"
+
+    def split(self) -> str:
+        """SQL for a line's ``fields``. At one escaped character, Java splits without a regex."""
+        return rf"split(line_text, '\\\U{ord(self.delimiter):08x}') AS fields"
 
     def reads_line(self) -> str:
         """SQL for whether a line is not empty and lies in a folder of this family."""
@@ -67,7 +79,8 @@ class Layout:
     def verdict(self) -> str:
         """SQL for the verdict on a line that this family reads, given its split ``fields``."""
         types = list(self.fields.values())
-        line = "".join(rf"(?>(?:{_READABLE[sql_type]}|)(?:\t|\z))" for sql_type in types)
+        readable = {**_READABLE, "string": f"[^{self._gap()}]++"}
+        line = "".join(rf"(?>(?:{readable[sql_type]}|)(?:{self._gap()}|\z))" for sql_type in types)
         overflows = " OR ".join(
             f"get(fields, {slot}) <> '' AND {_typed(slot, sql_type)} IS NULL"
             for slot, sql_type in enumerate(types)
@@ -96,7 +109,7 @@ class Layout:
             cleaned.append(f"{finite(name)} AS {name}" if sql_type == "double" else name)
         rows = (
             lines.where(self.reads_line())
-            .selectExpr("*", _FIELDS, *_ORIGIN)
+            .selectExpr("*", self.split(), *_ORIGIN)
             .selectExpr("*", f"{self.verdict()} AS verdict")
             .selectExpr(
                 *kept,
@@ -123,16 +136,17 @@ PROFILES = Layout("profiles", PROFILE_FIELDS, needs_customer=True)
 TITLES = Layout("titles", TITLE_FIELDS, needs_customer=False)
 
 
-def validation_report(lines: DataFrame) -> DataFrame:
+def validation_report(lines: DataFrame, delimiter: str = "\t") -> DataFrame:
     """Per top folder: the verdicts, and the accepted lines with too few or too many fields."""
+    profiles, titles = PROFILES.delimited_by(delimiter), TITLES.delimited_by(delimiter)
     verdict = f"""CASE
-        WHEN {PROFILES.reads_line()} THEN {PROFILES.verdict()}
-        WHEN {TITLES.reads_line()} THEN {TITLES.verdict()}
+        WHEN {profiles.reads_line()} THEN {profiles.verdict()}
+        WHEN {titles.reads_line()} THEN {titles.verdict()}
         ELSE 'skipped' END"""
     is_profile = f"startswith(file_path, '{PROFILES.name}')"
     surplus = f"size(fields) - IF({is_profile}, {len(PROFILES.fields)}, {len(TITLES.fields)})"
     return (
-        lines.selectExpr("*", _FIELDS)
+        lines.selectExpr("*", profiles.split())
         .selectExpr("file_path", f"{verdict} AS verdict", f"{surplus} AS surplus")
         .groupBy(F.expr(f"{_FOLDER} AS folder"))
         .agg(
