@@ -1,10 +1,11 @@
 """Finding segment centres: new fits with Spark ML, and warm starts from stored centroids."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -22,29 +23,51 @@ TOLERANCE = 1e-6
 # Up to this many partitions report their partial sums directly; more are summed by a shuffle.
 _DIRECT_PARTITIONS = 16
 
+Estimator = KMeans | BisectingKMeans
 Model = KMeansModel | BisectingKMeansModel
-Fit = Callable[[DataFrame], Model]
 
-
-def fit_kmeans(vectors: DataFrame, k: int) -> KMeansModel:
-    """K-means on the ``vector`` column, with fewer than ``k`` centres only for want of points."""
-    features = vectors.select(array_to_vector("vector").alias("features"))
+ALGORITHMS = {
     # The block solver fails outright when seeding finds fewer than k distinct points.
-    estimator = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
-    model = estimator.fit(features)
-    if len(model.clusterCenters()) < k:
-        # Two seeding steps can overlook a rare point, whereas each further step finds a new one.
-        model = estimator.setInitSteps(2 * k).fit(features)
-    return model
+    "kmeans": partial(KMeans, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row"),
+    "bisecting": partial(BisectingKMeans, seed=SEED),
+}
+# Built-in algorithms by name, or the caller's own estimators under names of their choice.
+Algorithms = Sequence[str] | Mapping[str, Estimator]
+
+_FURTHER_SEEDS = 5
+
+
+def _with_features(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("features", array_to_vector("vector"))
 
 
-def fit_bisecting(vectors: DataFrame, k: int) -> BisectingKMeansModel:
-    """Bisecting k-means on the ``vector`` column."""
-    features = vectors.select(array_to_vector("vector").alias("features"))
-    return BisectingKMeans(k=k, seed=SEED).fit(features)
+def _with_k(estimator: Estimator, k: int) -> Estimator:
+    return estimator.copy().setK(k).setFeaturesCol("features")
 
 
-ALGORITHMS = {"kmeans": fit_kmeans, "bisecting": fit_bisecting}
+def count_distinct_vectors(vectors: DataFrame, at_most: int) -> int:
+    """How many different values the ``vector`` column has, counting no further than needed."""
+    return len(vectors.select(F.xxhash64("vector")).distinct().take(at_most))
+
+
+def _fit(features: DataFrame, estimator: Estimator) -> Model:
+    """A model with fewer than K centres only if the points cannot be split into K clusters."""
+    k, model = estimator.getK(), estimator.fit(features)
+    if len(model.clusterCenters()) == k:
+        return model
+    if isinstance(estimator, KMeans):
+        # Two seeding steps can overlook a rare point, whereas each further step finds a new one.
+        return estimator.copy().setInitMode("k-means||").setInitSteps(2 * k).fit(features)
+    # Bisecting wastes splits on clusters of copies, whose cost is rounding noise instead of 0.
+    # As one weighted point each, those are too small to be tried.
+    weighted = features.groupBy("features").agg(F.count("*").alias("weight"))
+    again = estimator.copy().setWeightCol("weight").setMinDivisibleClusterSize(2)
+    n_possible = weighted.limit(k).count()
+    for attempt in range(_FURTHER_SEEDS):
+        model = again.setSeed(estimator.getSeed() + attempt).fit(weighted)
+        if len(model.clusterCenters()) == n_possible:
+            return model
+    raise RuntimeError(f"bisecting k-means could not split the points into {k} clusters")
 
 
 def centres_of(model: Model) -> Centres:
@@ -58,29 +81,56 @@ def train_centres(vectors: DataFrame, k: int) -> Centres:
     if vectors.isEmpty():
         return Centres(np.arange(0), np.empty((0, 0)))
     if k > 1:
-        return centres_of(fit_kmeans(vectors, k))
+        return centres_of(_fit(_with_features(vectors), ALGORITHMS["kmeans"](k=k)))
     mean = vectors.agg(Summarizer.mean(array_to_vector("vector"))).first()[0]
     return Centres(np.arange(1), np.array([mean.toArray()]))
 
 
-def plan_sweep(ks: Sequence[int], algorithms: Sequence[str]) -> dict[str, Fit]:
-    """A fit for every algorithm and every K, named ``<algorithm>_<k>``."""
-    if unknown := set(algorithms) - set(ALGORITHMS):
-        raise ValueError(f"unknown algorithms {sorted(unknown)}; choose from {list(ALGORITHMS)}")
+def plan_sweep(ks: Sequence[int], algorithms: Algorithms) -> dict[str, Estimator]:
+    """An estimator for every algorithm and every K, named ``<algorithm>_<k>``.
+
+    The caller's own estimators keep all their settings but K, and are not changed.
+    """
     if min(ks) < 2:
         raise ValueError("a sweep needs at least two clusters in every run")
-    return {f"{name}_{k}": partial(ALGORITHMS[name], k=k) for name in algorithms for k in ks}
+    if not isinstance(algorithms, Mapping):
+        if unknown := set(algorithms) - set(ALGORITHMS):
+            raise ValueError(f"unknown algorithms {sorted(unknown)}; choose from {[*ALGORITHMS]}")
+        algorithms = {name: ALGORITHMS[name]() for name in algorithms}
+    if not all(name.isidentifier() for name in algorithms):
+        raise ValueError("the name of an algorithm consists of letters, digits and underscores")
+    return {f"{name}_{k}": _with_k(own, k) for name, own in algorithms.items() for k in ks}
 
 
-def sweep(vectors: DataFrame, runs: Mapping[str, Fit]) -> dict[str, Model]:
-    """Carry out all fits side by side; there are no models if there are no vectors."""
-    if vectors.isEmpty():
-        return {}
-    fits = [partial(fit, vectors) for fit in runs.values()]
-    return dict(zip(runs, run_concurrently(vectors.sparkSession, fits)))
+def feasible(runs: Mapping[str, Estimator], vectors: DataFrame) -> dict[str, Estimator]:
+    """The runs whose K does not exceed the number of distinct vectors."""
+    n_distinct = count_distinct_vectors(vectors, max(run.getK() for run in runs.values()))
+    return {name: run for name, run in runs.items() if run.getK() <= n_distinct}
+
+
+def sweep(vectors: DataFrame, runs: Mapping[str, Estimator]) -> dict[str, Model]:
+    """Carry out all fits side by side, on one cached copy of the vectors; without any, none."""
+    features = _with_features(vectors).select("features").persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        fits = [partial(_fit, features, run) for run in runs.values()] if features.count() else []
+        return dict(zip(runs, run_concurrently(vectors.sparkSession, fits)))
+    finally:
+        features.unpersist()
+
+
+def with_clusters(vectors: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Add a column for each model, with the cluster that the model itself gives to ``vector``.
+
+    For a bisecting model that is the leaf of its tree, which need not have the nearest centre.
+    """
+    rows = _with_features(vectors)
+    for name, model in models.items():
+        rows = model.transform(rows, {model.predictionCol: name})
+    return rows.drop("features")
 
 
-def _centre_rows(models: Mapping[str, Centres]) -> pa.Table:
+def centre_rows(models: Mapping[str, Centres]) -> pa.Table:
+    """The centres of several models as an Arrow table of ``model, cluster_id, centre``."""
     rows = [
         {"model": name, "cluster_id": cluster_id, "centre": centre}
         for name, centres in models.items()
@@ -92,7 +142,7 @@ def _centre_rows(models: Mapping[str, Centres]) -> pa.Table:
 
 def centres_frame(spark: SparkSession, models: Mapping[str, Centres]) -> DataFrame:
     """The centres of several models as rows of ``model, cluster_id, centre``."""
-    return spark.createDataFrame(_centre_rows(models))
+    return spark.createDataFrame(centre_rows(models))
 
 
 def refit(
@@ -128,7 +178,7 @@ def refit(
     finally:
         blocks.unpersist()
     n_members = pa.array([count for name in fitted for count in members[name]], pa.int64())
-    centres = _centre_rows(fitted).append_column("n_members", n_members)
+    centres = centre_rows(fitted).append_column("n_members", n_members)
     return points.sparkSession.createDataFrame(centres)
 
 

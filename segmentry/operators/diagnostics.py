@@ -5,7 +5,7 @@ and ``distance`` to the nearest centre.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,9 @@ from segmentry.functions.vectors import (
     squared_euclidean,
 )
 from segmentry.operators.bounded import collect_parameters
+from segmentry.operators.clustering import centre_rows, centres_frame
 from segmentry.operators.reshape import by_kind, feature_names
+from segmentry.operators.scoring import Centres
 from segmentry.operators.segments import total_within
 from segmentry.schema import UNLOAD
 
@@ -198,3 +200,71 @@ def silhouettes(members: DataFrame, keys: Sequence[str]) -> DataFrame:
             f"sum(total) {clustering} / sum(n_members) {clustering} AS overall_silhouette",
         )
     )
+
+
+def _summed(
+    rows: DataFrame, sums_of: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """The total of one small matrix per batch. Each task sends a single one."""
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(sums_of, batches), np.zeros(shape)).ravel()
+        yield pa.record_batch({"cell": np.arange(len(total)), "part": total})
+
+    parts = rows.mapInArrow(sum_task, "cell bigint, part double")
+    cells, sums = parts.groupBy("cell").sum("part").toArrow().columns
+    return np.bincount(cells.to_numpy(), sums.to_numpy(), shape[0] * shape[1]).reshape(shape)
+
+
+def compare_models(training: DataFrame, models: Mapping[str, Centres]) -> DataFrame:
+    """``model, cluster_id, centre, n_members, wss``, and the model's mean silhouette ``silscore``.
+
+    A row belongs to the cluster in the column named like the model, or without such a column to its
+    nearest centre. Each vector is read twice, whatever the number of models: for the sums of its
+    clusters, and then for its silhouettes, which are those of :func:`silhouettes`.
+    """
+    spark = training.sparkSession
+    if not models:
+        return centres_frame(spark, {}).selectExpr("*", "0L n_members", "0D wss", "0D silscore")
+    bounds = np.cumsum([len(centres.ids) for centres in models.values()])
+    width = next(iter(models.values())).matrix.shape[1]
+
+    def memberships(batch: pa.RecordBatch, points: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+        for name, centres in models.items():
+            if name in batch.schema.names:
+                yield name, batch[name].to_numpy()
+            else:
+                yield name, distance_matrix(points, centres.matrix, squared_euclidean).argmin(axis=1)
+
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
+        points, sums = as_matrix(batch["vector"]), []
+        for name, own in memberships(batch, points):
+            gaps = points - models[name].matrix[own]
+            addends = np.column_stack([np.ones(len(own)), np.square(gaps).sum(axis=1), gaps])
+            sums.append((own == models[name].ids[:, np.newaxis]).astype(float) @ addends)
+        return np.vstack(sums)
+
+    totals = dict(zip(models, np.split(_summed(training, moments, (bounds[-1], 2 + width)), bounds)))
+    clusterings = {}
+    for name, sums in totals.items():
+        ids = np.flatnonzero(sums[:, 0])
+        sizes, means = sums[ids, 0], sums[ids, 1:] / sums[ids, :1]
+        scatters = np.maximum(means[:, 0] - np.square(means[:, 1:]).sum(axis=1), 0)
+        clusterings[name] = _Clusters(ids, sizes, scatters, models[name].matrix[ids] + means[:, 1:])
+
+    def silhouette_sums(batch: pa.RecordBatch) -> np.ndarray:
+        points, sums = as_matrix(batch["vector"]), np.full((len(models), 1), np.nan)
+        for slot, (name, own) in enumerate(memberships(batch, points)):
+            if len(clusterings[name].ids) > 1:
+                sums[slot] = clusterings[name].silhouettes(points, own).sum()
+        return sums
+
+    scores = _summed(training, silhouette_sums, (len(models), 1)).ravel()
+    n_centres, figures = np.diff(bounds, prepend=0), np.vstack(list(totals.values()))
+    n_rows = figures[:, 0].sum() / len(models)
+    return spark.createDataFrame(
+        centre_rows(models)
+        .append_column("n_members", pa.array(figures[:, 0].astype(np.int64)))
+        .append_column("wss", pa.array(figures[:, 1]))
+        .append_column("silscore", pa.array(np.repeat(scores / n_rows, n_centres), from_pandas=True))
+    )

@@ -3,31 +3,36 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.functions.dates import date_tag
 from segmentry.functions.text import joined_key, key_parts
-from segmentry.operators import clustering, diagnostics, scoring
-from segmentry.operators.bounded import collect_parameters
+from segmentry.operators import clustering, diagnostics, features, scoring
+from segmentry.operators.bounded import collect_parameters, lookup
 from segmentry.operators.reshape import by_kind, feature_names
+from segmentry.plans.deliveries import jobs as deliveries
 from segmentry.plans.inputs import (
     HIGH_STREAMERS,
     profile_vectors,
     scored_high_streamers,
     vectors_and_centres,
 )
-from segmentry.schema import KINDS, UNLOAD, UNLOAD_FIELDS
-from segmentry.session import run_concurrently
-from segmentry.sources.partitioned import in_partitions, partitions_of
+from segmentry.schema import KINDS, TABLES, UNLOAD, UNLOAD_FIELDS
+from segmentry.session import empty_frame, run_concurrently
+from segmentry.sources.partitioned import PartitionedTable, in_partitions, partitions_of
 from segmentry.sources.publications import publish_centroids, read_centroids
 from segmentry.sources.tables import Tables
-from segmentry.workspace import materialize, output_folder
+from segmentry.workspace import materialize, output_folder, write_table
 
 # The number of segments to find where no stored centroids suggest one.
 DEFAULT_K = {"genre": 8, "habit": 5}
 
 _NEAREST = ["nearest.sid AS cluster_id", "nearest.distance"]
+_RESCALED_MINUTES = f"{features.feature('minutes_viewed')} AS minutes_viewed"
+_MEMBER_FIELDS = {**UNLOAD_FIELDS, "customer_id": "bigint", "minutes_viewed": "double"}
+_ASSIGNMENT_FIELDS = {"model": "string", **_MEMBER_FIELDS, "cluster_no": "int"}
 
 
 def _training_rows(vectors: DataFrame, kind: str, *keep: str) -> DataFrame:
@@ -80,51 +85,48 @@ def habit_centroid_training(
     return _train_per_unload(Tables(spark, data_dir), "habit", output_dir)
 
 
+def _save_and_compare(
+    training: DataFrame, fitted: Mapping[str, clustering.Model], folder: str
+) -> DataFrame:
+    """Save each model as ``models/<name>``, and return how well its clusters fit."""
+    centres = {name: clustering.centres_of(model) for name, model in fitted.items()}
+    actions = [partial(diagnostics.compare_models, training, centres)]
+    for name, model in fitted.items():
+        actions.append(partial(model.write().overwrite().save, f"{folder}/models/{name}"))
+    return run_concurrently(training.sparkSession, actions)[0]
+
+
 def model_selection_sweep(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     ks: Sequence[int] = range(6, 10),
-    algorithms: Sequence[str] = tuple(clustering.ALGORITHMS),
+    algorithms: clustering.Algorithms = tuple(clustering.ALGORITHMS),
     kind: str = "genre",
 ) -> DataFrame:
     """Compare algorithms and values of K by size, separation, cost and silhouette.
 
     There is one row per run and centre. Each model is saved as ``models/<algorithm>_<k>``. A run is
-    left out if there are too few distinct profiles to give it K centres.
+    left out only if K exceeds the number of distinct profiles.
     """
     runs = clustering.plan_sweep(ks, algorithms)
     training = materialize(_training_rows(profile_vectors(Tables(spark, data_dir)), kind))
-    fitted = clustering.sweep(training, runs)
-    fitted = {name: fit for name, fit in fitted.items() if len(fit.clusterCenters()) == fit.getK()}
-    models = {name: clustering.centres_of(fit) for name, fit in fitted.items()}
-
-    nearest = F.explode(scoring.nearest_of_each("vector", models)).alias("model", "nearest")
-    members = training.select("vector", nearest).selectExpr("model", "vector", *_NEAREST)
-    folder = f"{output_folder(spark, output_dir)}/models"
-    actions = [partial(diagnostics.silhouettes, members, ["model"])]
-    for name, fit in fitted.items():
-        actions.append(partial(fit.write().overwrite().save, f"{folder}/{name}"))
-    costs, *_ = run_concurrently(spark, actions)
-
-    centres = clustering.centres_frame(spark, models)
-    return (
-        diagnostics.with_costs(centres, costs)
-        .join(diagnostics.separation(centres, ["model"]), "model")
-        .selectExpr(
-            "substring_index(model, '_', 1) AS algo",
-            "int(n_centroids) AS k_cluster",
-            "int(cluster_id) AS center_id",
-            "n_training",
-            "centre",
-            "n_members",
-            "100 * n_members / n_training AS percent",
-            "min_centroid_dist",
-            "max_centroid_dist",
-            "mean_centroid_dist",
-            "sum(wss) OVER (PARTITION BY model) AS wss",
-            "max(overall_silhouette) OVER (PARTITION BY model) AS silscore",
-        )
+    fitted = clustering.sweep(training, clustering.feasible(runs, training))
+    centres = _save_and_compare(training, fitted, output_folder(spark, output_dir))
+    n_training = "sum(n_members) OVER (PARTITION BY model)"
+    return centres.join(diagnostics.separation(centres, ["model"]), "model").selectExpr(
+        "regexp_replace(model, '_[0-9]+$', '') AS algo",
+        "int(n_centroids) AS k_cluster",
+        "int(cluster_id) AS center_id",
+        f"{n_training} AS n_training",
+        "centre",
+        "n_members",
+        f"100 * n_members / {n_training} AS percent",
+        "min_centroid_dist",
+        "max_centroid_dist",
+        "mean_centroid_dist",
+        "sum(wss) OVER (PARTITION BY model) AS wss",
+        "silscore",
     )
 
 
@@ -132,16 +134,77 @@ def sweep_assignments(
     spark: SparkSession,
     data_dir: str,
     ks: Sequence[int] = range(4, 7),
-    algorithms: Sequence[str] = tuple(clustering.ALGORITHMS),
+    algorithms: clustering.Algorithms = tuple(clustering.ALGORITHMS),
     kind: str = "habit",
 ) -> DataFrame:
     """Each high streamer's cluster under every model of a sweep, to see how groups split."""
     runs, member = clustering.plan_sweep(ks, algorithms), [*UNLOAD, "customer_id"]
     training = materialize(_training_rows(profile_vectors(Tables(spark, data_dir)), kind, *member))
     fitted = clustering.sweep(training, runs)
-    models = {name: clustering.centres_of(fit) for name, fit in fitted.items()}
-    placed = training.withColumn("nearest", scoring.nearest_of_each("vector", models))
-    return placed.selectExpr(*member, *(f"int(nearest['{name}'].sid) AS {name}" for name in runs))
+    if not fitted:
+        return training.selectExpr(*member, *(f"int(NULL) AS {name}" for name in runs))
+    return clustering.with_clusters(training, fitted).drop("vector")
+
+
+def saved_model_labels(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    model: str | None = None,
+    delivery_no: int = 0,
+    delivery_dir: str | None = None,
+) -> DataFrame:
+    """Label a delivery with a genre model that a sweep saved, by default the one that was chosen.
+
+    Nothing is fitted. The labels replace those of the same markets and end dates.
+    """
+    if model is None:
+        chosen = spark.read.parquet(f"{output_dir}/model_scores").where("is_chosen").first()
+        if chosen is None:
+            return empty_frame(spark, _ASSIGNMENT_FIELDS)
+        model = chosen.model
+    saved = DefaultParamsReader.loadParamsInstance(f"{output_dir}/models/{model}", spark)
+    loaded = deliveries.profile_unload_ingest(spark, data_dir, output_dir, delivery_no, delivery_dir)
+    tables = Tables(spark, data_dir, {"viewer_profiles": loaded.select(*TABLES["viewer_profiles"])})
+    vectors = profile_vectors(tables, [_RESCALED_MINUTES]).withColumnRenamed("genre_vector", "vector")
+    labels = clustering.with_clusters(vectors, {"cluster_no": saved})
+    unloads = partitions_of(loaded, UNLOAD)
+    table = PartitionedTable(spark, f"{output_dir}/delivery_labels", _ASSIGNMENT_FIELDS, UNLOAD)
+    table.replace_partitions(labels.withColumn("model", F.lit(model)), unloads)
+    return table.read(unloads)
+
+
+def model_choice_rollout(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ks: Sequence[int] = range(6, 10),
+    algorithms: clustering.Algorithms = tuple(clustering.ALGORITHMS),
+) -> DataFrame:
+    """Fit and save genre models, choose one by its silhouette, and label the next delivery with it.
+
+    ``model_scores`` and ``training_assignments`` come from the same fits, and
+    :func:`saved_model_labels` can repeat the last step later. The result has every training row
+    under every model, and every delivered row under the chosen one.
+    """
+    runs, folder = clustering.plan_sweep(ks, algorithms), output_folder(spark, output_dir)
+    vectors = profile_vectors(Tables(spark, data_dir), [_RESCALED_MINUTES])
+    training = materialize(_training_rows(vectors, "genre", *_MEMBER_FIELDS))
+    fitted = clustering.sweep(training, clustering.feasible(runs, training))
+    placed = clustering.with_clusters(training, fitted)
+
+    compared = _save_and_compare(placed.select("vector", *fitted), fitted, folder)
+    scores = compared.select("model", "silscore").distinct()
+    best = scores.orderBy(F.round("silscore", 9).desc(), "model").first()
+    scores = scores.withColumn("is_chosen", F.col("model") == F.lit(best and best.model))
+    scores = write_table(scores, f"{folder}/model_scores")
+    wide = write_table(placed.drop("vector"), f"{folder}/training_assignments")
+
+    rows = saved_model_labels(spark, data_dir, folder).selectExpr("'delivery' AS source", "*")
+    if fitted:
+        tall = wide.unpivot(list(_MEMBER_FIELDS), list(fitted), "model", "cluster_no")
+        rows = rows.unionByName(tall.selectExpr("'training' AS source", "*"))
+    return rows.join(lookup(scores), "model")
 
 
 def segmentation_from_scratch(
