@@ -14,18 +14,22 @@ from tests import samples
 
 # Tests run thousands of tiny plans, so the JVM is set up to warm up fast rather than to run fast.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+UNLOGGED_EVENTS = [
+    *(f"SparkListener{event}" for event in "TaskStart TaskEnd JobStart".split()),
+    *(f"SparkListenerStage{event}" for event in "Submitted Completed".split()),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
 
 
 class Run(NamedTuple):
-    """What a job returned, the folder that it read, and the physical plan of its last step."""
+    """What a job returned, and the folder that it read."""
 
     rows: pa.Table
     folder: str
-    plan: str
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             # A task may fail once, as it would with a lost executor.
@@ -33,6 +37,16 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # The event log shows every plan that a job executes.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+            "spark.sql.maxMetadataStringLength": "500",
+            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }
@@ -73,9 +87,9 @@ def runs(request, spark, folders):
     """Every run that a selected test needs, as a future."""
 
     def start(job: str, tables: str) -> Run:
-        frame = JOBS[job](spark, folders[tables])
-        plan = frame._jdf.queryExecution().executedPlan().toString()
-        return Run(frame.toArrow(), folders[tables], plan)
+        spark.sparkContext.clearJobTags()
+        spark.sparkContext.addJobTag(f"{job} on {tables}")
+        return Run(JOBS[job](spark, folders[tables]).toArrow(), folders[tables])
 
     wanted = dict.fromkeys(
         (item.callspec.params["job"], item.callspec.params["tables"])

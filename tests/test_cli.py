@@ -1,16 +1,19 @@
 """The command line, from its checks to a refresh that starts from delimited files."""
 
 import csv
+import json
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from segmentry import cli
 from segmentry.catalog import JOBS
 from segmentry.operators import encoders
 from segmentry.schema import PROFILE_FIELDS, TITLE_FIELDS
+from segmentry.sources import deliveries
 from tests import samples
 from tests.compare import query, stated
 from tests.samples import DECEMBER, MARCH
@@ -35,6 +38,10 @@ def test_the_refresh_periods_default_to_three():
         REFRESH.replace("0331", "0231"),
         f"{REFRESH} --refresh-months 0",
         f"{REFRESH} --window-years 1.5",
+        f"{REFRESH} --metric chebyshev",
+        f"{REFRESH} --top-titles 0",
+        f"{REFRESH} --delimiter ab",
+        "run pretrained_sentence_embeddings",
         "run no_such_job",
         "run rising_titles --set depth=3",
         "run request_translation",
@@ -77,7 +84,7 @@ def deliver(data_dir: str, folder: Path, end: date) -> str:
     for name, fields in (("viewer_profiles", PROFILE_FIELDS), ("title_streams", TITLE_FIELDS)):
         chosen = f"country_code = 'XA' AND profile_end = '{end}'"
         rows = query(data_dir, f"FROM {name} WHERE {chosen}").select(list(fields)).to_pylist()
-        spelled = {"None": "", "nan": "NaN", "inf": "Inf", "-inf": "-Inf"}
+        spelled = {"None": "", "nan": "NaN", "inf": "1e999", "-inf": "-1e999"}
         lines = ("\t".join(spelled.get(str(v), str(v)) for v in row.values()) for row in rows)
         text = "".join(line.replace("\n", " ").replace("\r", " ") + "\n" for line in lines)
         (folder / name).write_text(text, encoding="utf-8")
@@ -126,3 +133,30 @@ def test_reports_need_finished_scores_and_resuming_keeps_them(command, odd_dir,
     command(f"{refresh} --resume")
     assert scores and set((tmp_path / "scores").rglob("part-*")) == scores
     assert (tmp_path / "label_files" / "labels_20240331_xa.csv").is_file()
+
+
+def test_files_are_judged_by_the_rules_of_a_delivery(spark, command, odd_dir, tmp_path):
+    # The lines are made up: a good one, a stray header, and one with an unreadable number.
+    lines = ["1|TV|t1|g1|A\ttab|60", "|".join(TITLE_FIELDS), "2|TV|t1|g1|Name|1h"]
+    folder = tmp_path / "delivery" / "titles_mkt1_xa_20240331"
+    folder.mkdir(parents=True)
+    (folder / "a.txt").write_text("\n".join(lines))
+    refresh = f"refresh -m XA -i 1 -e 20240331 --data-dir {odd_dir} --output-dir {tmp_path}/o"
+    command(f"{refresh} --step score --title-streams {folder} --delimiter | --link sqrt_inverse")
+    JOBS["title_unload_ingest"](spark, odd_dir, f"{tmp_path}/job", 0, str(folder.parent), "|")
+
+    layout = deliveries.TITLES
+    for verdict, line_numbers in ((layout.accepted, [1]), (layout.rejected, [2, 3])):
+        stored = sorted(verdict(spark, f"{tmp_path}/o/deliveries/xa_20240331").collect())
+        assert stored == sorted(verdict(spark, f"{tmp_path}/job").collect())
+        assert [row.line_no for row in stored] == line_numbers
+    manifest = json.loads((tmp_path / "o" / "manifests" / "xa_20240331.json").read_text())
+    assert manifest["settings"]["link"] == "sqrt_inverse"
+
+
+@pytest.mark.parametrize("option", ["--data-dir", "--viewer-profiles", "--genre-centroids"])
+def test_a_missing_path_is_an_error_before_anything_is_written(command, odd_dir, tmp_path, option):
+    refresh = f"refresh -m XA -i 1 -e 20240331 --data-dir {odd_dir} --output-dir {tmp_path}/o"
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND.*nowhere"):
+        command(f"{refresh} {option} {tmp_path}/nowhere")
+    assert not (tmp_path / "o").exists()

@@ -6,10 +6,9 @@ import numpy as np
 import pytest
 
 from segmentry import statements
-from segmentry.catalog import JOBS
-from segmentry.operators import titles
+from segmentry.operators import features, reports, titles, typicality
 from segmentry.sources.tables import Tables
-from tests.compare import assert_same_rows, query, stated
+from tests.compare import query, stated
 
 BOTH = pytest.mark.parametrize("tables", ["odd", "given"])
 
@@ -73,12 +72,44 @@ def test_segment_medians_are_near_the_middle_rank(run):
         _assert_has_rank(median, groups[tuple(key)], 0.5, 0.0001)
 
 
-@pytest.mark.parametrize("tables", ["odd"])
-@pytest.mark.parametrize(
-    "job", ["approx_activity_medians", "approx_probability_quartiles", "approx_segment_medians"]
-)
-def test_counting_agrees_with_sketches_that_are_small_enough_to_be_exact(spark, run, job):
-    assert_same_rows(JOBS[job](spark, run.folder, max_sketches=0).toArrow(), run.rows)
+@pytest.fixture(scope="module")
+def large_group(spark):
+    """Far more values than a sketch keeps, drifting from each of many partitions to the next."""
+    value = "exp(id / 40000 + rand(1)) AS value"
+    rows = spark.range(0, 160_000, 1, 40).selectExpr("id AS customer_id", value)
+    measures = ["minutes_viewed", "titles_viewed", "genre_probability", "habit_probability"]
+    constants = ["segment_genre_id", "segment_habit_id", "is_high_streamer"]
+    frame = rows.selectExpr(
+        *["*", "'XA' AS country_code", "DATE '2024-03-31' AS profile_end"],
+        *(f"value AS {name}" for name in measures),
+        *(f"1 AS {name}" for name in constants),
+        f"array_repeat(value, {len(reports.CATEGORIES)}) AS categories",
+    )
+    return frame, sorted(rows.toArrow()["value"].to_pylist())
+
+
+def test_activity_sketches_keep_their_rank_error_on_a_large_group(large_group):
+    frame, values = large_group
+    medians = features.approximate_activity_medians(frame, 0.001).collect()
+    assert [row.n_values for row in medians] == [len(values)] * 2
+    for row in medians:
+        _assert_has_rank(row.value, values, 0.5, 0.001)
+
+
+def test_quartile_sketches_keep_their_rank_error_on_a_large_group(large_group):
+    frame, values = large_group
+    genre, habit = typicality.approximate_five_numbers(frame, 0.0001).collect()
+    for name, fraction in typicality.QUARTILES.items():
+        _assert_has_rank(genre[name], values, fraction, 0.0001)
+        _assert_has_rank(habit[name], values, fraction, 0.0001)
+
+
+def test_dashboard_sketches_keep_their_rank_error_on_a_large_group(large_group):
+    frame, values = large_group
+    medians = reports.approximate_dashboard_medians(frame, 0.0001).collect()
+    assert len(medians) == 2 * len(reports.CATEGORIES)
+    for row in medians:
+        _assert_has_rank(row["median"], values, 0.5, 0.0001)
 
 
 @BOTH

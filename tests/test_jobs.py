@@ -1,4 +1,4 @@
-"""Every job against its DuckDB statement, on tables without rows, and by the shape of its plan."""
+"""Every job against its DuckDB statement, on tables without rows, and by the shape of its plans."""
 
 import inspect
 
@@ -7,6 +7,8 @@ import pytest
 
 from segmentry import statements
 from segmentry.catalog import JOBS
+from segmentry.workspace import materialize
+from tests import plans
 from tests.compare import assert_same_rows, stated
 
 
@@ -34,9 +36,17 @@ def test_tables_without_rows_give_no_rows(run):
 
 @pytest.mark.parametrize("job", READY)
 @pytest.mark.parametrize("tables", ["given"])
-def test_plan_has_no_step_that_cannot_scale(run):
-    for step in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
-        assert step not in run.plan
+def test_no_executed_plan_has_a_step_that_cannot_scale(spark, run, job, tables):
+    executed = plans.executed(spark, f"{job} on {tables}")
+    assert executed and plans.unscalable_steps(executed) == []
+
+
+def test_the_plan_check_sees_steps_that_only_led_to_a_stored_table(spark):
+    rows = spark.range(0, 4, 1, 2)
+    with plans.recorded(spark) as executed:
+        stored = materialize(rows.selectExpr("row_number() OVER (ORDER BY id) AS n").crossJoin(rows))
+        stored.count()
+    assert sorted(plans.unscalable_steps(executed)) == ["BroadcastNestedLoopJoin", "SinglePartition"]
 
 
 @pytest.mark.parametrize(

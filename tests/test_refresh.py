@@ -10,6 +10,7 @@ import pytest
 from pyspark import TaskContext
 
 from segmentry.plans.refresh import jobs, steps
+from segmentry.schema import GENRES
 from segmentry.sources.refresh_store import RefreshStore
 from segmentry.sources.tables import Tables
 from tests import samples
@@ -186,10 +187,72 @@ def test_writing_a_refresh_into_the_label_store_again_changes_nothing(spark, odd
 
 
 def test_merging_a_refresh_again_changes_no_label(spark, odd_dir, tmp_path):
-    first, again = (
-        jobs.label_change_merge(spark, odd_dir, str(tmp_path)).toArrow() for _ in range(2)
-    )
+    first = jobs.label_change_merge(spark, odd_dir, str(tmp_path)).toArrow()
+    files = shards(tmp_path)
+    again = jobs.label_change_merge(spark, odd_dir, str(tmp_path)).toArrow()
+    assert shards(tmp_path) == files
     assert set(again["change"].to_pylist()) == {"kept", "confirmed"}
     columns = first.column_names[:5]
     stored = spark.read.parquet(str(tmp_path / "standing_labels")).select(*columns)
     assert_same_rows(stored.toArrow(), first.select(columns))
+
+
+def test_a_merge_replaces_only_the_bucket_of_a_changed_customer(spark, odd_dir, tmp_path):
+    jobs.label_change_merge(spark, odd_dir, str(tmp_path / "output"))
+    before, tables = shards(tmp_path / "output"), samples.odd_tables()
+    # A second id for an existing row, in place of one of its copies, leaves all statistics alone.
+    tables["viewer_profiles"][-1] = tables["viewer_profiles"][-1] | {"customer_id": 777}
+    data_dir = samples.write(tmp_path / "data", tables)
+    merged = jobs.label_change_merge(spark, data_dir, str(tmp_path / "output"))
+    assert [row.customer_id for row in merged.where("change = 'inserted'").collect()] == [777]
+    assert len({shard.parent for shard in shards(tmp_path / "output") ^ before}) == 1
+
+
+def test_a_rerun_empties_every_output_that_it_no_longer_makes(spark, own_copy, tmp_path):
+    tables = samples.odd_tables()
+    without_xb = [row for row in tables["habit_centroids"] if row["country_code"] != "XB"]
+    changes = {"label_archive": [], "habit_centroids": without_xb}
+    stale = [*own_copy.glob("reports/*_xb_*"), *own_copy.glob("reports/*transitions*_20231231.csv")]
+    stale = [path for path in stale if path.suffix == ".csv"]
+    assert len(stale) == 11 and all(len(records(path)) > 1 for path in stale if "top" not in path.name)
+
+    data_dir = samples.write(tmp_path / "data", tables | changes)
+    listed = jobs.quarterly_refresh(spark, data_dir, str(own_copy)).toArrow()
+    assert_same_rows(listed, stated(data_dir, "quarterly_refresh"))
+    assert [len(records(path)) for path in stale] == [1] * len(stale)
+    assert records(own_copy / "label_files" / "labels_20240229_xb.csv") == []
+    assert RefreshStore(spark, str(own_copy)).read_label_folders([("XB", FEBRUARY)]).isEmpty()
+
+
+def test_each_outlier_limit_decides_who_is_labelled(spark, odd_dir):
+    limits = {"max_minutes_per_day": 601, "max_titles_viewed": 999}
+    labelled = {row.customer_id for row in jobs.segment_refresh(spark, odd_dir, None, limits).collect()}
+    standard = set(stated(odd_dir, "segment_refresh")["customer_id"].to_pylist())
+    assert (labelled - standard, standard - labelled) == ({103}, {104})
+
+
+def test_other_settings_are_scored_anew_and_shape_scores_and_charts(spark, odd_dir, own_copy):
+    settings = {"metric": "manhattan", "link": "sqrt_inverse", "top_titles": 1}
+    jobs.quarterly_refresh(spark, odd_dir, str(own_copy), resume=True, settings=settings)
+    profile, centroids = samples.profile(9), samples.odd_tables()["genre_centroids"][:5]
+    shares = {name: 100 * profile[name] / profile["minutes_viewed"] for name in GENRES}
+    distances = [sum(abs(shares[name] - row[name]) for name in GENRES) for row in centroids]
+    total = sum(distance**-0.5 for distance in distances)
+    folder = own_copy / "scores" / "kind=genre" / XA_WINDOW
+    lines = [line for shard in shards(folder) for line in records(shard) if line[0] == "9"]
+    assert {int(line[2]): list(map(float, line[3:])) for line in lines} == {
+        row["cluster_id"]: pytest.approx([distance, distance**-0.5 / total])
+        for row, distance in zip(centroids, distances)
+    }
+    _, *charts = records(own_copy / "reports" / "top_titles_xa_20210401_20240331.csv")
+    assert charts and all("1" in line[2:4] for line in charts)
+
+
+def test_a_trial_with_the_standard_settings_moves_and_touches_nothing(spark, odd_dir, own_copy):
+    before = shards(own_copy)
+    rows = jobs.refresh_settings_impact(spark, odd_dir, str(own_copy), settings={}).collect()
+    assert sum(row.n_rows for row in rows) == 2 * stated(odd_dir, "segment_refresh").num_rows
+    assert all(row.standard_segment_id == row.trial_segment_id for row in rows)
+    assert not any(row.n_quartile_up or row.n_quartile_down for row in rows)
+    assert shards(own_copy) - shards(own_copy / "trial") == before
+    assert shards(own_copy / "trial" / "scores") and shards(own_copy / "trial" / "labels")

@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from segmentry.operators import bounded, matrices, ranking
+from segmentry.operators import bounded, matrices, overlap, ranking, titles
 from segmentry.operators.balance import salted_join
 from segmentry.operators.quantiles import exact_quantiles
 from segmentry.sources.tables import Tables
+from tests import plans
 from tests.compare import assert_same_rows, stated
 
 
@@ -115,3 +116,31 @@ def test_words_beyond_the_broadcast_head_still_get_their_ids(shuffling, odd_dir)
     cells = matrices.word_cells(documents, "doc_id", "text", vocabulary, broadcast_words=3)
     expected = stated(odd_dir, "document_word_matrix").select(cells.columns)
     assert_same_rows(cells.toArrow(), expected)
+
+
+def test_wide_rows_are_measured_before_they_are_fetched(spark):
+    rows = spark.range(10).selectExpr("id", "array(struct(repeat('x', int(id) * 100))) AS nested")
+    assert bounded._collect_if_small(rows, 100, 5000).to_pylist() == rows.toArrow().to_pylist()
+    with plans.recorded(spark) as executed:
+        assert bounded._collect_if_small(rows, 100, 4500) is None
+    assert len(executed) == 1
+
+
+def test_the_census_names_the_hot_accounts_and_keeps_the_coverage(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    census = titles.viewer_census(tables["title_streams"], tables["label_archive"], hot_key_rows=99)
+    (account,) = census.where("customer_id IS NOT NULL").collect()
+    assert account.customer_id == 3 and account.n_rows > 540
+    coverage = titles.label_coverage(census).toArrow()
+    assert_same_rows(coverage, stated(odd_dir, "viewing_label_coverage"))
+
+
+def test_overlaps_stay_exact_when_hits_and_accounts_span_many_tiles(shuffling, odd_dir):
+    found = overlap.closest_audiences(Tables(shuffling, odd_dir)["title_streams"], 10, 6)
+    assert_same_rows(found.toArrow(), stated(odd_dir, "title_audience_overlap"))
+
+
+@pytest.mark.parametrize("tables", ["given"])
+@pytest.mark.parametrize("job", ["top_titles_by_segment", "quarterly_refresh"])
+def test_viewing_is_scanned_twice(spark, run, job, tables):
+    assert len(plans.scans(plans.executed(spark, f"{job} on {tables}"), "title_streams")) == 2

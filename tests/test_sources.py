@@ -4,15 +4,17 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.compute as pc
 import pytest
 
 from segmentry import workspace
 from segmentry.plans.deliveries import jobs
+from segmentry.plans.segments.jobs import link_function_scores
 from segmentry.sources import deliveries, delimited, exports
 from segmentry.sources.files import Files
 from segmentry.sources.partitioned import in_partitions
 from segmentry.sources.tables import Tables
-from tests import samples
+from tests import plans, samples
 from tests.compare import assert_same_rows, stated
 
 
@@ -106,11 +108,28 @@ def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    named = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+def test_the_shared_folder_is_the_named_one_or_else_in_the_warehouse():
+    warehouse = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    named = cluster_session(warehouse | {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert workspace.shared_folder(named) == "hdfs:///shared"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(cluster_session({}))
+    assert workspace.shared_folder(cluster_session(warehouse)).startswith("hdfs:///warehouse/")
+
+
+def test_files_with_known_names_get_a_task_each(spark):
+    names = [f"{n}.csv" for n in range(20)]
+    rows = spark.range(200).selectExpr("concat(id % 20, '.csv') AS file_name")
+    tasks = exports._by_file(rows, names).selectExpr("spark_partition_id()", "file_name").collect()
+    assert len(set(tasks)) == len(dict(tasks)) == len(names)
+
+
+def test_a_job_for_one_unload_scans_only_that_and_gives_the_same_rows(spark, odd_dir):
+    with plans.recorded(spark) as executed:
+        found = link_function_scores(spark, odd_dir, market="xa", end_date="20231231").toArrow()
+    scans = plans.scans(executed, "viewer_profiles")
+    pushed = "EqualTo(country_code,XA), EqualTo(profile_end,2023-12-31)"
+    assert scans and all(pushed in scan["PushedFilters"] for scan in scans)
+    in_december = pc.field("profile_end") == samples.DECEMBER
+    assert_same_rows(found, stated(odd_dir, "link_function_scores").filter(in_december))
 
 
 def test_a_delivery_is_scored_together_with_the_rows_its_unloads_have(spark, tmp_path):

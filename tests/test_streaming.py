@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the order of rows, the batches, stops and replays."""
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from segmentry.catalog import JOBS
 from segmentry.schema import UNLOAD
 from segmentry.sources.partitioned import PartitionedTable
 from segmentry.streaming.state import merge_stream
-from tests import samples
+from tests import plans, samples
 from tests.compare import assert_same_rows, stated
 
 SOURCES = {
@@ -100,3 +101,36 @@ def test_a_crash_halfway_through_replacing_the_table_is_repaired(spark, tmp_path
     with pytest.raises(StreamingQueryException, match="the machine is lost"):
         run(CrashingTable)
     assert run(PartitionedTable) == {"a": 11, "b": 22}
+
+
+def buckets_with_new_files(folder: Path, before: set[Path]) -> set[Path]:
+    return {path.parent for path in set(folder.rglob("bucket=*/*.parquet")) - before}
+
+
+@pytest.mark.parametrize(
+    "job, n_tables",
+    [("streaming_current_labels", 1), ("streaming_segment_sizes", 1), ("streaming_title_totals", 2)],
+)
+def test_a_batch_of_one_row_opens_only_its_own_bucket(spark, tmp_path, job, n_tables):
+    tables, name = samples.odd_tables(), SOURCES[job]
+    rows = tables.pop(name)
+    data_dir, output = samples.write(tmp_path / "data", tables), tmp_path / "output"
+    source = tmp_path / "data" / f"{name}.parquet"
+    source.mkdir()
+    pq.write_table(samples.table(name, rows[:-1]), source / "0.parquet")
+    JOBS[job](spark, data_dir, str(output))
+    before = set(output.rglob("bucket=*/*.parquet"))
+    assert len({path.parent.name for path in before}) == 8
+
+    pq.write_table(samples.table(name, rows[-1:]), source / "1.parquet")
+    with plans.recorded(spark) as executed:
+        result = JOBS[job](spark, data_dir, str(output))
+    assert len(buckets_with_new_files(output, before)) == n_tables
+    earlier_customers = plans.scans(executed, "/customers]")
+    earlier_rows = plans.scans(executed, "/table")
+    assert earlier_customers or earlier_rows
+    assert all(re.search(r"bucket#\d+ = \d", s["PartitionFilters"]) for s in earlier_customers)
+    assert all("(1 paths)" in s["Location"] and "/table/" in s["Location"] for s in earlier_rows)
+    for scan in plans.scans(executed, "label_archive.parquet]"):
+        assert "EqualTo(country_code,XA), LessThanOrEqual(profile_end" in scan["PushedFilters"]
+    assert_same_rows(result.toArrow(), stated(data_dir, job))

@@ -3,13 +3,16 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.ml.clustering import BisectingKMeansModel, KMeansModel
+from pyspark.ml.clustering import BisectingKMeansModel, KMeans, KMeansModel
+from pyspark.ml.linalg import Vectors
 
 from segmentry.operators import clustering, scoring
 from segmentry.plans.models import jobs
 from segmentry.schema import FEATURES, GENRES, HABITS, KINDS
 from segmentry.sources.delimited import read_lookup
+from tests import samples
 from tests.compare import stated
 
 BOTH = pytest.mark.parametrize("tables", ["odd", "given"])
@@ -37,6 +40,12 @@ def own_means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array([means[label] for label in labels])
 
 
+def share_nearest_to_own_mean(points: np.ndarray, labels: np.ndarray, n_copies=1) -> float:
+    points, labels = np.repeat(points, n_copies, axis=0), np.repeat(labels, n_copies)
+    means = np.array([points[labels == label].mean(axis=0) for label in range(labels.max() + 1)])
+    return (squared_distances(points, means).argmin(axis=1) == labels).mean()
+
+
 def assert_explains(points: np.ndarray, labels: np.ndarray, k: int, share: float) -> None:
     """The clusters explain at least ``share`` of the scatter that the best of ten runs does."""
     if len(points) < ENOUGH_POINTS:
@@ -73,7 +82,8 @@ def high_streamers(folder: str, kind: str):
 def with_vectors(run, profiles):
     """The rows of a result beside their vectors, for customers with one distinct profile."""
     key = ["country_code", "profile_end", "customer_id"]
-    distinct = profiles[[*key]].assign(vector=profiles.vector.map(tuple)).drop_duplicates()
+    rows = profiles[[*key]].assign(vector=profiles.vector.map(tuple))
+    distinct = rows.value_counts().reset_index(name="n_copies")
     return run.rows.to_pandas().merge(distinct.drop_duplicates(key, keep=False), on=key)
 
 
@@ -142,6 +152,11 @@ def test_sweep_assigns_every_high_streamer_under_every_model(run):
         assert set(run.rows[name].to_pylist()) == set(range(k))
         assert rows.groupby("vector")[name].nunique().max() == 1
         assert_explains(points, labels, k, 2 / 3)
+        if name.startswith("kmeans"):
+            assert share_nearest_to_own_mean(points, labels, rows.n_copies.to_numpy()) >= 0.99
+    # A bisecting run with one more cluster splits one group, and moves nobody else.
+    for k in (4, 5):
+        assert rows.groupby(f"bisecting_{k + 1}")[f"bisecting_{k}"].nunique().max() == 1
 
 
 @BOTH
@@ -249,3 +264,57 @@ def test_themes_are_the_means_of_their_answers(run):
     to_means = np.linalg.norm(points - own_means(points, labels), axis=1)
     assert rows.distance.to_numpy() == pytest.approx(to_means, abs=0.01)
     assert_explains(points, labels, 12, 0.8)
+
+
+def test_heavy_repeats_of_few_vectors_still_give_every_run_its_k(spark):
+    distinct = np.random.default_rng(4).uniform(0, 100, size=(12, 55))
+    points = np.repeat(distinct, [300, 250, 200, 150, *[1] * 8], axis=0)
+    vectors = spark.createDataFrame(pa.table({"vector": list(points)})).coalesce(2)
+    planned = clustering.plan_sweep([6, 7, 8, 9, 13], ["kmeans", "bisecting"])
+    models = clustering.sweep(vectors, clustering.feasible(planned, vectors))
+    assert list(models) == [name for name in planned if not name.endswith("13")]
+    clusters = clustering.with_clusters(vectors, models).toArrow()
+    for name, model in models.items():
+        assert len(model.clusterCenters()) == len(clusters[name].unique()) == int(name[-1])
+    leaves = {point[0]: models["bisecting_9"].predict(Vectors.dense(point)) for point in distinct}
+    assert all(row["bisecting_9"] == leaves[row["vector"][0]] for row in clusters.to_pylist())
+
+
+@BOTH
+@pytest.mark.parametrize("job", ["model_choice_rollout"])
+def test_the_rollout_scores_each_model_by_its_own_clusters_and_takes_the_best(run):
+    features = stated(run.folder, "profile_features").to_pandas().query("is_high_streamer == 1")
+    key = ["country_code", "profile_end", "customer_id", "minutes_viewed"]
+    features = features.sort_values(key)
+    points, found = features[GENRES].to_numpy(), run.rows.to_pandas().sort_values(key)
+    scores = {}
+    for name, rows in found.query("source == 'training'").groupby("model"):
+        k, labels = int(name[-1]), rows.cluster_no.to_numpy()
+        assert rows.minutes_viewed.to_numpy() == pytest.approx(features.minutes_viewed, abs=1e-9)
+        assert set(labels) == set(range(k))
+        scores[name] = silhouette(points, labels)
+        assert rows.silscore.to_numpy() == pytest.approx(scores[name])
+        assert share_nearest_to_own_mean(points, labels) >= (0.98 if "kmeans" in name else 0.8)
+        assert_explains(points, labels, k, 1 / 2)
+    assert len(scores) == 8
+    assert set(found.model[found.is_chosen]) == {max(scores, key=lambda name: round(scores[name], 9))}
+    assert found.is_chosen[found.source == "delivery"].all()
+
+
+def test_own_estimators_keep_their_settings_and_label_a_later_delivery(spark, tmp_path):
+    lines = [("profiles_mkt1_XA_20240630/a.tsv", n, samples.profile_line(n)) for n in range(40)]
+    profiles = [samples.profile(n) for n in range(40)]
+    data_dir = samples.write(tmp_path / "data", {"viewer_profiles": profiles, "unload_lines": lines})
+    own, output = {"by_angle": KMeans(distanceMeasure="cosine", maxIter=3, seed=5)}, f"{tmp_path}/o"
+    found = jobs.model_choice_rollout(spark, data_dir, output, [3], own).collect()
+    saved = KMeansModel.load(f"{output}/models/by_angle_3")
+    assert (saved.getDistanceMeasure(), saved.getMaxIter(), own["by_angle"].getK()) == ("cosine", 3, 2)
+
+    trained, delivered = (
+        {row.customer_id: row.cluster_no for row in found if row.source == source}
+        for source in ("training", "delivery")
+    )
+    assert len(delivered) == 40 and trained.items() < delivered.items()
+    only_lines = samples.write(tmp_path / "later", {"unload_lines": lines})
+    later = jobs.saved_model_labels(spark, only_lines, output)
+    assert dict(later.select("customer_id", "cluster_no").collect()) == delivered
