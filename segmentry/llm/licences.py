@@ -3,7 +3,8 @@
 A multinomial logistic regression on sparse word n-grams gives every paragraph a licence family, or
 the class ``unknown``. Its temperature and the probability that a family needs are calibrated on
 examples that were held out. A prediction is then *confirmed* if the paragraph also holds enough of
-the word pairs of one of that family's templates.
+the word pairs of one of that family's templates. The model is a constant of the plan, so every
+paragraph is judged where it lies, and no text is shuffled.
 
 A paragraph ends at a line break, unless a sentence runs on in lower case, as in a wrapped comment.
 
@@ -12,6 +13,8 @@ is judged. Rows with the same id, null included, are one document with the notic
 equally good notices the earlier one wins. Other columns are ignored, and no documents give no rows.
 """
 
+import json
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -37,6 +40,7 @@ _GRAMS = (
     "array_union(words, "
     "transform(slice(words, 2, size(words)), (word, place) -> concat(words[place], ' ', word)))"
 )
+_TABLE_SLOTS = 1024
 _TEMPERATURES = [0.3 * 1.15**step for step in range(17)]
 
 
@@ -44,6 +48,15 @@ def _is_telling(word: str) -> bool:
     return word not in FUNCTION_WORDS and not word.isdigit()
 
 
+def _constant(value: object, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _once(value: Column) -> Column:
+    """A column that the optimizer cannot copy into every later filter and expression."""
+    return F.explode(F.array(value))
+
+
 def _probabilities(temperature: Column) -> Column:
     """The softmax of the array ``logits``, as the odds against each class."""
 
@@ -74,29 +87,31 @@ class LicenceScanner:
             for family, texts in self.templates.items()
         }
 
+    def _weights_of(self, gram: Column) -> Column:
+        """An n-gram's weights, or null. Spark searches a map entry by entry, so each is tiny."""
+        slots = [{} for _ in range(_TABLE_SLOTS)]
+        for known, weights in self.weights.items():
+            slots[zlib.crc32(known.encode()) % _TABLE_SLOTS][known] = weights
+        table = _constant(slots, "array<map<string, array<double>>>")
+        return table[F.crc32(gram) % _TABLE_SLOTS][gram]
+
     def _logits(self, paragraphs: DataFrame) -> DataFrame:
-        """The other columns of each ``paragraph``, its ``logits`` and the known ``grams`` in it.
+        """The ``grams`` and ``logits`` in place of each ``paragraph``.
 
         Every weighted n-gram has a telling word. A paragraph without one has nothing but the
         intercepts, which say ``unknown``, so it is left out before any n-gram is made.
         """
-        keys = paragraphs.drop("paragraph").columns
-        unweighted = [0.0] * len(self.classes)
-        pairs = (p for own in self._template_pairs().values() for each in own for p in each["pairs"])
-        known = {**dict.fromkeys(pairs, unweighted), **self.weights}
-        rows = [{"gram": gram, "weights": weights} for gram, weights in known.items()]
-        model = literal_table(paragraphs.sparkSession, rows, "gram string, weights array<double>")
-        telling = sorted({word for gram in self.weights for word in gram.split() if _is_telling(word)})
-        sums = (F.sum(F.col("weights")[n]) + start for n, start in enumerate(self.intercepts))
+        telling = sorted(filter(_is_telling, set(" ".join(self.weights).split())))
+
+        def add(logits: Column, gram: Column) -> Column:
+            return F.coalesce(F.zip_with(logits, self._weights_of(gram), lambda a, b: a + b), logits)
+
         return (
-            paragraphs.select(*keys, F.explode(F.array(F.expr(_WORDS))).alias("words"))
+            paragraphs.withColumn("words", _once(F.expr(_WORDS)))
             .where(F.exists("words", lambda word: word.isin(telling)))
-            .select(*keys, "words", F.monotonically_increasing_id().alias("serial"))
-            .select(*keys, "serial", F.explode(F.expr(_GRAMS)).alias("gram"))
-            .join(F.broadcast(model), "gram")
-            .groupBy(*keys, "serial")
-            .agg(F.array(*sums).alias("logits"), F.collect_list("gram").alias("grams"))
-            .drop("serial")
+            .withColumn("grams", _once(F.expr(_GRAMS)))
+            .withColumn("logits", _once(F.aggregate("grams", F.lit(self.intercepts), add)))
+            .drop("paragraph", "words")
         )
 
     def _predictions(self, logits: DataFrame) -> DataFrame:
@@ -126,8 +141,7 @@ class LicenceScanner:
         """
         parts = F.posexplode(F.split("text", _PARAGRAPH_END)).alias("paragraph_no", "paragraph")
         predicted = self._predictions(self._logits(docs.select("doc_id", parts)))
-        rows = [{"family": name, "templates": own} for name, own in self._template_pairs().items()]
-        fields = "family string, templates array<struct<text string, pairs array<string>>>"
+        kind = "map<string, array<struct<text string, pairs array<string>>>>"
         closest = F.expr(
             "array_max(transform(templates, each -> struct("
             "try_divide(size(array_intersect(each.pairs, grams)), size(each.pairs)) AS similarity, "
@@ -137,7 +151,7 @@ class LicenceScanner:
         return (
             predicted.where(F.col("family") != UNKNOWN)
             .where(F.col("probability") > self.min_probability)
-            .join(F.broadcast(literal_table(docs.sparkSession, rows, fields)), "family", "left")
+            .withColumn("templates", _constant(self._template_pairs(), kind)[F.col("family")])
             .withColumn("closest", closest)
             .select(
                 *["doc_id", "paragraph_no", "family", "probability"],
@@ -185,7 +199,7 @@ def train_scanner(
 
     At most ``max_labelled`` distinct such rows are used, chosen by hash; a family without
     templates counts as ``unknown``. One example in five is held out for calibration. The model
-    keeps the ``max_grams`` most frequent n-grams, which bounds what is broadcast.
+    keeps the ``max_grams`` most frequent n-grams, which bounds its size.
     """
     classes = [UNKNOWN, *templates]
     made = [{"family": family, "paragraph": text} for family, text in variations(templates, 40)]
