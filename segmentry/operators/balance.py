@@ -1,14 +1,17 @@
 """Keeping tasks evenly loaded when keys are hot or input files are few."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.operators.bounded import MAX_ROWS, lookup, settle
+from segmentry.sources.files import Files
 
 HOT_KEY_ROWS = 50_000
 _SAMPLES_PER_HOT_KEY = 25
+_SMALL_FILE_BYTES = 128 * 1024**2
 
 
 def _with_salt(rows: DataFrame, hot_keys: DataFrame, salt: str) -> DataFrame:
@@ -89,7 +92,9 @@ def spread(table: DataFrame, key: str) -> DataFrame:
 
     A table that is large enough to occupy the cores by itself is not shuffled.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() <= cores and len(table.inputFiles()) < cores:
+    spark, paths = table.sparkSession, table.inputFiles()
+    cores, files = spark.sparkContext.defaultParallelism, Files(spark)
+    sizes = (files.size(unquote(path)) for path in paths)
+    if len(paths) < cores and all(size <= _SMALL_FILE_BYTES for size in sizes):
         return table.repartition(cores, key)
     return table

@@ -68,7 +68,7 @@ def slates(streams: DataFrame, labels: DataFrame, n_picks: int) -> DataFrame:
 
     def pick(counts: DataFrame, pick_no: int) -> DataFrame:
         best = counts.groupBy(*SEGMENT).agg(F.expr("min(struct(-n_new AS lack, gti)) AS best"))
-        return best.selectExpr(*SEGMENT, f"{pick_no:d} AS pick_no", "best.gti", "-best.lack AS n_new")
+        return best.selectExpr(*SEGMENT, f"{pick_no:d} pick_no", "best.gti", "-best.lack AS n_new")
 
     picks = settle(pick(viewers.withColumnRenamed("n_viewers", "n_new"), 1))
     for pick_no in range(2, n_picks + 1):

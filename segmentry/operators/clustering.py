@@ -5,7 +5,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -110,7 +109,7 @@ def feasible(runs: Mapping[str, Estimator], vectors: DataFrame) -> dict[str, Est
 
 def sweep(vectors: DataFrame, runs: Mapping[str, Estimator]) -> dict[str, Model]:
     """Carry out all fits side by side, on one cached copy of the vectors; without any, none."""
-    features = _with_features(vectors).select("features").persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    features = _with_features(vectors).select("features").persist()
     try:
         fits = [partial(_fit, features, run) for run in runs.values()] if features.count() else []
         return dict(zip(runs, run_concurrently(vectors.sparkSession, fits)))

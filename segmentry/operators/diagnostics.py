@@ -68,11 +68,6 @@ def describe_centres(centres: DataFrame, members: DataFrame) -> DataFrame:
     costs = members.groupBy("model", "cluster_id").agg(
         F.expr("count(*) AS n_members"), F.expr("sum(distance * distance) AS wss")
     )
-    return with_costs(centres, costs)
-
-
-def with_costs(centres: DataFrame, costs: DataFrame) -> DataFrame:
-    """The same from ``costs`` that are known per non-empty cluster."""
     return (
         centres.join(costs, ["model", "cluster_id"], "left")
         .fillna(0, ["n_members", "wss"])
@@ -234,7 +229,8 @@ def compare_models(training: DataFrame, models: Mapping[str, Centres]) -> DataFr
             if name in batch.schema.names:
                 yield name, batch[name].to_numpy()
             else:
-                yield name, distance_matrix(points, centres.matrix, squared_euclidean).argmin(axis=1)
+                distances = distance_matrix(points, centres.matrix, squared_euclidean)
+                yield name, distances.argmin(axis=1)
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
         points, sums = as_matrix(batch["vector"]), []
@@ -244,9 +240,9 @@ def compare_models(training: DataFrame, models: Mapping[str, Centres]) -> DataFr
             sums.append((own == models[name].ids[:, np.newaxis]).astype(float) @ addends)
         return np.vstack(sums)
 
-    totals = dict(zip(models, np.split(_summed(training, moments, (bounds[-1], 2 + width)), bounds)))
+    figures = _summed(training, moments, (bounds[-1], 2 + width))
     clusterings = {}
-    for name, sums in totals.items():
+    for name, sums in zip(models, np.split(figures, bounds)):
         ids = np.flatnonzero(sums[:, 0])
         sizes, means = sums[ids, 0], sums[ids, 1:] / sums[ids, :1]
         scatters = np.maximum(means[:, 0] - np.square(means[:, 1:]).sum(axis=1), 0)
@@ -259,12 +255,11 @@ def compare_models(training: DataFrame, models: Mapping[str, Centres]) -> DataFr
                 sums[slot] = clusterings[name].silhouettes(points, own).sum()
         return sums
 
-    scores = _summed(training, silhouette_sums, (len(models), 1)).ravel()
-    n_centres, figures = np.diff(bounds, prepend=0), np.vstack(list(totals.values()))
-    n_rows = figures[:, 0].sum() / len(models)
+    n_centres, n_rows = np.diff(bounds, prepend=0), figures[:, 0].sum() / len(models)
+    scores = _summed(training, silhouette_sums, (len(models), 1)).ravel() / n_rows
     return spark.createDataFrame(
         centre_rows(models)
         .append_column("n_members", pa.array(figures[:, 0].astype(np.int64)))
         .append_column("wss", pa.array(figures[:, 1]))
-        .append_column("silscore", pa.array(np.repeat(scores / n_rows, n_centres), from_pandas=True))
+        .append_column("silscore", pa.array(np.repeat(scores, n_centres), from_pandas=True))
     )

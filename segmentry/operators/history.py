@@ -213,7 +213,7 @@ def segments_as_of(labels: DataFrame, windows: Sequence[ProfileWindow]) -> DataF
     history = F.expr("collect_set(struct(profile_end AS file_end, segment_genre_id)) AS history")
     dates = lookup(windows_frame(labels.sparkSession, windows))
     last_ends = dict(sorted(unloads_of(windows)))
-    up_to = (f"country_code = '{code}' AND profile_end <= '{end}'" for code, end in last_ends.items())
+    up_to = ("country_code = '%s' AND profile_end <= '%s'" % last for last in last_ends.items())
     needed = labels.where(" OR ".join(up_to) or "false")
     customers = needed.groupBy(*CUSTOMER).agg(history).join(dates, "country_code")
     return customers.selectExpr(*UNLOAD, "customer_id", latest)

@@ -94,7 +94,8 @@ def search_all_blocks(corpus: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -
             Block(ids.values, np.frombuffer(matrix.as_buffer()).reshape(len(ids), -1))
             for ids, matrix in zip(pair["ids"], pair["matrix"])
         ]
-        hits = (best_hits(own, other.first_copies(k), k) for own, other in zip(blocks, blocks[::-1]))
+        both_ways = zip(blocks, reversed(blocks))
+        hits = (best_hits(own, other.first_copies(k), k) for own, other in both_ways)
         rows = [_in_one_row(each.to_struct_array().combine_chunks()) for each in hits]
         return pa.table({"block": pair["block"], "hits": pa.concat_arrays(rows)})
 

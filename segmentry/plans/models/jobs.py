@@ -12,7 +12,7 @@ from segmentry.functions.text import joined_key, key_parts
 from segmentry.operators import clustering, diagnostics, features, scoring
 from segmentry.operators.bounded import collect_parameters, lookup
 from segmentry.operators.reshape import by_kind, feature_names
-from segmentry.plans.deliveries import jobs as deliveries
+from segmentry.plans.deliveries.jobs import profile_unload_ingest
 from segmentry.plans.inputs import (
     HIGH_STREAMERS,
     profile_vectors,
@@ -164,9 +164,9 @@ def saved_model_labels(
             return empty_frame(spark, _ASSIGNMENT_FIELDS)
         model = chosen.model
     saved = DefaultParamsReader.loadParamsInstance(f"{output_dir}/models/{model}", spark)
-    loaded = deliveries.profile_unload_ingest(spark, data_dir, output_dir, delivery_no, delivery_dir)
+    loaded = profile_unload_ingest(spark, data_dir, output_dir, delivery_no, delivery_dir)
     tables = Tables(spark, data_dir, {"viewer_profiles": loaded.select(*TABLES["viewer_profiles"])})
-    vectors = profile_vectors(tables, [_RESCALED_MINUTES]).withColumnRenamed("genre_vector", "vector")
+    vectors = profile_vectors(tables, [_RESCALED_MINUTES]).selectExpr("*", "genre_vector AS vector")
     labels = clustering.with_clusters(vectors, {"cluster_no": saved})
     unloads = partitions_of(loaded, UNLOAD)
     table = PartitionedTable(spark, f"{output_dir}/delivery_labels", _ASSIGNMENT_FIELDS, UNLOAD)

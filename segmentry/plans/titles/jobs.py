@@ -88,7 +88,7 @@ def concept_audience(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 def customer_title_suggestions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10
 ) -> DataFrame:
-    """Write, for every customer, the titles most watched in their genre segment that they missed."""
+    """Write, for every customer, their genre segment's most watched titles that they missed."""
     tables = Tables(spark, data_dir)
     viewed, labelled = tables.windows("title_streams"), tables.windows("label_archive")
     unloads = unloads_of(viewed) & unloads_of(labelled)

@@ -102,7 +102,7 @@ class PartitionedTable:
                 )
 
     def add_missing_partitions(self, frame: DataFrame, depth: int | None = None) -> None:
-        """Write the partitions of ``frame`` that the table lacks, by their first ``depth`` values."""
+        """Write the partitions of ``frame`` that the table lacks, down to ``depth`` levels."""
         if Files(self.spark).names(self.path):
             frame = frame.where(f"NOT {touched_by(self.read(), self.partition_by[:depth])}")
         self.replace_partitions(frame)

@@ -40,10 +40,11 @@ def recorded(spark) -> Iterator[list[dict]]:
 
 
 def nodes(plans: list[dict]) -> Iterator[dict]:
-    """Every step of the plans."""
+    """Every step of the plans, but for those that only offer to reuse another's broadcast."""
     for plan in plans:
-        yield plan
-        yield from nodes(plan["children"])
+        if plan["nodeName"] != "SubqueryAdaptiveBroadcast":
+            yield plan
+            yield from nodes(plan["children"])
 
 
 def scans(plans: list[dict], table: str) -> list[dict]:

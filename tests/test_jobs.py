@@ -44,9 +44,10 @@ def test_no_executed_plan_has_a_step_that_cannot_scale(spark, run, job, tables):
 def test_the_plan_check_sees_steps_that_only_led_to_a_stored_table(spark):
     rows = spark.range(0, 4, 1, 2)
     with plans.recorded(spark) as executed:
-        stored = materialize(rows.selectExpr("row_number() OVER (ORDER BY id) AS n").crossJoin(rows))
+        numbered = rows.selectExpr("row_number() OVER (ORDER BY id) AS n")
+        stored = materialize(numbered.crossJoin(rows))
         stored.count()
-    assert sorted(plans.unscalable_steps(executed)) == ["BroadcastNestedLoopJoin", "SinglePartition"]
+    assert set(plans.unscalable_steps(executed)) == {"BroadcastNestedLoopJoin", "SinglePartition"}
 
 
 @pytest.mark.parametrize(

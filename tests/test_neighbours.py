@@ -82,7 +82,7 @@ def test_best_matches_are_exact_however_many_queries_there_are(spark, max_bytes)
     assert triples(found) == best_of_all_pairs(queries, corpus, 7)
 
 
-@pytest.mark.parametrize("search", [neighbours.with_neighbours, partial(search_by_cells, reach=0.1)])
+@pytest.mark.parametrize("search", [neighbours.with_neighbours, partial(search_by_cells, reach=0)])
 def test_a_tiny_corpus_gives_all_it_has_and_a_null_query_nothing(spark, search):
     corpus = frame_of(spark, [[1.0, 0.0], [-1.0, 0.0], [0.0, 2.0]])
     queries = frame_of(spark, [[3.0, 0.0], None])

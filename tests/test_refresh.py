@@ -214,7 +214,7 @@ def test_a_rerun_empties_every_output_that_it_no_longer_makes(spark, own_copy, t
     changes = {"label_archive": [], "habit_centroids": without_xb}
     stale = [*own_copy.glob("reports/*_xb_*"), *own_copy.glob("reports/*transitions*_20231231.csv")]
     stale = [path for path in stale if path.suffix == ".csv"]
-    assert len(stale) == 11 and all(len(records(path)) > 1 for path in stale if "top" not in path.name)
+    assert len(stale) == 11 and sum(len(records(path)) > 1 for path in stale) >= 10
 
     data_dir = samples.write(tmp_path / "data", tables | changes)
     listed = jobs.quarterly_refresh(spark, data_dir, str(own_copy)).toArrow()
@@ -226,7 +226,8 @@ def test_a_rerun_empties_every_output_that_it_no_longer_makes(spark, own_copy, t
 
 def test_each_outlier_limit_decides_who_is_labelled(spark, odd_dir):
     limits = {"max_minutes_per_day": 601, "max_titles_viewed": 999}
-    labelled = {row.customer_id for row in jobs.segment_refresh(spark, odd_dir, None, limits).collect()}
+    labels = jobs.segment_refresh(spark, odd_dir, settings=limits)
+    labelled = {row.customer_id for row in labels.collect()}
     standard = set(stated(odd_dir, "segment_refresh")["customer_id"].to_pylist())
     assert (labelled - standard, standard - labelled) == ({103}, {104})
 

@@ -109,7 +109,11 @@ def buckets_with_new_files(folder: Path, before: set[Path]) -> set[Path]:
 
 @pytest.mark.parametrize(
     "job, n_tables",
-    [("streaming_current_labels", 1), ("streaming_segment_sizes", 1), ("streaming_title_totals", 2)],
+    [
+        ("streaming_current_labels", 1),
+        ("streaming_segment_sizes", 1),
+        ("streaming_title_totals", 2),
+    ],
 )
 def test_a_batch_of_one_row_opens_only_its_own_bucket(spark, tmp_path, job, n_tables):
     tables, name = samples.odd_tables(), SOURCES[job]

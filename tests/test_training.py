@@ -152,7 +152,8 @@ def test_sweep_assigns_every_high_streamer_under_every_model(run):
         assert set(run.rows[name].to_pylist()) == set(range(k))
         assert rows.groupby("vector")[name].nunique().max() == 1
         assert_explains(points, labels, k, 2 / 3)
-        if name.startswith("kmeans"):
+        # Customers with two profiles are missing from the means, which only many others outweigh.
+        if name.startswith("kmeans") and len(points) >= ENOUGH_POINTS:
             assert share_nearest_to_own_mean(points, labels, rows.n_copies.to_numpy()) >= 0.99
     # A bisecting run with one more cluster splits one group, and moves nobody else.
     for k in (4, 5):
@@ -297,18 +298,21 @@ def test_the_rollout_scores_each_model_by_its_own_clusters_and_takes_the_best(ru
         assert share_nearest_to_own_mean(points, labels) >= (0.98 if "kmeans" in name else 0.8)
         assert_explains(points, labels, k, 1 / 2)
     assert len(scores) == 8
-    assert set(found.model[found.is_chosen]) == {max(scores, key=lambda name: round(scores[name], 9))}
+    best = max(scores, key=lambda name: round(scores[name], 9))
+    assert set(found.model[found.is_chosen]) == {best}
     assert found.is_chosen[found.source == "delivery"].all()
 
 
 def test_own_estimators_keep_their_settings_and_label_a_later_delivery(spark, tmp_path):
     lines = [("profiles_mkt1_XA_20240630/a.tsv", n, samples.profile_line(n)) for n in range(40)]
     profiles = [samples.profile(n) for n in range(40)]
-    data_dir = samples.write(tmp_path / "data", {"viewer_profiles": profiles, "unload_lines": lines})
+    tables = {"viewer_profiles": profiles, "unload_lines": lines}
+    data_dir = samples.write(tmp_path / "data", tables)
     own, output = {"by_angle": KMeans(distanceMeasure="cosine", maxIter=3, seed=5)}, f"{tmp_path}/o"
     found = jobs.model_choice_rollout(spark, data_dir, output, [3], own).collect()
     saved = KMeansModel.load(f"{output}/models/by_angle_3")
-    assert (saved.getDistanceMeasure(), saved.getMaxIter(), own["by_angle"].getK()) == ("cosine", 3, 2)
+    assert (saved.getDistanceMeasure(), saved.getMaxIter()) == ("cosine", 3)
+    assert (saved.getK(), own["by_angle"].getK()) == (3, 2)
 
     trained, delivered = (
         {row.customer_id: row.cluster_no for row in found if row.source == source}

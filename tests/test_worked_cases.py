@@ -38,7 +38,7 @@ def archive(spark):
     files = {
         SEPTEMBER: [(1, 10, 1, 4), (4, 20, 0, 1)],
         DECEMBER: [(1, 10, 1, 4), (2, 10, 1, 4), (3, 10, 0, 4), (5, 20, 0, None)],
-        MARCH: [(1, 10, 1, 4), (1, 10, 1, 4), (2, 10, 0, 1), (2, 20, 0, 1), (3, 20, 1, 2), (4, 20, 0, 3)],
+        MARCH: [(1, 10, 1, 4)] * 2 + [(2, 10, 0, 1), (2, 20, 0, 1), (3, 20, 1, 2), (4, 20, 0, 3)],
     }
     labels = [
         (1, "XA", end, customer, segment, 50, is_high, quartile, 1)
