@@ -43,7 +43,7 @@ class BlockCode:
         spans = 1 << (self._width - lengths[symbols].astype(np.int64))
         self._high_codes = np.zeros(len(lengths), np.uint64)
         self._high_codes[symbols] = bounds_of(spans)[:-1].astype(np.uint64) << (64 - self._width)
-        # For every value of the next ``width`` bits: the symbol that they begin with and its length.
+        # For every value of the next ``width`` bits: the symbol they begin with, and its length.
         self._table = np.repeat((symbols << 5 | lengths[symbols]).astype(np.uint32), spans)
 
     def _blocks(self, n_symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

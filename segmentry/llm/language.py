@@ -228,7 +228,8 @@ def train_identifier(
     )
     weights = b"".join(row.weights for row in sorted(trained.collect()))
     sizes = [len(level) * (len(level) - 1) // 2 for level in levels]
-    machines = np.split(np.frombuffer(weights, np.float32).reshape(-1, N_FEATURES), np.cumsum(sizes))
+    matrix = np.frombuffer(weights, np.float32).reshape(-1, N_FEATURES)
+    machines = np.split(matrix, np.cumsum(sizes))
     top, *lower = (Tournament(list(level), own) for level, own in zip(levels, machines))
     return LanguageIdentifier(top, lower)
 

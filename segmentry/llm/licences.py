@@ -57,12 +57,16 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _plus(total: Column, more: Column) -> Column:
+    return total + more
+
+
 def _probabilities(temperature: Column) -> Column:
     """The softmax of the array ``logits``, as the odds against each class."""
 
     def probability(logit: Column) -> Column:
         odds = F.transform("logits", lambda other: F.exp((other - logit) / temperature))
-        return 1 / F.aggregate(odds, F.lit(0.0), lambda total, more: total + more)
+        return 1 / F.aggregate(odds, F.lit(0.0), _plus)
 
     return F.transform("logits", probability)
 
@@ -104,7 +108,7 @@ class LicenceScanner:
         telling = sorted(filter(_is_telling, set(" ".join(self.weights).split())))
 
         def add(logits: Column, gram: Column) -> Column:
-            return F.coalesce(F.zip_with(logits, self._weights_of(gram), lambda a, b: a + b), logits)
+            return F.coalesce(F.zip_with(logits, self._weights_of(gram), _plus), logits)
 
         return (
             paragraphs.withColumn("words", _once(F.expr(_WORDS)))
@@ -116,8 +120,9 @@ class LicenceScanner:
 
     def _predictions(self, logits: DataFrame) -> DataFrame:
         best = F.array_position("chances", F.array_max("chances")).cast("int")
+        family = F.element_at(F.lit(self.classes), best)
         return logits.withColumn("chances", _probabilities(F.lit(self.temperature))).withColumns(
-            {"family": F.element_at(F.lit(self.classes), best), "probability": F.array_max("chances")}
+            {"family": family, "probability": F.array_max("chances")}
         )
 
     def _calibrated(self, held_out: DataFrame, false_alarm_rate: float) -> "LicenceScanner":
@@ -222,5 +227,6 @@ def train_scanner(
         family="multinomial", regParam=2e-4, standardization=False, maxIter=40, tol=1e-4
     ).fit(vectors)
     weights = dict(zip(grams, regression.coefficientMatrix.toArray().T.tolist()))
-    scanner = LicenceScanner(classes, list(map(float, regression.interceptVector)), weights, templates)
+    intercepts = regression.interceptVector.toArray().tolist()
+    scanner = LicenceScanner(classes, intercepts, weights, templates)
     return scanner._calibrated(examples.where("held_out").drop("held_out"), false_alarm_rate)

@@ -112,7 +112,8 @@ def build_graph(points: np.ndarray, degree: int, width: int, alpha: float) -> np
         for start in range(0, len(crowded), _BATCH):
             run = crowded[start : start + _BATCH]
             edges[sinks[run]] = NO_NODE
-            edges[sinks[run], :degree] = robust_prune(points, sinks[run], merged[run], degree, alpha)
+            kept = robust_prune(points, sinks[run], merged[run], degree, alpha)
+            edges[sinks[run], :degree] = kept
     following = np.roll(np.arange(len(points), dtype=np.int32), -1)[:, None]
     is_known = (edges == following).any(axis=1, keepdims=True)
     return np.hstack([edges, np.where(is_known, NO_NODE, following)])

@@ -130,7 +130,7 @@ def write_tokens(
 
 
 def read_tokens(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
-    """``doc_id, start, ids`` of the stored documents; only those that meet ``where`` are decoded."""
+    """``doc_id, start, ids`` of the stored documents. Only those ``where`` holds are decoded."""
     stored_code = json.loads(Files(spark).read_text(f"{folder}/code.json"))
     if stored_code is None:
         raise ValueError(f"the corpus in {folder} was not written to its end")

@@ -99,7 +99,8 @@ class _Shard:
         askers, distances = cells // nodes.shape[1], distances.ravel()[cells]
         order = np.lexsort((ids, distances, askers))
         kept = order[ranges(0, np.bincount(askers)) < k]
-        return pa.record_batch([query_ids[askers[kept]], ids[kept], distances[kept]], [*_HIT_FIELDS])
+        hits = [query_ids[askers[kept]], ids[kept], distances[kept]]
+        return pa.record_batch(hits, list(_HIT_FIELDS))
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,7 @@ class VectorIndex:
         alpha: float = 1.2,
         rows_per_shard: int = 8192,
     ) -> "VectorIndex":
-        """Index ``vec_id, embedding`` with one shuffle. Each shard is built by a task of its own."""
+        """Index ``vec_id, embedding`` with one shuffle. Each shard has a task of its own."""
         n_shards = vectors.count() // rows_per_shard + 1
 
         def index(rows: pa.Table) -> pa.Table:
@@ -164,7 +165,8 @@ class VectorIndex:
             return top_k(once, ["query_id"], "score, vec_id", k)
 
         usable, fields = _usable(queries, "query_id"), {**_HIT_FIELDS, "rank": "int"}
-        found = search_in_blocks(usable, F.size("embedding"), values_per_block, search_block, fields)
+        n_values = F.size("embedding")
+        found = search_in_blocks(usable, n_values, values_per_block, search_block, fields)
         return found.select("query_id", "rank", "vec_id", "score")
 
     def recall(self, queries: DataFrame, k: int = 10, beam_width: int = 64) -> float:

@@ -58,7 +58,8 @@ def test_repeated_rows_all_count_and_a_null_condition_only_scores(spark):
     docs = frame(spark, [(1, "a b"), (1, "a b"), (None, "a c")])
     found = score_texts(docs, F.col("doc_id") > 0).orderBy("doc_id").collect()
     assert [row[:2] for row in found] == [(None, False), (1, True), (1, True)]
-    assert [row[2:] for row in found] == formula_scores(["a c", "a b", "a b"], [False, True, True], 3)
+    expected = formula_scores(["a c", "a b", "a b"], [False, True, True], 3)
+    assert [row[2:] for row in found] == expected
 
 
 def test_without_training_rows_scores_are_zero_and_without_rows_absent(spark):

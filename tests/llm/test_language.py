@@ -22,7 +22,8 @@ SYLLABLES = {
 
 def text_in(code: str, n_words: int, seed: int) -> str:
     rng = random.Random(f"{code}{seed}")
-    return " ".join("".join(rng.choices(SYLLABLES[code], k=rng.randint(1, 3))) for _ in range(n_words))
+    words = (rng.choices(SYLLABLES[code], k=rng.randint(1, 3)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 TRAINING = [(n, text_in(code, 40, n), code) for code in SYLLABLES for n in range(40)]
@@ -55,13 +56,15 @@ def test_a_long_text_counts_in_full_and_one_without_letters_is_undetermined(spar
     long = f"{text_in('de', 2000, 0)} {text_in('it', 30_000, 0)}"
     rows = [(None, long), (1, None), (2, ""), (3, "12 -- 🙂"), (3, "12 -- 🙂")]
     found = identifier.identify(frame(spark, rows)).orderBy("doc_id").collect()
-    assert [(row.lang_pred, row.score > 0) for row in found] == [("it", True), *[("und", False)] * 4]
+    verdicts = [(row.lang_pred, row.score > 0) for row in found]
+    assert verdicts == [("it", True), *[("und", False)] * 4]
 
 
 def test_the_filter_keeps_wanted_rows_as_they_are(spark, identifier):
-    docs = frame(spark, [(1, text_in("nl", 30, 0)), (2, text_in("pt", 30, 0)), (3, None), (4, "λόγος")])
-    assert language.keep_identified(docs, identifier, ["nl"]).collect() == docs.where("doc_id = 1").collect()
-    assert sorted(row.doc_id for row in language.keep_identified(docs, identifier).collect()) == [1, 2]
+    docs = frame(spark, [*enumerate([text_in("nl", 30, 0), text_in("pt", 30, 0), None, "λόγος"])])
+    dutch = language.keep_identified(docs, identifier, ["nl"])
+    assert dutch.collect() == docs.where("doc_id = 0").collect()
+    assert {row.doc_id for row in language.keep_identified(docs, identifier).collect()} == {0, 1}
 
 
 def test_training_does_not_depend_on_order_or_partitions(spark, identifier):
@@ -72,12 +75,13 @@ def test_training_does_not_depend_on_order_or_partitions(spark, identifier):
 @pytest.mark.parametrize("rows, verdict", [([], ("und", 0.0)), (TRAINING[:1], ("es", 1.0))])
 def test_training_on_nothing_or_on_one_text(spark, rows, verdict):
     model = language.train_identifier(frame(spark, rows))
-    assert model.identify(frame(spark, [(1, "word")])).select("lang_pred", "score").first() == verdict
+    found = model.identify(frame(spark, [(1, "word")])).first()
+    assert (found.lang_pred, found.score) == verdict
     assert model.identify(frame(spark, [])).collect() == []
 
 
 def test_the_job_is_accurate_on_the_fifth_that_it_never_saw(spark):
     found, documents = sorted(jobs.document_languages(spark, GIVEN).collect()), given_documents()
-    assert [row.held_out for row in found] == [zlib.crc32(b"%d" % row.doc_id) % 5 == 0 for row in found]
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in found)
     hits = [row.lang_pred == doc["lang"] for row, doc in zip(found, documents) if row.held_out]
     assert len(found) == len(documents) and np.mean(hits) >= 0.98

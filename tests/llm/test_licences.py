@@ -53,7 +53,8 @@ def test_a_paragraph_without_telling_words_would_be_unknown(scanner):
 
 
 def test_a_prediction_without_enough_of_a_template_stays_unconfirmed(spark, scanner):
-    docs = frame(spark, [(1, "Permission is hereby granted, free of charge, to any person obtaining")])
+    half = "Permission is hereby granted, free of charge, to any person obtaining"
+    docs = frame(spark, [(1, half)])
     (notice,) = scanner.notices(docs).collect()
     assert (notice.family, notice.similarity, notice.confirmed) == ("MIT", 10 / 19, False)
     assert scanner.scan(docs).select("licence", "unconfirmed").first() == ("unknown", ["MIT"])

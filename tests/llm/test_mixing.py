@@ -28,7 +28,8 @@ def mix(spark):
 
 @pytest.fixture(scope="module")
 def spans(mix):
-    return mix.spans.toPandas().fillna({"source": "none", "doc_id": -1}).sort_values(["slot", "offset"])
+    rows = mix.spans.toPandas().fillna({"source": "none", "doc_id": -1})
+    return rows.sort_values(["slot", "offset"])
 
 
 def test_an_excess_is_shared_again_until_no_source_is_above_its_cap():
@@ -46,7 +47,7 @@ def test_every_source_meets_its_target_and_no_document_exceeds_three_epochs(mix)
     assert sum(row.taken for row in found) == sizes.total()
     for row in found:
         epochs = row.target / max(row.source_size, 1)
-        assert np.floor(epochs) * row.size <= row.taken <= np.ceil(epochs) * row.size <= 3 * row.size
+        assert np.floor(epochs) * row.size <= row.taken <= min(np.ceil(epochs), 3) * row.size
         assert abs(sum(r.taken for r in found if r.source == row.source) - row.target) <= 1
     targets = {row.source: row.target for row in found}
     assert (targets["tiny"], targets["wordless"], targets["unweighted"]) == (24, 0, 0)

@@ -24,7 +24,7 @@ def every_hundredth(rows, key: str):
 
 
 @pytest.mark.parametrize("words_per_shard, words_per_block", [(2**21, 2**21), (3000, 20_000)])
-def test_shards_and_query_blocks_give_the_ranking_of_one_index(spark, words_per_shard, words_per_block):
+def test_shards_and_query_blocks_rank_like_one_index(spark, words_per_shard, words_per_block):
     rows = [(n, prose(1 + n % 40, 5 if n % 3 == 0 else n)) for n in range(1500)]
     rows += [(2000 + 100 * n, t) for n, t in enumerate(ODD_TEXTS)]
     docs = frame(spark, [*rows, (None, "w1 w2")])

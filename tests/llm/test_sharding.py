@@ -21,7 +21,7 @@ def test_every_odd_row_is_written_once_at_a_gapless_position(spark, tmp_path):
     assert {row.file for row in found} == {"other"} and len(written.inputFiles()) > 8
     loads = []
     for shard in range(4):
-        own = sorted((row.position, row.virtual_slot, row.n_bytes) for row in found if row.shard == shard)
+        own = sorted((r.position, r.virtual_slot, r.n_bytes) for r in found if r.shard == shard)
         positions, slots, sizes = zip(*own)
         assert list(positions) == list(range(len(own))) and list(slots) == sorted(slots)
         assert {slot_map.shards[slot] for slot in slots} == {shard}
@@ -56,6 +56,7 @@ def test_no_records_give_an_even_map_and_no_rows(spark, tmp_path):
 def test_the_job_lists_the_written_records(spark):
     found = jobs.slot_shards(spark, GIVEN).toPandas().sort_values("doc_id")
     texts = [row["text"].encode() for row in given_documents()]
-    assert list(zip(found["size"], found.text_crc32)) == [(len(t) + 1, zlib.crc32(t)) for t in texts]
+    assert found["size"].tolist() == [len(text) + 1 for text in texts]
+    assert found.text_crc32.tolist() == list(map(zlib.crc32, texts))
     loads = found.groupby("shard")["size"].sum()
     assert loads.index.tolist() == list(range(8)) and loads.max() < 1.01 * loads.min()

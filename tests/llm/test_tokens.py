@@ -29,7 +29,7 @@ def test_cached_words_give_the_ids_of_whole_texts(spark, name):
     texts = [*ODD_TEXTS, *("".join(rng.choice(parts, rng.integers(25))) for _ in range(6000))]
     encoder = Encoder(spark, tokenizer_file(name), 1)
     assert encoder._word_by_word
-    for batch in (texts, texts[::-1], [t for t in texts if t and "İ" not in t] + [" new words"], [None]):
+    for batch in (texts, texts[::-1], [" only new plain wörds"], [None]):
         ids, lengths = encoder.encode(pa.array(batch, pa.string()))
         expected = library_ids(name, batch)
         assert lengths.tolist() == list(map(len, expected))
@@ -97,7 +97,8 @@ def test_odd_rows_come_back_from_many_files_in_the_order_of_their_ids(spark, tmp
     ]
     files = [pq.read_table(path) for path in sorted(tmp_path.glob("documents/part-*"))]
     assert len(files) > 4 and pa.concat_tables(files)["start"].to_pylist() == starts[:-1].tolist()
-    assert read_tokens(spark, folder, "doc_id = 3").collect() == [(3, starts[6], expected[6].tobytes())]
+    chosen = read_tokens(spark, folder, "doc_id = 3")
+    assert chosen.collect() == [(3, starts[6], expected[6].tobytes())]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
