@@ -3,7 +3,9 @@
 A block sends each of its distinct 64-bit keys once, with its own count. The range of keys is cut
 into shards, which add up what they get and answer in the order asked, without the keys. So a key
 that is everywhere costs one entry per block, and no count table is ever broadcast or joined. The
-keys that one block has for one shard travel packed in one row, at about seven bytes each.
+keys that one block has for one shard travel packed in one row, at about seven bytes each. That
+holds while a block has many more keys than there are shards, so raise the sizes of both with the
+square root of a very large corpus.
 """
 
 from collections.abc import Callable, Iterator

@@ -67,11 +67,11 @@ def slot_shards(
     """Write the corpus as shards of near-equal bytes, and list the records that they hold.
 
     ``slot`` is a record's position in its shard. A later run into the same ``output_dir`` edits
-    the stored map of virtual slots instead of starting anew.
+    the stored map of virtual slots instead of starting anew, and leaves earlier shards alone.
     """
     docs, folder = documents(spark, data_dir), output_folder(spark, output_dir)
     slot_map = sharding.update_map(docs, f"{folder}/slot_maps", n_shards)
-    return sharding.write_shards(docs, slot_map, f"{folder}/shards").select(
+    return sharding.write_shards(docs, slot_map, f"{folder}/shards-{slot_map.version}").select(
         "doc_id",
         sharding.record_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),

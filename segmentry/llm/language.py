@@ -29,7 +29,6 @@ from segmentry.operators.bounded import collect_parameters
 from segmentry.operators.ranking import top_k
 
 UNDETERMINED = "und"
-N_FEATURES = 2**13
 MAX_MACHINES = 5000
 
 # Closely related languages by their ISO 639-1 codes. Any other label is a family of its own.
@@ -45,10 +44,13 @@ FAMILIES = {
 
 _HAS_LETTER = r"text RLIKE '\\p{L}'"
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
+_FEATURE_BITS = 13
+_N_FEATURES = 2**_FEATURE_BITS
 _GRAM_BYTES = (2, 3, 4)
 _GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
 _EXCERPT_WORDS = (3, 12)
 _ROWS_PER_PRODUCT = 128
+_BYTES_AT_ONCE = 2**16
 
 
 def _letters(texts: pa.Array) -> list[bytes]:
@@ -59,14 +61,16 @@ def _letters(texts: pa.Array) -> list[bytes]:
 
 def _features(texts: Sequence[bytes]) -> np.ndarray:
     """Unit rows: the square roots of the shares of all hashed n-grams in each text."""
-    rows = np.zeros((len(texts), N_FEATURES), np.float32)
+    rows = np.zeros((len(texts), _N_FEATURES), np.float32)
     shifts = np.array([32 - 8 * n for n in _GRAM_BYTES], np.uint32)[:, None]
     for row, text in zip(rows, texts):
-        ahead = np.ndarray(len(text) + 1, "<u4", b" " + text + b"   ", strides=1).copy()
-        ahead = ahead[ahead & 0xFFFF != int.from_bytes(b"  ")]
-        slots = (ahead << shifts | shifts) * _GOLDEN_RATIO_32 >> (33 - N_FEATURES.bit_length())
-        row[:] = np.bincount(slots.ravel(), minlength=N_FEATURES)
-        row /= max(slots.size, 1)
+        four_bytes_at = np.ndarray(len(text) + 1, "<u4", b" " + text + b"   ", strides=1)
+        for start in range(0, len(four_bytes_at), _BYTES_AT_ONCE):
+            ahead = four_bytes_at[start : start + _BYTES_AT_ONCE].copy()
+            grams = ahead[ahead & 0xFFFF != int.from_bytes(b"  ")] << shifts | shifts
+            slots = grams * _GOLDEN_RATIO_32 >> (32 - _FEATURE_BITS)
+            row += np.bincount(slots.ravel(), minlength=_N_FEATURES).astype(np.float32)
+    rows /= np.maximum(rows.sum(axis=1, keepdims=True), 1)
     return np.sqrt(rows, out=rows)
 
 
@@ -80,7 +84,7 @@ def fit_svm(rows: Sequence[np.ndarray], signs: np.ndarray, cost: float) -> np.nd
     Both classes carry the same total cost. There is no intercept, so no evidence means even odds.
     """
     limits = cost * len(signs) / 2 / np.where(signs > 0, np.sum(signs > 0), np.sum(signs < 0))
-    weights, duals = np.zeros(N_FEATURES, np.float32), np.zeros(len(signs))
+    weights, duals = np.zeros(_N_FEATURES, np.float32), np.zeros(len(signs))
     random = np.random.default_rng(0)
     for _ in range(50):
         before = duals.copy()
@@ -228,7 +232,7 @@ def train_identifier(
     )
     weights = b"".join(row.weights for row in sorted(trained.collect()))
     sizes = [len(level) * (len(level) - 1) // 2 for level in levels]
-    matrix = np.frombuffer(weights, np.float32).reshape(-1, N_FEATURES)
+    matrix = np.frombuffer(weights, np.float32).reshape(-1, _N_FEATURES)
     machines = np.split(matrix, np.cumsum(sizes))
     top, *lower = (Tournament(list(level), own) for level, own in zip(levels, machines))
     return LanguageIdentifier(top, lower)

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from segmentry.llm.staging import counter_totals
 from segmentry.sources.files import Files
-from segmentry.workspace import write_table
 
 N_SLOTS = 8192
 MAX_SLOTS = 2**20
@@ -38,7 +38,8 @@ class SlotMap:
 
     def slot(self) -> Column:
         """The virtual slot of a record."""
-        return _slot(self.key, len(self.shards))
+        hashed = F.xxhash64(F.col(self.key).cast("string"))
+        return F.pmod(hashed, F.lit(len(self.shards))).cast("int")
 
 
 def record_size() -> Column:
@@ -46,18 +47,6 @@ def record_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
-def _slot(key: str, n_slots: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(n_slots)).cast("int")
-
-
-def _per_slot(records: DataFrame, key: str, n_slots: int, amount: Column) -> np.ndarray:
-    """The sum of ``amount`` in every slot. Tasks send one row per slot at most."""
-    slots, sums = records.groupBy(_slot(key, n_slots)).agg(F.sum(amount)).toArrow().columns
-    totals = np.zeros(n_slots, np.int64)
-    totals[slots.to_numpy()] = sums.to_numpy()
-    return totals
-
-
 def rebalance(shards: np.ndarray, sizes: np.ndarray, n_shards: int, tolerance: float) -> np.ndarray:
     """Edit an assignment of slots until the loads differ by ``tolerance`` of their mean at most.
 
@@ -118,7 +107,7 @@ def update_map(
     latest = load_map(records.sparkSession, folder) or SlotMap(0, key, 0, [-1] * n_slots, [])
     if not 0 < n_shards <= len(latest.shards) <= MAX_SLOTS:
         raise ValueError(f"need 0 < shards <= slots <= {MAX_SLOTS}")
-    sizes = _per_slot(records, latest.key, len(latest.shards), record_size())
+    sizes = counter_totals(records.select(latest.slot(), record_size()), len(latest.shards))
     shards = rebalance(np.array(latest.shards), sizes, n_shards, tolerance)
     edited = SlotMap(latest.version + 1, latest.key, n_shards, shards.tolist(), sizes.tolist())
     files, name = Files(records.sparkSession), _file_name(edited.version)
@@ -145,14 +134,14 @@ def moved_records(records: DataFrame, old: SlotMap, new: SlotMap) -> DataFrame:
 def write_shards(
     records: DataFrame, slot_map: SlotMap, path: str, file_bytes: int = 64 * 1024**2
 ) -> DataFrame:
-    """Write one Parquet folder per ``shard``, and return the written records.
+    """Write one Parquet folder per ``shard`` under a new ``path``, and return the written records.
 
     Each gets its ``virtual_slot`` and its ``position`` in the shard, from 0 without gaps, by slot,
     key and text. A file is a run of slots of about ``file_bytes`` and has a task of its own, so a
     shard of any size is written and numbered in parallel, in one shuffle.
     """
     shards, sizes = np.array(slot_map.shards, np.int32), np.array(slot_map.slot_bytes)
-    n_rows = _per_slot(records, slot_map.key, len(shards), F.lit(1))
+    n_rows = counter_totals(records.select(slot_map.slot(), F.lit(1)), len(shards))
     files, rows_before, n_files = np.zeros_like(shards), np.zeros_like(n_rows), 0
     for shard in np.unique(shards):
         own = np.flatnonzero(shards == shard)
@@ -171,4 +160,5 @@ def write_shards(
         .withColumn("position", F.col("rows_before") + rank - 1)
         .select("record.*", "virtual_slot", "position", "shard")
     )
-    return write_table(numbered, path, ["shard"])
+    numbered.write.partitionBy("shard").parquet(path)
+    return records.sparkSession.read.schema(numbered.schema).parquet(path)

@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -63,6 +64,14 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping], fields: str) ->
     return spark.range(0, 1, 1, 1).select(F.inline(constant))
 
 
+def counter_totals(increments: DataFrame, n_counters: int) -> np.ndarray:
+    """The totals of a bounded number of counters, from rows of a counter's number and an amount."""
+    counters, sums = increments.toDF("counter", "n").groupBy("counter").sum("n").toArrow().columns
+    totals = np.zeros(n_counters, np.int64)
+    totals[counters.to_numpy()] = sums.to_numpy()
+    return totals
+
+
 def with_total_before(
     rows: DataFrame, name: str, amount: Column, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -102,7 +111,7 @@ def search_in_blocks(
     sizes = sizes.withColumns({"all": F.lit(True), "range": F.hash("query_id") % _QUERY_RANGES})
     placed = with_total_before(sizes, "before", F.col("size"), ["all"], ["range", "query_id"])
     numbers = placed.selectExpr("query_id", f"before div {block_size:d} AS block")
-    blocks = store(queries.join(numbers, "query_id"), ["block"])
+    blocks = store(queries.join(numbers, "query_id").repartition("block"), ["block"])
     last = blocks.agg(F.max("block")).first()[0]
     shared: list[Broadcast] = []
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.llm.batches import MB, chunks, pack, run_starts, single_rows, unpack, values_in
-from segmentry.llm.staging import search_in_blocks, store
+from segmentry.llm.staging import counter_totals, search_in_blocks, store
 from segmentry.llm.wand import Shard, TopDocuments
 from segmentry.llm.words import SPLIT_AT_PUNCTUATION, hash_words
 from segmentry.operators.ranking import top_k
@@ -43,17 +43,12 @@ _MAX_SHARD_DOCS = 8192
 _QUERIES_IN_LOCKSTEP = 128
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return hash_words(pc.utf8_lower(texts), SPLIT_AT_PUNCTUATION)
-
-
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows that have any terms, with the packed ``terms`` in place of their text."""
     for chunk in chunks(batches, "text", MB):
-        hashes, lengths = _terms(chunk["text"])
-        yield chunk.drop_columns("text").append_column("terms", pack(hashes, lengths)).filter(
-            lengths > 0
-        )
+        hashes, lengths = hash_words(pc.utf8_lower(chunk["text"]), SPLIT_AT_PUNCTUATION)
+        hashed = chunk.drop_columns("text").append_column("terms", pack(hashes, lengths))
+        yield hashed.filter(lengths > 0)
 
 
 def _as_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -118,10 +113,7 @@ class TextIndex:
             yield pa.record_batch({"term": np.flatnonzero(totals), "n": totals[totals > 0]})
 
         partial = self.shards.select("terms", "list_sizes").mapInArrow(count, "term long, n long")
-        places, sums = partial.groupBy("term").sum("n").toArrow().columns
-        frequencies = np.zeros(len(terms.value))
-        frequencies[places.to_numpy()] = sums.to_numpy()
-        return frequencies
+        return counter_totals(partial, len(terms.value))
 
     def search(
         self,
@@ -163,13 +155,11 @@ class TextIndex:
                 hits = [query_ids[filled[0]], top.doc_ids[filled], top.scores[filled]]
                 yield pa.record_batch(hits, list(_HIT_FIELDS))
 
-            return self.shards.mapInArrow(search_shards, ddl(_HIT_FIELDS))
-
-        def best_of_block(block: pa.Table, share: Callable[[object], Broadcast]) -> DataFrame:
-            return top_k(search_block(block, share), ["query_id"], "score DESC, doc_id", k)
+            hits = self.shards.mapInArrow(search_shards, ddl(_HIT_FIELDS))
+            return top_k(hits, ["query_id"], "score DESC, doc_id", k)
 
         texts = queries.select(F.col("query_id").cast("long"), "text").dropna()
         hashed = texts.mapInArrow(_hashed, "query_id long, terms binary")
         n_words, fields = F.length("terms") / 8, {**_HIT_FIELDS, "rank": "int"}
-        found = search_in_blocks(hashed, n_words, words_per_block, best_of_block, fields)
+        found = search_in_blocks(hashed, n_words, words_per_block, search_block, fields)
         return found.select("query_id", "rank", "doc_id", "score")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from segmentry.functions.vectors import as_lists
 from segmentry.llm.batches import MB, bounds_of, chunks, pack, unpack, values_in
 from segmentry.llm.huffman import BlockCode, code_lengths
-from segmentry.llm.staging import store
+from segmentry.llm.staging import counter_totals, store
 from segmentry.llm.tokens import CHUNK_BYTES, ID_TYPE, Encoder
 from segmentry.sources.files import Files
 
@@ -73,10 +73,7 @@ def _count_tokens(tokenized: DataFrame, encoder: Encoder, bounds: np.ndarray) ->
         yield pa.record_batch({"counter": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     partial = tokenized.mapInArrow(count, "counter long, n long")
-    counters, sums = partial.groupBy("counter").sum("n").toArrow().columns
-    totals = np.zeros(n_counters, np.int64)
-    totals[counters.to_numpy()] = sums.to_numpy()
-    return np.split(totals, [n_ids])
+    return np.split(counter_totals(partial, n_counters), [n_ids])
 
 
 def write_tokens(
@@ -87,7 +84,7 @@ def write_tokens(
     block_tokens: int = 256,
     tokens_per_file: int = 2**24,
 ) -> None:
-    """Tokenize ``docs`` once, build the code from the counts of all ids, and write the corpus.
+    """Tokenize ``docs`` once, build the code from the counts of all ids, and write a new corpus.
 
     Documents are coded before they are sorted, so the one shuffle moves the smallest form.
     """
@@ -121,19 +118,14 @@ def write_tokens(
         .withColumn("start", F.col("start") + so_far - F.col("n_tokens"))
         .drop("file")
     )
-    files = Files(docs.sparkSession)
-    # Until the new files are complete, no reader may decode them with the code of earlier ones.
-    files.write_text(f"{folder}/code.json", "null")
-    ordered.write.options(**_FILE_OPTIONS).save(f"{folder}/documents", "parquet", "overwrite")
+    ordered.write.options(**_FILE_OPTIONS).parquet(f"{folder}/documents")
     code = {"block_tokens": block_tokens, "code_lengths": lengths.tolist()}
-    files.write_text(f"{folder}/code.json", json.dumps(code))
+    Files(docs.sparkSession).write_text(f"{folder}/code.json", json.dumps(code))
 
 
 def read_tokens(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
     """``doc_id, start, ids`` of the stored documents. Only those ``where`` holds are decoded."""
     stored_code = json.loads(Files(spark).read_text(f"{folder}/code.json"))
-    if stored_code is None:
-        raise ValueError(f"the corpus in {folder} was not written to its end")
     lengths = np.array(stored_code["code_lengths"], np.uint8)
     block_tokens = stored_code["block_tokens"]
 
