@@ -5,12 +5,15 @@ but the last return the columns that they were given, whatever their names. Null
 empty tables have the results that the operators in ``segmentry.llm`` state.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.llm import jobs, language
+from segmentry.llm import jobs, language, packing
 from segmentry.llm.near_duplicates import drop_near_duplicates
 from segmentry.llm.staging import store
+from segmentry.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,3 +51,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its padded sequences."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("result", help="a new Parquet table for the sequences")
+    options = parser.parse_args()
+    packing.sequences(run(build_session(), options.data_dir)).write.parquet(options.result)
+
+
+if __name__ == "__main__":
+    main()
