@@ -1,38 +1,57 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by contracting edges inside tasks and shortening paths between them.
 
-Both steps keep the components and never add edges, and they reach a forest of stars in a number of
-rounds that grows with the logarithm of a component's size at worst squared. A node's neighbours are
-never gathered: only their minimum is, and the joins with it are salted.
+Edges point from a node to a smaller *parent*. A task turns its bounded share of them into stars,
+which keeps the components and never adds an edge. Between two such steps every edge skips to its
+parent's lowest parent. These are the small-star and large-star steps, and they end in one star per
+component after a logarithmic number of rounds, or at worst its square. A node's children are never
+gathered, and it has at most one parent from each task.
 """
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.llm.staging import store
 from segmentry.operators.balance import salted_join
 
+EDGES_PER_TASK = 2**19
+
+
+def _as_stars(edges: pa.Table) -> pa.Table:
+    nodes, ends = np.unique(np.append(edges["node"], edges["parent"]), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while np.any(roots != roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+    return pa.table({"node": nodes, "parent": nodes[roots]}).filter(nodes != nodes[roots])
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    """Every node below another: its ``lowest`` parent, and whether it is more than a leaf."""
-    ends = edges.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
-    nodes = ends.groupBy("node").agg(F.min("parent").alias("lowest"), F.expr("count(*) > 1 AS inner"))
-    return store(nodes.where("lowest IS NOT NULL"))
 
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes with several parents, or with a parent and a child, and their ``lowest`` parent."""
+    ends = edges.selectExpr("stack(2, node, parent, parent, NULL) AS (parent, above)")
+    nodes = ends.groupBy("parent").agg(F.min("above").alias("lowest"), F.count("*").alias("n_rows"))
+    return store(nodes.where("lowest IS NOT NULL AND n_rows > 1"))
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every node of the two-column ``links`` but the smallest of each.
 
-    ``component`` is that smallest node.
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """``node, component`` for every node but the smallest of its component, which names it.
+
+    ``links`` is a stored table of two columns.
     """
-    ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = store(ordered.where("node <> parent").distinct())
-    while not (nodes := _nodes(edges)).where("inner").isEmpty():
-        grandparents = nodes.where("inner").selectExpr("node AS parent", "lowest")
-        lifted = salted_join(edges, grandparents, ["parent"], "left")
-        edges = store(lifted.selectExpr("node", "coalesce(lowest, parent) AS parent").distinct())
-
-        lowest = store(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
-        joined = salted_join(edges, lowest, ["node"])
-        gathered = joined.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
-        edges = store(gathered.distinct())
+    n_tasks = links.count() // edges_per_task + 1
+
+    def contracted(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+        shares = edges.withColumn("task", F.pmod(F.xxhash64(*by), F.lit(n_tasks))).groupBy("task")
+        return store(shares.applyInArrow(_as_stars, "node long, parent long"))
+
+    edges = contracted(links.toDF("node", "parent"), ["node", "parent"])
+    while not (inner := _inner_nodes(edges)).isEmpty():
+        joined = salted_join(edges, inner, ["parent"], "left", key_rows=inner.drop("lowest"))
+        lifted = joined.selectExpr("node", "coalesce(lowest, parent) AS parent")
+        edges = contracted(lifted, ["node"])
     return edges.withColumnRenamed("parent", "component")

@@ -36,7 +36,7 @@ from segmentry.llm.minhash import OnePermutation, banding, shingle_sets
 from segmentry.llm.staging import id_list, store
 from segmentry.operators.balance import salted_join
 
-_FIRST_CENTRES, _CENTRE_GROWTH = 4, 8
+_FIRST_CENTRES, _CENTRE_GROWTH = 16, 8
 
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 
 
 def _sketches(texts: DataFrame, n_words: int, n_bands: int, n_rows: int) -> DataFrame:
-    """``doc_id, size``, a 128-bit ``fingerprint`` of the set, and its ``buckets``."""
+    """``doc_id, version, size``, a 128-bit ``fingerprint`` of the set, and its ``buckets``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = OnePermutation(n_bands, n_rows)
@@ -65,7 +65,7 @@ def _sketches(texts: DataFrame, n_words: int, n_bands: int, n_rows: int) -> Data
             )
 
     fields = "doc_id long, version long, size long, fingerprint binary, buckets array<long>"
-    return store(_one_per_id(texts.mapInArrow(sketch, fields)))
+    return store(texts.mapInArrow(sketch, fields))
 
 
 def _full_sets(texts: DataFrame, ids: DataFrame, n_words: int) -> DataFrame:
@@ -83,12 +83,19 @@ def _full_sets(texts: DataFrame, ids: DataFrame, n_words: int) -> DataFrame:
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The stored edges ``doc_id, centre`` whose full sets are similar enough."""
+    """The distinct edges ``doc_id, centre`` whose full sets are similar enough, stored."""
+    edges = store(edges.select("doc_id", "centre").distinct())
     centres = sets.selectExpr("doc_id AS centre", "shingles AS others")
     pairs = salted_join(edges, centres, ["centre"]).join(sets.hint("merge"), "doc_id")
     shared, both = "size(array_intersect(shingles, others))", "(size(shingles) + size(others))"
     part, whole = threshold.as_integer_ratio()
-    return pairs.where(f"{part + whole}L * {shared} >= {part}L * {both}").select("doc_id", "centre")
+    similar = pairs.where(f"{part + whole}L * {shared} >= {part}L * {both}")
+    return store(similar.select("doc_id", "centre"))
+
+
+def _in_buckets(members: DataFrame, others: DataFrame, sizes: DataFrame) -> DataFrame:
+    """A join on ``bucket`` that splits the large buckets, whose ``n_rows`` are in ``sizes``."""
+    return salted_join(members, others, ["bucket"], key_rows=sizes.select("bucket", "n_rows"))
 
 
 def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -98,96 +105,115 @@ def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _rare_shingle_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``bucket, doc_id, size, reach``: each document under those shingles that can begin a link.
+    """``bucket, doc_id, component, size, reach``: documents by the shingles that can begin a link.
 
     Order all shingles by how many of the documents have them, rarest first. Two sets share nothing
     before their first common shingle, so what is left from there on bounds their overlap. ``reach``
     is the size of the largest set that this much overlap can still link a document with.
     """
     part, whole = threshold.as_integer_ratio()
-    held = sets.selectExpr("doc_id", "size(shingles) AS size", "explode(shingles) AS bucket")
-    shared = store(held.groupBy("bucket").count().where("count > 1"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"]
-    ordered = salted_join(held, shared, ["bucket"]).groupBy("doc_id", "size").agg(by_rarity)
-    members = ordered.toDF("doc_id", "size", "shared").selectExpr(
-        "doc_id", "size", "size(shared) AS n_shared", "posexplode(shared) AS (place, bucket)"
+    document = ["doc_id", "component", "size"]
+    held = sets.selectExpr("doc_id", "component", "size(shingles) size", "explode(shingles) bucket")
+    shared = store(held.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+    reach = f"{part + whole}L * (n_shared - place) div {part} - size AS reach"
+    return store(
+        _in_buckets(held, shared, shared)
+        .groupBy(*document)
+        .agg(F.expr("sort_array(collect_list(struct(n_rows, bucket))).bucket AS shared"))
+        .selectExpr(*document, "size(shared) AS n_shared", "posexplode(shared) AS (place, bucket)")
+        .selectExpr("bucket", *document, reach)
+        .where(f"{whole}L * reach >= {part}L * size")
+    )
+
+
+def _split_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that span several components: their ``largest``, and bounds on all ``others``.
+
+    If no other component has two members in the bucket, the bounds are those of its lone members.
+    Otherwise they are those of all members, which is looser but as safe.
+    """
+    bounds = "struct(min(min_size) {0} min_size, max(max_reach) {0} max_reach, max(best) {0} best)"
+    lone, every = bounds.format("FILTER (WHERE n = 1)"), bounds.format("")
+    return store(
+        members.groupBy("bucket", "component")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("min(size) AS min_size"),
+            F.expr("max(reach) AS max_reach"),
+            F.expr("max(struct(reach - size AS slack, doc_id)) AS best"),
+        )
+        .groupBy("bucket")
+        .agg(
+            F.expr("sum(n) AS n_rows"),
+            F.expr("max(struct(n, component, min_size, max_reach)) AS largest"),
+            F.expr(f"IF(count_if(n > 1) > 1, {every}, {lone}) AS others"),
+        )
+        .where("n_rows > largest.n")
     )
-    reach = F.expr(f"{part + whole}L * (n_shared - place) div {part} - size")
-    members = members.select("bucket", "doc_id", "size", reach.alias("reach"))
-    return store(members.where(f"{whole}L * reach >= {part}L * size"))
 
 
-def _unsettled(members: DataFrame, components: DataFrame, n_centres: int) -> DataFrame:
+def _unsettled(members: DataFrame, buckets: DataFrame, n_centres: int) -> DataFrame:
     """The members that might link two components of their bucket, and which ``is_centre`` next.
 
     Every such link has an end outside the bucket's largest component, so only those *outsiders*
     become centres: all of them if they are few, else about ``n_centres`` and the most promising.
     """
-    members = store(_with_components(members, components))
-    parts = members.groupBy("bucket", "component").agg(
-        F.expr("count(*) AS n"),
-        F.expr("min(size) AS min_size"),
-        F.expr("max(reach) AS max_reach"),
-        F.expr("max(struct(reach - size AS slack, doc_id)) AS best"),
-    )
-    largest = F.expr("max(struct(n, component, min_size, max_reach)) AS largest")
-    split = parts.groupBy("bucket").agg(largest, F.count("*").alias("n_parts")).where("n_parts > 1")
-    buckets = (
-        parts.join(store(split), "bucket")
-        .where("component <> largest.component")
-        .groupBy("bucket", "largest")
-        .agg(F.sum("n"), F.min("min_size"), F.max("max_reach"), F.max("best")["doc_id"])
-        .toDF("bucket", "largest", "n_outsiders", "min_size", "max_reach", "best")
-    )
     is_outsider = F.expr("component <> largest.component")
-    fits_outsider = F.expr("reach >= min_size AND size <= max_reach")
+    fits_outsider = F.expr("reach >= others.min_size AND size <= others.max_reach")
     fits_insider = F.expr("reach >= largest.min_size AND size <= largest.max_reach")
     # The same draw in all buckets picks the same centres, which keeps the distinct edges few.
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
-    is_drawn = (draw * F.col("n_outsiders") < n_centres) | F.expr("doc_id = best")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40 * F.expr("n_rows - largest.n")
+    is_centre = is_outsider & ((draw < n_centres) | F.expr("doc_id = others.best.doc_id"))
     return store(
-        salted_join(members, store(buckets), ["bucket"])
+        _in_buckets(members, buckets, buckets)
         .where(fits_outsider | (is_outsider & fits_insider))
-        .select(*members.columns, (is_outsider & is_drawn).alias("is_centre"))
+        .select(*members.columns, is_outsider.alias("is_outsider"), is_centre.alias("is_centre"))
     )
 
 
 def _completed(components: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``components``, joined by every further link that exists among the stored ``sets``."""
     members, n_centres = _rare_shingle_buckets(sets, threshold), _FIRST_CENTRES
-    while not (left := _unsettled(members, components, n_centres)).isEmpty():
+    while not (buckets := _split_buckets(members)).isEmpty():
+        left = _unsettled(members, buckets, n_centres)
         centres = left.where("is_centre").select("bucket", F.struct("*").alias("centre"))
         edges = (
-            salted_join(left, centres, ["bucket"])
-            .where("component <> centre.component AND size <= centre.reach AND centre.size <= reach")
-            .where("NOT is_centre OR doc_id > centre.doc_id")
+            _in_buckets(left, centres, buckets)
+            .where("component <> centre.component AND (NOT is_centre OR doc_id > centre.doc_id)")
+            .where("size <= centre.reach AND centre.size <= reach")
             .selectExpr("doc_id", "centre.doc_id AS centre")
         )
-        links = store(_confirmed(store(edges.distinct()), sets, threshold))
-        if not links.isEmpty():
+        if not (links := _confirmed(edges, sets, threshold)).isEmpty():
             components = connected_components(components.union(links))
-        members = left.where("NOT is_centre").select(*members.columns)
+        waiting = left.where("NOT is_centre")
+        if waiting.where("is_outsider").isEmpty():
+            break
+        members = store(_with_components(waiting.drop("component"), components)[members.columns])
         n_centres *= _CENTRE_GROWTH
     return components
 
 
-def _components(originals: DataFrame, texts: DataFrame, n_words: int, threshold: Fraction):
+def _components(
+    originals: DataFrame, texts: DataFrame, n_words: int, threshold: Fraction
+) -> DataFrame:
     """The components of the documents whose sets all differ, from their ``buckets``."""
     members = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    stars = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"))
-    members = store(salted_join(members, store(stars.where("n > 1")), ["bucket"]))
+    stars = members.groupBy("bucket").agg(F.expr("min(doc_id) centre"), F.expr("count(*) n_rows"))
+    stars = store(stars.where("n_rows > 1"))
+    members = store(_in_buckets(members, stars, stars))
     sets = _full_sets(texts, members.select("doc_id").distinct(), n_words)
-    edges = store(members.where("doc_id <> centre").select("doc_id", "centre").distinct())
-    components = connected_components(_confirmed(edges, sets, threshold))
+    links = _confirmed(members.where("doc_id <> centre"), sets, threshold)
+    components = connected_components(links)
 
-    # The star of a bucket of two has tried its only pair.
-    placed = store(_with_components(members.where("n > 2"), components))
+    # A star has tried all pairs with its centre. What remains is among the other members.
+    rays = members.where("doc_id <> centre AND n_rows > 2").select("bucket", "doc_id")
     is_split = F.expr("min(component) <> max(component) AS is_split")
-    split = store(placed.groupBy("bucket").agg(is_split).where("is_split"))
+    buckets = _with_components(rays, components).groupBy("bucket").agg(is_split)
+    split = store(buckets.where("is_split"))
     if split.isEmpty():
         return components
-    doubtful = salted_join(placed, split, ["bucket"]).where("doc_id <> centre").select("doc_id")
-    sets = store(sets.join(id_list(doubtful.distinct()), "doc_id", "semi"))
+    doubtful = _in_buckets(rays, split, stars).select("doc_id").distinct()
+    sets = store(_with_components(sets.join(doubtful.hint("merge"), "doc_id", "semi"), components))
     return _completed(components, sets, threshold)
 
 
@@ -202,21 +228,21 @@ def duplicate_groups(
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS version", "text")
     texts = texts.where("doc_id IS NOT NULL")
-    sketches = _sketches(texts, shingle_words, *banding(threshold, miss_rate))
-
-    original = F.min("doc_id").alias("original")
-    equal_sets = sketches.where("size > 0").groupBy("fingerprint").agg(original, F.count("*"))
-    repeated = store(equal_sets.where("`count(1)` > 1").select("fingerprint", "original"))
-    copies = salted_join(sketches.select("doc_id", "fingerprint"), repeated, ["fingerprint"])
-    copies = store(copies.where("doc_id <> original").select("doc_id", "original"))
-    originals = sketches.select("doc_id", "buckets").join(copies.hint("merge"), "doc_id", "anti")
-    components = _components(store(originals), texts, shingle_words, ratio)
-
-    of_originals = components.withColumnRenamed("node", "original")
-    of_copies = salted_join(copies, of_originals, ["original"], "left")
-    components = components.union(of_copies.selectExpr("doc_id", "coalesce(component, original)"))
-    return _with_components(sketches, components).selectExpr(
-        "doc_id", "size AS n_shingles", "component AS component_id", "doc_id = component AS kept"
+    sketches = _one_per_id(_sketches(texts, shingle_words, *banding(threshold, miss_rate)))
+    originals = store(
+        sketches.groupBy("fingerprint").agg(
+            F.expr("min(doc_id) AS doc_id"),
+            F.expr("count(*) AS n_rows"),
+            F.expr("any_value(buckets) AS buckets"),
+        )
+    )
+    components = _components(originals, texts, shingle_words, ratio)
+    of_sets = _with_components(originals, components).select("fingerprint", "component")
+    copies = originals.select("fingerprint", "n_rows")
+    return (
+        salted_join(sketches.drop("buckets"), of_sets, ["fingerprint"], key_rows=copies)
+        .selectExpr("doc_id", "size AS n_shingles", "IF(size > 0, component, doc_id) component_id")
+        .selectExpr("*", "doc_id = component_id AS kept")
     )
 
 
