@@ -24,6 +24,7 @@ from segmentry.plans.refresh.settings import STANDARD, RefreshSettings
 from segmentry.session import build_session
 from segmentry.sources import deliveries
 from segmentry.sources.delimited import load_unload, read_lookup
+from segmentry.sources.files import MissingInputError
 from segmentry.sources.refresh_store import RefreshStore
 from segmentry.sources.tables import Tables
 
@@ -187,4 +188,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("segmentry").setLevel(logging.INFO)
     command = refresh_market if options.command == "refresh" else run_job
-    command(build_session(), options)
+    try:
+        command(build_session(), options)
+    except MissingInputError as error:
+        raise SystemExit(str(error)) from None

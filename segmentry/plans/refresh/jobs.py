@@ -212,7 +212,7 @@ def label_change_merge(
     and only those in which a label changes are replaced, once the merge is stored in full.
     """
     tables, path = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/standing_labels"
-    buckets = Buckets.of_table(spark, path, tables.size("label_archive"))
+    buckets = Buckets.of_table(spark, path, tables.path("label_archive"))
     table = PartitionedTable(spark, path, _STANDING_FIELDS, ["country_code", "bucket"])
 
     def standing(labels: DataFrame) -> DataFrame:

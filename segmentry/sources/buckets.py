@@ -17,15 +17,15 @@ class Buckets(NamedTuple):
     number: int
 
     @classmethod
-    def of_table(cls, spark: SparkSession, folder: str, source_bytes: int) -> "Buckets":
+    def of_table(cls, spark: SparkSession, folder: str, source: str) -> "Buckets":
         """The number in the folder's file ``_buckets``, which stays for the life of the table.
 
-        A new table gets one that suits its source, unless that file was written beforehand.
+        A new table gets one that suits the size of its ``source``, unless the file is there.
         """
         files, path = Files(spark), f"{folder}/_buckets"
         if not files.size(path):
-            number = min(max(source_bytes // SOURCE_BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
-            files.write_text(path, str(number))
+            number = files.size(source) // SOURCE_BYTES_PER_BUCKET
+            files.write_text(path, str(min(max(number, MIN_BUCKETS), MAX_BUCKETS)))
         return cls(int(files.read_text(path)))
 
     def of(self, key: str) -> Column:

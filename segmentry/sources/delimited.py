@@ -10,7 +10,7 @@ from segmentry.operators.bounded import lookup
 from segmentry.operators.markets import Market
 from segmentry.schema import TABLES, UNLOAD
 from segmentry.sources.deliveries import Layout
-from segmentry.sources.files import Files
+from segmentry.sources.files import Files, required
 from segmentry.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,9 @@ def read_lookup(spark: SparkSession, path: str, table: str, country_code: str) -
 
     Further columns are ignored, and a missing one is an error.
     """
-    rows = spark.read.csv(path, header=True, multiLine=True, escape='"').withColumns(
+    with required(table, path):
+        rows = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    rows = rows.withColumns(
         {
             "country_code": F.lit(country_code.upper()),
             "line_no": F.monotonically_increasing_id() + 1,
@@ -56,15 +58,15 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """
     depth = Files(spark).depth(folder)
     path = f"array_join(slice(split(unescaped, '/+'), {depth + 2}, 1000), '/') AS file_path"
+    with required("delivered files", folder):
+        text = spark.read.text(folder, recursiveFileLookup=True)
     lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True)
-        .selectExpr(
+        text.selectExpr(
             "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B')) AS unescaped",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
             "value AS line_text",
-        )
-        .selectExpr(path, "block", "serial", "line_text")
+        ).selectExpr(path, "block", "serial", "line_text")
     )
     block = ["file_path", "block"]
     up_to_here = Window.partitionBy("file_path").orderBy("block")

@@ -1,13 +1,30 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
+class MissingInputError(ValueError):
+    """A job needs a table or file that is not there."""
+
+
+@contextmanager
+def required(what: str, path: str) -> Iterator[None]:
+    """Around the opening of an input: if it is not there, say which one it is."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingInputError(f"no {what} at {path}") from error
+        raise
+
+
 class OwnFolder(NamedTuple):
     """A working folder of this run, and the way to remove it."""
 

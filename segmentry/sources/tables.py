@@ -12,7 +12,7 @@ from segmentry.functions.numeric import array_of
 from segmentry.operators.markets import Market, ProfileWindow, read_markets, windows_of
 from segmentry.schema import FEATURES, KINDS, TABLES, ddl
 from segmentry.session import empty_frame
-from segmentry.sources.files import Files
+from segmentry.sources.files import Files, required
 
 
 @dataclass
@@ -30,24 +30,23 @@ class Tables:
     def __post_init__(self):
         self._opened = dict(self.replacements)
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(ddl(TABLES[name])).parquet(self._path(name))
+            reader = self.spark.read.schema(ddl(TABLES[name]))
+            with required(name, self.path(name)):
+                self._opened[name] = reader.parquet(self.path(name))
         return self._opened[name]
 
     def optional(self, name: str) -> DataFrame:
         """A table that a new installation need not have yet; empty if it is not there."""
-        if name in self._opened or Files(self.spark).exists(self._path(name)):
+        if name in self._opened or Files(self.spark).exists(self.path(name)):
             return self[name]
         return empty_frame(self.spark, TABLES[name])
 
-    def size(self, name: str) -> int:
-        """The bytes in a table's files."""
-        return Files(self.spark).size(self._path(name))
-
     def with_profiles_of(self, market: str | None, end_date: date | str | None) -> "Tables":
         """The same tables with the profiles of one market, one end date or both, cut at the scan.
 
@@ -83,7 +82,7 @@ class Tables:
     def stream(self, name: str, max_bytes_per_batch: int) -> DataFrame:
         """The table as a stream of its files, in the order in which they arrived."""
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
-        path = self._path(name)
+        path = self.path(name)
         if not Files(self.spark).is_folder(path):
             # A stream's path must be a folder or a pattern, and a pattern can match a single file.
             path = f"{self.folder}/{{{name}}}.parquet"

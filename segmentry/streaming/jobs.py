@@ -112,7 +112,7 @@ def streaming_segment_sizes(
 ) -> DataFrame:
     """Keep exact segment sizes up to date while label rows are still being delivered."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/segment_sizes"
-    buckets = Buckets.of_table(spark, folder, tables.size("label_archive"))
+    buckets = Buckets.of_table(spark, folder, tables.path("label_archive"))
     keys = {**UNLOAD_FIELDS, "kind": "string", "segment_id": "bigint"}
     fields = {**keys, "n_rows": "bigint", "n_customers": "bigint", "size_pct": "double"}
     customers = DistinctCustomers(spark, folder, buckets, keys, "bigint")
@@ -138,7 +138,7 @@ def streaming_title_totals(
     A viewer counts under the segment that they had at the end of the unload, or else under none.
     """
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/title_totals"
-    buckets = Buckets.of_table(spark, folder, tables.size("title_streams"))
+    buckets = Buckets.of_table(spark, folder, tables.path("title_streams"))
     keys = {**UNLOAD_FIELDS, "segment_genre_id": "bigint", "gti": "string"}
     fields = {**keys, "seconds_viewed": "double", "customers_viewed": "bigint"}
     customers = DistinctCustomers(spark, folder, buckets, keys, "double")
@@ -167,7 +167,7 @@ def streaming_current_labels(
 ) -> DataFrame:
     """Keep one current label per customer by upserting label rows that arrive in any order."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/current_labels"
-    bucket = Buckets.of_table(spark, folder, tables.size("label_archive")).of("customer_id")
+    bucket = Buckets.of_table(spark, folder, tables.path("label_archive")).of("customer_id")
     layout = _CURRENT_LABEL_FIELDS | {"bucket": "int"}, ["country_code", "bucket"]
     labels = merge_stream(
         tables.stream("label_archive", max_bytes),

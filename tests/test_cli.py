@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from segmentry import cli
 from segmentry.catalog import JOBS
@@ -157,6 +156,6 @@ def test_files_are_judged_by_the_rules_of_a_delivery(spark, command, odd_dir, tm
 @pytest.mark.parametrize("option", ["--data-dir", "--viewer-profiles", "--genre-centroids"])
 def test_a_missing_path_is_an_error_before_anything_is_written(command, odd_dir, tmp_path, option):
     refresh = f"refresh -m XA -i 1 -e 20240331 --data-dir {odd_dir} --output-dir {tmp_path}/o"
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND.*nowhere"):
+    with pytest.raises(SystemExit, match="no .* at .*nowhere"):
         command(f"{refresh} {option} {tmp_path}/nowhere")
     assert not (tmp_path / "o").exists()
