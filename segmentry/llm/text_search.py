@@ -27,7 +27,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentry.llm.batches import MB, chunks, pack, run_starts, single_rows, unpack, values_in
+from segmentry.llm.batches import (
+    MB,
+    bounds_of,
+    chunks,
+    pack,
+    run_starts,
+    single_rows,
+    unpack,
+    values_in,
+)
 from segmentry.llm.staging import counter_totals, search_in_blocks, store
 from segmentry.llm.wand import Shard, TopDocuments
 from segmentry.llm.words import SPLIT_AT_PUNCTUATION, hash_words
@@ -52,12 +61,13 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _as_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
-    """Documents are numbered by length, which makes the maxima of their blocks tight."""
+    """Documents are numbered by their commonest term, then by length, so that blocks are alike."""
     hashes, lengths = unpack(docs["terms"], np.uint64)
-    by_length = np.argsort(lengths, kind="stable")
     occurrences, terms = pd.factorize(hashes, sort=True)
+    commonest = np.maximum.reduceat(np.bincount(occurrences)[occurrences], bounds_of(lengths)[:-1])
+    order = np.lexsort((lengths, commonest))
     occurrences <<= 16
-    occurrences |= np.repeat(np.argsort(by_length).astype(np.uint16), lengths)
+    occurrences |= np.repeat(np.argsort(order).astype(np.uint16), lengths)
     occurrences.sort()
     firsts = run_starts(occurrences)
     postings = occurrences[firsts]
@@ -65,8 +75,8 @@ def _as_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
         {
             "n_docs": [len(docs)],
             "n_words": [len(hashes)],
-            "doc_ids": pack(docs["doc_id"].to_numpy()[by_length]),
-            "doc_lengths": pack(lengths[by_length]),
+            "doc_ids": pack(docs["doc_id"].to_numpy()[order]),
+            "doc_lengths": pack(lengths[order]),
             "terms": pack(terms),
             "list_sizes": pack(np.bincount(postings >> 16).astype(np.int32)),
             "posting_docs": pack(postings.astype(np.uint16)),

@@ -4,7 +4,7 @@ Each query has a threshold: the score of its k-th best document so far, which on
 posting lists lead, and its long ones lag behind. The shard is walked block by block. A document is
 a *pivot* if the leading lists that are on it, together with the block maxima of all lagging lists,
 can reach the threshold. A query skips every block without a pivot, and never touches its long lists
-there. Otherwise they are advanced into the block, and the pivots get their full scores.
+there. Otherwise they are advanced into the block, whose documents then get their full scores.
 
 No bound is ever below a true score, so the result is that of scoring every document. Moving whole
 blocks instead of one cursor at a time keeps the work inside numpy.
@@ -17,8 +17,8 @@ from segmentry.llm.batches import bounds_of, ranges, run_starts, values_in
 
 # Scores are compared to this many decimals, so that the order of a sum cannot break a tie.
 SCORE_DECIMALS = 6
-BLOCK_DOCS = 128
-LAGGING_LISTS = 1024
+BLOCK_DOCS = 64
+LAGGING_LISTS = 512
 
 _SMALLEST_SCORE = 10.0**-SCORE_DECIMALS
 

@@ -14,7 +14,7 @@ from segmentry.llm.batches import unpack
 from segmentry.llm.proximity_graph import NO_NODE, beam_search, build_graph, robust_prune
 from segmentry.llm.text_search import TextIndex
 from segmentry.llm.vector_search import VectorIndex
-from segmentry.llm.wand import Shard, TopDocuments
+from segmentry.llm.wand import BLOCK_DOCS, Shard, TopDocuments
 from tests.compare import assert_same_rows, query
 from tests.llm.corpus import CLASHING, GIVEN, ODD_TEXTS, frame, prose
 
@@ -37,8 +37,8 @@ def test_shards_and_query_blocks_rank_like_one_index(spark, words_per_shard, wor
 
 
 def test_blocks_without_a_pivot_are_skipped():
-    texts = ["common " * 5 + "rare" * (n < 20) for n in range(2000)]
-    (docs,) = text_search._hashed([pa.record_batch({"doc_id": range(2000), "text": texts})])
+    texts = ["common " * 5 + "rare" * (n < 20) for n in range(16 * BLOCK_DOCS)]
+    (docs,) = text_search._hashed([pa.record_batch({"doc_id": range(len(texts)), "text": texts})])
     shard, top = Shard(text_search._as_shard(docs), 5.0, 1.2, 0.75), TopDocuments(1, 10)
     lists = shard.lists_of(unpack(docs["terms"], np.uint64)[0][4:6])
     assert shard.search(top, np.zeros(2, int), lists, np.array([0.1, 4.0])) == 1 < shard.n_blocks
