@@ -2,7 +2,8 @@
 
 import json
 import os
-from itertools import chain, islice, pairwise
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from segmentry.llm.batches import MB, bounds_of, unpack
+from segmentry.llm.batches import MB, bounds_of, pack, unpack
+from segmentry.llm.words import hash_spans
 
 # Token ids leave the operators as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-CHUNK_BYTES = 4 * MB
+CHUNK_BYTES = 2 * MB
 
-_MAX_CACHED_WORDS = 1_200_000
-_MAX_CACHED_LENGTH = 48
+_CACHE_SLOTS = 2**22
+_CACHE_BYTES = 24 * MB
 _WORDS_PER_CALL = 64
 
 # The normalizers and pre-tokenizers of byte-level BPE and of lower-case BPE with word ends.
@@ -72,8 +74,38 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(starts, bounds_of(sizes))
 
 
+class _WordCache:
+    """The packed ids of words, in flat arrays of a bounded size.
+
+    A hash only proposes an entry, whose word is then compared. Slots go to the words that come
+    first, which are the frequent ones, and a full cache forgets its later half.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros(_CACHE_SLOTS, np.int32)
+        # No word is empty, so the first entry stands for a free slot.
+        self._entries = pa.record_batch({"word": [""], "ids": [b""]})
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of distinct words; ``encode`` gives those that are not known yet."""
+        if self._entries.nbytes > _CACHE_BYTES:
+            self._entries = self._entries[: len(self._entries) // 2]
+            self._slots[self._slots >= len(self._entries)] = 0
+        data, sizes = unpack(words, np.uint8)
+        slots = hash_spans(data.tobytes(), bounds_of(sizes)[:-1], sizes) % _CACHE_SLOTS
+        proposed = self._entries.take(self._slots[slots])
+        is_new = pc.not_equal(proposed["word"], words)
+        new = pa.record_batch({"word": words.filter(is_new), "ids": encode(words.filter(is_new))})
+        slots = slots[is_new.to_numpy(zero_copy_only=False)]
+        is_free = self._slots[slots] == 0
+        entries = pa.concat_batches([self._entries, new.filter(is_free)])
+        self._entries, numbers = entries, np.arange(len(self._entries), len(entries))
+        self._slots[slots[is_free]] = numbers
+        return pc.replace_with_mask(proposed["ids"], is_new, new["ids"])
+
+
 class _WorkerTokenizer:
-    """The library's tokenizer, and a bounded memory of the ids that it gave to words."""
+    """The library's tokenizer, and a memory of the ids that it gave to words."""
 
     def __init__(self, definition: str, id_type: np.dtype):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -82,7 +114,7 @@ class _WorkerTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = id_type
-        self._known: dict[str, bytes] = {}
+        self._cache = _WordCache()
         # Either the last token of a word has a suffix, or the first has the byte-level space.
         self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
@@ -107,24 +139,16 @@ class _WorkerTokenizer:
             return self.encode(words)
         return ids, np.append(0, marks + 1) if self._suffix else np.append(marks, len(ids))
 
-    def encode_words(self, words: pa.Array) -> pa.BinaryArray:
-        """The packed ids of each word."""
-        if len(self._known) > _MAX_CACHED_WORDS:
-            # The words that came first are the frequent ones.
-            self._known = dict(islice(self._known.items(), _MAX_CACHED_WORDS // 2))
+    def _encode_new(self, words: pa.Array) -> pa.BinaryArray:
+        is_plain = pc.match_substring_regex(words, r"^ \pL+$").to_numpy(zero_copy_only=False)
         words = words.to_numpy(zero_copy_only=False)
-        codes = pa.array(list(map(self._known.get, words)), pa.binary())
-        missing = words[codes.is_null().to_numpy(zero_copy_only=False)]
-        plain, other, new = [], [], {}
-        for word in missing:
-            (plain if word[0] == " " and word[1:].isalpha() else other).append(word)
-        for group, encode in ((plain, self._encode_plain), (other, self.encode)):
-            ids, bounds = encode(group)
-            data, bounds = ids.tobytes(), (bounds * ids.itemsize).tolist()
-            new.update(zip(group, [data[start:end] for start, end in pairwise(bounds)]))
-        self._known.update(item for item in new.items() if len(item[0]) <= _MAX_CACHED_LENGTH)
-        found = pa.array(list(map(new.get, missing)), pa.binary())
-        return pc.replace_with_mask(codes, codes.is_null(), found)
+        both = self._encode_plain(words[is_plain].tolist()), self.encode(words[~is_plain].tolist())
+        packed = pa.concat_arrays([pack(ids, np.diff(bounds)) for ids, bounds in both])
+        return packed.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def encode_words(self, words: pa.Array) -> pa.BinaryArray:
+        """The packed ids of each of the distinct words."""
+        return self._cache.look_up(words.cast(pa.string()), self._encode_new)
 
 
 class Encoder:

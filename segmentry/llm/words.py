@@ -39,23 +39,28 @@ def extend(sequences: np.ndarray, items: np.ndarray) -> np.ndarray:
     return scramble(sequences * _GAMMA + items)
 
 
-def hash_words(texts: pa.Array, split: bytes = SPLIT_AT_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and the number of words in each text; none in a null."""
-    spaced = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
-    raw, n_bytes = unpack(spaced, np.uint8)
-    data = b" " + raw.tobytes().translate(split) + b" " * 8
-    edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != _SPACE)) + 1
-    starts, sizes = edges[::2], edges[1::2] - edges[::2]
-    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+def hash_spans(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each non-empty span, the sum over its parts of eight bytes, keyed by the bytes left."""
+    eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
 
     def hash_parts(at: np.ndarray, left: np.ndarray) -> np.ndarray:
         return extend(left.view(np.uint64), eight_bytes_at[at] & _FIRST_BYTES[np.minimum(left, 8)])
 
-    # A word's hash is the sum over its parts of eight bytes, each keyed by the bytes that are left.
     hashes = hash_parts(starts, sizes)
     long = np.flatnonzero(sizes > 8)
     n_more = (sizes[long] - 1) // 8
     owners, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
     parts = hash_parts(starts[owners] + skipped, sizes[owners] - skipped)
     hashes[long] += np.add.reduceat(parts, bounds_of(n_more)[:-1])
-    return hashes, np.diff(np.searchsorted(starts, bounds_of(n_bytes) + 1))
+    return hashes
+
+
+def hash_words(texts: pa.Array, split: bytes = SPLIT_AT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in order, and the number of words in each text; none in a null."""
+    spaced = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
+    raw, n_bytes = unpack(spaced, np.uint8)
+    data = b" " + raw.tobytes().translate(split)
+    edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != _SPACE)) + 1
+    starts, ends = edges[::2], edges[1::2]
+    n_words = np.diff(np.searchsorted(starts, bounds_of(n_bytes) + 1))
+    return hash_spans(data, starts, ends - starts), n_words

@@ -12,7 +12,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from segmentry.llm import jobs
+from segmentry.llm import jobs, tokens
 from segmentry.llm.huffman import BlockCode, code_lengths
 from segmentry.llm.token_files import read_tokens, write_tokens
 from segmentry.llm.tokens import Encoder, tokenizer_file
@@ -23,7 +23,10 @@ QUICKLY = settings(max_examples=100, deadline=None, database=None)
 
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
-def test_cached_words_give_the_ids_of_whole_texts(spark, name):
+@pytest.mark.parametrize("limits", [{}, {"_CACHE_SLOTS": 500, "_CACHE_BYTES": 2000}])
+def test_cached_words_give_the_ids_of_whole_texts(spark, monkeypatch, name, limits):
+    for limit, value in limits.items():
+        monkeypatch.setattr(tokens, limit, value)
     parts = [*"ab Z.,'s\n\t\r9é日ÀàİΣ#\x1c\x85\xa0  　  ́", "  ", "'ll", " the"]
     rng = np.random.default_rng(0)
     texts = [*ODD_TEXTS, *("".join(rng.choice(parts, rng.integers(25))) for _ in range(6000))]
