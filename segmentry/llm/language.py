@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from segmentry.functions.vectors import batch_udf
 from segmentry.llm.batches import pack
-from segmentry.llm.staging import id_list, literal_table, store
-from segmentry.operators.bounded import collect_parameters
+from segmentry.llm.staging import literal_table, store
+from segmentry.operators.bounded import collect_parameters, lookup
 from segmentry.operators.ranking import top_k
 
 UNDETERMINED = "und"
@@ -78,8 +78,13 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -30, 30, dtype=np.float64)))
 
 
-def fit_svm(rows: Sequence[np.ndarray], signs: np.ndarray, cost: float) -> np.ndarray:
-    """The weights of a linear SVM on unit rows, by dual coordinate descent on the hinge loss.
+def _sparse_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    (row,) = _features([text])
+    return np.flatnonzero(row), row[row > 0]
+
+
+def fit_svm(rows: Sequence[tuple], signs: np.ndarray, cost: float) -> np.ndarray:
+    """The weights of a linear SVM on sparse unit rows, by dual coordinate descent.
 
     Both classes carry the same total cost. There is no intercept, so no evidence means even odds.
     """
@@ -89,9 +94,10 @@ def fit_svm(rows: Sequence[np.ndarray], signs: np.ndarray, cost: float) -> np.nd
     for _ in range(50):
         before = duals.copy()
         for n in random.permutation(len(signs)):
-            dual = min(max(duals[n] + 1 - signs[n] * (rows[n] @ weights), 0), limits[n])
+            slots, values = rows[n]
+            dual = min(max(duals[n] + 1 - signs[n] * (values @ weights[slots]), 0), limits[n])
             if dual != duals[n]:
-                weights += np.float32((dual - duals[n]) * signs[n]) * rows[n]
+                weights[slots] += np.float32((dual - duals[n]) * signs[n]) * values
                 duals[n] = dual
         if np.abs(duals - before).max() < 0.02:
             break
@@ -110,9 +116,10 @@ def _train_machine(texts: list[bytes], signs: np.ndarray, cost: float) -> np.nda
         views += [text, *(b" ".join(words[at : at + n]) for at, n in zip(starts, _EXCERPT_WORDS))]
     place_in_class = np.where(signs > 0, np.cumsum(signs > 0), np.cumsum(signs < 0))
     held_out = np.repeat(place_in_class % 5 == 0, 1 + len(_EXCERPT_WORDS))
-    rows, signs = _features(views), np.repeat(signs, 1 + len(_EXCERPT_WORDS))
+    rows, signs = list(map(_sparse_features, views)), np.repeat(signs, 1 + len(_EXCERPT_WORDS))
     weights = fit_svm([rows[n] for n in np.flatnonzero(~held_out)], signs[~held_out], cost)
-    margins = (signs * (rows @ weights))[held_out | ~held_out.any()]
+    margins = signs * [values @ weights[slots] for slots, values in rows]
+    margins = margins[held_out] if held_out.any() else margins
     doubt, slopes = 1 / (len(margins) + 2), np.geomspace(0.5, 50, 60)
     chances = _sigmoid(np.outer(slopes, margins))
     likelihoods = ((1 - doubt) * np.log(chances) + doubt * np.log1p(-chances)).sum(axis=1)
@@ -174,17 +181,21 @@ class LanguageIdentifier:
             fields = [pa.array(names, pa.string()), scores]
             return pa.StructArray.from_arrays(fields, ["name", "score"])
 
-        verdict = F.col("score")
+        best = F.col("score")
         judged = docs.withColumn("score", predict("text", F.expr(_HAS_LETTER)))
-        return judged.withColumns({"lang_pred": verdict["name"], "score": verdict["score"]})
+        return judged.withColumns({"lang_pred": best["name"], "score": best["score"]})
 
 
 def _sample(docs: DataFrame, max_examples: int) -> DataFrame:
-    """``lang, draw, text`` of the distinct texts with the smallest hashes in each language."""
+    """``lang, draw, text`` of a few more distinct texts of each language than can be used.
+
+    A bar on the texts' hashes picks them where they lie, so no language meets in one task.
+    """
     labelled = docs.where(f"lang IS NOT NULL AND {_HAS_LETTER}")
     drawn = labelled.select("lang", F.xxhash64("lang", "text").alias("draw"), "text")
-    chosen = top_k(drawn.drop("text").distinct(), ["lang"], "draw", max_examples)
-    return store(drawn.join(id_list(chosen.select("draw")), "draw", "semi").distinct())
+    share = (1.25 * max_examples / F.approx_count_distinct("draw")).alias("share")
+    chosen = drawn.join(lookup(drawn.groupBy("lang").agg(share)), "lang")
+    return store(chosen.where(F.col("draw") / 2.0**64 + 0.5 < F.col("share")).distinct())
 
 
 def train_identifier(
