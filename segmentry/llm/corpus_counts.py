@@ -1,11 +1,14 @@
-"""Exact corpus-wide counts for the keys of every block of a corpus, in one round trip.
+"""Exact corpus-wide counts for the keys of every block of a corpus.
 
 A block sends each of its distinct 64-bit keys once, with its own count. The range of keys is cut
 into shards, which add up what they get and answer in the order asked, without the keys. So a key
 that is everywhere costs one entry per block, and no count table is ever broadcast or joined. The
-keys that one block has for one shard travel packed in one row, at about seven bytes each. That
-holds while a block has many more keys than there are shards, so raise the sizes of both with the
-square root of a very large corpus.
+keys that one block has for one shard travel packed in one row, at about seven bytes each.
+
+Rows stay that full only while a block has many more keys than there are shards, so nobody asks more
+than ``fan_out`` of them. Beyond that number, blocks ask *relays*. A relay merges the requests of
+some blocks for a wide range of keys, asks for the merged keys like a block, and passes the answers
+back. With the default sizes, one level of relays reaches 70 trillion keys, and no task grows.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,13 +16,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from segmentry.llm.batches import distinct, pack, run_starts, single_rows, unpack, values_in
 from segmentry.llm.staging import store
 
 KEYS_PER_SHARD = 2**20
+FAN_OUT = 2**13
 
 _COUNT_FIELDS = "small_counts binary, large_counts binary"
+_REQUEST_FIELDS = f"block long, shard long, key_heads binary, key_tails binary, {_COUNT_FIELDS}"
+_ANSWER_FIELDS = f"block long, shard long, n_counted long, {_COUNT_FIELDS}"
 _LARGE = 255
 
 
@@ -44,28 +51,79 @@ def answered_counts(answers: pa.Table) -> np.ndarray:
     return _counts_in(answers.sort_by("shard"))
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    heads, lengths = unpack(requests["key_heads"], "<u2")
-    tails = values_in(requests["key_tails"], "<u2").reshape(-1, 3)
-    _, places = distinct(np.column_stack([tails, heads]).view("<u8").ravel())
-    totals = np.bincount(places, _counts_in(requests))
-    n_counted = np.zeros(len(requests), np.int64)
-    n_counted[0] = np.count_nonzero(totals)
-    return pa.table(
+def _ask(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """One request for each shard that some of the ascending ``keys`` belong to."""
+    shards = ((keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
+    starts = run_starts(shards)
+    lengths = np.diff(starts, append=len(keys))
+    # The high bytes of sorted keys repeat, and on their own they compress to little.
+    quarters = keys.astype("<u8", copy=False).view("<u2").reshape(-1, 4)
+    return pa.record_batch(
         {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            "n_counted": n_counted,
-            **_packed_counts(totals[places], lengths),
+            "block": pa.repeat(block, len(starts)),
+            "shard": shards[starts],
+            "key_heads": pack(quarters[:, 3], lengths),
+            "key_tails": pack(quarters[:, :3], lengths),
+            **_packed_counts(counts, lengths),
         }
     )
 
 
+class _Requests:
+    """The requests to one shard or relay: their distinct ``keys``, and the ``sums`` of each."""
+
+    def __init__(self, rows: pa.Table):
+        heads, self._lengths = unpack(rows["key_heads"], "<u2")
+        tails = values_in(rows["key_tails"], "<u2").reshape(-1, 3)
+        asked = np.column_stack([tails, heads]).view("<u8").ravel()
+        positions, self._places = distinct(asked)
+        self._rows = rows
+        self.keys = asked[positions]
+        self.sums = np.bincount(self._places, _counts_in(rows))
+
+    def answers(self, totals: np.ndarray, n_counted: int) -> pa.Table:
+        """One answer for each request, from the corpus-wide ``totals`` of the keys."""
+        return pa.table(
+            {
+                "block": self._rows["block"],
+                "shard": self._rows["shard"],
+                "n_counted": np.pad([n_counted], (0, len(self._rows) - 1)),
+                **_packed_counts(totals[self._places], self._lengths),
+            }
+        )
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    requests = _Requests(rows)
+    return requests.answers(requests.sums, np.count_nonzero(requests.sums))
+
+
+def _pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    return _Requests(rows).answers(answered_counts(answers), answers["n_counted"].to_numpy().sum())
+
+
+def _answered(requests: DataFrame, n_ranges: int, n_shards: int, fan_out: int) -> DataFrame:
+    """The stored answers to ``requests`` whose keys were cut into ``n_ranges``."""
+    if n_ranges == n_shards:
+        return store(requests.groupBy("shard").applyInArrow(_add_up, _ANSWER_FIELDS))
+    n_relays, n_finer = -(-n_shards // n_ranges), min(n_shards, n_ranges * fan_out)
+
+    def pass_on(relay: tuple, rows: pa.Table) -> pa.Table:
+        merged = _Requests(rows)
+        return pa.Table.from_batches([_ask(relay[0], merged.keys, merged.sums, n_finer)])
+
+    own_relay = F.col("shard") * n_relays + F.pmod(F.xxhash64("block"), F.lit(n_relays))
+    relays = store(requests.withColumn("relay", own_relay)).groupBy("relay")
+    answers = _answered(relays.applyInArrow(pass_on, _REQUEST_FIELDS), n_finer, n_shards, fan_out)
+    return store(relays.cogroup(answers.groupBy("block")).applyInArrow(_pass_back, _ANSWER_FIELDS))
+
+
 def corpus_counts(
     blocks: DataFrame,
     own_counts: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
     n_keys: int,
     keys_per_shard: int = KEYS_PER_SHARD,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """The stored answers for every ``block``, to be read with :func:`answered_counts`.
 
@@ -73,27 +131,13 @@ def corpus_counts(
     in it, which may be 0. All blocks together have ``n_keys`` at most. The column ``n_counted``
     sums to the number of distinct keys with a count above 0.
     """
+    if fan_out < 2:
+        raise ValueError("the fan-out must be at least 2")
     n_shards = n_keys // keys_per_shard + 1
+    n_ranges = min(n_shards, fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in single_rows(batches):
-            keys, counts = own_counts(block)
-            shards = ((keys >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
-            starts = run_starts(shards)
-            lengths = np.diff(starts, append=len(keys))
-            # The high bytes of sorted keys repeat, and on their own they compress to little.
-            quarters = keys.astype("<u8", copy=False).view("<u2").reshape(-1, 4)
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(block["block"][0], len(starts)),
-                    "shard": shards[starts],
-                    "key_heads": pack(quarters[:, 3], lengths),
-                    "key_tails": pack(quarters[:, :3], lengths),
-                    **_packed_counts(counts, lengths),
-                }
-            )
-
-    address = "block long, shard long"
-    keys = "key_heads binary, key_tails binary"
-    requests = blocks.mapInArrow(ask, f"{address}, {keys}, {_COUNT_FIELDS}").groupBy("shard")
-    return store(requests.applyInArrow(_answer, f"{address}, n_counted long, {_COUNT_FIELDS}"))
+            yield _ask(block["block"][0], *own_counts(block), n_ranges)
+
+    return _answered(blocks.mapInArrow(ask, _REQUEST_FIELDS), n_ranges, n_shards, fan_out)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from segmentry.functions.vectors import as_lists
 from segmentry.llm.automaton import BackoffAutomaton, Grams
 from segmentry.llm.batches import MB, bounds_of, chunks, distinct, pack, ranges, values_in
-from segmentry.llm.corpus_counts import KEYS_PER_SHARD, answered_counts, corpus_counts
+from segmentry.llm.corpus_counts import FAN_OUT, KEYS_PER_SHARD, answered_counts, corpus_counts
 from segmentry.llm.staging import store
 from segmentry.llm.words import extend, hash_words
 
@@ -132,13 +132,15 @@ def score_texts(
     prior: float = 16.0,
     block_bytes: int = 5 * MB,
     keys_per_shard: int = KEYS_PER_SHARD,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from the rows where ``trains`` holds, and score all rows.
 
     Gives ``doc_id``, ``trains``, ``n_tokens``, those seen in training as ``n_known``, all
     ``train_tokens``, and the text's log10 probability under the add-one unigram model as
     ``base_score`` and under the automaton as ``score``. The sizes of blocks and shards bound the
-    memory of a task and change no result. The orders are counted in turn to bound the disk.
+    memory of a task, and ``fan_out`` the rows that it sends; none of them changes a result. The
+    orders are counted in turn to bound the disk.
     """
     if order < 1 or prior <= 0:
         raise ValueError("the order must be at least 1 and the prior above 0")
@@ -156,7 +158,7 @@ def score_texts(
     n_all, n_training = (n or 0 for n in blocks.agg(F.sum("n_all"), F.sum("n_training")).first())
 
     def answers_of(n: int) -> DataFrame:
-        answers = corpus_counts(blocks, partial(_own_counts, n), n_all, keys_per_shard)
+        answers = corpus_counts(blocks, partial(_own_counts, n), n_all, keys_per_shard, fan_out)
         return answers.withColumn("order", F.lit(n))
 
     answers = answers_of(1)

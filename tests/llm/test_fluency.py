@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from segmentry.llm import jobs
 from segmentry.llm.automaton import BackoffAutomaton, Grams
+from segmentry.llm.corpus_counts import FAN_OUT
 from segmentry.llm.fluency import score_texts
 from tests.llm.corpus import GIVEN, ODD_TEXTS, frame, given_documents, prose, words
 
@@ -45,11 +46,12 @@ def formula_scores(texts: list[str | None], trains: list[bool], order: int) -> l
     ]
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_many_blocks_and_shards_give_the_scores_of_one_model(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(1, FAN_OUT), (3, FAN_OUT), (4, FAN_OUT), (3, 4)])
+def test_many_blocks_and_shards_give_the_scores_of_one_model(spark, order, fan_out):
     texts = [*ODD_TEXTS, *ODD_TEXTS[:-1], *(prose(n, n, 40) for n in range(90)), "hot " * 900]
     docs, trains = frame(spark, list(enumerate(texts))), F.col("doc_id") % 3 > 0
-    found = score_texts(docs, trains, order, block_bytes=3000, keys_per_shard=2000).collect()
+    sizes = {"block_bytes": 3000, "keys_per_shard": 2000, "fan_out": fan_out}
+    found = score_texts(docs, trains, order, **sizes).collect()
     expected = formula_scores(texts, [n % 3 > 0 for n in range(len(texts))], order)
     assert [row[2:] for row in sorted(found)] == expected
 
