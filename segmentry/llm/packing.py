@@ -69,8 +69,25 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> list[np.ndarray]:
     return done
 
 
+class _RepeatCounter:
+    """Numbers the equal rows of a task, so that they can go to different pools.
+
+    Only equal rows can swap their numbers. A task that is run again thus sends every pool the same
+    pieces, in whatever order its rows arrive. It remembers eight bytes for each row.
+    """
+
+    def __init__(self):
+        self._seen = np.zeros(0, np.int64)
+
+    def number(self, hashes: np.ndarray) -> np.ndarray:
+        """How many rows with the same hash came before each of these."""
+        earlier = self._seen.searchsorted(hashes, "right") - self._seen.searchsorted(hashes)
+        self._seen = np.sort(np.append(self._seen, hashes), kind="stable")
+        return earlier + pd.Series(hashes).groupby(hashes).cumcount().to_numpy()
+
+
 def _pack_pool(pool: int, pieces: pa.Table, capacity: int, id_type: np.dtype) -> pa.Table:
-    pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
+    pieces = pieces.sort_by([(by, "ascending") for by in ("doc_id", "start", "doc_tokens", "ids")])
     sizes = pieces["length"].to_numpy()
     whole, partial = np.flatnonzero(sizes == capacity), np.flatnonzero(sizes < capacity)
     windows = [*whole[:, None], *(partial[own] for own in fill_windows(sizes[partial], capacity))]
@@ -95,7 +112,7 @@ def pack_documents(
 
     A piece is the ``length`` ``ids`` that follow the first ``start`` of its document's
     ``doc_tokens``. It lies at ``offset`` in the sequence ``sequence_id``. Sequence ids are not
-    consecutive. With distinct document ids, the result does not depend on the partitions.
+    consecutive. Without repeated rows, the result does not depend on the partitions.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     n_rows, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -103,21 +120,21 @@ def pack_documents(
     id_type = encoder.id_type
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeats = _RepeatCounter()
         for chunk in chunks(batches, "text", CHUNK_BYTES):
             ids, n_tokens = encoder.encode(chunk["text"])
             n_pieces = -(-n_tokens // capacity)
             rows = np.repeat(np.arange(len(chunk)), n_pieces)
             starts = capacity * ranges(0, n_pieces)
             lengths = np.minimum(n_tokens[rows] - starts, capacity)
-            # Counting the repeats of an id sends them to different pools.
-            doc_ids = pd.Series(chunk["doc_id"].fill_null(0).to_numpy())
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].take(rows),
                     "start": starts,
                     "length": lengths,
                     "doc_tokens": n_tokens[rows],
-                    "repeat": doc_ids.groupby(doc_ids).cumcount().to_numpy()[rows],
+                    "row_hash": chunk["row_hash"].take(rows),
+                    "repeat": repeats.number(chunk["row_hash"].to_numpy())[rows],
                     "ids": pack(ids, lengths),
                 }
             )
@@ -126,8 +143,9 @@ def pack_documents(
         return _pack_pool(key[0].as_py(), pieces, capacity, id_type)
 
     return (
-        texts.mapInArrow(cut, f"{_PIECE_FIELDS}, repeat long, ids binary")
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "repeat"), F.lit(n_pools)))
+        texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+        .mapInArrow(cut, f"{_PIECE_FIELDS}, row_hash long, repeat long, ids binary")
+        .withColumn("pool", F.pmod(F.xxhash64("row_hash", "start", "repeat"), F.lit(n_pools)))
         .groupBy("pool")
         .applyInArrow(pack_pool, f"{_PIECE_FIELDS}, sequence_id long, offset long, ids binary")
     )

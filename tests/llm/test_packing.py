@@ -73,6 +73,16 @@ def test_pieces_do_not_depend_on_order_or_partitions(spark, encoder):
     assert first == second
 
 
+def test_a_retried_task_may_meet_repeated_ids_in_another_order(spark, encoder, monkeypatch):
+    monkeypatch.setattr(packing, "CHUNK_BYTES", 4000)
+    docs = frame(spark, [(n % 3 or None, prose(n % 7 * 30, n % 4), str(n)) for n in range(300)], 1)
+    first, second = (
+        Counter(packing.pack_documents(docs.sortWithinPartitions(by), encoder, 256, 40).collect())
+        for by in ("text", "lang")
+    )
+    assert first == second
+
+
 def test_no_documents_give_no_pieces(spark, encoder):
     assert packing.pack_documents(frame(spark, []), encoder).collect() == []
 
