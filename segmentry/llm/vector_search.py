@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -41,6 +42,11 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.select(F.col(id_column).cast("long"), vectors).dropna().where(_IS_USABLE)
 
 
+def _most_repeats(ids: np.ndarray) -> int:
+    """So many times ``k`` of these rows are sure to hold ``k`` different ids."""
+    return int(np.unique_counts(ids).counts.max())
+
+
 def _navigable(vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A map to single precision that is centred on ``vectors`` and scaled to their usual spread."""
     centre = np.median(vectors, axis=0)
@@ -76,9 +82,11 @@ class _Shard:
         self._edges = values_in(row["edges"], np.int32).reshape(len(self._n_ids), -1)
         self._to_points = _navigable(self.vectors)
         self._points = self._to_points(self.vectors)
+        self._nodes_per_id = _most_repeats(self._ids)
 
-    def near_nodes(self, queries: np.ndarray, n_nodes: int, width: int | None) -> np.ndarray:
-        """Each query's nearest nodes by a beam of that width, or without one among all nodes."""
+    def near_nodes(self, queries: np.ndarray, k: int, width: int | None) -> np.ndarray:
+        """Each query's nearest nodes, enough for ``k`` ids: by a beam, or without one among all."""
+        n_nodes = min(k * self._nodes_per_id, len(self.vectors))
         if width is None:
             squares = [np.square(self.vectors - query).sum(axis=1) for query in queries]
             first_ids = self._ids[bounds_of(self._n_ids)[:-1]]
@@ -98,7 +106,8 @@ class _Shard:
         cells = np.repeat(np.arange(nodes.size), n_ids)
         askers, distances = cells // nodes.shape[1], distances.ravel()[cells]
         order = np.lexsort((ids, distances, askers))
-        kept = order[ranges(0, np.bincount(askers)) < k]
+        order = order[~pd.MultiIndex.from_arrays([askers[order], ids[order]]).duplicated()]
+        kept = order[ranges(0, np.bincount(askers[order])) < k]
         hits = [query_ids[askers[kept]], ids[kept], distances[kept]]
         return pa.record_batch(hits, list(_HIT_FIELDS))
 
@@ -158,9 +167,9 @@ class VectorIndex:
 
             hits = self.shards.mapInArrow(search_shards, ddl(_HIT_FIELDS))
             hits = hits.where("query_id <> vec_id") if skip_own_id else hits
-            # Repeats of a hit share a dense rank, so they cannot push others out.
-            place = "dense_rank() OVER (PARTITION BY query_id ORDER BY score, vec_id)"
-            leading = hits.withColumn("place", F.expr(place)).where(F.col("place") <= k)
+            n_leading = k * _most_repeats(block["query_id"].to_numpy())
+            place = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)"
+            leading = hits.withColumn("place", F.expr(place)).where(F.col("place") <= n_leading)
             once = leading.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
             return top_k(once, ["query_id"], "score, vec_id", k)
 

@@ -117,6 +117,15 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert VectorIndex.build(nothing).search(queries).collect() == []
 
 
+@pytest.mark.parametrize("beam_width", [2, None])
+def test_repeated_ids_push_no_other_neighbour_out(spark, beam_width):
+    rows = [(1, [1.0, n / 8]) for n in range(5)] + [(n, [1.0, float(n)]) for n in range(2, 6)]
+    queries = vector_frame(spark, [(0, [1.0, -n / 8]) for n in range(3)])
+    index = VectorIndex.build(vector_frame(spark, rows))
+    found = index.search(every_hundredth(queries, "vec_id"), 3, beam_width)
+    assert sorted(found.collect()) == [(0, 1, 1, 0.0), (0, 2, 2, 2.0), (0, 3, 3, 3.0)]
+
+
 def test_the_vector_job_finds_nine_in_ten_of_the_true_neighbours(spark):
     table = pq.read_table(f"{GIVEN}/embeddings.parquet").sort_by("vec_id")
     vectors = np.array(table["embedding"].to_pylist())
