@@ -9,6 +9,7 @@ from segmentry.workspace import materialize
 
 MAX_ROWS = 100_000
 MAX_BYTES = 32 * 1024**2
+MAX_FILTER_KEYS = 2**20
 MAX_MODEL_ROWS = 2**20
 MAX_MODEL_BYTES = 512 * 1024**2
 
@@ -83,3 +84,15 @@ def lookup(frame: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
     """
     settled = settle(frame, max_rows)
     return F.broadcast(settled) if settled.isLocal() else settled
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_FILTER_KEYS) -> DataFrame:
+    """``rows`` where they lie, without those that match none of ``keys``, if these prove few.
+
+    This only spares a later join or aggregate its shuffle: with more keys, all rows are left to it.
+    """
+    table = _collect_if_small(keys.distinct(), max_keys, MAX_BYTES)
+    if table is None:
+        return rows
+    few = F.broadcast(keys.sparkSession.createDataFrame(table, keys.schema))
+    return rows.join(few, keys.columns, "left_semi")

@@ -131,10 +131,3 @@ class BatchLog:
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
         return self._all_batches().read([() if batch_id is None else (batch_id,)]).drop("batch_id")
-
-    def before(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches stored in the partitions that ``batch`` has rows in."""
-        if batch_id == 0:
-            return empty_frame(self.spark, self.fields)
-        chosen = f"batch_id < {batch_id:d} AND {touched_by(batch, self.partition_by)}"
-        return self._all_batches().read().where(chosen).drop("batch_id")

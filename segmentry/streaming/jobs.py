@@ -5,6 +5,7 @@ stops and returns its stored table. Give it the same ``output_dir`` again to res
 rows, the borders of batches and restarts never change the result.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,9 @@ from segmentry.operators.wordpieces import PieceEncoder
 from segmentry.schema import UNLOAD, UNLOAD_FIELDS
 from segmentry.sources import deliveries
 from segmentry.sources.buckets import Buckets
-from segmentry.sources.partitioned import BatchLog, PartitionedTable
+from segmentry.sources.partitioned import PartitionedTable
 from segmentry.sources.tables import Tables
-from segmentry.streaming.state import DistinctCustomers, drain, merge_stream
+from segmentry.streaming.state import DistinctCustomers, KeyedLog, drain, merge_stream
 from segmentry.workspace import output_folder
 
 BATCH_BYTES = 128 * 1024**3
@@ -59,15 +60,21 @@ def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*totals)
 
 
-def _new_requests(batch: DataFrame, log: BatchLog, batch_id: int) -> DataFrame:
-    """The requests that no earlier batch logged.
+def _answer_once(
+    batch: DataFrame, batch_id: int, log: KeyedLog, answer: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Log and return the ``answer`` to the requests that no earlier batch logged.
 
     A repeat is an exact copy, time of receipt included, so only that week's log can hold it.
     """
     dated = batch.selectExpr("*", f"trunc({utc_date('received_at')}, 'week') AS received_week")
     requests = distinct_requests(dated, ["sent_at", "received_at", "received_week"])
-    logged = log.before(dated, batch_id).select("request_id").distinct()
-    return requests.join(logged, "request_id", "left_anti")
+
+    def new_answers(logged: DataFrame) -> DataFrame:
+        answered = logged.select("request_id").distinct()
+        return answer(requests.join(answered, "request_id", "left_anti"))
+
+    return log.extend(dated.select("received_week", "request_id"), batch_id, new_answers)
 
 
 def streaming_unload_ingest(
@@ -185,14 +192,13 @@ def streaming_request_embeddings(
     """Answer every encoder request exactly once, with vectors or with the reason for rejection."""
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/request_stream"
     encoder = PieceEncoder(tables["encoder_pieces"])
-    answers = BatchLog(spark, f"{folder}/table", _ANSWER_FIELDS, ["received_week"])
+    answers = KeyedLog(spark, f"{folder}/table", _ANSWER_FIELDS, ["received_week"])
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        requests = _new_requests(batch, answers, batch_id)
-        records = read_records(requests, ["received_at", "received_week"])
-        answers.append(encoder.encode(records), batch_id)
+    def encode(requests: DataFrame) -> DataFrame:
+        return encoder.encode(read_records(requests, ["received_at", "received_week"]))
 
-    drain(tables.stream("text_requests", max_bytes), answer, folder)
+    handle = partial(_answer_once, log=answers, answer=encode)
+    drain(tables.stream("text_requests", max_bytes), handle, folder)
     return answers.read().drop("received_week")
 
 
@@ -206,7 +212,7 @@ def streaming_daily_concept_counts(
     tables, folder = Tables(spark, data_dir), f"{output_folder(spark, output_dir)}/concept_counts"
     encoder = PieceEncoder(tables["encoder_pieces"])
     concepts = settle(as_corpus(tables["concept_pitches"], "concept_id", encoder))
-    counted = BatchLog(spark, f"{folder}/records", _SORTED_RECORD_FIELDS, ["received_week"])
+    counted = KeyedLog(spark, f"{folder}/records", _SORTED_RECORD_FIELDS, ["received_week"])
     keys = {"month": "date", "day": "date", "concept_id": "bigint"}
     fields = {**keys, "n_records": "bigint", "n_late": "bigint"}
     timing = {
@@ -214,12 +220,13 @@ def streaming_daily_concept_counts(
         "is_late": F.expr(f"unix_micros(received_at) - unix_micros(sent_at) > {MICROS_PER_DAY}"),
     }
 
+    def sort_records(requests: DataFrame) -> DataFrame:
+        records = read_records(requests.withColumns(timing), [*timing, "received_week"])
+        return with_concepts(records.where("status = 'ok'"), concepts, encoder)
+
     def changes_of(batch: DataFrame, batch_id: int) -> DataFrame:
-        requests = _new_requests(batch, counted, batch_id).withColumns(timing)
-        records = read_records(requests, [*timing, "received_week"]).where("status = 'ok'")
-        counted.append(with_concepts(records, concepts, encoder), batch_id)
         return (
-            counted.read(batch_id)
+            _answer_once(batch, batch_id, counted, sort_records)
             .where("concept_id IS NOT NULL")
             .groupBy(F.trunc("day", "month").alias("month"), "day", "concept_id")
             .agg(F.count("*").alias("n_records"), F.count_if("is_late").alias("n_late"))

@@ -6,18 +6,20 @@ batch opens only the buckets that it has rows for, a finished unload costs nothi
 partial aggregation and adaptive execution.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentry.operators.bounded import narrowed_to
 from segmentry.schema import UNLOAD, ddl
+from segmentry.session import empty_frame
 from segmentry.sources.buckets import Buckets
 from segmentry.sources.files import Files
-from segmentry.sources.partitioned import BatchLog, PartitionedTable, partitions_of
+from segmentry.sources.partitioned import PartitionedTable, partitions_of
 
 
-def drain(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str) -> None:
+def drain(stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: str) -> None:
     """Pass everything that has arrived since the last run to ``handle``, batch by batch."""
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{folder}/checkpoint").awaitTermination()
@@ -83,6 +85,41 @@ def merge_stream(
     return table.read()
 
 
+class KeyedLog:
+    """An append-only table in which a batch looks up what earlier ones stored for its keys.
+
+    Each partition has a folder for each of its batches, so a batch lists no partition but its own.
+    A replayed batch has the same rows as before, and replaces the folders of its first attempt.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, fields: Mapping[str, str], partition_by: Sequence[str]
+    ):
+        self._partition_by = partition_by
+        layout = {**fields, "batch_id": "bigint"}, [*partition_by, "batch_id"]
+        self._table = PartitionedTable(spark, path, *layout)
+
+    def extend(
+        self, keys: DataFrame, batch_id: int, rows_after: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Store the rows of one batch, and return them as stored.
+
+        ``keys`` has the batch's keys and the partition of each. ``rows_after`` makes the rows, for
+        the same partitions, from earlier ones that include all those with these keys.
+        """
+        touched, earlier = [()], empty_frame(self._table.spark, self._table.fields)
+        if batch_id > 0:
+            touched = partitions_of(keys, self._partition_by)
+            stored = self._table.read(touched).where(F.col("batch_id") < batch_id)
+            earlier = narrowed_to(stored, keys.drop(*self._partition_by))
+        self._table.replace_partitions(rows_after(earlier).withColumn("batch_id", F.lit(batch_id)))
+        return self._table.read(touched).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._table.read().drop("batch_id")
+
+
 class DistinctCustomers:
     """Remembers which customers each group has had, so that a batch counts only new ones."""
 
@@ -97,20 +134,23 @@ class DistinctCustomers:
         self._keys, self._bucket = list(keys), buckets.of("customer_id")
         fields = {"customer_id": "bigint", "amount": amount_type, "is_new": "boolean"}
         fields = {**keys, **fields, "bucket": "int"}
-        self._log = BatchLog(spark, f"{folder}/customers", fields, [*UNLOAD, "bucket"])
+        self._log = KeyedLog(spark, f"{folder}/customers", fields, [*UNLOAD, "bucket"])
 
     def add(self, rows: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         """Per group of the ``rows`` of a ``batch``: their summed ``amount``, and new customers."""
         member = [*self._keys, "customer_id"]
-        known = self._log.before(batch.select(*UNLOAD, self._bucket), batch_id).where("is_new")
-        marked = rows.selectExpr(*member, "amount", "true AS is_current").union(
-            known.selectExpr(*member, "NULL", "false")
-        )
-        arrivals = marked.groupBy(*member).agg(
-            F.sum("amount").alias("amount"),
-            F.expr("bool_and(is_current) AND customer_id IS NOT NULL AS is_new"),
-            F.bool_or("is_current").alias("is_current"),
-        )
-        self._log.append(arrivals.where("is_current").select("*", self._bucket), batch_id)
-        groups = self._log.read(batch_id).groupBy(*self._keys)
+
+        def arrivals(earlier: DataFrame) -> DataFrame:
+            marked = rows.selectExpr(*member, "amount", "true AS is_current").union(
+                earlier.where("is_new").selectExpr(*member, "NULL", "false")
+            )
+            members = marked.groupBy(*member).agg(
+                F.sum("amount").alias("amount"),
+                F.expr("bool_and(is_current) AND customer_id IS NOT NULL AS is_new"),
+                F.bool_or("is_current").alias("is_current"),
+            )
+            return members.where("is_current").select("*", self._bucket)
+
+        customers = batch.select(*UNLOAD, self._bucket, "customer_id")
+        groups = self._log.extend(customers, batch_id, arrivals).groupBy(*self._keys)
         return groups.agg(F.sum("amount").alias("amount"), F.count_if("is_new").alias("n_new"))

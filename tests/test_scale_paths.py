@@ -144,3 +144,9 @@ def test_overlaps_stay_exact_when_hits_and_accounts_span_many_tiles(shuffling, o
 @pytest.mark.parametrize("job", ["top_titles_by_segment", "quarterly_refresh"])
 def test_viewing_is_scanned_twice(spark, run, job, tables):
     assert len(plans.scans(plans.executed(spark, f"{job} on {tables}"), "title_streams")) == 2
+
+
+@pytest.mark.parametrize("max_keys, n_left", [(3, 3), (2, 100)])
+def test_rows_are_narrowed_only_by_keys_that_prove_few(spark, max_keys, n_left):
+    keys = spark.range(30).selectExpr("id % 3 AS id")
+    assert bounded.narrowed_to(spark.range(100), keys, max_keys).count() == n_left

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from segmentry.catalog import JOBS
 from segmentry.schema import UNLOAD
 from segmentry.sources.partitioned import PartitionedTable
-from segmentry.streaming.state import merge_stream
+from segmentry.streaming.state import KeyedLog, merge_stream
 from tests import plans, samples
 from tests.compare import assert_same_rows, stated
 
@@ -103,8 +103,29 @@ def test_a_crash_halfway_through_replacing_the_table_is_repaired(spark, tmp_path
     assert run(PartitionedTable) == {"a": 11, "b": 22}
 
 
-def buckets_with_new_files(folder: Path, before: set[Path]) -> set[Path]:
-    return {path.parent for path in set(folder.rglob("bucket=*/*.parquet")) - before}
+def test_a_log_shows_a_batch_only_its_own_keys_and_a_replay_replaces_it(spark, tmp_path):
+    log, shown = KeyedLog(spark, f"{tmp_path}/log", {"key": "bigint", "part": "int"}, ["part"]), []
+
+    def add(start: int, end: int, batch_id: int) -> list[int]:
+        keys = spark.range(start, end).selectExpr("id AS key", "int(id div 10) AS part")
+
+        def unseen(earlier):
+            shown.append(sorted(row.key for row in earlier.collect()))
+            assert all(re.search("/part=[23]/", path) for path in earlier.inputFiles())
+            return keys.join(earlier, "key", "left_anti")
+
+        return sorted(row.key for row in log.extend(keys, batch_id, unseen).collect())
+
+    assert add(0, 25, 0) == list(range(25))
+    assert add(23, 32, 1) == add(23, 32, 1) == list(range(25, 32))
+    assert add(24, 26, 2) == add(0, 0, 3) == []
+    assert shown == [[], [23, 24], [23, 24], [24, 25], []]
+    assert sorted(row.key for row in log.read().collect()) == list(range(32))
+
+
+def bucket_files(folder: Path) -> set[tuple[Path, Path]]:
+    buckets = folder.rglob("bucket=*")
+    return {(bucket, path) for bucket in buckets for path in bucket.rglob("*.parquet")}
 
 
 @pytest.mark.parametrize(
@@ -123,17 +144,17 @@ def test_a_batch_of_one_row_opens_only_its_own_bucket(spark, tmp_path, job, n_ta
     source.mkdir()
     pq.write_table(samples.table(name, rows[:-1]), source / "0.parquet")
     JOBS[job](spark, data_dir, str(output))
-    before = set(output.rglob("bucket=*/*.parquet"))
-    assert len({path.parent.name for path in before}) == 8
+    before = bucket_files(output)
+    assert len({bucket.name for bucket, _ in before}) == 8
 
     pq.write_table(samples.table(name, rows[-1:]), source / "1.parquet")
     with plans.recorded(spark) as executed:
         result = JOBS[job](spark, data_dir, str(output))
-    assert len(buckets_with_new_files(output, before)) == n_tables
-    earlier_customers = plans.scans(executed, "/customers]")
+    assert len({bucket for bucket, _ in bucket_files(output) - before}) == n_tables
+    earlier_customers = plans.scans(executed, "/customers")
     earlier_rows = plans.scans(executed, "/table")
     assert earlier_customers or earlier_rows
-    assert all(re.search(r"bucket#\d+ = \d", s["PartitionFilters"]) for s in earlier_customers)
+    assert all(re.search(r"\(1 paths\).*/bucket=\d]", s["Location"]) for s in earlier_customers)
     assert all("(1 paths)" in s["Location"] and "/table/" in s["Location"] for s in earlier_rows)
     for scan in plans.scans(executed, "label_archive.parquet]"):
         assert "EqualTo(country_code,XA), LessThanOrEqual(profile_end" in scan["PushedFilters"]
