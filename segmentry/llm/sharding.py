@@ -5,8 +5,8 @@ slots to shards so that their bytes are near equal. Rebalancing edits the map, a
 of reassigned slots change their shard.
 
 Odd rows: a record's size is the UTF-8 bytes of its text, none for a null, plus 1. Every row is
-kept. Rows with equal keys, null included, share a slot, so choose a key without large groups;
-equal texts under different keys are spread like any others. Columns named ``shard``,
+kept. Rows with equal keys, null included, share a slot, so a very frequent key makes its shard
+larger; equal texts under different keys are spread like any others. Columns named ``shard``,
 ``virtual_slot`` or ``position`` are replaced. No records give a valid map and empty shards.
 """
 
@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from segmentry.llm.batches import bounds_of, run_starts
 from segmentry.llm.staging import counter_totals
 from segmentry.sources.files import Files
 
 N_SLOTS = 8192
 MAX_SLOTS = 2**20
+MAX_FILES = 100_000
 
 
 @dataclass(frozen=True)
@@ -101,8 +103,7 @@ def update_map(
 ) -> SlotMap:
     """Weigh the slots, edit the latest map in ``folder`` to fit, and store it as the next version.
 
-    The first version fixes ``key`` and ``n_slots``. A slot is written by one task, so give a
-    corpus at least one slot for each gigabyte that it will grow to.
+    The first version fixes ``key`` and ``n_slots``, which should be many times ``n_shards``.
     """
     latest = load_map(records.sparkSession, folder) or SlotMap(0, key, 0, [-1] * n_slots, [])
     if not 0 < n_shards <= len(latest.shards) <= MAX_SLOTS:
@@ -116,12 +117,18 @@ def update_map(
     return edited
 
 
+def _look_up(rows: DataFrame, place: str, **columns: np.ndarray) -> DataFrame:
+    """Add the entries of some bounded arrays at each row's ``place``."""
+    entries = pa.table(columns)
+    entries = entries.append_column(place, pa.array(np.arange(len(entries), dtype=np.int32)))
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(entries)), place)
+
+
 def _beside_slots(records: DataFrame, slot_map: SlotMap, **columns: np.ndarray) -> DataFrame:
     """Each ``record`` as a struct, with its ``virtual_slot`` and that slot's ``columns``."""
-    slots = pa.table({"virtual_slot": np.arange(len(slot_map.shards), dtype=np.int32), **columns})
     bare = records.drop("shard", "virtual_slot", "position")
     slotted = bare.select(F.struct("*").alias("record"), slot_map.slot().alias("virtual_slot"))
-    return slotted.join(F.broadcast(records.sparkSession.createDataFrame(slots)), "virtual_slot")
+    return _look_up(slotted, "virtual_slot", **columns)
 
 
 def moved_records(records: DataFrame, old: SlotMap, new: SlotMap) -> DataFrame:
@@ -131,32 +138,51 @@ def moved_records(records: DataFrame, old: SlotMap, new: SlotMap) -> DataFrame:
     return placed.where("moved").select("record.*", "virtual_slot", "shard")
 
 
+def _plan_files(
+    shards: np.ndarray, sizes: np.ndarray, n_rows: np.ndarray, file_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each part of a slot: its file, and the rows that its shard has before that file."""
+    files, rows_before, n_files = np.zeros_like(shards), np.zeros_like(n_rows), 0
+    by_shard = np.argsort(shards, kind="stable")
+    for own in np.split(by_shard, run_starts(shards[by_shard])[1:]):
+        runs = bounds_of(sizes[own])[:-1] // file_bytes
+        _, firsts, numbers = np.unique(runs, return_index=True, return_inverse=True)
+        files[own] = n_files + numbers
+        rows_before[own] = bounds_of(n_rows[own])[firsts][numbers]
+        n_files += len(firsts)
+    return files, rows_before
+
+
 def write_shards(
     records: DataFrame, slot_map: SlotMap, path: str, file_bytes: int = 64 * 1024**2
 ) -> DataFrame:
     """Write one Parquet folder per ``shard`` under a new ``path``, and return the written records.
 
-    Each gets its ``virtual_slot`` and its ``position`` in the shard, from 0 without gaps, by slot,
-    key and text. A file is a run of slots of about ``file_bytes`` and has a task of its own, so a
-    shard of any size is written and numbered in parallel, in one shuffle.
+    A slot above ``file_bytes`` is cut into parts by ``doc_id``. A file is a run of slots or parts
+    of about that size, or larger if there would be over ``MAX_FILES``, and has a task of its own.
+    So shards and slots of any size are written in parallel, in one shuffle.
+
+    Each record gets its ``virtual_slot`` and its ``position`` in the shard, from 0 without gaps, by
+    slot, part, key and text.
     """
-    shards, sizes = np.array(slot_map.shards, np.int32), np.array(slot_map.slot_bytes)
-    n_rows = counter_totals(records.select(slot_map.slot(), F.lit(1)), len(shards))
-    files, rows_before, n_files = np.zeros_like(shards), np.zeros_like(n_rows), 0
-    for shard in np.unique(shards):
-        own = np.flatnonzero(shards == shard)
-        runs = (np.cumsum(sizes[own]) - sizes[own]) // file_bytes
-        _, firsts, numbers = np.unique(runs, return_index=True, return_inverse=True)
-        files[own] = n_files + numbers
-        rows_before[own] = (np.cumsum(n_rows[own]) - n_rows[own])[firsts][numbers]
-        n_files += len(firsts)
+    slot_bytes = np.array(slot_map.slot_bytes)
+    file_bytes = max(file_bytes, slot_bytes.sum() // MAX_FILES)
+    n_parts = np.maximum(-(-slot_bytes // file_bytes), 1)
+    slotted = _beside_slots(records, slot_map, first_part=bounds_of(n_parts)[:-1], n_parts=n_parts)
+    own_part = F.expr("int(first_part + pmod(xxhash64(record.doc_id), n_parts))")
+    parted = slotted.withColumn("part", own_part)
+
+    shards = np.repeat(np.int32(slot_map.shards), n_parts)
+    part_bytes = np.repeat(slot_bytes // n_parts, n_parts)
+    n_rows = counter_totals(parted.select("part", F.lit(1)), len(shards))
+    files, rows_before = _plan_files(shards, part_bytes, n_rows, file_bytes)
 
     record = F.col("record")
     in_file = Window.partitionBy("shard", "file")
-    rank = F.row_number().over(in_file.orderBy("virtual_slot", record[slot_map.key], record.text))
+    rank = F.row_number().over(in_file.orderBy("part", record[slot_map.key], record.text))
     numbered = (
-        _beside_slots(records, slot_map, shard=shards, file=files, rows_before=rows_before)
-        .repartitionById(n_files, "file")
+        _look_up(parted, "part", shard=shards, file=files, rows_before=rows_before)
+        .repartitionById(int(files.max()) + 1, "file")
         .withColumn("position", F.col("rows_before") + rank - 1)
         .select("record.*", "virtual_slot", "position", "shard")
     )

@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 
 from segmentry.llm import jobs, sharding
+from segmentry.llm.staging import store
+from tests import plans
 from tests.llm.corpus import GIVEN, ODD_TEXTS, frame, given_documents, prose
 
 ROWS = [(n, "a third are copies" if n % 3 == 0 else prose(n % 200, n)) for n in range(3000)]
@@ -60,3 +62,16 @@ def test_the_job_lists_the_written_records(spark):
     assert found.text_crc32.tolist() == list(map(zlib.crc32, texts))
     loads = found.groupby("shard")["size"].sum()
     assert loads.index.tolist() == list(range(8)) and loads.max() < 1.01 * loads.min()
+
+
+def test_a_key_with_a_third_of_the_rows_is_written_by_many_tasks(spark, tmp_path):
+    docs = store(frame(spark, [(n, "x" * 99, None, f"s{n % 3 and n}") for n in range(1800)]))
+    slot_map = sharding.update_map(docs, f"{tmp_path}/maps", 2, key="source")
+    with plans.recorded(spark) as executed:
+        written = sharding.write_shards(docs, slot_map, f"{tmp_path}/shards", file_bytes=6000)
+    found = written.select("*", "_metadata.file_path").toPandas()
+    assert sorted(found.doc_id) == list(range(1800))
+    assert found[found.source == "s0"].shard.nunique() == 1
+    assert found.file_path.value_counts().max() < 150
+    assert all(sorted(own) == list(range(len(own))) for _, own in found.groupby("shard").position)
+    assert sum("text" in scan["ReadSchema"] for scan in plans.scans(executed, "scratch")) == 1
