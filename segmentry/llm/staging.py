@@ -1,6 +1,7 @@
 """Stored intermediate tables, and the plan fragments that several corpus operators share."""
 
 import json
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -26,15 +27,24 @@ _TABLE_OPTIONS = {
 _QUERY_RANGES = 128
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_changing_settings = threading.Lock()
+_replaced_settings: dict[SparkSession, list[str]] = {}
+
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Writes may overlap. Whichever ends last restores what the first one found."""
+    with _changing_settings:
+        replaced = _replaced_settings.setdefault(spark, [])
+        replaced.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _changing_settings:
+            spark.conf.set(_SHUFFLE_CLEANUP, replaced.pop())
+            if not replaced:
+                del _replaced_settings[spark]
 
 
 def _append(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

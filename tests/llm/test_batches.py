@@ -1,5 +1,7 @@
 """The helpers that all corpus operators rest on."""
 
+from contextlib import ExitStack
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -47,6 +49,18 @@ def test_totals_before_each_row_run_across_ranges(spark):
     }
 
 
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    def setting() -> str:
+        return spark.conf.get(staging._SHUFFLE_CLEANUP)
+
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(staging._releasing_shuffles(spark))
+        second.enter_context(staging._releasing_shuffles(spark))
+        first.close()
+        meanwhile = setting()
+    assert (meanwhile, setting()) == ("true", "false")
+
+
 def test_only_a_short_list_of_ids_is_broadcast(spark, monkeypatch, capsys):
     monkeypatch.setattr(staging, "MAX_BROADCAST_IDS", 5)
     for n_ids, join in ((5, "BroadcastHashJoin"), (6, "SortMergeJoin")):
