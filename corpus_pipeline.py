@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from segmentry.llm import jobs, language, packing
 from segmentry.llm.near_duplicates import drop_near_duplicates
-from segmentry.llm.staging import store
+from segmentry.llm.staging import store, use_small_batches
 from segmentry.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents without a letter, and those that no learned language is likely for."""
+    use_small_batches(spark)
     return language.keep_identified(docs, language.train_identifier(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of exact and near copies."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -34,6 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, repeats included, as the pieces of sequences of 2048."""
+    use_small_batches(spark)
     return jobs.training_pieces(docs)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from segmentry.llm import fluency, language, licences, mixing, packing, sharding, token_files
 from segmentry.llm.near_duplicates import duplicate_groups
+from segmentry.llm.staging import use_small_batches
 from segmentry.llm.text_search import TextIndex
 from segmentry.llm.tokens import ID_TYPE, Encoder, tokenizer_file
 from segmentry.llm.vector_search import VectorIndex
@@ -19,7 +20,8 @@ QUERY_EVERY = 100
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, in enough partitions to occupy the cores."""
+    """The corpus, in enough partitions to occupy the cores and in small batches for Python."""
+    use_small_batches(spark)
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 

@@ -15,6 +15,7 @@ from segmentry.session import empty_frame
 from segmentry.workspace import scratch_path
 
 MAX_BROADCAST_IDS = 2_000_000
+BATCH_BYTES = 4 * 1024**2
 
 # One row may hold megabytes, so the size of a row group is checked from its first row on.
 _TABLE_OPTIONS = {
@@ -26,11 +27,22 @@ _TABLE_OPTIONS = {
 }
 _QUERY_RANGES = 128
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _changing_settings = threading.Lock()
 _replaced_settings: dict[SparkSession, list[str]] = {}
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on hand rows to Python ``BATCH_BYTES`` at a time, unless the session sets a size.
+
+    Texts fill Spark's default of 64 MB, and every task holds several copies of its batch outside
+    the heap. The operators work on a few megabytes at once anyway, and no result changes.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Writes may overlap. Whichever ends last restores what the first one found."""

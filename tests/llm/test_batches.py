@@ -61,6 +61,24 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark):
     assert (meanwhile, setting()) == ("true", "false")
 
 
+def test_texts_reach_python_whole_and_in_small_batches(spark):
+    def measure(batches):
+        return (pa.record_batch({"n_rows": [len(batch)]}) for batch in batches)
+
+    session = spark.newSession()
+    staging.use_small_batches(session)
+    texts = session.range(0, 400, 1, 1).selectExpr("repeat(string(id % 10), 50000) AS text")
+    sizes = [50_000 * row.n_rows for row in texts.mapInArrow(measure, "n_rows long").collect()]
+    assert sum(sizes) == 400 * 50_000 and max(sizes) <= staging.BATCH_BYTES + 50_000
+
+
+def test_a_batch_size_of_the_session_is_kept(spark):
+    session = spark.newSession()
+    session.conf.set(staging._BATCH_LIMIT, "32m")
+    staging.use_small_batches(session)
+    assert session.conf.get(staging._BATCH_LIMIT) == "32m"
+
+
 def test_only_a_short_list_of_ids_is_broadcast(spark, monkeypatch, capsys):
     monkeypatch.setattr(staging, "MAX_BROADCAST_IDS", 5)
     for n_ids, join in ((5, "BroadcastHashJoin"), (6, "SortMergeJoin")):
