@@ -18,7 +18,9 @@ import pandas as pd
 
 ROOT = 0
 
-_LANE_TOKENS = 256
+_LANE_TOKENS = 32
+# Lanes that lie close together read tokens and arcs that are still in the processor's cache.
+_STRETCH_TOKENS = 2**16
 
 
 class Grams(NamedTuple):
@@ -100,12 +102,13 @@ class BackoffAutomaton:
         tokens early, which puts it in the very state that the lane before it ends in.
         """
         weights = np.empty(len(tokens))
-        starts = np.arange(0, len(tokens), _LANE_TOKENS)
-        states = np.full(len(starts), ROOT)
-        for offset in range(1 - self._order, _LANE_TOKENS):
-            lanes = slice(*np.searchsorted(starts + offset, [0, len(tokens)]))
-            at = starts[lanes] + offset
-            states[lanes], read = self.step(states[lanes], tokens[at])
-            if offset >= 0:
-                weights[at] = read
+        for first in range(0, len(tokens), _STRETCH_TOKENS):
+            starts = np.arange(first, min(first + _STRETCH_TOKENS, len(tokens)), _LANE_TOKENS)
+            states = np.full(len(starts), ROOT)
+            for offset in range(1 - self._order, _LANE_TOKENS):
+                lanes = slice(*np.searchsorted(starts + offset, [0, len(tokens)]))
+                at = starts[lanes] + offset
+                states[lanes], read = self.step(states[lanes], tokens[at])
+                if offset >= 0:
+                    weights[at] = read
         return weights

@@ -56,12 +56,26 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One position of every distinct key, by ascending key, and each key's place among those."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
+    """One position of every distinct 64-bit hash, by ascending hash, and each one's place in those.
+
+    Sorting values is several times faster than sorting positions, so each position rides in the
+    low bits of its hash. The rare hashes that differ only in those bits are put right afterwards.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = keys & ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        by_all_bits = np.argsort(keys, kind="stable")
+        order, keys = order[by_all_bits], keys[by_all_bits]
+    is_first = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=is_first[1:])
     places = np.empty(len(keys), np.int32)
-    places[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
-    return order[starts], places
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return order.compress(is_first), places
 
 
 def pack(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.BinaryArray:

@@ -34,6 +34,8 @@ from segmentry.llm.staging import store
 from segmentry.llm.words import extend, hash_words
 
 _END = np.uint64(1)
+# So few hashes stay in the processor's cache through all the steps of scrambling.
+_HASHED_AT_ONCE = 2**13
 _BLOCK_FIELDS = (
     "doc_ids array<long>, n_tokens binary, trains binary, words binary, tokens binary, "
     "n_all long, n_training long"
@@ -75,19 +77,32 @@ class _Block:
 
     def gram_keys(self) -> Iterator[np.ndarray]:
         """For order 1, 2 and so on: the hash of the n-gram that ends at each token."""
-        keys = hashes = self.words[self.tokens]
+        keys = hashes = self.words.take(self.tokens)
         while True:
             yield keys
-            keys = extend(np.append(np.uint64(0), keys[:-1]), hashes)
+            keys = np.append(np.uint64(0), keys[:-1])
+            for start in range(0, len(keys), _HASHED_AT_ONCE):
+                run = slice(start, start + _HASHED_AT_ONCE)
+                keys[run] = extend(keys[run], hashes[run])
+
+    def counted(self, order: int) -> np.ndarray:
+        """Whether the n-gram up to each token is of a training text, and of no text before it."""
+        n_early = np.minimum(self.n_tokens, max(order - 2, 0))
+        counted = np.repeat(self.trains, self.n_tokens)
+        counted[ranges(bounds_of(self.n_tokens)[:-1], n_early)] = False
+        return np.append(False, counted)
 
 
 def _own_counts(order: int, row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """A block's n-grams. Those in training texts count, unless they reach into the text before."""
+    """A block's n-grams and their counts. Its words are distinct already, and only need sorting."""
     block = _Block(row)
+    if order == 1:
+        counts = np.bincount(block.tokens[block.counted(1)], minlength=len(block.words))
+        positions, _ = distinct(block.words)
+        return block.words[positions], counts[positions]
     keys = next(islice(block.gram_keys(), order - 1, None))
     positions, places = distinct(keys)
-    counted = np.repeat(block.trains, block.n_tokens) & (ranges(2, block.n_tokens) >= order)
-    return keys[positions], np.bincount(places[1:][counted], minlength=len(positions))
+    return keys[positions], np.bincount(places[block.counted(order)], minlength=len(positions))
 
 
 def _score_block(
@@ -99,11 +114,17 @@ def _score_block(
         return answered_counts(answers.filter(pc.equal(answers["order"], n)))
 
     def higher_orders() -> Iterator[Grams]:
-        below = block.tokens
+        below = block.tokens.astype(np.intp)
         for n, keys in enumerate(islice(block.gram_keys(), 1, order), 2):
             at, places = distinct(keys)
-            yield Grams(counts(n), block.tokens[at], below[at - 1], below[at])
-            below = places
+            # In the order of the text, an n-gram lies near its parts and near the next one read.
+            is_listed = np.zeros(len(keys), bool)
+            is_listed[at] = True
+            listed = np.flatnonzero(is_listed)
+            own_counts = counts(n).take(places[listed])
+            yield Grams(own_counts, block.tokens[listed], below[listed - 1], below[listed])
+            if n < order:
+                below = (np.cumsum(is_listed) - 1)[at].take(places)
 
     word_counts = counts(1)[distinct(block.words)[1]]
     base = (word_counts + 1) / (n_training + n_words + 1)

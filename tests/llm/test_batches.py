@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from segmentry.llm import staging
-from segmentry.llm.batches import chunks, pack, unpack
+from segmentry.llm.batches import chunks, distinct, pack, unpack
 from segmentry.llm.words import hash_words
 from tests.llm.corpus import ODD_TEXTS, words
 
@@ -36,6 +36,15 @@ def test_chunks_keep_all_rows_and_pass_their_size_by_one_row_at_most(texts, max_
     assert all(sum(len((t or "").encode()) + 1 for t in chunk[:-1]) < max_bytes for chunk in found)
 
 
+@QUICKLY
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_hashes_that_differ_only_in_their_low_bits_stay_distinct(values):
+    keys = np.array(values, np.uint64)
+    positions, places = distinct(keys)
+    assert keys[positions].tolist() == sorted(set(values))
+    assert keys[positions][places].tolist() == values
+
+
 def test_packed_runs_come_back_from_any_slice():
     values, lengths = unpack(pack(np.arange(6, dtype="<u2"), np.array([1, 0, 3, 2]))[1:3], "<u2")
     assert (values.tolist(), lengths.tolist()) == ([1, 2, 3], [0, 3])

@@ -5,11 +5,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from segmentry.llm import jobs
+from segmentry.llm import fluency, jobs
 from segmentry.llm.automaton import BackoffAutomaton, Grams
+from segmentry.llm.batches import distinct
 from segmentry.llm.corpus_counts import FAN_OUT
 from segmentry.llm.fluency import score_texts
 from tests.llm.corpus import GIVEN, ODD_TEXTS, frame, given_documents, prose, words
@@ -70,6 +72,20 @@ def test_without_training_rows_scores_are_zero_and_without_rows_absent(spark):
     assert score_texts(frame(spark, []), F.lit(True)).collect() == []
 
 
+def test_words_are_counted_without_sorting_every_token(monkeypatch):
+    n_sorted = []
+    monkeypatch.setattr(fluency, "distinct", lambda k: n_sorted.append(len(k)) or distinct(k))
+    docs = {"doc_id": [1, 2], "text": ["a b a " * 500, "a c"], "trains": [True, False]}
+    _, counts = fluency._own_counts(1, fluency._as_block(pa.record_batch(docs)))
+    assert sorted(counts) == [0, 1, 500, 1000] and n_sorted == [4]
+
+
+def test_a_long_text_keeps_its_history_from_one_stretch_to_the_next(spark):
+    texts = [" ".join(map(str, np.random.default_rng(0).integers(30, size=70_000))), "1 2 x"]
+    found = score_texts(frame(spark, list(enumerate(texts))), F.col("doc_id") == 0).collect()
+    assert [row[2:] for row in sorted(found)] == formula_scores(texts, [True, False], 3)
+
+
 def test_every_state_gives_probabilities_that_sum_to_one():
     """The training text is ``1 2 1``, with 0 as the end token; the word 3 was never seen."""
     counts, last_words = np.array([1, 2, 1, 0]), np.array([1, 2, 1, 0])
