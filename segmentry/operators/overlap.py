@@ -4,94 +4,190 @@ A customer's distinct titles form a *basket*, which is bounded by the catalog. T
 *tiles* of a bounded audience, and a basket travels once to each tile that has one of its titles. So
 the pairs of a shared account are counted by as many tasks as its titles have tiles. A hit title has
 several tiles, each for a part of its viewers, and only its partial counts are added up afterwards.
+
+The copies of a basket grow with the square of its size. So they hold only the titles' numbers, and
+tiles are counted in *waves*, each of which frees its disk before the next. Numbers ascend with the
+audience and then with the name, so a number tells a title's audience and also settles its ties.
 """
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.vectors import as_lists
 from segmentry.operators.balance import join_summary
-from segmentry.operators.bounded import lookup
-from segmentry.operators.ranking import top_k
+from segmentry.operators.bounded import collect_model, lookup
+from segmentry.operators.ranking import number_rows, top_k
 from segmentry.operators.titles import VIEWER, watched
-from segmentry.schema import UNLOAD, UNLOAD_FIELDS, ddl
+from segmentry.schema import UNLOAD, ddl
+from segmentry.session import copy_session, in_session
 from segmentry.workspace import materialize
 
 TILE_VIEWERS = 50_000
+# A wave moves so many numbers for each distinct viewing, which is about the size of its input row.
+WAVE_COPIES = 8
 
-_PAIR_FIELDS = {
-    **UNLOAD_FIELDS,
-    "gti": "string",
-    "other_gti": "string",
+_COUNT_FIELDS = {
+    "title": "bigint",
     "n_viewers": "bigint",
-    "other_viewers": "bigint",
+    "is_part": "boolean",
+    "others": "array<bigint>",
+    "other_viewers": "array<bigint>",
+    "n_shared": "array<bigint>",
+}
+_JACCARD = "n_shared / (n_viewers + other_viewers - n_shared)"
+_PAIRS_AT_ONCE = 2**18
+_MAX_PARTS = 2**24
+_SETTINGS = {
+    # Every step is stored, so its shuffle files can go as soon as it is done.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows of numbers take many times their shuffled size in a task's memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
-_PAIRS_AT_ONCE = 2**21
 
 
-def _count_tile(baskets: pa.Table, k: int) -> pa.Table:
-    """The shared viewers of a tile's titles: the best ``k`` of each, or for a hit all counts."""
-    tile, lists = baskets["tile"][0].as_py(), baskets["basket"].combine_chunks()
-    gti, n_viewers, tiles = lists.flatten().flatten()
-    codes = pc.rank(gti, tiebreaker="dense").to_numpy().astype(np.int64) - 1
-    _, entry_of = np.unique(codes, return_index=True)
-    audiences = n_viewers.to_numpy()[entry_of]
+def _best(
+    title: np.ndarray, other: np.ndarray, n_shared: np.ndarray, audiences: np.ndarray, k: int
+) -> np.ndarray:
+    """The positions of each title's ``k`` best pairs, best first, among ascending pairs."""
+
+    def is_early(titles: np.ndarray) -> np.ndarray:
+        return np.arange(len(titles)) - np.searchsorted(titles, titles) < k
+
+    # A pair with a single shared viewer beats none of those before it.
+    rivals = np.flatnonzero((n_shared > 1) | is_early(title))
+    title, other, n_shared = title[rivals], other[rivals], n_shared[rivals]
+    jaccard = n_shared / (audiences[title] + audiences[other] - n_shared)
+    return rivals[np.lexsort((-n_shared, -jaccard, title))[is_early(title)]]
+
 
-    own = np.flatnonzero(tiles.to_numpy() == tile)
-    own = own[np.argsort(codes[own])]
-    holders = pc.list_parent_indices(lists).to_numpy()[own]
+def _count_tile(
+    baskets: pa.Table, steps: tuple[np.ndarray, np.ndarray], k: int, tile_viewers: int
+) -> pa.Table:
+    """A row of shared viewers for each title of a tile: its best ``k``, or for a hit all counts.
+
+    ``steps`` has the first number of every size of audience, and those sizes.
+    """
+    tile, n_tiles = baskets["tile"][0].as_py(), baskets["n_tiles"][0].as_py()
+    is_part, lists = tile < 0, baskets["basket"].combine_chunks()
+    entries = lists.flatten().dictionary_encode()
+    numbers, code_of = np.unique(entries.dictionary.cast(pa.int64()), return_inverse=True)
+    codes = code_of.astype(np.int32)[entries.indices.to_numpy()]
+    audiences = steps[1][np.searchsorted(steps[0], numbers, "right") - 1]
+
+    if is_part:
+        is_own = numbers == ~tile // _MAX_PARTS
+    else:
+        is_own = (numbers % n_tiles == tile) & (audiences <= tile_viewers)
+    places = np.flatnonzero(is_own[codes])
+    places = places[np.argsort(codes[places])]
+    own = codes[places].astype(np.int64)
     all_sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
+    holders = np.searchsorted(np.cumsum(all_sizes), places, "right")
     sizes, starts = all_sizes[holders], (np.cumsum(all_sizes) - all_sizes)[holders]
-    pairs_before = (np.cumsum(sizes) - sizes)[np.searchsorted(codes[own], codes[own])]
+    pairs_before = (np.cumsum(sizes) - sizes)[np.searchsorted(own, own)]
     cuts = 1 + np.flatnonzero(np.diff(pairs_before // _PAIRS_AT_ONCE))
 
     found = []
     for run in np.split(np.arange(len(own)), cuts):
         shifts = starts[run] - (np.cumsum(sizes[run]) - sizes[run])
         beside = codes[np.arange(sizes[run].sum()) + np.repeat(shifts, sizes[run])]
-        pairs = np.repeat(codes[own[run]], sizes[run]) * len(audiences) + beside
+        pairs = np.repeat(own[run], sizes[run]) * len(numbers) + beside
         pairs, n_shared = np.unique(pairs, return_counts=True)
-        counted = np.array([*np.divmod(pairs, len(audiences)), n_shared])
-        title, other, n_shared = counted = counted[:, counted[0] != counted[1]]
-        if tile >= 0:
-            jaccard = n_shared / (audiences[title] + audiences[other] - n_shared)
-            order = np.lexsort((-n_shared, -jaccard, title))
-            counted = counted[:, order[np.arange(len(title)) - np.searchsorted(title, title) < k]]
-        found.append(counted)
+        counted = np.array([*np.divmod(pairs, len(numbers)), n_shared])
+        counted = counted.compress(counted[0] != counted[1], axis=1)
+        found.append(counted if is_part else counted[:, _best(*counted, audiences, k)])
     title, other, n_shared = np.hstack(found)
-    unload = [pa.repeat(baskets[name][0], len(title)) for name in UNLOAD]
-    names = [gti.take(entry_of[title]), gti.take(entry_of[other])]
-    columns = [*unload, *names, audiences[title], audiences[other], n_shared]
-    return pa.table(columns, [*_PAIR_FIELDS, "n_shared"])
+    title, n_others = np.unique(title, return_counts=True)
+    of_titles = [numbers[title], audiences[title], np.full(len(title), is_part)]
+    of_pairs = [numbers[other], audiences[other], n_shared]
+    columns = [*of_titles, *(as_lists(pa.array(values), n_others) for values in of_pairs)]
+    return pa.table(columns, list(_COUNT_FIELDS))
 
 
-def closest_audiences(streams: DataFrame, k: int, tile_viewers: int = TILE_VIEWERS) -> DataFrame:
-    """Per unload and title, the ``k`` others with the highest Jaccard similarity of viewers."""
-    viewing = materialize(watched(streams).distinct())
-    audiences = materialize(viewing.groupBy(*UNLOAD, "gti").agg(F.count("*").alias("n_viewers")))
+def _baskets(viewing: DataFrame, titles: DataFrame, tile_viewers: int) -> DataFrame:
+    """Every ``basket`` of several titles, beside the ``tiles`` that count each of them."""
     n_tiles = F.expr(f"ceil(sum(n_viewers) / {tile_viewers:d}) AS n_tiles")
-    titles = audiences.join(lookup(audiences.groupBy(*UNLOAD).agg(n_tiles)), UNLOAD)
+    tiled = titles.join(lookup(titles.groupBy(*UNLOAD).agg(n_tiles)), UNLOAD)
     # The tiles that hold a part of a hit's viewers have negative numbers.
-    part = f"pmod(xxhash64(customer_id), ceil(n_viewers / {tile_viewers:d}))"
-    tile = f"""IF(n_viewers > {tile_viewers:d}, ~shiftrightunsigned(xxhash64(gti, {part}), 1),
-                  pmod(xxhash64(gti), n_tiles))"""
+    n_parts = f"least(ceil(n_viewers / {tile_viewers:d}), {_MAX_PARTS})"
+    part = f"~(title * {_MAX_PARTS} + pmod(xxhash64(customer_id), {n_parts}))"
+    tile = f"IF(n_viewers > {tile_viewers:d}, {part}, title % n_tiles)"
+    number = "int(title)" if titles.count() < 2**31 else "title"
+    return (
+        join_summary(viewing, tiled, [*UNLOAD, "gti"])
+        .selectExpr(*VIEWER, "n_tiles", f"{number} AS title", f"{tile} AS tile")
+        .repartition(*VIEWER)
+        .distinct()
+        .groupBy(*VIEWER, "n_tiles")
+        .agg(F.expr("collect_list(struct(title, tile)) AS entries"))
+        .where("size(entries) > 1")
+        .selectExpr(*UNLOAD, "n_tiles", "entries.title AS basket", "entries.tile AS tiles")
+    )
+
 
-    def count(baskets: pa.Table) -> pa.Table:
-        return _count_tile(baskets, k)
+def _count_in_waves(baskets: DataFrame, titles: DataFrame, k: int, tile_viewers: int) -> DataFrame:
+    """The stored counts of all tiles."""
+    firsts = titles.groupBy("n_viewers").agg(F.min("title").alias("title"))
+    sizes, numbers = collect_model(firsts, "sizes of audiences").sort_by("title").columns
+    steps = numbers.to_numpy(), sizes.to_numpy()
 
+    def count(tile: pa.Table) -> pa.Table:
+        return _count_tile(tile, steps, k, tile_viewers)
+
+    copies = baskets.selectExpr("*", "explode(array_distinct(tiles)) AS tile")
+    loads = copies.groupBy(*UNLOAD, "tile").agg(F.sum(F.size("basket")).alias("n_moved"))
+    n_tiles, n_moved = loads.agg(F.count("*"), F.sum("n_moved")).first()
+    n_viewings = titles.agg(F.sum("n_viewers")).first()[0]
+    n_waves = min(n_tiles, math.ceil(n_moved / (WAVE_COPIES * n_viewings))) if n_tiles else 1
+
+    def counted(wave: int) -> DataFrame:
+        due = copies.where(F.pmod(F.xxhash64(*UNLOAD, "tile"), F.lit(n_waves)) == wave)
+        tiles = due.drop("tiles").groupBy(*UNLOAD, "tile")
+        return materialize(tiles.applyInArrow(count, ddl(_COUNT_FIELDS)))
+
+    return reduce(DataFrame.union, map(counted, range(n_waves)))
+
+
+def _best_of_hits(parts: DataFrame, k: int) -> DataFrame:
+    """``title, others, n_shared`` with each hit's ``k`` best pairs, from its partial counts."""
+    each_pair = "inline(arrays_zip(others, other_viewers, n_shared))"
     pairs = (
-        join_summary(viewing, titles, [*UNLOAD, "gti"])
-        .groupBy(*VIEWER)
-        .agg(F.expr(f"collect_list(struct(gti, n_viewers, {tile} AS tile)) AS basket"))
-        .where("size(basket) > 1")
-        .selectExpr(*UNLOAD, "basket", "explode(array_distinct(basket.tile)) AS tile")
-        .groupBy(*UNLOAD, "tile")
-        .applyInArrow(count, ddl({**_PAIR_FIELDS, "n_shared": "bigint"}))
-        .groupBy(*_PAIR_FIELDS)
+        parts.selectExpr("title", "n_viewers", each_pair)
+        .groupBy("title", "n_viewers", F.col("others").alias("other"), "other_viewers")
         .agg(F.sum("n_shared").alias("n_shared"))
-        .selectExpr("*", "n_shared / (n_viewers + other_viewers - n_shared) AS jaccard")
     )
-    ranked = top_k(pairs, [*UNLOAD, "gti"], "jaccard DESC, n_shared DESC, other_gti", k)
-    return ranked.select(*UNLOAD, "gti", "rank", *pairs.columns[3:])
+    return (
+        top_k(pairs, ["title"], f"{_JACCARD} DESC, n_shared DESC, other", k)
+        .groupBy("title")
+        .agg(F.expr("sort_array(collect_list(struct(rank, other, n_shared))) AS best"))
+        .selectExpr("title", "best.other AS others", "best.n_shared")
+    )
+
+
+def closest_audiences(streams: DataFrame, k: int, tile_viewers: int = TILE_VIEWERS) -> DataFrame:
+    """Per unload and title, the ``k`` others with the highest Jaccard similarity of viewers."""
+    spark = streams.sparkSession
+    viewing = in_session(copy_session(spark, _SETTINGS), watched(streams))
+    audiences = viewing.distinct().groupBy(*UNLOAD, "gti").agg(F.count("*").alias("n_viewers"))
+    titles = number_rows(materialize(audiences).orderBy("n_viewers", *UNLOAD, "gti"), "title")
+    baskets = materialize(_baskets(viewing, titles, tile_viewers))
+    counts = in_session(spark, _count_in_waves(baskets, titles, k, tile_viewers))
+    best = counts.where("NOT is_part").select("title", "others", "n_shared")
+    other_titles = titles.selectExpr(
+        *UNLOAD, "title AS other", "gti AS other_gti", "n_viewers AS other_viewers"
+    )
+    figures = ["n_viewers", "other_viewers", "n_shared", f"{_JACCARD} AS jaccard"]
+    return (
+        best.union(_best_of_hits(counts.where("is_part"), k))
+        .join(titles.hint("merge"), "title")
+        .selectExpr("*", "posexplode(others) AS (place, other)")
+        .selectExpr("gti", "n_viewers", "place + 1 AS rank", "other", "n_shared[place] AS n_shared")
+        .join(other_titles.hint("merge"), "other")
+        .selectExpr(*UNLOAD, "gti", "rank", "other_gti", *figures)
+    )

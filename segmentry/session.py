@@ -48,3 +48,16 @@ def empty_frame(spark: SparkSession, fields: Mapping[str, str]) -> DataFrame:
     """A DataFrame without rows, which the optimizer knows to be empty."""
     columns = ", ".join(f"cast(NULL AS {kind}) AS `{name}`" for name, kind in fields.items())
     return spark.sql(f"SELECT {columns} LIMIT 0")
+
+
+def copy_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for these settings, which no other job gets to see."""
+    copy = spark.newSession()
+    for name, value in [*(spark.conf.getAll.items() - copy.conf.getAll.items()), *settings.items()]:
+        copy.conf.set(name, value)
+    return copy
+
+
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same rows, for further work under the settings of another session."""
+    return empty_frame(spark, dict(frame.dtypes)).union(frame)

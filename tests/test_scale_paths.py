@@ -140,6 +140,24 @@ def test_overlaps_stay_exact_when_hits_and_accounts_span_many_tiles(shuffling, o
     assert_same_rows(found.toArrow(), stated(odd_dir, "title_audience_overlap"))
 
 
+def test_large_baskets_are_copied_in_waves_and_without_names(spark):
+    streams = spark.range(90).selectExpr(
+        "'XA' AS country_code",
+        "DATE '2024-03-31' AS profile_end",
+        "id % 3 AS customer_id",
+        "format_string('t%02d', id div 3) AS gti",
+    )
+    with plans.recorded(spark) as executed:
+        found = overlap.closest_audiences(streams, 1, tile_viewers=3)
+    assert sorted(row[2:] for row in found.collect()) == [
+        (f"t{n:02d}", 1, "t00" if n else "t01", 3, 3, 3, 1.0) for n in range(30)
+    ]
+    waves = [node for node in plans.nodes(executed) if node["nodeName"] == "FlatMapGroupsInArrow"]
+    assert len(waves) == math.ceil(30 / overlap.WAVE_COPIES)
+    assert not any("gti" in wave["simpleString"] for wave in waves)
+    assert found.sparkSession is spark
+
+
 @pytest.mark.parametrize("tables", ["given"])
 @pytest.mark.parametrize("job", ["top_titles_by_segment", "quarterly_refresh"])
 def test_viewing_is_scanned_twice(spark, run, job, tables):
