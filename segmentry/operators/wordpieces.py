@@ -4,8 +4,10 @@ The vocabulary has a fixed size and is broadcast, so encoding needs no shuffle.
 into words; a task then cuts each distinct word once, and remembers the cuts of recent words.
 """
 
+from array import array
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,8 @@ WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN = -1
 UNKNOWN_SCORE = -100.0
 REMEMBERED_WORDS = 2**17
+# Tokens take many times the memory of their text, so a batch is worked through in short runs.
+WORDS_AT_ONCE = 2**15
 
 # Maps a piece to its position and score, and any other beginning of a piece to None.
 Vocabulary = dict[str, tuple[int, float] | None]
@@ -69,12 +73,25 @@ class _Tokens(NamedTuple):
         return np.bincount(self.rows, minlength=self.n_texts)
 
 
-def _cut_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[_Tokens]:
-    cut = lru_cache(REMEMBERED_WORDS)(partial(cut_word, vocabulary=vocabulary))
+def _short_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts in runs of at most ``WORDS_AT_ONCE`` words and one more text."""
     for texts in batches:
+        sizes = pc.list_value_length(texts).to_numpy() + 1
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // WORDS_AT_ONCE, return_index=True)
+        yield from (texts[start:end] for start, end in pairwise([*starts, len(texts)]))
+
+
+def _cut_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[_Tokens]:
+    @lru_cache(REMEMBERED_WORDS)
+    def packed_cut(word: str) -> bytes:
+        return array("i", cut_word(word, vocabulary)).tobytes()
+
+    for texts in _short_runs(batches):
         occurrences = texts.flatten().dictionary_encode()
-        cuts = [cut(word) for word in occurrences.dictionary.to_pylist()]
-        tokens = pa.array(cuts, pa.large_list(pa.int32())).take(occurrences.indices)
+        cuts = list(map(packed_cut, occurrences.dictionary.to_numpy(zero_copy_only=False)))
+        positions = np.frombuffer(b"".join(cuts), np.intc)
+        lengths = np.fromiter(map(len, cuts), np.int64, len(cuts)) // positions.itemsize
+        tokens = as_lists(pa.array(positions), lengths).take(occurrences.indices)
         word_rows = np.repeat(np.arange(len(texts)), pc.list_value_length(texts))
         rows = np.repeat(word_rows, pc.list_value_length(tokens))
         yield _Tokens(len(texts), rows, tokens.flatten().to_numpy())

@@ -44,6 +44,15 @@ def test_words_are_cut_like_the_best_of_all_cuts(scores, word):
     assert wordpieces.cut_word(word, vocabulary) == expected
 
 
+def test_a_large_batch_is_cut_in_short_runs_of_whole_texts():
+    vocabulary = wordpieces.vocabulary_of([f"{WORD_START}a", f"{WORD_START}b"], [-1, -1])
+    texts = pa.array([["a", "b"] * n for n in range(500)])
+    runs = list(wordpieces._cut_batches(iter([texts]), vocabulary))
+    assert max(len(run.positions) for run in runs) <= 2**15 + 1000
+    assert [n for run in runs for n in run.counts()] == list(range(0, 1000, 2))
+    assert np.concatenate([run.positions for run in runs]).tolist() == [0, 1] * sum(range(500))
+
+
 def parse_by_character(payload: str) -> list[tuple]:
     records, state = [], "between"
     for character in payload + "\n":
