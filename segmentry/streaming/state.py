@@ -7,6 +7,7 @@ partial aggregation and adaptive execution.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,18 @@ from segmentry.sources.buckets import Buckets
 from segmentry.sources.files import Files
 from segmentry.sources.partitioned import PartitionedTable, partitions_of
 
+TASK_ROWS = 400_000
+TASK_BYTES = 8 * 1024**2
+
+_PARTITION_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+_PARTITION_SIZES = (
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.files.maxPartitionBytes",
+)
+
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: str) -> None:
     """Pass everything that has arrived since the last run to ``handle``, batch by batch."""
@@ -25,6 +38,20 @@ def drain(stream: DataFrame, handle: Callable[[DataFrame, int], object], folder:
     writer.start(checkpointLocation=f"{folder}/checkpoint").awaitTermination()
 
 
+def _keep_tasks_small(batch: DataFrame, caller: SparkSession) -> None:
+    """Let a larger batch have more tasks instead of larger ones.
+
+    Narrow rows take some twenty times their shuffled size once they are sorted and hashed. The
+    settings go to the stream's own copy of the session, so the ``caller`` keeps all of its own.
+    """
+    chosen = (int(caller.conf.get(name) or 1) for name in _PARTITION_COUNTS)
+    n_partitions = max(batch.count() // TASK_ROWS + 1, *chosen)
+    for name in _PARTITION_COUNTS:
+        batch.sparkSession.conf.set(name, n_partitions)
+    for name in _PARTITION_SIZES:
+        batch.sparkSession.conf.set(name, TASK_BYTES)
+
+
 class _Journal:
     """Makes the replacing of partitions safe to replay, wherever an earlier attempt stopped."""
 
@@ -76,6 +103,7 @@ def merge_stream(
         return combine(changes.union(stored.select(*changes.columns)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        _keep_tasks_small(batch, stream.sparkSession)
         if batch_id == 0:
             table.replace_partitions(combine(changes_of(batch, batch_id)))
         else:
@@ -107,13 +135,15 @@ class KeyedLog:
         ``keys`` has the batch's keys and the partition of each. ``rows_after`` makes the rows, for
         the same partitions, from earlier ones that include all those with these keys.
         """
-        touched, earlier = [()], empty_frame(self._table.spark, self._table.fields)
+        # Read through the batch's session, later steps keep the batch's size of tasks.
+        table = replace(self._table, spark=keys.sparkSession)
+        touched, earlier = [()], empty_frame(table.spark, table.fields)
         if batch_id > 0:
             touched = partitions_of(keys, self._partition_by)
-            stored = self._table.read(touched).where(F.col("batch_id") < batch_id)
+            stored = table.read(touched).where(F.col("batch_id") < batch_id)
             earlier = narrowed_to(stored, keys.drop(*self._partition_by))
-        self._table.replace_partitions(rows_after(earlier).withColumn("batch_id", F.lit(batch_id)))
-        return self._table.read(touched).where(F.col("batch_id") == batch_id).drop("batch_id")
+        table.replace_partitions(rows_after(earlier).withColumn("batch_id", F.lit(batch_id)))
+        return table.read(touched).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

@@ -103,6 +103,22 @@ def test_a_crash_halfway_through_replacing_the_table_is_repaired(spark, tmp_path
     assert run(PartitionedTable) == {"a": 11, "b": 22}
 
 
+def test_a_large_batch_gets_more_tasks_and_the_caller_keeps_its_settings(spark, tmp_path):
+    caller = spark.newSession()
+    caller.conf.set("spark.sql.shuffle.partitions", "1")
+    caller.range(1_000_000).write.parquet(f"{tmp_path}/source")
+    rows_per_task = merge_stream(
+        caller.readStream.schema("id bigint").parquet(f"{tmp_path}/source"),
+        lambda batch, _: batch.distinct().select(F.spark_partition_id().alias("task")),
+        lambda rows: rows.groupBy("task").count(),
+        PartitionedTable(caller, f"{tmp_path}/table", {"task": "int", "count": "bigint"}, ["task"]),
+        str(tmp_path),
+    )
+    counts = dict(rows_per_task.collect()).values()
+    assert sum(counts) == 1_000_000 and max(counts) <= 400_000
+    assert caller.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
 def test_a_log_shows_a_batch_only_its_own_keys_and_a_replay_replaces_it(spark, tmp_path):
     log, shown = KeyedLog(spark, f"{tmp_path}/log", {"key": "bigint", "part": "int"}, ["part"]), []
 
