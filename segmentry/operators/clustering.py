@@ -18,6 +18,10 @@ from segmentry.session import run_concurrently
 SEED = 123
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
+CACHED_BYTES_PER_CORE = 256 * 1024**2
+
+# What a cached point takes besides its coordinates: object headers, its norm and its weight.
+_POINT_OVERHEAD_BYTES = 80
 
 # Up to this many partitions report their partial sums directly; more are summed by a shuffle.
 _DIRECT_PARTITIONS = 16
@@ -107,14 +111,23 @@ def feasible(runs: Mapping[str, Estimator], vectors: DataFrame) -> dict[str, Est
     return {name: run for name, run in runs.items() if run.getK() <= n_distinct}
 
 
-def sweep(vectors: DataFrame, runs: Mapping[str, Estimator]) -> dict[str, Model]:
-    """Carry out all fits side by side, on one cached copy of the vectors; without any, none."""
-    features = _with_features(vectors).select("features").persist()
-    try:
-        fits = [partial(_fit, features, run) for run in runs.values()] if features.count() else []
-        return dict(zip(runs, run_concurrently(vectors.sparkSession, fits)))
-    finally:
-        features.unpersist()
+def sweep(
+    vectors: DataFrame, runs: Mapping[str, Estimator], bytes_per_core: int = CACHED_BYTES_PER_CORE
+) -> dict[str, Model]:
+    """Carry out all fits on the stored ``vectors``; without any, none.
+
+    Spark ML decodes a cached DataFrame anew in every round, which takes far longer than the round's
+    arithmetic. Of any other input it caches the decoded points itself. So each fit gets to keep its
+    own copy, and only as many run side by side as have room in ``bytes_per_core``, or else one.
+    """
+    spark, first = vectors.sparkSession, vectors.select("vector").first()
+    if first is None:
+        return {}
+    copy_bytes = vectors.count() * (8 * len(first.vector) + _POINT_OVERHEAD_BYTES)
+    at_once = max(1, bytes_per_core * spark.sparkContext.defaultParallelism // copy_bytes)
+    features = _with_features(vectors).select("features")
+    fits = [partial(_fit, features, run) for run in runs.values()]
+    return dict(zip(runs, run_concurrently(spark, fits, at_once)))
 
 
 def with_clusters(vectors: DataFrame, models: Mapping[str, Model]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeansModel, KMeans, KMeansModel
 from pyspark.ml.linalg import Vectors
 
@@ -267,6 +268,23 @@ def test_themes_are_the_means_of_their_answers(run):
     assert_explains(points, labels, 12, 0.8)
 
 
+def test_fits_cache_their_own_points_and_take_turns_when_room_is_short(spark):
+    events = []
+
+    class Watched(KMeans):
+        def fit(self, dataset):
+            events.append(dataset.storageLevel)
+            model = super().fit(dataset)
+            events.append("done")
+            return model
+
+    vectors = spark.range(0, 60, 1, 2).selectExpr("array(double(id % 3), id / 1000) AS vector")
+    runs = clustering.plan_sweep([2, 3], {"watched": Watched(seed=1)})
+    models = clustering.sweep(vectors, runs, bytes_per_core=1)
+    assert events == [StorageLevel.NONE, "done"] * 2
+    assert [len(model.clusterCenters()) for model in models.values()] == [2, 3]
+
+
 def test_heavy_repeats_of_few_vectors_still_give_every_run_its_k(spark):
     distinct = np.random.default_rng(4).uniform(0, 100, size=(12, 55))
     points = np.repeat(distinct, [300, 250, 200, 150, *[1] * 8], axis=0)
