@@ -18,6 +18,8 @@ Metric = Callable[[np.ndarray, np.ndarray], np.ndarray]
 COSINE_DECIMALS = 9
 
 _PRODUCT_CELLS = 2**22
+# More rows at once only take more memory; they make a product no faster.
+_PRODUCT_ROWS = 256
 
 
 def batch_udf(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
@@ -50,8 +52,8 @@ def rows_by_key(keys: pa.Array) -> Iterator[tuple[str, np.ndarray]]:
 
 
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
-    """Runs of rows that keep a product with ``n_columns`` columns to a few million cells."""
-    step = max(1, _PRODUCT_CELLS // n_columns)
+    """Short runs of rows, whose product with ``n_columns`` has a few million cells at most."""
+    step = min(_PRODUCT_ROWS, max(1, _PRODUCT_CELLS // n_columns))
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 

@@ -1,5 +1,6 @@
 """Every way of searching for neighbours against all pairs."""
 
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -51,6 +52,18 @@ def test_single_precision_screening_never_loses_a_neighbour(seed, n, k, noise):
     assert list(zip(rows, columns)) == [(query, other) for query, _, other in expected]
 
 
+def test_many_visitors_of_a_cell_are_searched_in_little_memory():
+    vectors = unit_rows(np.random.default_rng(5).normal(size=(16_000, 32)))
+    tracemalloc.start()
+    try:
+        _, columns, _ = top_cosines(vectors, vectors[:700], 1)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert columns.tolist() == (vectors @ vectors[:700].T).argmax(axis=1).tolist()
+    assert peak_bytes < 20 * 1024**2
+
+
 @pytest.mark.parametrize("block_rows", [10_000, 70])
 @pytest.mark.parametrize("is_clustered", [True, False])
 def test_packed_blocks_are_exact(spark, is_clustered, block_rows):
