@@ -51,6 +51,18 @@ def _hottest_keys(key_rows: DataFrame, hot_key_rows: int) -> DataFrame:
     return hot.selectExpr("* EXCEPT (n_rows)", n_salts)
 
 
+def split_hot_groups(
+    rows: DataFrame, keys: Sequence[str], member: str, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Give the rows of hot keys a ``_salt`` that follows from their ``member``, and others null.
+
+    All rows of a member stay in one part of its group, so distinct members add up over the parts.
+    A sample finds the hot keys, which decides where rows are grouped, never whether.
+    """
+    hottest = _hottest_keys(_sampled_rows(rows, keys, hot_key_rows), hot_key_rows)
+    return _with_salt(rows, hottest, f"pmod(xxhash64({member}), _n_salts)")
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -44,12 +44,18 @@ def word_cells(
 
     Word counts are as skewed as keys get. The head of the vocabulary is broadcast. Only the
     occurrences of rare or very long words are shuffled, and salted, since a long one can be hot.
+    The ``n_occurrences`` of the vocabulary name the hot words, which saves a pass over the texts.
     """
     in_head = f"word_id < {broadcast_words:d} AND octet_length(word) <= {BROADCAST_WORD_BYTES}"
     head, tail = F.broadcast(vocabulary.where(in_head)), vocabulary.where(f"NOT ({in_head})")
     occurrences = texts.select(key, F.posexplode(words(text)).alias("col_no", "word"))
-    cells = occurrences.join(head, "word")
-    if not tail.isEmpty():
-        others = occurrences.join(head, "word", "left_anti")
-        cells = cells.unionByName(salted_join(others, tail, ["word"]))
+    # Both branches need the same columns of the head, so they share one broadcast.
+    looked_up = occurrences.join(head, "word", "left")
+    cells = looked_up.where("word_id IS NOT NULL")
+    # A stored vocabulary's statistics lead to a rare word without a read of the head.
+    has_rare_words = not vocabulary.where(f"word_id >= {broadcast_words:d}").isEmpty()
+    if has_rare_words or not tail.isEmpty():
+        others = looked_up.where("word_id IS NULL").select(*occurrences.columns)
+        frequent = tail.selectExpr("word", "n_occurrences AS n_rows")
+        cells = cells.unionByName(salted_join(others, tail, ["word"], key_rows=frequent))
     return cells.select(key, "col_no", "word_id")

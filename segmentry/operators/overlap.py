@@ -8,6 +8,9 @@ several tiles, each for a part of its viewers, and only its partial counts are a
 The copies of a basket grow with the square of its size. So they hold only the titles' numbers, and
 tiles are counted in *waves*, each of which frees its disk before the next. Numbers ascend with the
 audience and then with the name, so a number tells a title's audience and also settles its ties.
+
+The viewing rows are grouped by title once. That removes repeats and counts the audiences, and a
+title then meets its number as one row, so its name is not shuffled again with each of its viewers.
 """
 
 import math
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.vectors import as_lists
-from segmentry.operators.balance import join_summary
+from segmentry.operators.balance import join_summary, split_hot_groups
 from segmentry.operators.bounded import collect_model, lookup
 from segmentry.operators.ranking import number_rows, top_k
 from segmentry.operators.titles import VIEWER, watched
@@ -32,6 +35,7 @@ TILE_VIEWERS = 50_000
 # A wave moves so many numbers for each distinct viewing, which is about the size of its input row.
 WAVE_COPIES = 8
 
+_TITLE = [*UNLOAD, "gti"]
 _COUNT_FIELDS = {
     "title": "bigint",
     "n_viewers": "bigint",
@@ -48,6 +52,8 @@ _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Rows of numbers take many times their shuffled size in a task's memory.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # Lists are gathered by a sort, which can spill, so a task holds only one of them at a time.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1",
 }
 
 
@@ -110,7 +116,24 @@ def _count_tile(
     return pa.table(columns, list(_COUNT_FIELDS))
 
 
-def _baskets(viewing: DataFrame, titles: DataFrame, tile_viewers: int) -> DataFrame:
+def _audiences(viewing: DataFrame, tile_viewers: int) -> DataFrame:
+    """Every title's distinct ``viewers`` and their number; a hit has a row for each ``_salt``."""
+    return (
+        split_hot_groups(viewing, _TITLE, "customer_id", tile_viewers)
+        .groupBy(*_TITLE, "_salt")
+        .agg(F.expr("sort_array(collect_set(customer_id)) AS viewers"))
+        .selectExpr("*", "bigint(size(viewers)) AS n_viewers")
+    )
+
+
+def _numbered_titles(audiences: DataFrame) -> DataFrame:
+    """Every title with its ``n_viewers`` and its number. Only hits have parts to add up."""
+    whole = audiences.where("_salt IS NULL").select(*_TITLE, "n_viewers")
+    hits = audiences.where("_salt IS NOT NULL").groupBy(*_TITLE).agg(F.sum("n_viewers"))
+    return number_rows(whole.union(hits).orderBy("n_viewers", *_TITLE), "title")
+
+
+def _baskets(audiences: DataFrame, titles: DataFrame, tile_viewers: int) -> DataFrame:
     """Every ``basket`` of several titles, beside the ``tiles`` that count each of them."""
     n_tiles = F.expr(f"ceil(sum(n_viewers) / {tile_viewers:d}) AS n_tiles")
     tiled = titles.join(lookup(titles.groupBy(*UNLOAD).agg(n_tiles)), UNLOAD)
@@ -120,10 +143,10 @@ def _baskets(viewing: DataFrame, titles: DataFrame, tile_viewers: int) -> DataFr
     tile = f"IF(n_viewers > {tile_viewers:d}, {part}, title % n_tiles)"
     number = "int(title)" if titles.count() < 2**31 else "title"
     return (
-        join_summary(viewing, tiled, [*UNLOAD, "gti"])
+        join_summary(audiences.select(*_TITLE, "viewers"), tiled, _TITLE)
+        .selectExpr("*", "explode(viewers) AS customer_id")
         .selectExpr(*VIEWER, "n_tiles", f"{number} AS title", f"{tile} AS tile")
         .repartition(*VIEWER)
-        .distinct()
         .groupBy(*VIEWER, "n_tiles")
         .agg(F.expr("collect_list(struct(title, tile)) AS entries"))
         .where("size(entries) > 1")
@@ -174,9 +197,9 @@ def closest_audiences(streams: DataFrame, k: int, tile_viewers: int = TILE_VIEWE
     """Per unload and title, the ``k`` others with the highest Jaccard similarity of viewers."""
     spark = streams.sparkSession
     viewing = in_session(copy_session(spark, _SETTINGS), watched(streams))
-    audiences = viewing.distinct().groupBy(*UNLOAD, "gti").agg(F.count("*").alias("n_viewers"))
-    titles = number_rows(materialize(audiences).orderBy("n_viewers", *UNLOAD, "gti"), "title")
-    baskets = materialize(_baskets(viewing, titles, tile_viewers))
+    audiences = materialize(_audiences(viewing, tile_viewers))
+    titles = _numbered_titles(audiences)
+    baskets = materialize(_baskets(audiences, titles, tile_viewers))
     counts = in_session(spark, _count_in_waves(baskets, titles, k, tile_viewers))
     best = counts.where("NOT is_part").select("title", "others", "n_shared")
     other_titles = titles.selectExpr(
