Stop title_audience_overlap shuffling the same data many times

Symptom: title_audience_overlap shuffled about eight times its input.
Evidence: Of 406 MB written for 0.05 GB, 128 MB were baskets copied to tiles, nearly half of them for popular titles, and 133 MB put names on pairs that were shuffled one row each.
Fix: Send repeated data once. Popular titles draw no basket copies and get their pairs from a partial aggregate and the other titles' tiles; pairs stay in lists while each block of titles fetches a name once; viewer lists meet their numbers by id instead of by name.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1656 -> 1452 s, shuffle 7.73 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.79 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 436 -> 185 MB; at 6 GB of input CPU 9164 -> 7145 s, shuffle 57.13 -> 33.08 GB, spill 1.64 -> 0.90 GB, read 18.21 -> 17.54 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 1342 -> 1208 MB.

@@ -1,9 +1,12 @@
-"""Titles whose audiences overlap most, counted exactly without a row per customer and pair.
+"""Titles whose audiences overlap most, counted exactly without shuffling each customer's pairs.
 
 A customer's distinct titles form a *basket*, which is bounded by the catalog. Titles are dealt to
 *tiles* of a bounded audience, and a basket travels once to each tile that has one of its titles. So
-the pairs of a shared account are counted by as many tasks as its titles have tiles. A hit title has
-several tiles, each for a part of its viewers, and only its partial counts are added up afterwards.
+the pairs of a shared account are counted by as many tasks as its titles have tiles.
+
+The few *hits* would draw the most baskets, so they have no tile. Pairs of two hits repeat so often
+that a partial aggregate counts them, from one copy of each basket's hits. A hit's other pairs are
+known in full to the other title's tile, which passes on those that could be among the hit's best.
 
 The copies of a basket grow with the square of its size. So they hold only the titles' numbers, and
 tiles are counted in *waves*, each of which frees its disk before the next. Numbers ascend with the
@@ -11,6 +14,7 @@ audience and then with the name, so a number tells a title's audience and also s
 
 The viewing rows are grouped by title once. That removes repeats and counts the audiences, and a
 title then meets its number as one row, so its name is not shuffled again with each of its viewers.
+Nor is it with each of its pairs: a *block* of titles fetches every name that it lists just once.
 """
 
 import math
@@ -26,6 +30,7 @@ from segmentry.functions.vectors import as_lists
 from segmentry.operators.balance import join_summary, split_hot_groups
 from segmentry.operators.bounded import collect_model, lookup
 from segmentry.operators.ranking import number_rows, top_k
+from segmentry.operators.segments import total_within
 from segmentry.operators.titles import VIEWER, watched
 from segmentry.schema import UNLOAD, ddl
 from segmentry.session import copy_session, in_session
@@ -34,9 +39,18 @@ from segmentry.workspace import materialize
 TILE_VIEWERS = 50_000
 # A wave moves so many numbers for each distinct viewing, which is about the size of its input row.
 WAVE_COPIES = 8
+# A title is a hit if it is too large for a tile, or exceeds both this share of its unload's
+# viewings and this audience. Fewer than 1 / HIT_SHARE titles can exceed the share.
+HIT_SHARE = 1 / 2000
+HIT_VIEWERS = 100
+# A block lists about so many pairs at most, which bounds the names that its task holds.
+BLOCK_PAIRS = 2**18
 
 _TITLE = [*UNLOAD, "gti"]
+_TILING = ["n_tiles", "last_tiled"]
 _COUNT_FIELDS = {
+    "country_code": "string",
+    "profile_end": "date",
     "title": "bigint",
     "n_viewers": "bigint",
     "is_part": "boolean",
@@ -46,7 +60,6 @@ _COUNT_FIELDS = {
 }
 _JACCARD = "n_shared / (n_viewers + other_viewers - n_shared)"
 _PAIRS_AT_ONCE = 2**18
-_MAX_PARTS = 2**24
 _SETTINGS = {
     # Every step is stored, so its shuffle files can go as soon as it is done.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -72,24 +85,20 @@ def _best(
     return rivals[np.lexsort((-n_shared, -jaccard, title))[is_early(title)]]
 
 
-def _count_tile(
-    baskets: pa.Table, steps: tuple[np.ndarray, np.ndarray], k: int, tile_viewers: int
-) -> pa.Table:
-    """A row of shared viewers for each title of a tile: its best ``k``, or for a hit all counts.
+def _count_tile(baskets: pa.Table, steps: tuple[np.ndarray, np.ndarray], k: int) -> pa.Table:
+    """A row with the best ``k`` pairs of each title of a tile, and of each hit among those titles.
 
     ``steps`` has the first number of every size of audience, and those sizes.
     """
-    tile, n_tiles = baskets["tile"][0].as_py(), baskets["n_tiles"][0].as_py()
-    is_part, lists = tile < 0, baskets["basket"].combine_chunks()
+    tile, n_tiles, last_tiled = (baskets[name][0].as_py() for name in ["tile", *_TILING])
+    lists = baskets["basket"].combine_chunks()
     entries = lists.flatten().dictionary_encode()
     numbers, code_of = np.unique(entries.dictionary.cast(pa.int64()), return_inverse=True)
     codes = code_of.astype(np.int32)[entries.indices.to_numpy()]
     audiences = steps[1][np.searchsorted(steps[0], numbers, "right") - 1]
 
-    if is_part:
-        is_own = numbers == ~tile // _MAX_PARTS
-    else:
-        is_own = (numbers % n_tiles == tile) & (audiences <= tile_viewers)
+    is_hit = numbers > last_tiled
+    is_own = (numbers % n_tiles == tile) & ~is_hit
     places = np.flatnonzero(is_own[codes])
     places = places[np.argsort(codes[places])]
     own = codes[places].astype(np.int64)
@@ -99,7 +108,7 @@ def _count_tile(
     pairs_before = (np.cumsum(sizes) - sizes)[np.searchsorted(own, own)]
     cuts = 1 + np.flatnonzero(np.diff(pairs_before // _PAIRS_AT_ONCE))
 
-    found = []
+    found, of_hits = [], np.empty((3, 0), np.int64)
     for run in np.split(np.arange(len(own)), cuts):
         shifts = starts[run] - (np.cumsum(sizes[run]) - sizes[run])
         beside = codes[np.arange(sizes[run].sum()) + np.repeat(shifts, sizes[run])]
@@ -107,110 +116,188 @@ def _count_tile(
         pairs, n_shared = np.unique(pairs, return_counts=True)
         counted = np.array([*np.divmod(pairs, len(numbers)), n_shared])
         counted = counted.compress(counted[0] != counted[1], axis=1)
-        found.append(counted if is_part else counted[:, _best(*counted, audiences, k)])
-    title, other, n_shared = np.hstack(found)
+        found.append(counted[:, _best(*counted, audiences, k)])
+        turned = counted.compress(is_hit[counted[1]], axis=1)[[1, 0, 2]]
+        of_hits = np.hstack([of_hits, turned])
+        of_hits = of_hits[:, np.argsort(of_hits[0] * len(numbers) + of_hits[1])]
+        of_hits = of_hits[:, _best(*of_hits, audiences, k)]
+    title, other, n_shared = np.hstack([*found, of_hits])
     title, n_others = np.unique(title, return_counts=True)
-    of_titles = [numbers[title], audiences[title], np.full(len(title), is_part)]
+    unload = [pa.repeat(baskets[name][0], len(title)) for name in UNLOAD]
+    of_titles = [*unload, numbers[title], audiences[title], is_hit[title]]
     of_pairs = [numbers[other], audiences[other], n_shared]
     columns = [*of_titles, *(as_lists(pa.array(values), n_others) for values in of_pairs)]
     return pa.table(columns, list(_COUNT_FIELDS))
 
 
 def _audiences(viewing: DataFrame, tile_viewers: int) -> DataFrame:
-    """Every title's distinct ``viewers`` and their number; a hit has a row for each ``_salt``."""
+    """Every title's distinct ``viewers`` and their number; a hot one has a row per ``_salt``."""
     return (
         split_hot_groups(viewing, _TITLE, "customer_id", tile_viewers)
         .groupBy(*_TITLE, "_salt")
         .agg(F.expr("sort_array(collect_set(customer_id)) AS viewers"))
         .selectExpr("*", "bigint(size(viewers)) AS n_viewers")
+        .withColumn("row_id", F.monotonically_increasing_id())
     )
 
 
 def _numbered_titles(audiences: DataFrame) -> DataFrame:
-    """Every title with its ``n_viewers`` and its number. Only hits have parts to add up."""
-    whole = audiences.where("_salt IS NULL").select(*_TITLE, "n_viewers")
-    hits = audiences.where("_salt IS NOT NULL").groupBy(*_TITLE).agg(F.sum("n_viewers"))
-    return number_rows(whole.union(hits).orderBy("n_viewers", *_TITLE), "title")
-
-
-def _baskets(audiences: DataFrame, titles: DataFrame, tile_viewers: int) -> DataFrame:
-    """Every ``basket`` of several titles, beside the ``tiles`` that count each of them."""
-    n_tiles = F.expr(f"ceil(sum(n_viewers) / {tile_viewers:d}) AS n_tiles")
-    tiled = titles.join(lookup(titles.groupBy(*UNLOAD).agg(n_tiles)), UNLOAD)
-    # The tiles that hold a part of a hit's viewers have negative numbers.
-    n_parts = f"least(ceil(n_viewers / {tile_viewers:d}), {_MAX_PARTS})"
-    part = f"~(title * {_MAX_PARTS} + pmod(xxhash64(customer_id), {n_parts}))"
-    tile = f"IF(n_viewers > {tile_viewers:d}, {part}, title % n_tiles)"
-    number = "int(title)" if titles.count() < 2**31 else "title"
+    """Every title with its ``n_viewers`` and its number; one that was split has no ``row_id``."""
+    whole = audiences.where("_salt IS NULL").select(*_TITLE, "n_viewers", "row_id")
+    split = audiences.where("_salt IS NOT NULL").groupBy(*_TITLE).agg(F.sum("n_viewers"))
+    titles = whole.union(split.selectExpr("*", "NULL"))
+    return number_rows(titles.orderBy("n_viewers", *_TITLE), "title")
+
+
+def _layout(titles: DataFrame, tile_viewers: int, block_titles: int) -> pa.Table:
+    """Per unload, its totals, its tiles and its blocks. Numbers above ``last_tiled`` are hits."""
+    by_share = f"{total_within('n_viewings')} * {HIT_SHARE}D"
+    is_hit = f"n_viewers > least(greatest({by_share}, {HIT_VIEWERS}), {tile_viewers:d}) AS is_hit"
+    unloads = (
+        titles.groupBy(*UNLOAD, "n_viewers")
+        .agg(F.expr("count(*) AS n_titles"), F.expr("max(title) AS last_title"))
+        .selectExpr("*", "n_titles * n_viewers AS n_viewings")
+        .selectExpr("*", is_hit)
+        .groupBy(*UNLOAD)
+        .agg(
+            F.expr("sum(n_titles) AS n_titles"),
+            F.expr("sum(n_viewings) AS n_viewings"),
+            F.expr("max(IF(is_hit, -1, last_title)) AS last_tiled"),
+            F.expr(f"ceil(sum(IF(is_hit, 0, n_viewings)) / {tile_viewers:d}) AS n_tiles"),
+            F.expr(f"ceil(sum(n_titles) / {block_titles:d}) AS n_blocks"),
+        )
+    )
+    layout = collect_model(unloads, "unloads")
+    n_blocks = layout["n_blocks"].to_numpy()
+    return layout.append_column("first_block", pa.array(np.cumsum(n_blocks) - n_blocks))
+
+
+def _baskets(audiences: DataFrame, titles: DataFrame, unloads: DataFrame) -> DataFrame:
+    """Every ``basket`` of several titles, beside its ``hits`` and the ``tiles`` of the others."""
+
+    def numbered(lists: DataFrame, numbers: DataFrame, key: list[str]) -> DataFrame:
+        joined = join_summary(lists.select(*key, "viewers"), numbers.select(*key, "title"), key)
+        return joined.selectExpr(*UNLOAD, "title", "explode(viewers) AS customer_id")
+
+    whole = numbered(
+        audiences.where("_salt IS NULL"), titles.where("row_id IS NOT NULL"), [*UNLOAD, "row_id"]
+    )
+    split = numbered(audiences.where("_salt IS NOT NULL"), titles.where("row_id IS NULL"), _TITLE)
+    hits = "filter(basket, title -> title > last_tiled) AS hits"
+    tiles = "transform(filter(basket, title -> title <= last_tiled), title -> title % n_tiles)"
     return (
-        join_summary(audiences.select(*_TITLE, "viewers"), tiled, _TITLE)
-        .selectExpr("*", "explode(viewers) AS customer_id")
-        .selectExpr(*VIEWER, "n_tiles", f"{number} AS title", f"{tile} AS tile")
+        whole.union(split)
         .repartition(*VIEWER)
-        .groupBy(*VIEWER, "n_tiles")
-        .agg(F.expr("collect_list(struct(title, tile)) AS entries"))
-        .where("size(entries) > 1")
-        .selectExpr(*UNLOAD, "n_tiles", "entries.title AS basket", "entries.tile AS tiles")
+        .groupBy(*VIEWER)
+        .agg(F.expr("sort_array(collect_list(title)) AS basket"))
+        .where("size(basket) > 1")
+        .join(unloads, UNLOAD)
+        .selectExpr(*UNLOAD, *_TILING, "basket", hits, f"array_distinct({tiles}) AS tiles")
     )
 
 
-def _count_in_waves(baskets: DataFrame, titles: DataFrame, k: int, tile_viewers: int) -> DataFrame:
+def _count_in_waves(baskets: DataFrame, titles: DataFrame, k: int, n_viewings: int) -> DataFrame:
     """The stored counts of all tiles."""
     firsts = titles.groupBy("n_viewers").agg(F.min("title").alias("title"))
     sizes, numbers = collect_model(firsts, "sizes of audiences").sort_by("title").columns
     steps = numbers.to_numpy(), sizes.to_numpy()
 
     def count(tile: pa.Table) -> pa.Table:
-        return _count_tile(tile, steps, k, tile_viewers)
+        return _count_tile(tile, steps, k)
 
-    copies = baskets.selectExpr("*", "explode(array_distinct(tiles)) AS tile")
+    copies = baskets.selectExpr(*UNLOAD, *_TILING, "explode(tiles) AS tile", "basket")
     loads = copies.groupBy(*UNLOAD, "tile").agg(F.sum(F.size("basket")).alias("n_moved"))
     n_tiles, n_moved = loads.agg(F.count("*"), F.sum("n_moved")).first()
-    n_viewings = titles.agg(F.sum("n_viewers")).first()[0]
     n_waves = min(n_tiles, math.ceil(n_moved / (WAVE_COPIES * n_viewings))) if n_tiles else 1
 
     def counted(wave: int) -> DataFrame:
         due = copies.where(F.pmod(F.xxhash64(*UNLOAD, "tile"), F.lit(n_waves)) == wave)
-        tiles = due.drop("tiles").groupBy(*UNLOAD, "tile")
-        return materialize(tiles.applyInArrow(count, ddl(_COUNT_FIELDS)))
+        return materialize(due.groupBy(*UNLOAD, "tile").applyInArrow(count, ddl(_COUNT_FIELDS)))
 
     return reduce(DataFrame.union, map(counted, range(n_waves)))
 
 
-def _best_of_hits(parts: DataFrame, k: int) -> DataFrame:
-    """``title, others, n_shared`` with each hit's ``k`` best pairs, from its partial counts."""
-    each_pair = "inline(arrays_zip(others, other_viewers, n_shared))"
+def _pairs_of_hits(baskets: DataFrame, hits: DataFrame) -> DataFrame:
+    """The shared viewers of every two hits, both ways round, with the audiences of both.
+
+    A task gets a bounded share of few unloads, so it meets few pairs, and each of them often.
+    """
     pairs = (
-        parts.selectExpr("title", "n_viewers", each_pair)
-        .groupBy("title", "n_viewers", F.col("others").alias("other"), "other_viewers")
-        .agg(F.sum("n_shared").alias("n_shared"))
+        baskets.where("size(hits) > 1")
+        .hint("rebalance", *UNLOAD)
+        .selectExpr("hits", "explode(hits) AS low")
+        .selectExpr("low", "explode(hits) AS high")
+        .where("low < high")
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("n_shared"))
+        .selectExpr("stack(2, low, high, high, low) AS (title, other)", "n_shared")
     )
+    others = hits.selectExpr("title AS other", "n_viewers AS other_viewers")
+    return pairs.join(hits.select("title", "n_viewers"), "title").join(others, "other")
+
+
+def _best_of_hits(hits: DataFrame, parts: DataFrame, baskets: DataFrame, k: int) -> DataFrame:
+    """Each hit's ``k`` best ``others`` and their ``n_shared``, from the tiles and other hits."""
+    each_pair = "inline(arrays_zip(others, other_viewers, n_shared))"
+    tiled = parts.selectExpr("title", "n_viewers", each_pair).withColumnRenamed("others", "other")
+    pairs = tiled.unionByName(_pairs_of_hits(baskets, hits))
     return (
         top_k(pairs, ["title"], f"{_JACCARD} DESC, n_shared DESC, other", k)
         .groupBy("title")
         .agg(F.expr("sort_array(collect_list(struct(rank, other, n_shared))) AS best"))
-        .selectExpr("title", "best.other AS others", "best.n_shared")
+        .join(hits, "title")
+        .selectExpr(*UNLOAD, "title", "best.other AS others", "best.n_shared")
     )
 
 
-def closest_audiences(streams: DataFrame, k: int, tile_viewers: int = TILE_VIEWERS) -> DataFrame:
+def _named_pairs(best: DataFrame, titles: DataFrame, n_blocks: int) -> DataFrame:
+    """A row with both names for each pair in ``best``. Both frames have each title's ``block``.
+
+    Every block has a task of its own, so its lists become rows only after their last shuffle.
+    """
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(n_blocks, "block")
+
+    names = titles.selectExpr("title AS other", "gti AS other_gti", "n_viewers AS other_viewers")
+    listed = by_block(best).selectExpr("block", "explode(others) AS other").distinct()
+    fetched = listed.join(names.hint("merge"), "other")
+    figures = ["n_viewers", "other_viewers", "n_shared", f"{_JACCARD} AS jaccard"]
+    return (
+        by_block(best)
+        .join(by_block(titles).hint("shuffle_hash"), ["block", "title"])
+        .selectExpr("*", "posexplode(others) AS (place, other)")
+        .withColumn("n_shared", F.expr("n_shared[place]"))
+        .join(by_block(fetched).hint("shuffle_hash"), ["block", "other"])
+        .selectExpr(*_TITLE, "place + 1 AS rank", "other_gti", *figures)
+    )
+
+
+def closest_audiences(
+    streams: DataFrame, k: int, tile_viewers: int = TILE_VIEWERS, block_pairs: int = BLOCK_PAIRS
+) -> DataFrame:
     """Per unload and title, the ``k`` others with the highest Jaccard similarity of viewers."""
     spark = streams.sparkSession
     viewing = in_session(copy_session(spark, _SETTINGS), watched(streams))
     audiences = materialize(_audiences(viewing, tile_viewers))
     titles = _numbered_titles(audiences)
-    baskets = materialize(_baskets(audiences, titles, tile_viewers))
-    counts = in_session(spark, _count_in_waves(baskets, titles, k, tile_viewers))
-    best = counts.where("NOT is_part").select("title", "others", "n_shared")
-    other_titles = titles.selectExpr(
-        *UNLOAD, "title AS other", "gti AS other_gti", "n_viewers AS other_viewers"
-    )
-    figures = ["n_viewers", "other_viewers", "n_shared", f"{_JACCARD} AS jaccard"]
-    return (
-        best.union(_best_of_hits(counts.where("is_part"), k))
-        .join(titles.hint("merge"), "title")
-        .selectExpr("*", "posexplode(others) AS (place, other)")
-        .selectExpr("gti", "n_viewers", "place + 1 AS rank", "other", "n_shared[place] AS n_shared")
-        .join(other_titles.hint("merge"), "other")
-        .selectExpr(*UNLOAD, "gti", "rank", "other_gti", *figures)
+    layout = _layout(titles, tile_viewers, math.ceil(block_pairs / max(k, 1)))
+    n_viewings, n_blocks = (sum(layout[name].to_pylist()) for name in ("n_viewings", "n_blocks"))
+    unloads = lookup(spark.createDataFrame(layout))
+    number = "int" if sum(layout["n_titles"].to_pylist()) < 2**31 else "bigint"
+    titles = titles.withColumn("title", F.col("title").cast(number))
+
+    baskets = materialize(_baskets(audiences, titles, unloads))
+    counts = _count_in_waves(baskets, titles, k, n_viewings)
+    placed = titles.join(unloads, UNLOAD)
+    hits = lookup(placed.where("title > last_tiled").select(*UNLOAD, "title", "n_viewers"))
+    of_hits = materialize(_best_of_hits(hits, counts.where("is_part"), baskets, k))
+    best = in_session(spark, counts.where("NOT is_part").select(*of_hits.columns).union(of_hits))
+
+    block = "int(first_block + title % n_blocks) AS block"
+    lists = [f"{number}(title) AS title", f"cast(others AS array<{number}>) AS others", "n_shared"]
+    return _named_pairs(
+        best.join(unloads, UNLOAD).selectExpr(block, *lists),
+        placed.selectExpr(block, *_TITLE, "n_viewers", "title"),
+        max(n_blocks, 1),
     )
