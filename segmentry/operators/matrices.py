Count once what document_word_matrix needs several times

Symptom: document_word_matrix read and split every text four times, and went over its vocabulary again and again.
Evidence: On 0.51 GB it read 14,621,379 rows. One scan of the texts gave only the matrix's shape, the sort's sample added up 275 MB of word counts a second time, and numbering read all 4.2 million words just to count them.
Fix: Reuse counts that are already made. One pass tallies words and text lengths and is held on disk for the shape and the sort; numbering takes its partition sizes from the Parquet footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1138 -> 1056 s, shuffle 4.95 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.45 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5197 -> 4182 s, shuffle 3.33 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 30.01 -> 19.19 GB, longest task 40 -> 43 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 427 -> 430 s, shuffle 0.95 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.54 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -12,9 +12,34 @@ BROADCAST_WORDS = 1_000_000
 BROADCAST_WORD_BYTES = 64
 
 
-def dense_shape(frame: DataFrame, tokens: Column | str) -> dict[str, Column]:
-    """The constant columns ``n_rows`` and ``max_len`` for a column of token arrays."""
-    n_rows, max_len = frame.agg(F.count("*"), F.max(F.size(tokens))).first()
+def tally_words(texts: DataFrame, text: str) -> DataFrame:
+    """The ``n_occurrences`` of each ``word``, and in rows without one, of each text ``length``."""
+    # No word has a space, so a length behind one is counted by the same aggregate as the words.
+    return (
+        texts.select(words(text).alias("words"))
+        .selectExpr("explode(array_append(words, ' ' || size(words))) AS entry")
+        .groupBy("entry")
+        .agg(F.count("*").alias("n_occurrences"))
+        .selectExpr(
+            "IF(startswith(entry, ' '), NULL, entry) AS word",
+            "IF(startswith(entry, ' '), int(entry), NULL) AS length",
+            "n_occurrences",
+        )
+    )
+
+
+def dense_shape(
+    frame: DataFrame, tokens: Column | str, tally: DataFrame | None = None
+) -> dict[str, Column]:
+    """The constant columns ``n_rows`` and ``max_len`` for a column of token arrays.
+
+    For words, the :func:`tally_words` of the same texts saves the pass over ``frame``.
+    """
+    if tally is None:
+        tally = frame.select(F.size(tokens).alias("length"), F.lit(1).alias("n_occurrences"))
+    else:
+        tally = tally.where("word IS NULL")
+    n_rows, max_len = tally.selectExpr("coalesce(sum(n_occurrences), 0)", "max(length)").first()
     return {"n_rows": F.lit(n_rows).cast("bigint"), "max_len": F.lit(max_len).cast("int")}
 
 
@@ -26,10 +51,14 @@ def token_matrix(texts: DataFrame, key: str, tokens: Column) -> DataFrame:
     return cells.select(key, "col_no", "row_no", "piece_id").withColumns(shape)
 
 
-def build_vocabulary(texts: DataFrame, text: str) -> DataFrame:
-    """Every distinct word with its count and a ``word_id`` from 0, most frequent first."""
-    occurrences = texts.select(F.explode(words(text)).alias("word"))
-    counts = occurrences.groupBy("word").agg(F.count("*").alias("n_occurrences"))
+def build_vocabulary(texts: DataFrame, text: str, tally: DataFrame | None = None) -> DataFrame:
+    """Every distinct word with its count and a ``word_id`` from 0, most frequent first.
+
+    The :func:`tally_words` of the same texts saves the pass over them.
+    """
+    if tally is None:
+        tally = tally_words(texts, text)
+    counts = tally.where("word IS NOT NULL").select("word", "n_occurrences")
     return number_rows(counts.orderBy(F.desc("n_occurrences"), "word"), "word_id")
 
 

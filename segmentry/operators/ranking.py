@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from segmentry.functions.numeric import array_of
 from segmentry.operators.balance import copy_hot_rows, split_hot_rows
 from segmentry.operators.bounded import collect_parameters, settle
+from segmentry.session import copy_session, in_session
 from segmentry.workspace import materialize
 
 ROWS_PER_SORT = 500_000
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_NUMBERING_SETTINGS = {
+    # Spark's newer Parquet reader takes the count and the minimum of a folder from the footers.
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    # Each task writes into one folder, so its rows need no sort by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
 
 
 def _over(keys: Sequence[str], order: str) -> str:
@@ -79,10 +87,12 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
     """Add the position, from 0 and without gaps, of every row of a frame that is in order.
 
     The rows are stored, which fixes their partitions. Only the size of each partition is then
-    needed to turn positions within partitions into global ones.
+    needed to turn positions within partitions into global ones, and the files' footers have it.
     """
+    spark = ordered.sparkSession
     places = ["spark_partition_id() AS _part", f"monotonically_increasing_id() AS {name}"]
-    placed = materialize(ordered.selectExpr("*", *places))
+    rows = in_session(copy_session(spark, _NUMBERING_SETTINGS), ordered.selectExpr("*", *places))
+    placed = materialize(rows, ["_part"])
     sizes = placed.groupBy("_part").agg(F.min(name), F.count("*"))
     parts = {part: (first, n) for part, first, n in collect_parameters(sizes, "partitions")}
     shifts, n_before = [], 0
@@ -90,4 +100,5 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
         first, n = parts.get(part, (0, 0))
         shifts.append(f"{n_before - first}L")
         n_before += n
-    return placed.withColumn(name, F.expr(f"{name} + {array_of(shifts)}[_part]")).drop("_part")
+    position = F.expr(f"{name} + {array_of(shifts)}[_part]")
+    return in_session(spark, placed.withColumn(name, position).drop("_part"))

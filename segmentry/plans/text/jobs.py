@@ -19,7 +19,7 @@ from segmentry.operators.translation import LoadTranslator, translated
 from segmentry.operators.wordpieces import PieceEncoder
 from segmentry.session import run_concurrently
 from segmentry.sources.tables import Tables
-from segmentry.workspace import materialize, output_folder, write_table
+from segmentry.workspace import held, materialize, output_folder, write_table
 
 _LANGUAGE = "source_language_code"
 
@@ -176,13 +176,15 @@ def document_word_matrix(
     """Write a vocabulary for texts that have none, and give the texts as a matrix of word ids."""
     documents = spread(Tables(spark, data_dir)["documents"], "doc_id")
     path = f"{output_folder(spark, output_dir)}/vocabulary"
-    vocabulary, shape = run_concurrently(
-        spark,
-        [
-            lambda: write_table(matrices.build_vocabulary(documents, "text"), path),
-            lambda: matrices.dense_shape(documents, words("text")),
-        ],
-    )
+    # The shape, the sample that plans the vocabulary's sort, and that sort all read the tally.
+    with held(matrices.tally_words(documents, "text")) as tally:
+        vocabulary, shape = run_concurrently(
+            spark,
+            [
+                lambda: write_table(matrices.build_vocabulary(documents, "text", tally), path),
+                lambda: matrices.dense_shape(documents, words("text"), tally),
+            ],
+        )
     return matrices.word_cells(documents, "doc_id", "text", vocabulary).withColumns(shape)
 
 

@@ -2,8 +2,10 @@
 
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.sources.files import Files
@@ -49,3 +51,19 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     columns that they need. It lasts as long as the application.
     """
     return write_table(frame, scratch_path(frame.sparkSession), partition_by)
+
+
+@contextmanager
+def held(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute narrow rows once for all passes inside the block, and free them when it ends.
+
+    They lie on the executors' disks, so they take no memory from tasks. Those of a lost executor
+    are computed again: use :func:`materialize` for rows that could then come out differently.
+    """
+    frame.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Passes that start side by side would otherwise each compute the rows.
+        frame.count()
+        yield frame
+    finally:
+        frame.unpersist()
