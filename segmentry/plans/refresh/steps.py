@@ -13,6 +13,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.functions.dates import tagged_date
 from segmentry.operators import features, history, reports, scoring, segments, titles, typicality
 from segmentry.operators.bounded import collect_parameters, settle
 from segmentry.operators.markets import (
@@ -34,7 +35,7 @@ from segmentry.sources import publications
 from segmentry.sources.partitioned import in_partitions, partitions_of
 from segmentry.sources.refresh_store import WINDOW, RefreshStore, window_partitions
 from segmentry.sources.tables import Tables
-from segmentry.workspace import materialize
+from segmentry.workspace import held, materialize
 
 log = logging.getLogger(__name__)
 
@@ -167,7 +168,8 @@ class ReportStep:
         self._tables, self._store, self._markets = tables, store, tables.markets
         self._settings, self._due = settings, unloads_of(windows)
         self._windows = [w for w in windows if store.finished_scoring(w.unload).n_labels]
-        self._labels = store.labels.read(window_partitions(self._windows))
+        labels = store.labels.read(window_partitions(self._windows))
+        self._labels = labels.select(*LABEL_COLUMNS, "genre_probability", "habit_probability")
 
     def _labels_with_measures(self) -> DataFrame:
         scored = self._store.scored_profiles.read(window_partitions(self._windows))
@@ -183,17 +185,19 @@ class ReportStep:
         The previous labels come from this store if it has them, and from the archive otherwise.
         """
         wanted = {window.previous_unload for window in self._windows}
-        stored = {
+        earlier = {
             (country_code, end): (country_code, manifest.window_tag)
-            for country_code, end in wanted | unloads_of(self._windows)
+            for country_code, end in wanted - unloads_of(self._windows)
             if (manifest := self._store.finished_scoring((country_code, end))) and manifest.n_labels
         }
+        stored = {*earlier, *unloads_of(self._windows)}
         archive = self._tables.optional("label_archive")
-        archived = archive.where(in_partitions(UNLOAD, wanted - set(stored)))
-        fresh = self._store.labels.read(stored.values())
-        labels = fresh.selectExpr(*LABEL_COLUMNS).union(archived.selectExpr(*LABEL_COLUMNS))
-        pairs = preceded(self._windows, {*stored, *partitions_of(archived, UNLOAD)})
-        return materialize(history.transitions(labels, pairs))
+        archived = archive.where(in_partitions(UNLOAD, wanted - stored)).selectExpr(*LABEL_COLUMNS)
+        files = [self._labels, self._store.labels.read(earlier.values()), archived]
+        labels = reduce(DataFrame.union, (rows.selectExpr(*LABEL_COLUMNS) for rows in files))
+        with held(archived):
+            pairs = preceded(self._windows, {*stored, *partitions_of(archived, UNLOAD)})
+            return materialize(history.transitions(labels, pairs))
 
     def write_transitions(self) -> list[str]:
         """Write the transition matrices."""
@@ -218,8 +222,10 @@ class ReportStep:
     def write_dashboard(self) -> list[str]:
         """Write the dashboard's means and medians."""
         names = self._tables.optional("segment_names")
-        stats = reports.dashboard_stats(self._labels_with_measures(), names)
-        return self._publish(publications.DASHBOARD, stats)
+        measures = self._labels_with_measures().select(*UNLOAD, "segment_genre_id", "categories")
+        # Otherwise every pass would decode all scores and shares again, for just nine measures.
+        with held(measures):
+            return self._publish(publications.DASHBOARD, reports.dashboard_stats(measures, names))
 
     def write_top_titles(self) -> list[str]:
         """Write how many viewers have a label, and then the top titles of the labelled ones."""
@@ -248,17 +254,21 @@ class ReportStep:
             self.write_sizes,
         ]
         spark = self._tables.spark
-        written = [name for names in run_concurrently(spark, writes) for name in names]
+        with held(self._labels):
+            written = [name for names in run_concurrently(spark, writes) for name in names]
         publications.empty_stale_reports(spark, self._store.folder, self._due, written)
         return self._count_outputs([name for name in written if name.startswith(tuple(OUTPUTS))])
 
     def _count_outputs(self, report_names: Sequence[str]) -> DataFrame:
         spark, store, windows = self._tables.spark, self._store, self._windows
         label_folders = store.read_label_folders(unloads_of(windows))
+        # Scores are counted by folder first, so that a date is parsed per folder and not per line.
+        scores = store.read_scores(windows).groupBy("kind", *WINDOW).count()
+        end = tagged_date("right(window_tag, 8)")
         rows = [
             publications.report_rows(spark, store.folder, report_names),
             self._labels.selectExpr(*UNLOAD, "'labels'", "1"),
-            store.read_scores(windows).selectExpr(*UNLOAD, "kind || '_scores'", "1"),
+            scores.selectExpr("country_code", end, "kind || '_scores'", "count"),
             label_folders.selectExpr(*UNLOAD, "'quartile_labels'", "1"),
             windows_frame(spark, windows).selectExpr(
                 *UNLOAD, f"explode({names_array(OUTPUTS)})", "0"

@@ -53,6 +53,12 @@ def scans(plans: list[dict], table: str) -> list[dict]:
     return [scan for scan in details if table in scan.get("Location", "")]
 
 
+def without_held_rows(plans: list[dict]) -> list[dict]:
+    """The plans without their reads of held rows, which list the steps that once made those."""
+    kept = (plan for plan in plans if plan["nodeName"] != "InMemoryTableScan")
+    return [plan | {"children": without_held_rows(plan["children"])} for plan in kept]
+
+
 def unscalable_steps(plans: list[dict]) -> list[str]:
     """Joins of all with all, Python row by row, and unreduced rows that meet in one task."""
     found = []

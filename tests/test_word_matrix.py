@@ -54,14 +54,10 @@ def test_cells_shape_and_vocabulary_equal_a_plain_count(spark, tmp_path, documen
 
 
 def test_one_pass_serves_the_vocabulary_and_the_shape(spark, tmp_path):
-    def outside_the_tally(nodes: list[dict]) -> list[dict]:
-        kept = (node for node in nodes if node["nodeName"] != "InMemoryTableScan")
-        return [node | {"children": outside_the_tally(node["children"])} for node in kept]
-
     with plans.recorded(spark) as executed:
         document_word_matrix(spark, stored(tmp_path, ODD_DOCUMENTS))
     assert plans.scans(executed, "documents.parquet")
-    assert not plans.scans(outside_the_tally(executed), "documents.parquet")
+    assert not plans.scans(plans.without_held_rows(executed), "documents.parquet")
 
 
 def test_the_tally_is_released_even_after_a_failure(spark):
